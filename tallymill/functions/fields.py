@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _whole_number(bits: int) -> str:
@@ -24,7 +25,7 @@ def _whole_number(bits: int) -> str:
 
 INTEGER = _whole_number(32)
 LONG = _whole_number(64)
-UNSIGNED_DECIMAL = r"[0-9]++(?:\.[0-9]++)?"
+UNSIGNED_DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
 DECIMAL = f"[+-]?{UNSIGNED_DECIMAL}"
 
 
@@ -46,7 +47,8 @@ def parse_decimal(text: Column, signed: bool = True) -> Column:
 def has_fields(line: Column, separator: str, count: int) -> Column:
     """Whether the line has at least `count` fields once trailing empty ones are dropped."""
     mark = re.escape(separator)
-    return line.rlike(rf"\A(?:[^{mark}]*+{mark}){{{count - 1}}}{mark}*+[^{mark}]")
+    reaches_text = line.rlike(rf"\A(?>[^{mark}]*{mark}){{{count - 1}}}{mark}*[^{mark}]")
+    return reaches_text | (line == "") if count == 1 else reaches_text
 
 
 def line_fault(line: Column, separator: str, *patterns: str) -> Column:
@@ -59,14 +61,22 @@ def line_fault(line: Column, separator: str, *patterns: str) -> Column:
     )
 
 
+def first_fields(line: Column, separator: str, count: int) -> list[Column]:
+    """The first `count` fields, null where the line ends early. They share one split."""
+    pieces = F.split(line, re.escape(separator), count + 1)
+    return [F.get(pieces, index) for index in range(count)]
+
+
 def field_at(line: Column, separator: str, index: int) -> Column:
-    """A field of a line that is known to have it. The other fields are never built."""
-    return F.substring_index(F.substring_index(line, separator, index + 1), separator, -1)
+    """One field, null if the line ends before it."""
+    return first_fields(line, separator, index + 1)[index]
 
 
-def split_field(line: Column, separator: str, index: int) -> Column:
-    """A field of any line; null if the line is too short."""
-    return F.when(has_fields(line, separator, index + 1), field_at(line, separator, index))
+def typed_fields(line: Column, separator: str, schema: str) -> list[Column]:
+    """The first fields as the columns of a schema, null where one cannot be read."""
+    columns = StructType.fromDDL(schema)
+    fields = first_fields(line, separator, len(columns))
+    return [field.try_cast(column.dataType).alias(column.name) for field, column in zip(fields, columns)]
 
 
 def unwrap(text: Column, width: int = 1) -> Column:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.fields import INTEGER, matches, unwrap
 
-_NAME = r"""[^"'\\,:]*+"""
-_ENTRY = rf""" *+(?:"{_NAME}"|'{_NAME}') *+: *+{INTEGER}(?![0-9]) *+"""
+_NAME = r"""[^"'\\,:]*"""
+_ENTRY = rf""" *(?:"{_NAME}"|'{_NAME}') *: *{INTEGER}(?![0-9]) *"""
 # Possessive repetition keeps the JVM's matcher from using one stack frame per entry.
-_ITEM_MAP = rf"\{{(?:{_ENTRY}(?:,{_ENTRY})*+| *+)\}}"
+_ITEM_MAP = rf"\{{(?:{_ENTRY}(?:,{_ENTRY})*+| *)\}}"
 
 
 def is_item_map(text: Column) -> Column:
@@ -36,14 +36,19 @@ def entry_count(entry: Column) -> Column:
     return F.substring_index(entry, ":", -1).try_cast("int")
 
 
-def count_at(item_map: Column, index: int) -> Column:
-    """The count of the entry at `index`, whatever its name; null if the map is shorter."""
-    return entry_count(F.get(entries(item_map), index))
+def has_entries(item_map: Column, count: int) -> Column:
+    """Whether a well-formed map has at least `count` entries."""
+    return F.size(F.split(item_map, ":")) > count
 
 
-def count_named(item_map: Column, name: Column) -> Column:
+def count_at(map_entries: Column, index: int) -> Column:
+    """The count of the entry at `index`, whatever its name; null if there are fewer entries."""
+    return entry_count(F.get(map_entries, index))
+
+
+def count_named(map_entries: Column, name: Column) -> Column:
     """The count of the last entry called `name`; null if there is none."""
-    named = F.filter(entries(item_map), lambda entry: entry_name(entry) == name)
+    named = F.filter(map_entries, lambda entry: entry.contains(name) & (entry_name(entry) == name))
     return entry_count(F.try_element_at(named, F.lit(-1)))
 
 

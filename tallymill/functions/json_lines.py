@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+)"'
 _STRING_MARK = "s"
 
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import DECIMAL, INTEGER, unwrap
+from tallymill.functions.fields import DECIMAL, INTEGER, UNSIGNED_DECIMAL, matches, unwrap
 
 
 class Attribute(NamedTuple):
@@ -39,6 +39,8 @@ BRACKET_WIDTH = 2
 _RECORD_BREAK = r"\},\{"
 # What must follow a key of each type.
 _VALUE_PATTERNS = {"string": "=++[^,]", "double": f"={DECIMAL}[=,]", "int": f"={INTEGER}[=,]"}
+# Values of each type that are beyond doubt.
+_PLAIN_VALUES = {"string": "[A-Za-z0-9]+", "double": UNSIGNED_DECIMAL, "int": "[0-9]{1,9}"}
 
 
 def _fenced(pairs: Column) -> Column:
@@ -75,6 +77,15 @@ def product_columns(record: Column) -> list[Column]:
     return columns
 
 
+def is_standard(product_list: Column) -> Column:
+    """Whether every record has just the known keys, in order and with plain values.
+
+    Most lists do. They have none of the faults below, and this one check is much cheaper than those.
+    """
+    record = ",".join(f"{key}={_PLAIN_VALUES[data_type]}" for key, _, data_type in ATTRIBUTES)
+    return matches(product_list, rf"\[\{{{record}(?:{_RECORD_BREAK}{record})*+\}}\]")
+
+
 def is_too_short(product_list: Column) -> Column:
     """Whether the list cannot even hold its brackets."""
     return F.length(product_list) < 2 * BRACKET_WIDTH
@@ -103,5 +114,5 @@ def has_bare_key(product_list: Column) -> Column:
     """Whether any pair, known or not, has no value."""
     return F.exists(
         records(product_list),
-        lambda record: _fenced(F.rtrim(record, F.lit(","))).rlike(",[^,=]*+=*+,"),
+        lambda record: _fenced(F.rtrim(record, F.lit(","))).rlike(",[^,=]*=*,"),
     )

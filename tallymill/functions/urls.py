@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import field_at
+from tallymill.functions.fields import first_fields
 
 
 def has_query(url: Column) -> Column:
@@ -30,8 +30,8 @@ def query_parameters(url: Column) -> Column:
     pieces = F.array_remove(F.split(F.substr(url, F.instr(url, "?") + 1), "&"), "")
 
     def as_pair(piece: Column) -> Column:
-        value = F.when(piece.contains("="), field_at(piece, "=", 1)).otherwise("")
-        return F.struct(field_at(piece, "=", 0).alias("parameter"), value.alias("value"))
+        parameter, value = first_fields(piece, "=", 2)
+        return F.struct(parameter.alias("parameter"), F.coalesce(value, F.lit("")).alias("value"))
 
     def first_of_each(pairs: Column) -> Column:
         names = pairs["parameter"]

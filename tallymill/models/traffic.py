@@ -5,6 +5,8 @@ which rules quiet methods, with an allowance for everyday drift, without which a
 would look significant on a busy one.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def score_hours(requests: DataFrame, threshold: float) -> DataFrame:
     spread too thinly to show in any one method. `symptoms` names the scores beyond `threshold`.
     """
     hours = materialize(_hourly(requests))
-    rows = skew_join(_with_usual_volume(hours), _usual_service(hours), ["method"], nulls_match=True)
+    volumes = _with_volume_score(_with_usual_volume(hours))
+    rows = skew_join(volumes, _usual_service(hours), ["method"], nulls_match=True)
     volume, errors, latency = F.col("volume_score"), F.col("error_score"), F.col("latency_score")
     signs = {"surge": volume, "slump": -volume, "errors": errors, "slow": latency}
     symptoms = F.concat_ws(",", *(F.when(score > threshold, name) for name, score in signs.items()))
@@ -47,7 +50,7 @@ def score_hours(requests: DataFrame, threshold: float) -> DataFrame:
         "usual_error_rate",
         F.exp("log_seconds").alias("backend_seconds"),
         F.exp("usual_log_seconds").alias("usual_backend_seconds"),
-        _volume_score().alias("volume_score"),
+        "volume_score",
         _error_score().alias("error_score"),
         _latency_score().alias("latency_score"),
     ).withColumns({"symptoms": symptoms, "incident": symptoms != ""})
@@ -123,10 +126,14 @@ def _usual_service(hours: DataFrame) -> DataFrame:
     )
 
 
-def _volume_score() -> Column:
+def _with_volume_score(hours: DataFrame) -> DataFrame:
+    """Requests come in bursts, so each method's own hours say how much its volume scatters."""
     # Twice the square root of a Poisson count plus 3/8 has a variance of about 1.
     seen, usual = (2 * F.sqrt(F.col(count) + 3 / 8) for count in ("requests", "usual_requests"))
-    return (seen - usual) / F.sqrt(1 + _VOLUME_DRIFT**2 * F.col("usual_requests"))
+    scatter = F.percentile(F.abs(seen - usual), 0.9) / NormalDist().inv_cdf(0.95)
+    variance = F.greatest(F.col("scatter") ** 2, F.lit(1.0)) + _VOLUME_DRIFT**2 * F.col("usual_requests")
+    scattered = with_totals(materialize(hours), ["method"], scatter=scatter)
+    return scattered.withColumn("volume_score", (seen - usual) / F.sqrt(variance))
 
 
 def _error_score() -> Column:

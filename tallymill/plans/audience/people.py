@@ -3,28 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import INTEGER, LONG, field_at, line_fault
+from tallymill.functions.fields import INTEGER, LONG, line_fault, typed_fields
 from tallymill.functions.measures import sum_or_zero
 from tallymill.operators.ranking import greatest_per_key
 from tallymill.plans.audience.visits import visit_totals
 
 SEPARATOR = ","
-_COLUMN_TYPES = {"id": "bigint", "name": "string", "age": "int", "num_friends": "int"}
+PEOPLE_SCHEMA = "id bigint, name string, age int, num_friends int"
 
 
 def person_fault() -> Column:
     """Why the `line` is no person, as short or invalid; null if it is one."""
-    return line_fault(F.col("line"), SEPARATOR, LONG, "[^,]*+", INTEGER, INTEGER)
+    return line_fault(F.col("line"), SEPARATOR, LONG, "[^,]*", INTEGER, INTEGER)
 
 
 def typed_people(lines: DataFrame) -> DataFrame:
     """One typed row per line that is a person. Repeated lines and ids stay."""
-    return lines.where(person_fault().isNull()).select(
-        *(
-            field_at(F.col("line"), SEPARATOR, place).try_cast(data_type).alias(column)
-            for place, (column, data_type) in enumerate(_COLUMN_TYPES.items())
-        )
-    )
+    return lines.where(person_fault().isNull()).select(typed_fields(F.col("line"), SEPARATOR, PEOPLE_SCHEMA))
 
 
 def age_engagement(people: DataFrame, visits: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ _LOST_AFTER_STEPS = ("unknown_invoice", "malformed_invoice", "item_not_on_invoic
 def stage_counts(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
     """One row with the rows and distinct keys at each stage of the reports. Null is a key value."""
     totals = materialize(ledger.batch_totals(lines.production_lines(logs)))
-    charges = ledger.batch_charges(ledger.complained_sales(lines.sale_lines(invoices), complaints))
+    charges = ledger.batch_charges(ledger.complained_sales(invoices, complaints))
     unit_ledger = ledger.unit_ledger(ledger.charge_batches(totals, charges))
     return row_counts(
         complaint_rows=complaints,
@@ -74,7 +74,7 @@ def unmatched_complaints(logs: DataFrame, invoices: DataFrame, complaints: DataF
 def _cited_invoice_lines(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
     """The items of the invoices that complaints name. A row without any keeps a null item."""
     summary = F.col("items_summary")
-    cited = skew_join(invoices, complaints.select("invoice_id").distinct(), ["invoice_id"])
+    cited = ledger.cited_invoices(invoices, complaints)
     entry = F.explode_outer(F.when(F.col("well_formed"), item_maps.entries(summary)))
     return (
         evaluate_once(cited, well_formed=item_maps.is_item_map(summary))

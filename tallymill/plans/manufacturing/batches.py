@@ -32,7 +32,7 @@ def recall_list(
 ) -> DataFrame:
     """The customers who bought from a batch and item with more than `tolerated_share` defective."""
     sales = sale_lines(invoices)
-    charges = ledger.batch_charges(ledger.complained_sales(sales, complaints))
+    charges = ledger.batch_charges(ledger.complained_sales(invoices, complaints))
     produced, defects = F.col("produced"), F.col("defects")
     recalled = (
         stack(production_lines(logs), charges)

@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.fields import prefix_group
 from tallymill.operators.joins import with_totals
-from tallymill.plans.manufacturing.ledger import sales_with_complaints
+from tallymill.operators.summaries import stack
+from tallymill.plans.manufacturing.ledger import complained_sales
 from tallymill.plans.manufacturing.lines import sale_lines
 from tallymill.sources.folders import materialize
 
 
 def complaint_rates(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
     """The share of each customer's sale lines that drew a complaint, beside that of their group."""
-    sales = sale_lines(invoices).where(F.col("customer_id").isNotNull())
     customers = materialize(
-        sales_with_complaints(sales, complaints)
+        stack(sale_lines(invoices), complained_sales(invoices, complaints))
+        .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             prefix_group(F.col("customer_id")).alias("customer_group"),
-            F.count("*").alias("sale_line_count"),
+            F.count_if(F.col("complaint_rows").isNull()).alias("sale_line_count"),
             F.count("complaint_rows").alias("complained_lines"),
         )
         .withColumn("complaint_rate", F.col("complained_lines") / F.col("sale_line_count"))

@@ -104,8 +104,8 @@ def customer_group_report(
     invoices, complaints = read_tables(spark, data_dir, "invoices", "complaints")
     output = Output(spark, output_dir, fail_on_rejects)
     output.quarantine(lines.rejected_invoices(invoices), "invoices")
-    report = reports.customer_groups(reports.sales_summary(invoices, complaints))
-    return _deliver(report, reports.CUSTOMER_GROUPS_FILE, output)
+    totals = reports.group_totals(invoices, ledger.complained_sales(invoices, complaints))
+    return _deliver(reports.customer_groups(totals), reports.CUSTOMER_GROUPS_FILE, output)
 
 
 def qa_detection_report(
@@ -129,7 +129,7 @@ def _deliver(report: DataFrame, file: reports.ReportFile, output: Output) -> Dat
 def complained_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces that customers complained of, per batch and item, logged or not."""
     invoices, complaints = read_tables(spark, data_dir, "invoices", "complaints")
-    return ledger.batch_charges(ledger.complained_sales(lines.sale_lines(invoices), complaints))
+    return ledger.batch_charges(ledger.complained_sales(invoices, complaints))
 
 
 def production_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,8 @@ def defect_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces that each customer group bought of every item, beside its complaints."""
     invoices, complaints = read_tables(spark, data_dir, "invoices", "complaints")
-    return reports.group_items(reports.sales_summary(invoices, complaints))
+    totals = reports.group_totals(invoices, ledger.complained_sales(invoices, complaints))
+    return reports.group_items(totals)
 
 
 def group_item_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

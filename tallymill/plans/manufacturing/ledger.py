@@ -39,14 +39,18 @@ def complaint_counts(complaints: DataFrame) -> DataFrame:
     return named.groupBy(*INVOICE_ITEM).agg(F.count("*").alias("complaint_rows"))
 
 
-def complained_sales(sales: DataFrame, complaints: DataFrame) -> DataFrame:
-    """The sale lines that drew a complaint, each with its number of `complaint_rows`."""
-    return skew_join(sales, complaint_counts(complaints), INVOICE_ITEM)
+def cited_invoices(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
+    """The invoices that some complaint names."""
+    return skew_join(invoices, complaints.select("invoice_id").distinct(), ["invoice_id"], "left_semi")
+
 
+def complained_sales(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
+    """The sale lines that drew a complaint, each with its number of `complaint_rows`.
 
-def sales_with_complaints(sales: DataFrame, complaints: DataFrame) -> DataFrame:
-    """Every sale line with its number of `complaint_rows`, null if it drew no complaint."""
-    return skew_join(sales, complaint_counts(complaints), INVOICE_ITEM, "left")
+    Few invoices are ever complained of, and only those are unpacked.
+    """
+    sales = sale_lines(cited_invoices(invoices, complaints))
+    return skew_join(sales, complaint_counts(complaints), INVOICE_ITEM)
 
 
 def batch_charges(complained: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def charge_batches(totals: DataFrame, charges: DataFrame) -> DataFrame:
 
 def batch_quality(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
     """From the raw tables, the pieces made, discarded and complained of per unit, batch and item."""
-    charges = batch_charges(complained_sales(sale_lines(invoices), complaints))
+    charges = batch_charges(complained_sales(invoices, complaints))
     return charge_batches(batch_totals(production_lines(logs)), charges)
 
 

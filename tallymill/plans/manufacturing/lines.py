@@ -18,16 +18,14 @@ DISCARD_ORDER = ("scissor", "paper", "rock")
 def sale_lines(invoices: DataFrame) -> DataFrame:
     """One row per item sold on a well-formed invoice."""
     summary, entry = F.col("items_summary"), F.col("entry")
-    return (
-        invoices.where(item_maps.is_item_map(summary))
-        .withColumn("entry", F.explode(item_maps.entries(summary)))
-        .select(
-            "invoice_id",
-            "customer_id",
-            item_maps.entry_name(entry).alias("item"),
-            item_maps.entry_count(entry).alias("quantity"),
-            "batch_id",
-        )
+    # The check sits inside the generator, where it is not pushed below a join that thins the rows.
+    entries = F.when(item_maps.is_item_map(summary), item_maps.entries(summary))
+    return invoices.withColumn("entry", F.explode(entries)).select(
+        "invoice_id",
+        "customer_id",
+        item_maps.entry_name(entry).alias("item"),
+        item_maps.entry_count(entry).alias("quantity"),
+        "batch_id",
     )
 
 
@@ -43,13 +41,14 @@ def production_lines(logs: DataFrame, discard_order: Sequence[str] = DISCARD_ORD
     `discarded_count` is the discard entry at the item's place in `discard_order`, whatever name it
     has, and 0 for other items. `discarded_by_name` is the last entry with the item's name, or 0.
     """
-    item, entry, discards = F.col("item"), F.col("entry"), F.col("items_discarded")
+    item, entry, discards = F.col("item"), F.col("entry"), F.col("discards")
     by_position = (
         F.when(item == name, item_maps.count_at(discards, place))
         for place, name in enumerate(discard_order)
     )
     return (
         logs.where(_production_fault(discard_order).isNull())
+        .withColumn("discards", item_maps.entries(F.col("items_discarded")))
         .withColumn("entry", F.explode(item_maps.entries(F.col("items_produced"))))
         .withColumn("item", item_maps.entry_name(entry))
         .select(
@@ -76,10 +75,12 @@ def quarantine_inputs(output: Output, logs: DataFrame, invoices: DataFrame) -> N
 
 def _production_fault(discard_order: Sequence[str]) -> Column:
     produced, discards = F.col("items_produced"), F.col("items_discarded")
-    fault = F.when(~item_maps.is_item_map(produced), "bad_produced").when(
-        ~item_maps.is_item_map(discards), "bad_discarded"
+    fault = (
+        F.when(~item_maps.is_item_map(produced), "bad_produced")
+        .when(~item_maps.is_item_map(discards), "bad_discarded")
+        .when(item_maps.has_entries(discards, len(discard_order)), None)
     )
     for place, name in enumerate(discard_order):
-        lacks_entry = F.size(item_maps.entries(discards)) <= place
+        lacks_entry = ~item_maps.has_entries(discards, place + 1)
         fault = fault.when(lacks_entry & item_maps.has_item(produced, name), "too_few_discards")
     return fault

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.fields import prefix_group
 from tallymill.functions.measures import percent
 from tallymill.operators.joins import with_totals
+from tallymill.operators.summaries import stack
 from tallymill.plans.manufacturing import ledger
 from tallymill.plans.manufacturing.lines import production_lines, sale_lines
 from tallymill.sources.files import write_csv
@@ -54,29 +55,18 @@ def qa_detection(unit_ledger: DataFrame) -> DataFrame:
     return unit_ledger.groupBy("production_unit_id").agg(caught.alias("percent_detected_defects_by_qa"))
 
 
-def sales_summary(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
-    """All that the reports need of the invoices, per customer group, item and complained-of batch.
-
-    Lines without a complaint are not told apart by batch, so nearly all of them collapse into a few
-    rows before the shuffle.
-    """
-    complaint_rows = F.col("complaint_rows")
+def group_totals(invoices: DataFrame, complained: DataFrame) -> DataFrame:
+    """Per customer group and item, the pieces `bought` and the `matches` among `complained_sales`."""
+    pieces = sale_lines(invoices).withColumnRenamed("quantity", "bought")
     return (
-        ledger.sales_with_complaints(sale_lines(invoices), complaints)
-        .groupBy(
-            prefix_group(F.col("customer_id")).alias("customer_group"),
-            "item",
-            F.when(complaint_rows.isNotNull(), F.col("batch_id")).alias("batch_id"),
-        )
-        .agg(
-            F.sum("quantity").alias("bought"),
-            F.sum(complaint_rows).alias("matches"),
-            F.sum(F.col("quantity") * complaint_rows).alias("complained"),
-        )
+        stack(pieces, complained)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy(prefix_group(F.col("customer_id")).alias("customer_group"), "item")
+        .agg(F.sum("bought").alias("bought"), F.sum("complaint_rows").alias("matches"))
     )
 
 
-def customer_groups(summary: DataFrame, count_from_item: str | None = "paper") -> DataFrame:
+def customer_groups(totals: DataFrame, count_from_item: str | None = "paper") -> DataFrame:
     """Report 2: complaints and pieces bought per customer group that has complained.
 
     The report has always shown the complaints only of groups that bought `count_from_item`, and null
@@ -89,8 +79,7 @@ def customer_groups(summary: DataFrame, count_from_item: str | None = "paper") -
     matches = F.sum("matches")
     shown = F.when(bought(count_from_item).isNotNull(), matches) if count_from_item else matches
     return (
-        summary.dropna(subset=["customer_group"])
-        .groupBy("customer_group")
+        totals.groupBy("customer_group")
         .agg(
             matches.isNotNull().alias("has_complained"),
             shown.alias("number_of_complaints"),
@@ -101,17 +90,12 @@ def customer_groups(summary: DataFrame, count_from_item: str | None = "paper") -
     )
 
 
-def group_items(summary: DataFrame) -> DataFrame:
+def group_items(totals: DataFrame) -> DataFrame:
     """The long form of report 2: every item that a group bought, beside its true complaint count."""
-    cells = materialize(
-        summary.dropna(subset=["customer_group"])
-        .groupBy("customer_group", "item")
-        .agg(F.sum("matches").alias("matches"), F.sum("bought").alias("item_bought"))
-    )
     return (
-        with_totals(cells, ["customer_group"], number_of_complaints=F.sum("matches"))
-        .dropna(subset=["number_of_complaints"])
-        .select("customer_group", "item", "number_of_complaints", "item_bought")
+        with_totals(materialize(totals), ["customer_group"], number_of_complaints=F.sum("matches"))
+        .where(F.col("number_of_complaints").isNotNull())
+        .select("customer_group", "item", "number_of_complaints", F.col("bought").alias("item_bought"))
     )
 
 
@@ -119,12 +103,12 @@ def all_reports(
     logs: DataFrame, invoices: DataFrame, complaints: DataFrame
 ) -> dict[ReportFile, DataFrame]:
     """The three reports, from a single join of the invoices with the complaints."""
-    summary = materialize(sales_summary(invoices, complaints))
-    charges = summary.groupBy(*ledger.BATCH_ITEM).agg(F.sum("complained").alias("complaints_count"))
+    complained = materialize(ledger.complained_sales(invoices, complaints).drop("invoice_id"))
+    charges = ledger.batch_charges(complained)
     batches = ledger.charge_batches(ledger.batch_totals(production_lines(logs)), charges)
     unit_ledger = materialize(ledger.unit_ledger(batches))
     return {
         DEFECT_RATES_FILE: defect_rates(unit_ledger),
-        CUSTOMER_GROUPS_FILE: customer_groups(summary),
+        CUSTOMER_GROUPS_FILE: customer_groups(group_totals(invoices, complained)),
         QA_DETECTION_FILE: qa_detection(unit_ledger),
     }

@@ -26,7 +26,7 @@ def corrected_defect_rates(logs: DataFrame, invoices: DataFrame, complaints: Dat
         .agg(F.sum("produced_count").alias("produced"), F.sum("discarded_by_name").alias("discarded"))
     )
     complained = (
-        ledger.complained_sales(sale_lines(invoices), complaints)
+        ledger.complained_sales(invoices, complaints)
         .groupBy(*ledger.BATCH_ITEM)
         .agg(F.sum("quantity").alias("pieces"))
     )

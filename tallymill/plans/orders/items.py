@@ -35,6 +35,7 @@ def _order_fault(order: Column, strict: bool) -> Column:
     products = order["ListOfProduct"]
     fault = (
         F.when(order.isNull(), "not_json")
+        .when(product_lists.is_standard(products), None)
         .when(product_lists.is_too_short(products), "short_list")
         .when(product_lists.has_bad_value(products), "bad_value")
     )

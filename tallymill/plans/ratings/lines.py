@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import LONG, field_at, has_fields, line_fault
+from tallymill.functions.fields import LONG, field_at, has_fields, line_fault, typed_fields
 from tallymill.operators.ranking import greatest_per_key
 
 SEPARATOR = "\t"
 STARS_FIELD = 2
-_COLUMN_TYPES = {"user_id": "bigint", "movie_id": "bigint", "stars": "int", "rated_at": "bigint"}
-RATINGS_SCHEMA = ", ".join(f"{column} {data_type}" for column, data_type in _COLUMN_TYPES.items())
+RATINGS_SCHEMA = "user_id bigint, movie_id bigint, stars int, rated_at bigint"
 
 
 def has_stars(field: int = STARS_FIELD) -> Column:
@@ -30,12 +29,7 @@ def rating_fault() -> Column:
 
 def ratings(lines: DataFrame) -> DataFrame:
     """One typed row per line that is a rating."""
-    return lines.where(rating_fault().isNull()).select(
-        *(
-            field_at(F.col("line"), SEPARATOR, place).try_cast(data_type).alias(column)
-            for place, (column, data_type) in enumerate(_COLUMN_TYPES.items())
-        )
-    )
+    return lines.where(rating_fault().isNull()).select(typed_fields(F.col("line"), SEPARATOR, RATINGS_SCHEMA))
 
 
 def latest_ratings(typed: DataFrame) -> DataFrame:

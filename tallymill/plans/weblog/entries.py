@@ -7,7 +7,7 @@ time. Fields that doubled spaces have shifted are taken as they fall.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import field_at, has_fields, parse_decimal, parse_int
+from tallymill.functions.fields import first_fields, has_fields, parse_decimal, parse_int
 from tallymill.functions.times import parse_instant, utc_day
 from tallymill.functions.urls import strip_extension, url_endpoint
 
@@ -29,10 +29,6 @@ REQUESTS_SCHEMA = (
 )
 
 
-def _field(index: int) -> Column:
-    return field_at(F.col("line"), SEPARATOR, index)
-
-
 def has_url(url_field: int = URL_FIELD) -> Column:
     """Whether the `line` is long enough to hold a URL."""
     return has_fields(F.col("line"), SEPARATOR, url_field + 1)
@@ -40,21 +36,24 @@ def has_url(url_field: int = URL_FIELD) -> Column:
 
 def request_fault() -> Column:
     """Why the `line` is no request, as short or invalid; null if it is one."""
-    return F.when(~has_url(), "short").when(parse_instant(_field(TIME_FIELD)).isNull(), "invalid")
+    time = parse_instant(F.substring_index("line", SEPARATOR, 1))
+    return F.when(~has_url(), "short").when(time.isNull(), "invalid")
 
 
 def requests(lines: DataFrame) -> DataFrame:
     """One typed row per request. Columns that came with the `line` are kept."""
-    time, url = parse_instant(_field(TIME_FIELD)), _field(URL_FIELD)
+    fields = first_fields(F.col("line"), SEPARATOR, URL_FIELD + 1)
+    time = fields[TIME_FIELD].try_cast("timestamp_ltz")
+    verb, url = fields[VERB_FIELD], fields[URL_FIELD]
     columns = {
         "request_time": time,
         "request_day": utc_day(time),
-        "balancer": _field(BALANCER_FIELD),
-        "client": F.substring_index(_field(CLIENT_FIELD), ":", 1),
-        "status": parse_int(_field(STATUS_FIELD)),
-        "sent_bytes": parse_int(_field(SENT_BYTES_FIELD)),
-        "backend_seconds": parse_decimal(_field(BACKEND_SECONDS_FIELD), signed=False),
-        "verb": F.regexp_replace(_field(VERB_FIELD), r'\A"', ""),
+        "balancer": fields[BALANCER_FIELD],
+        "client": F.substring_index(fields[CLIENT_FIELD], ":", 1),
+        "status": parse_int(fields[STATUS_FIELD]),
+        "sent_bytes": parse_int(fields[SENT_BYTES_FIELD]),
+        "backend_seconds": parse_decimal(fields[BACKEND_SECONDS_FIELD], signed=False),
+        "verb": F.when(verb.startswith('"'), F.substr(verb, F.lit(2))).otherwise(verb),
         "url": url,
         "endpoint": url_endpoint(url),
         "method": strip_extension(url_endpoint(url)),
