@@ -1,5 +1,6 @@
 """Counts, pivots and layout profiles of any table."""
 
+import itertools
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -64,24 +65,11 @@ def pivot_sums(
     """One row per key, with the column `<value>_<measure>` for each pivot value and measure.
 
     Empty cells are null. Without `values`, a first pass finds them, and fails if there are more than
-    `spark.sql.pivotMaxValues`. The metadata of each column holds its exact pivot value.
+    `spark.sql.pivotMaxValues`.
     """
     labels = _column_labels(_pivot_values(rows, pivot) if values is None else values)
-    # Each key gathers at most one cell per pivot value. A map of them stays sparse and cheap, where
-    # Spark's own pivot would keep a buffer as wide as the result for every key in every task.
-    sums = F.struct(*(F.sum(measure).alias(measure) for measure in measures))
-    cells = rows.where(F.col(pivot).isin(list(labels))).groupBy(key, pivot).agg(sums.alias("sums"))
-    wide = cells.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct(pivot, "sums"))).alias("cells")
-    )
-    return wide.select(
-        key,
-        *(
-            wide["cells"][value][measure].alias(f"{label}_{measure}", metadata={pivot: value})
-            for value, label in labels.items()
-            for measure in measures
-        ),
-    )
+    wide = rows.groupBy(key).pivot(pivot, list(labels)).agg(*map(F.sum, measures))
+    return wide.toDF(key, *(f"{label}_{measure}" for label in labels.values() for measure in measures))
 
 
 def _pivot_values(rows: DataFrame, pivot: str) -> list[str]:
@@ -93,14 +81,11 @@ def _pivot_values(rows: DataFrame, pivot: str) -> list[str]:
 
 
 def _column_labels(values: Sequence[str]) -> Mapping[str, str]:
-    """A plain column name for each value. Spark ignores case, so `rock` and `Rock` need two."""
-    plain = {value: re.sub("[^a-z0-9]", "_", value.lower()) or "blank" for value in values}
+    """A plain column name for each value. Spark ignores case, so `Rock` after `rock` is `Rock_2`."""
     labels, taken = {}, set()
-    for value in sorted(plain, key=lambda value: value != plain[value]):
-        label, attempt = plain[value], 1
-        while label in taken:
-            attempt += 1
-            label = f"{plain[value]}_{attempt}"
-        labels[value] = label
-        taken.add(label)
-    return {value: labels[value] for value in plain}
+    for value in sorted(values, key=lambda value: not re.fullmatch("[a-z0-9_]+", value)):
+        plain = re.sub(r"\W", "_", value) or "blank"
+        choices = itertools.chain([plain], (f"{plain}_{number}" for number in itertools.count(2)))
+        labels[value] = next(label for label in choices if label.casefold() not in taken)
+        taken.add(labels[value].casefold())
+    return {value: labels[value] for value in values}

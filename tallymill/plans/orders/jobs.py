@@ -25,6 +25,14 @@ def split_orders(
     return items.order_items(checked)
 
 
+def read_orders(spark: SparkSession, orders_path: str, schema: str | None = None) -> DataFrame:
+    """JSON Lines order files as a table of all their fields, with types inferred unless declared.
+
+    For a first look at a feed: lines that Spark cannot parse show in the column `_corrupt_record`.
+    """
+    return spark.read.json(orders_path, schema=schema)
+
+
 def order_feed_schema(spark: SparkSession, orders_path: str) -> DataFrame:
     """The top-level fields of JSON Lines order files, their kinds and how often they are filled."""
     return feed_schema.infer_fields(read_lines(spark, orders_path))

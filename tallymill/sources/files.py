@@ -1,4 +1,4 @@
-"""Raw files: lines of text, headerless TSV, JSON Lines, and CSV reports."""
+"""Raw files: lines of text, headerless TSV, and CSV reports."""
 
 import uuid
 from collections.abc import Sequence
@@ -49,11 +49,6 @@ def read_tsv(spark: SparkSession, path: str, schema: str, multiline: bool = Fals
     return _tsv(spark.read, path, schema, multiline)
 
 
-def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """JSON Lines files as typed columns. Without `schema`, an extra pass infers one."""
-    return spark.read.json(path, schema=schema)
-
-
 def stream_input(
     spark: SparkSession,
     name: str,
