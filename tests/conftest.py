@@ -33,3 +33,9 @@ def odd_data(spark, tmp_path_factory):
 def empty_data(spark, tmp_path_factory):
     """Tables without any rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_data", "odd_data", "empty_data"])
+def data_dir(request):
+    """Each of the three sets of tables in turn."""
+    return request.getfixturevalue(request.param)

@@ -1,11 +1,13 @@
 """Helpers to build small tables and to compare results."""
 
 import datetime as dt
+import itertools
 import math
 import os
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -108,3 +110,19 @@ def settings(spark: SparkSession, values: dict[str, object]):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+def stopping(owner: object, name: str, after_calls: int = 0):
+    """A patch under which a function raises `Stop` once it has been called `after_calls` times."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def stop_or_call(*arguments, **options):
+        if next(calls) >= after_calls:
+            raise Stop
+        return original(*arguments, **options)
+
+    return mock.patch.object(owner, name, stop_or_call)

@@ -93,11 +93,6 @@ STEP_SQL = {
 }
 
 
-@pytest.fixture(params=["sample_data", "odd_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.mark.parametrize("job", JOB_SQL)
 def test_job_matches_sql(spark, data_dir, job):
     result = BATCH_JOBS[job](spark, data_dir)
