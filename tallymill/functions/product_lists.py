@@ -40,7 +40,7 @@ _RECORD_BREAK = r"\},\{"
 # What must follow a key of each type.
 _VALUE_PATTERNS = {"string": "=++[^,]", "double": f"={DECIMAL}[=,]", "int": f"={INTEGER}[=,]"}
 # Values of each type that are beyond doubt.
-_PLAIN_VALUES = {"string": "[A-Za-z0-9]+", "double": UNSIGNED_DECIMAL, "int": "[0-9]{1,9}"}
+_PLAIN_VALUES = {"string": "[^,={}]+", "double": UNSIGNED_DECIMAL, "int": "[0-9]{1,9}"}
 
 
 def _fenced(pairs: Column) -> Column:

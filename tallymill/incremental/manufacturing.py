@@ -1,5 +1,7 @@
 """The defect ledger as a stored table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.incremental.matching import ComplaintMatcher
@@ -7,6 +9,7 @@ from tallymill.operators.joins import skew_join
 from tallymill.operators.summaries import stack, sum_by
 from tallymill.plans.manufacturing import ledger, lines
 from tallymill.plans.manufacturing.ledger import BATCH_ITEM, UNIT_BATCH_ITEM, UNIT_ITEM
+from tallymill.sources.actions import side_by_side
 from tallymill.sources.stored import LoadTable, MergedTable
 from tallymill.streaming.job import LoadJob
 
@@ -35,12 +38,19 @@ class StoredDefectLedger(LoadJob):
         return self._ledger.read()
 
     def apply(self, load: int, logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> None:
-        self._quarantine(load, lines.rejected_production(logs), "production_logs")
-        self._quarantine(load, lines.rejected_invoices(invoices), "invoices")
-        self._charges.put(load, ledger.batch_charges(self._matcher.add(load, invoices, complaints)))
         totals = ledger.batch_totals(lines.production_lines(logs))
-        self._logged.put(load, totals.select(*UNIT_BATCH_ITEM).subtract(self._logged.before(load)))
+        first_logged = totals.select(*UNIT_BATCH_ITEM).subtract(self._logged.before(load))
+
+        def store_charges() -> None:
+            self._charges.put(load, ledger.batch_charges(self._matcher.add(load, invoices, complaints)))
 
+        side_by_side(
+            self.spark,
+            store_charges,
+            partial(self._logged.put, load, first_logged),
+            partial(self._quarantine, load, lines.rejected_production(logs), "production_logs"),
+            partial(self._quarantine, load, lines.rejected_invoices(invoices), "invoices"),
+        )
         # A unit pays a batch's whole history when it first logs the batch, and new charges after that.
         history = sum_by(self._charges.before(load + 1), BATCH_ITEM)
         newcomers = skew_join(self._logged.of_load(load), history, BATCH_ITEM)

@@ -1,11 +1,14 @@
 """Matching complaints with sale lines when both keep arriving."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import skew_join
 from tallymill.plans.manufacturing.ledger import INVOICE_ITEM, complaint_counts
 from tallymill.plans.manufacturing.lines import sale_lines
+from tallymill.sources.actions import side_by_side
 from tallymill.sources.stored import LoadTable
 
 SALE_LINES_SCHEMA = "invoice_id bigint, item string, customer_id string, batch_id string, quantity int"
@@ -35,8 +38,11 @@ class ComplaintMatcher:
 
     def add(self, load: int, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
         """Keep a load, and return the sale lines with their number of new `complaint_rows`."""
-        self._sales.put(load, sale_lines(invoices))
-        self._complaints.put(load, complaint_counts(complaints))
+        side_by_side(
+            invoices.sparkSession,
+            partial(self._sales.put, load, sale_lines(invoices)),
+            partial(self._complaints.put, load, complaint_counts(complaints)),
+        )
         fresh = match_complaints(self._sales.before(load + 1), self._complaints.of_load(load))
         awaited = match_complaints(self._complaints.before(load), self._sales.of_load(load))
         return fresh.unionByName(awaited)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.product_lists import PRODUCT_SCHEMA
 from tallymill.plans.orders import items, versions
+from tallymill.sources.actions import cached
 from tallymill.sources.stored import DEFAULT_BUCKETS, MergedTable, Partitioning
-from tallymill.streaming.job import LoadJob, cached
+from tallymill.streaming.job import LoadJob
 
 
 class StoredOrderItems(LoadJob):

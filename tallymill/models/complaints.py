@@ -1,7 +1,9 @@
 """The risk that a sold item draws a complaint."""
 
+from operator import mul
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallymill.sources.folders import materialize
 HELD_OUT_EVERY = 5
 # An item's complaint rate is pulled toward the overall one as if by this many more cases.
 _ITEM_SHRINKAGE = 20
+_FEATURES = ("size", "item_discards", "batch_discards", "unlogged")
 
 
 def complaint_risks(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
@@ -23,14 +26,10 @@ def complaint_risks(logs: DataFrame, invoices: DataFrame, complaints: DataFrame)
     how often the item draws complaints. Only invoices that are not held out show their complaints.
     """
     cases = materialize(_cases(logs, invoices, complaints))
-    learn_from = ~F.col("held_out")
-    rate = cases.where(learn_from).agg(F.avg("label")).first()[0] or 0.0
-    if 0 < rate < 1:
-        featured = _with_features(cases, cases.where(learn_from), rate)
-        model = LogisticRegression(maxIter=25, tol=1e-4, regParam=1e-4).fit(featured.where(learn_from))
-        scored = model.transform(featured).withColumn("risk", vector_to_array(F.col("probability"))[1])
-    else:
-        scored = cases.withColumn("risk", F.lit(rate))
+    # Features are coarse, so the training cases collapse into a small table of weighted cells.
+    cells = materialize(cases.where(~F.col("held_out")).groupBy("item", *_FEATURES, "label").count())
+    rate = cells.agg(_complaint_rate()).first()[0] or 0.0
+    scored = _with_risk(cases, cells, rate) if 0 < rate < 1 else cases.withColumn("risk", F.lit(rate))
     return scored.select(*INVOICE_ITEM, (F.col("label") == 1).alias("complained"), "held_out", "risk")
 
 
@@ -45,12 +44,23 @@ def _cases(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> DataF
             F.max("batch_discards").alias("batch_discards"),
         )
         .join(complaint_counts(complaints), list(INVOICE_ITEM), "left")
-        .withColumn("label", F.col("complaint_rows").isNotNull().cast("int"))
-        .withColumn("held_out", F.col("invoice_id") % HELD_OUT_EVERY == 0)
-        .drop("complaint_rows")
+        .select(
+            *INVOICE_ITEM,
+            _coarse(F.log1p(F.greatest("quantity", F.lit(0))), 0.2).alias("size"),
+            _coarse(F.sqrt(F.zeroifnull("item_discards")), 0.02).alias("item_discards"),
+            _coarse(F.sqrt(F.zeroifnull("batch_discards")), 0.02).alias("batch_discards"),
+            F.col("item_discards").isNull().cast("int").alias("unlogged"),
+            F.col("complaint_rows").isNotNull().cast("int").alias("label"),
+            (F.col("invoice_id") % HELD_OUT_EVERY == 0).alias("held_out"),
+        )
     )
 
 
+def _coarse(value: Column, step: float) -> Column:
+    """The value as a whole number of steps."""
+    return F.rint(value / step).cast("int")
+
+
 def _discard_rates(logs: DataFrame) -> DataFrame:
     """Per batch and item, the discarded share of that item and of the whole batch."""
     made = production_lines(logs).groupBy(*BATCH_ITEM).agg(
@@ -66,14 +76,17 @@ def _share(part: Column, whole: Column) -> Column:
     return F.least(F.greatest(F.try_divide(part, whole), F.lit(0.0)), F.lit(1.0))
 
 
-def _with_features(cases: DataFrame, training: DataFrame, overall_rate: float) -> DataFrame:
-    item_rate = (F.sum("label") + _ITEM_SHRINKAGE * overall_rate) / (F.count("*") + _ITEM_SHRINKAGE)
-    items = training.groupBy("item").agg(item_rate.alias("item_rate"))
-    features = F.array(
-        F.log1p(F.greatest("quantity", F.lit(0))),
-        F.sqrt(F.zeroifnull("item_discards")),
-        F.sqrt(F.zeroifnull("batch_discards")),
-        F.col("item_discards").isNull().cast("double"),
-        F.log(F.coalesce("item_rate", F.lit(overall_rate))),
-    )
-    return skew_join(cases, items, ["item"], "left").withColumn("features", array_to_vector(features))
+def _complaint_rate(prior: float = 0.0, prior_cases: int = 0) -> Column:
+    """The complained share of the cases in some cells, as if `prior_cases` more had the rate `prior`."""
+    complained = F.sum(F.col("label") * F.col("count"))
+    return (complained + prior * prior_cases) / (F.sum("count") + prior_cases)
+
+
+def _with_risk(cases: DataFrame, cells: DataFrame, overall_rate: float) -> DataFrame:
+    items = cells.groupBy("item").agg(_complaint_rate(overall_rate, _ITEM_SHRINKAGE).alias("item_rate"))
+    features = [*map(F.col, _FEATURES), F.log(F.coalesce("item_rate", F.lit(overall_rate)))]
+    training = skew_join(cells, items, ["item"]).withColumn("features", array_to_vector(F.array(features)))
+    model = LogisticRegression(weightCol="count", tol=1e-5, regParam=1e-4).fit(training)
+    # As an expression the model scores inside generated code, without a vector per row.
+    log_odds = model.intercept + sum(map(mul, features, model.coefficients.toArray().tolist()))
+    return skew_join(cases, items, ["item"], "left").withColumn("risk", 1 / (1 + F.exp(-log_odds)))

@@ -1,7 +1,7 @@
 """Predicted stars and recommended movies, learned from current ratings."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import skew_join, with_totals
@@ -18,8 +18,9 @@ MIN_RATINGS_TO_HOLD_OUT = 5
 _BIAS_SHRINKAGE = 5
 _BIAS_ITERATIONS = 2
 _TASTE_SETTINGS = {"rank": 4, "maxIter": 8, "regParam": 0.1, "seed": 1}
+_RATINGS_PER_SHARD = 100_000
 
-_NEIGHBOURS = 20
+_NEIGHBOURS = 10
 _MIN_COMMON_FANS = 2
 # What the best-liked movie gets for its popularity alone, on the scale of one similarity.
 _POPULARITY_WEIGHT = 0.5
@@ -46,8 +47,10 @@ def predict_stars(training: DataFrame, cases: DataFrame) -> DataFrame:
 
     def with_baseline(rows: DataFrame) -> DataFrame:
         known = skew_join(skew_join(rows, movies, ["movie_id"], "left"), users, ["user_id"], "left")
-        baseline = model.mean + F.col("movie_bias") + F.col("user_bias")
-        return known.fillna(0, ["movie", "user", "movie_bias", "user_bias"]).withColumn("baseline", baseline)
+        baseline = model.mean + F.zeroifnull("movie_bias") + F.zeroifnull("user_bias")
+        return known.withColumns(
+            {"baseline": baseline, "movie": _shard("movie", "user_id"), "user": _shard("user", "movie_id")}
+        )
 
     scored = with_baseline(cases)
     if training.isEmpty():
@@ -61,13 +64,25 @@ def predict_stars(training: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def _numbered(biases: DataFrame, name: str) -> DataFrame:
-    """Biases with their ids numbered from 1, since the factorisation takes only 32-bit ids."""
-    numbered = running_totals(biases, [f"{name}_id"], number=F.lit(1))
-    return numbered.select(
-        f"{name}_id", F.col("number").cast("int").alias(name), F.col("bias").alias(f"{name}_bias")
+    """Biases with a run of numbers for each id, since the factorisation takes only 32-bit ids.
+
+    It also holds all ratings of a number in one task, so a hot movie or user gets many numbers.
+    """
+    shards = F.ceil(F.col("ratings") / _RATINGS_PER_SHARD)
+    return running_totals(biases, [f"{name}_id"], last_number=shards).select(
+        f"{name}_id",
+        F.col("bias").alias(f"{name}_bias"),
+        F.col("last_number").alias(f"{name}_last_number"),
+        shards.alias(f"{name}_shards"),
     )
 
 
+def _shard(name: str, spread_by: str) -> Column:
+    """Which of its movie's or user's numbers a rating goes by; 0 if that one was never seen."""
+    offset = F.pmod(F.xxhash64(spread_by), F.col(f"{name}_shards"))
+    return F.zeroifnull(F.col(f"{name}_last_number") - offset)
+
+
 def _taste_estimator(training: DataFrame) -> ALS:
     blocks = training.sparkSession.sparkContext.defaultParallelism
     estimator = ALS(userCol="user", itemCol="movie", ratingCol="residual", **_TASTE_SETTINGS)

@@ -35,8 +35,9 @@ def segment(profiles: DataFrame, segments: int) -> DataFrame:
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0)).drop("features")
+    # The block solver fails when there are fewer distinct profiles than segments.
     models = (
-        KMeans(k=segments, seed=start, tol=1e-2, predictionCol="segment").fit(profiles)
+        KMeans(k=segments, seed=start, tol=1e-2, solver="row", predictionCol="segment").fit(profiles)
         for start in range(_STARTS)
     )
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_JOIN_KEY = "_join_key"
-
 
 def skew_join(
     rows: DataFrame,
@@ -19,18 +17,21 @@ def skew_join(
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and the next step does not rely on the join's partitioning. A join next to an aggregate
-    on the same keys meets neither condition, and sends a hot key to one task. Joining on a derived
-    key gives the join shuffles of its own. A lookup that Spark finds small is still broadcast.
+    on the same keys meets neither condition, and sends a hot key to one task. Comparing each key
+    through an expression that leaves its value as it is gives the join shuffles of its own. A lookup
+    that Spark finds small is still broadcast.
 
     `how` is inner, left, left_semi or left_anti. With `nulls_match`, null is a key like any other.
     """
-    if nulls_match:
-        derived, on = F.struct(*keys), [_JOIN_KEY]
-        lookup = lookup.withColumn(_JOIN_KEY, derived).drop(*keys)
-    else:
-        derived, on = F.xxhash64(*keys), [_JOIN_KEY, *keys]
-        lookup = lookup.withColumn(_JOIN_KEY, derived)
-    return rows.withColumn(_JOIN_KEY, derived).join(lookup, on, how).drop(_JOIN_KEY)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = []
+    for own, other in renamed.items():
+        left, right = F.greatest(own, own), F.greatest(other, other)
+        matches.append(left.eqNullSafe(right) if nulls_match else left == right)
+    if not nulls_match and how in ("inner", "left_semi"):
+        # Spark cannot tell through the expressions that null keys are not worth shuffling.
+        matches += [F.col(key).isNotNull() for key in keys]
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

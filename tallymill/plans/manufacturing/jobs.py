@@ -1,6 +1,7 @@
 """Entry points of the manufacturing jobs."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from tallymill.operators.ranking import first_rows
 from tallymill.operators.summaries import pivot_sums, stack
 from tallymill.plans.manufacturing import audits, batches, customers, ledger, lines, reports, units
-from tallymill.sources.files import read_csv_report, read_tsv, write_table
-from tallymill.sources.folders import materialize
+from tallymill.sources.actions import side_by_side
+from tallymill.sources.files import read_tsv, write_table
 from tallymill.sources.output import Output
 from tallymill.sources.tables import SCHEMAS, read_table, read_tables
 from tallymill.sources.views import inline_table
@@ -40,12 +41,10 @@ def run_quality_reports(
     )
     output = Output(spark, output_dir, fail_on_rejects)
     lines.quarantine_inputs(output, logs, invoices)
-    written = []
-    for file, report in reports.all_reports(logs, invoices, complaints).items():
-        file.write(report, output)
-        rows = read_csv_report(spark, output.path(file.folder), report.schema)
-        written.append(rows.withColumn("report", F.lit(file.folder)))
-    return stack(*written).select(
+    contents = reports.all_reports(logs, invoices, complaints)
+    written = side_by_side(spark, *(partial(file.write, report, output) for file, report in contents.items()))
+    labelled = (rows.withColumn("report", F.lit(file.folder)) for file, rows in zip(contents, written))
+    return stack(*labelled).select(
         "report",
         "position",
         "production_unit_id",
@@ -94,7 +93,7 @@ def defect_rate_report(
     output = Output(spark, output_dir, fail_on_rejects)
     lines.quarantine_inputs(output, logs, invoices)
     report = reports.defect_rates(ledger.defect_ledger(logs, invoices, complaints))
-    return _deliver(report, reports.DEFECT_RATES_FILE, output)
+    return reports.DEFECT_RATES_FILE.write(report, output).drop("position")
 
 
 def customer_group_report(
@@ -105,7 +104,7 @@ def customer_group_report(
     output = Output(spark, output_dir, fail_on_rejects)
     output.quarantine(lines.rejected_invoices(invoices), "invoices")
     totals = reports.group_totals(invoices, ledger.complained_sales(invoices, complaints))
-    return _deliver(reports.customer_groups(totals), reports.CUSTOMER_GROUPS_FILE, output)
+    return reports.CUSTOMER_GROUPS_FILE.write(reports.customer_groups(totals), output).drop("position")
 
 
 def qa_detection_report(
@@ -116,14 +115,7 @@ def qa_detection_report(
     output = Output(spark, output_dir, fail_on_rejects)
     lines.quarantine_inputs(output, logs, invoices)
     report = reports.qa_detection(ledger.defect_ledger(logs, invoices, complaints))
-    return _deliver(report, reports.QA_DETECTION_FILE, output)
-
-
-def _deliver(report: DataFrame, file: reports.ReportFile, output: Output) -> DataFrame:
-    """Compute a report once, write its file, and return it in the file's order."""
-    report = materialize(report)
-    file.write(report, output)
-    return report.orderBy(*report.columns[: file.sort_columns])
+    return reports.QA_DETECTION_FILE.write(report, output).drop("position")
 
 
 def complained_quantity(spark: SparkSession, data_dir: str) -> DataFrame:

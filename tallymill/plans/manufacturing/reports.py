@@ -11,7 +11,7 @@ from tallymill.operators.joins import with_totals
 from tallymill.operators.summaries import stack
 from tallymill.plans.manufacturing import ledger
 from tallymill.plans.manufacturing.lines import production_lines, sale_lines
-from tallymill.sources.files import write_csv
+from tallymill.sources.files import read_csv_report, write_csv
 from tallymill.sources.folders import materialize
 from tallymill.sources.output import Output
 
@@ -27,9 +27,11 @@ class ReportFile:
     header: tuple[str, ...]
     sort_columns: int
 
-    def write(self, report: DataFrame, output: Output) -> None:
-        """Write the report as one sorted file, in place of any earlier one."""
-        write_csv(report.toDF(*self.header), output.path(self.folder), self.header[: self.sort_columns])
+    def write(self, report: DataFrame, output: Output) -> DataFrame:
+        """Write the report in place of any earlier one, and return the file's rows and their `position`."""
+        path = output.path(self.folder)
+        write_csv(report.toDF(*self.header), path, order_by=self.header[: self.sort_columns])
+        return read_csv_report(report.sparkSession, path, report.schema)
 
 
 DEFECT_RATES_FILE = ReportFile("report1", ("PRODUCTION_UNIT_ID", "ITEMS", "defect_percent"), 2)

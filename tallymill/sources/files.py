@@ -55,13 +55,19 @@ def stream_input(
     folder: str,
     files_per_batch: int | None = None,
     multiline: bool = False,
+    parquet: bool = False,
 ) -> DataFrame:
-    """The input table `name` as a stream of the text or TSV files that arrive in `folder`."""
+    """The input table `name` as a stream of the files that arrive in `folder`.
+
+    They are the table's raw text or TSV files, or else `parquet` files.
+    """
     # By default Spark skips files dated over a week before the newest, and so would lose late ones.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     schema = SCHEMAS[name]
+    if parquet:
+        return reader.schema(schema).parquet(folder)
     return _lines(reader, folder) if schema == LINES else _tsv(reader, folder, schema, multiline)
 
 

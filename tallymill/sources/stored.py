@@ -4,17 +4,21 @@ All kinds are plain Parquet folders that any tool can read, and each expects one
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.sources.actions import cached
 from tallymill.sources.folders import exists, matching_names, touch
 
 DEFAULT_BUCKETS = 8
 _LOAD = "load"
 _STAGED_MARK = "_staged-"
+# What Spark calls the partition folder of null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,8 @@ class StoredTable:
             return []
         if not all(name.startswith(f"{column}=") for name in present):
             raise ValueError(f"The table in {self.folder} is not partitioned by {column}.")
-        touched = {f"{column}={row[0]}" for row in rows.select(value.cast("string")).distinct().collect()}
+        names = F.concat(F.lit(f"{column}="), F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)))
+        touched = {name for (name,) in rows.select(names).distinct().collect()}
         return [f"{self.folder}/{name}" for name in sorted(touched & present)]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
@@ -133,10 +138,10 @@ class MergedTable(StoredTable):
         self._publish_staged()
         if self.has_applied(load):
             return
-        stored = self._scan(self._folders_touched_by(changes), self.schema)
-        revised = self._with_folders(combine(stored.unionByName(changes, allowMissingColumns=True)))
-        writer = revised.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._staging_folder, "overwrite")
+        with cached(changes) if self.partitioning else nullcontext():
+            stored = self._scan(self._folders_touched_by(changes), self.schema)
+            revised = combine(stored.unionByName(changes, allowMissingColumns=True))
+            self._with_folders(revised).write.parquet(self._staging_folder, "overwrite")
         touch(self.spark, f"{self._staging_folder}/{_STAGED_MARK}{load}")
         self._publish_staged()
 

@@ -1,8 +1,7 @@
 """How every job that consumes arriving input is started, stopped and resumed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.operators.summaries import stack
+from tallymill.sources.actions import cached
 from tallymill.sources.output import Output
 from tallymill.sources.stored import ReplacedTable
 
@@ -77,7 +77,9 @@ class LoadJob(StreamJob):
         """
 
     def _writers(self, *tables: DataFrame) -> Mapping[str, DataStreamWriter]:
-        # The inputs travel as one stream, each in a column of its own, so that they share batches.
+        if len(tables) == 1:
+            return {"loads": tables[0].writeStream.foreachBatch(lambda batch, load: self.apply(load, batch))}
+        # Several inputs travel as one stream, each in a column of its own, so that they share batches.
         names = [f"input_{place}" for place in range(len(tables))]
         together = stack(*(table.select(F.struct("*").alias(name)) for table, name in zip(tables, names)))
 
@@ -117,12 +119,3 @@ class AggregateJob(StreamJob):
 
         writer = self._aggregate(stream).writeStream.outputMode("complete")
         return {"result": writer.foreachBatch(store_result)}
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows of a batch at hand while they are used more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

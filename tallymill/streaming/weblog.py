@@ -7,8 +7,9 @@ from tallymill.functions.measures import sum_or_zero
 from tallymill.functions.times import MINUTE, floor_time, utc_day
 from tallymill.operators.summaries import sum_by
 from tallymill.plans.weblog import entries, usage
+from tallymill.sources.actions import cached
 from tallymill.sources.stored import LoadTable, MergedTable, Partitioning
-from tallymill.streaming.job import AggregateJob, LoadJob, cached
+from tallymill.streaming.job import AggregateJob, LoadJob
 
 WINDOW_SECONDS = 5 * MINUTE
 

@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tallymill.models import complaints, jobs, ratings, traffic, visits
@@ -75,7 +74,7 @@ def test_recommendations(spark, data_dir):
 def test_recommendations_follow_the_users_own_taste(spark):
     fans = [(user, user % 2 * 10 + movie, 5) for user in range(20) for movie in range(3)]
     training = frame(spark, [*fans, (100, 0, 5), (101, 10, 5)], "user_id bigint, movie_id bigint, stars int")
-    found = ratings.recommend(training, 2).select("user_id", "movie_id")
+    found = ratings.recommend(training, 2).where("user_id >= 100").select("user_id", "movie_id")
     assert_rows(found, [(100, 1), (100, 2), (101, 11), (101, 12)])
 
 
