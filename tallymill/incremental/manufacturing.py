@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.incremental.matching import ComplaintMatcher
-from tallymill.operators.joins import skew_join
+from tallymill.operators.joins import in_range_of, skew_join
 from tallymill.operators.summaries import stack, sum_by
 from tallymill.plans.manufacturing import ledger, lines
 from tallymill.plans.manufacturing.ledger import BATCH_ITEM, UNIT_BATCH_ITEM, UNIT_ITEM
@@ -39,7 +39,9 @@ class StoredDefectLedger(LoadJob):
 
     def apply(self, load: int, logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> None:
         totals = ledger.batch_totals(lines.production_lines(logs))
-        first_logged = totals.select(*UNIT_BATCH_ITEM).subtract(self._logged.before(load))
+        nearby = in_range_of(logs, "batch_id")
+        chargeable = totals.select(*UNIT_BATCH_ITEM).dropna(subset=["batch_id"])
+        first_logged = chargeable.subtract(self._logged.before(load).where(nearby))
 
         def store_charges() -> None:
             self._charges.put(load, ledger.batch_charges(self._matcher.add(load, invoices, complaints)))
@@ -52,7 +54,7 @@ class StoredDefectLedger(LoadJob):
             partial(self._quarantine, load, lines.rejected_invoices(invoices), "invoices"),
         )
         # A unit pays a batch's whole history when it first logs the batch, and new charges after that.
-        history = sum_by(self._charges.before(load + 1), BATCH_ITEM)
+        history = sum_by(self._charges.before(load + 1).where(nearby), BATCH_ITEM)
         newcomers = skew_join(self._logged.of_load(load), history, BATCH_ITEM)
         others = skew_join(self._logged.before(load), self._charges.of_load(load), BATCH_ITEM)
         changes = ledger.unit_ledger(stack(totals, newcomers, others))

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import skew_join
+from tallymill.operators.joins import in_range_of, skew_join
 from tallymill.plans.manufacturing.ledger import INVOICE_ITEM, complaint_counts
 from tallymill.plans.manufacturing.lines import sale_lines
 from tallymill.sources.actions import side_by_side
@@ -16,13 +16,13 @@ _COMPLAINTS_SCHEMA = "invoice_id bigint, item string, complaint_rows bigint"
 
 
 def match_complaints(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Join stored sale lines with complaint counts that have just arrived, or the other way about.
+    """Join stored sale lines with complaint counts that have just arrived, or the other way about."""
+    return skew_join(stored.where(in_range_of(arrived, "invoice_id")), arrived, INVOICE_ITEM)
 
-    The range of the arrived invoice ids goes to the Parquet scan. Ids mostly rise with time, so the
-    scan skips most of the history; if they do not, it only reads more.
-    """
-    lowest, highest = (arrived.agg(bound("invoice_id")).scalar() for bound in (F.min, F.max))
-    return skew_join(stored.where(F.col("invoice_id").between(lowest, highest)), arrived, INVOICE_ITEM)
+
+def citable_sales(invoices: DataFrame) -> DataFrame:
+    """The sale lines worth keeping for later complaints: those with an invoice id."""
+    return sale_lines(invoices.where(F.col("invoice_id").isNotNull()))
 
 
 class ComplaintMatcher:
@@ -40,7 +40,7 @@ class ComplaintMatcher:
         """Keep a load, and return the sale lines with their number of new `complaint_rows`."""
         side_by_side(
             invoices.sparkSession,
-            partial(self._sales.put, load, sale_lines(invoices)),
+            partial(self._sales.put, load, citable_sales(invoices)),
             partial(self._complaints.put, load, complaint_counts(complaints)),
         )
         fresh = match_complaints(self._sales.before(load + 1), self._complaints.of_load(load))

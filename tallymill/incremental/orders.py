@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.product_lists import PRODUCT_SCHEMA
+from tallymill.operators.joins import in_range_of
 from tallymill.plans.orders import items, versions
 from tallymill.sources.actions import cached
-from tallymill.sources.stored import DEFAULT_BUCKETS, MergedTable, Partitioning
+from tallymill.sources.stored import MergedTable, Partitioning
 from tallymill.streaming.job import LoadJob
 
 
@@ -14,20 +15,22 @@ class StoredOrderItems(LoadJob):
     """Merge order files into a table of ordered products, where a resent order replaces the old.
 
     An order's products are stored together in one nested column, so a new version deletes all the
-    products of the old one, however many it had. The line is kept to settle later ties. Choose
-    `buckets` for the size that the table will reach; it cannot be changed later.
+    products of the old one, however many it had. The line is kept to settle later ties.
+
+    An order stays in the partition of the load that first brought it. Orders are resent within days,
+    so a load rewrites a few recent partitions and leaves the rest of the history alone.
     """
 
     inputs = ("order_feed",)
 
-    def __init__(self, spark: SparkSession, store: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         self._orders = MergedTable(
             spark,
             self.path("orders"),
             "order_id string, session_id string, updated_at string, line string, "
-            f"products array<struct<position int, {PRODUCT_SCHEMA}>>",
-            Partitioning.by_hash("order_id", buckets),
+            f"products array<struct<position int, {PRODUCT_SCHEMA}>>, first_load bigint",
+            Partitioning.by_value("first_load", gather=False),
         )
 
     def read(self) -> DataFrame:
@@ -35,7 +38,11 @@ class StoredOrderItems(LoadJob):
         return products.select(*versions.CURRENT_ITEM_COLUMNS)
 
     def apply(self, load: int, lines: DataFrame) -> None:
+        self._orders.publish_staged()
         with cached(versions.identified_orders(lines)) as checked:
             self._quarantine(load, items.rejected_lines(checked), "order_feed")
-            orders = items.with_nested_products(items.accepted_orders(checked))
-            self._orders.merge(load, orders, versions.current_versions)
+            arrived = items.accepted_orders(checked)
+            known = self._orders.read().where(in_range_of(arrived, "order_id"))
+            placed = arrived.join(known.select("order_id", "first_load"), "order_id", "left")
+            changes = items.with_nested_products(placed.fillna({"first_load": load}))
+            self._orders.merge(load, changes, versions.current_versions)

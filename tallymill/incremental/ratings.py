@@ -1,30 +1,34 @@
 """Current ratings as a stored table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.ratings.lines import RATINGS_SCHEMA, latest_ratings, rating_fault, ratings
+from tallymill.plans.ratings.lines import RATING_KEYS, RATINGS_SCHEMA, RECENCY, rating_fault, ratings
+from tallymill.sources.actions import side_by_side
 from tallymill.sources.output import rejected
-from tallymill.sources.stored import DEFAULT_BUCKETS, MergedTable, Partitioning
+from tallymill.sources.stored import UpsertTable
 from tallymill.streaming.job import LoadJob
 
 
 class StoredRatings(LoadJob):
     """Merge rating files into a table of each user's current rating of each movie.
 
-    An older rating that arrives later never replaces a newer one. Choose `buckets` for the size that
-    the table will reach; it cannot be changed later.
+    An older rating that arrives later never replaces a newer one.
     """
 
     inputs = ("rating_lines",)
 
-    def __init__(self, spark: SparkSession, store: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        by_user = Partitioning.by_hash("user_id", buckets)
-        self._ratings = MergedTable(spark, self.path("ratings"), RATINGS_SCHEMA, by_user)
+        self._ratings = UpsertTable(spark, self.path("ratings"), RATINGS_SCHEMA, RATING_KEYS, RECENCY)
 
     def read(self) -> DataFrame:
         return self._ratings.read()
 
     def apply(self, load: int, lines: DataFrame) -> None:
-        self._quarantine(load, rejected(lines, rating_fault()), "rating_lines")
-        self._ratings.merge(load, ratings(lines), latest_ratings)
+        side_by_side(
+            self.spark,
+            partial(self._ratings.upsert, load, ratings(lines)),
+            partial(self._quarantine, load, rejected(lines, rating_fault()), "rating_lines"),
+        )

@@ -39,7 +39,7 @@ class StoredDailyShares(LoadJob):
             spark,
             self.path("daily_shares"),
             "request_day date, endpoint string, method string, requests bigint, percentage double",
-            Partitioning.by_day("request_day"),
+            Partitioning.by_value("request_day"),
         )
 
     def read(self) -> DataFrame:

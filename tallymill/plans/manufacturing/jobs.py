@@ -4,12 +4,10 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import first_rows
-from tallymill.operators.summaries import pivot_sums, stack
+from tallymill.operators.summaries import pivot_sums
 from tallymill.plans.manufacturing import audits, batches, customers, ledger, lines, reports, units
-from tallymill.sources.actions import side_by_side
 from tallymill.sources.files import read_tsv, write_table
 from tallymill.sources.output import Output
 from tallymill.sources.tables import SCHEMAS, read_table, read_tables
@@ -40,20 +38,8 @@ def run_quality_reports(
         read_tsv(spark, path, SCHEMAS[name], multiline) for name, path in zip(INPUTS, paths)
     )
     output = Output(spark, output_dir, fail_on_rejects)
-    lines.quarantine_inputs(output, logs, invoices)
-    contents = reports.all_reports(logs, invoices, complaints)
-    written = side_by_side(spark, *(partial(file.write, report, output) for file, report in contents.items()))
-    labelled = (rows.withColumn("report", F.lit(file.folder)) for file, rows in zip(contents, written))
-    return stack(*labelled).select(
-        "report",
-        "position",
-        "production_unit_id",
-        "items",
-        F.coalesce("defect_percent", "percent_detected_defects_by_qa").alias("percentage"),
-        "customer_group",
-        "number_of_complaints",
-        *reports.BOUGHT_COLUMNS.values(),
-    )
+    write = partial(reports.write_all, logs, invoices, complaints, output)
+    return output.produce(write, **lines.rejected_inputs(logs, invoices))
 
 
 def unpack_invoices(
@@ -66,8 +52,8 @@ def unpack_invoices(
     """Unpack TSV invoices into the table `sale_lines`, with one row per sold item."""
     invoices = read_tsv(spark, invoices_path, SCHEMAS["invoices"], multiline)
     output = Output(spark, output_dir, fail_on_rejects)
-    output.quarantine(lines.rejected_invoices(invoices), "invoices")
-    return write_table(lines.sale_lines(invoices), output.path("sale_lines"))
+    write = partial(write_table, lines.sale_lines(invoices), output.path("sale_lines"))
+    return output.produce(write, invoices=lines.rejected_invoices(invoices))
 
 
 def unpack_production(
@@ -80,9 +66,9 @@ def unpack_production(
     """Unpack TSV production logs into the table `production_lines`, with one row per item made."""
     logs = read_tsv(spark, production_path, SCHEMAS["production_logs"], multiline)
     output = Output(spark, output_dir, fail_on_rejects)
-    output.quarantine(lines.rejected_production(logs), "production_logs")
     unpacked = lines.production_lines(logs).drop("discarded_by_name")
-    return write_table(unpacked, output.path("production_lines"))
+    write = partial(write_table, unpacked, output.path("production_lines"))
+    return output.produce(write, production_logs=lines.rejected_production(logs))
 
 
 def defect_rate_report(
@@ -91,9 +77,9 @@ def defect_rate_report(
     """Write report 1: how much of each unit's output was discarded or complained of."""
     logs, invoices, complaints = read_tables(spark, data_dir, *INPUTS)
     output = Output(spark, output_dir, fail_on_rejects)
-    lines.quarantine_inputs(output, logs, invoices)
     report = reports.defect_rates(ledger.defect_ledger(logs, invoices, complaints))
-    return reports.DEFECT_RATES_FILE.write(report, output).drop("position")
+    write = partial(reports.DEFECT_RATES_FILE.write, report, output)
+    return output.produce(write, **lines.rejected_inputs(logs, invoices)).drop("position")
 
 
 def customer_group_report(
@@ -102,9 +88,9 @@ def customer_group_report(
     """Write report 2: complaints and pieces bought of each product, per customer group."""
     invoices, complaints = read_tables(spark, data_dir, "invoices", "complaints")
     output = Output(spark, output_dir, fail_on_rejects)
-    output.quarantine(lines.rejected_invoices(invoices), "invoices")
     totals = reports.group_totals(invoices, ledger.complained_sales(invoices, complaints))
-    return reports.CUSTOMER_GROUPS_FILE.write(reports.customer_groups(totals), output).drop("position")
+    write = partial(reports.CUSTOMER_GROUPS_FILE.write, reports.customer_groups(totals), output)
+    return output.produce(write, invoices=lines.rejected_invoices(invoices)).drop("position")
 
 
 def qa_detection_report(
@@ -113,9 +99,9 @@ def qa_detection_report(
     """Write report 3: how many of each unit's defects quality control caught before customers."""
     logs, invoices, complaints = read_tables(spark, data_dir, *INPUTS)
     output = Output(spark, output_dir, fail_on_rejects)
-    lines.quarantine_inputs(output, logs, invoices)
     report = reports.qa_detection(ledger.defect_ledger(logs, invoices, complaints))
-    return reports.QA_DETECTION_FILE.write(report, output).drop("position")
+    write = partial(reports.QA_DETECTION_FILE.write, report, output)
+    return output.produce(write, **lines.rejected_inputs(logs, invoices)).drop("position")
 
 
 def complained_quantity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,12 @@ A row with a malformed map gives no line at all. Repeated rows and entries stay.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import item_maps
-from tallymill.sources.actions import side_by_side
-from tallymill.sources.output import Output, rejected
+from tallymill.sources.output import rejected
 
 # The order in which units list their discards. The reports trust it rather than the names.
 DISCARD_ORDER = ("scissor", "paper", "rock")
@@ -69,13 +67,9 @@ def rejected_production(logs: DataFrame, discard_order: Sequence[str] = DISCARD_
     return rejected(logs, _production_fault(discard_order))
 
 
-def quarantine_inputs(output: Output, logs: DataFrame, invoices: DataFrame) -> None:
-    """Set the malformed rows of both inputs aside, or fail on them if the output says so."""
-    side_by_side(
-        logs.sparkSession,
-        partial(output.quarantine, rejected_production(logs), "production_logs"),
-        partial(output.quarantine, rejected_invoices(invoices), "invoices"),
-    )
+def rejected_inputs(logs: DataFrame, invoices: DataFrame) -> dict[str, DataFrame]:
+    """The malformed rows of both inputs, by the name of their table."""
+    return {"production_logs": rejected_production(logs), "invoices": rejected_invoices(invoices)}
 
 
 def _production_fault(discard_order: Sequence[str]) -> Column:

@@ -11,6 +11,7 @@ from tallymill.operators.joins import with_totals
 from tallymill.operators.summaries import stack
 from tallymill.plans.manufacturing import ledger
 from tallymill.plans.manufacturing.lines import production_lines, sale_lines
+from tallymill.sources.actions import side_by_side
 from tallymill.sources.files import read_csv_report, write_csv
 from tallymill.sources.folders import materialize
 from tallymill.sources.output import Output
@@ -101,16 +102,30 @@ def group_items(totals: DataFrame) -> DataFrame:
     )
 
 
-def all_reports(
-    logs: DataFrame, invoices: DataFrame, complaints: DataFrame
-) -> dict[ReportFile, DataFrame]:
-    """The three reports, from a single join of the invoices with the complaints."""
+def write_all(logs: DataFrame, invoices: DataFrame, complaints: DataFrame, output: Output) -> DataFrame:
+    """Write the three reports from one join of invoices and complaints, and return the files' rows."""
     complained = materialize(ledger.complained_sales(invoices, complaints).drop("invoice_id"))
-    charges = ledger.batch_charges(complained)
-    batches = ledger.charge_batches(ledger.batch_totals(production_lines(logs)), charges)
-    unit_ledger = materialize(ledger.unit_ledger(batches))
-    return {
-        DEFECT_RATES_FILE: defect_rates(unit_ledger),
-        CUSTOMER_GROUPS_FILE: customer_groups(group_totals(invoices, complained)),
-        QA_DETECTION_FILE: qa_detection(unit_ledger),
-    }
+
+    def write(file: ReportFile, report: DataFrame) -> DataFrame:
+        return file.write(report, output).withColumn("report", F.lit(file.folder))
+
+    def by_unit() -> DataFrame:
+        totals = ledger.batch_totals(production_lines(logs))
+        batches = ledger.charge_batches(totals, ledger.batch_charges(complained))
+        units = materialize(ledger.unit_ledger(batches))
+        rates = write(DEFECT_RATES_FILE, defect_rates(units))
+        return stack(rates, write(QA_DETECTION_FILE, qa_detection(units)))
+
+    def by_customer_group() -> DataFrame:
+        return write(CUSTOMER_GROUPS_FILE, customer_groups(group_totals(invoices, complained)))
+
+    return stack(*side_by_side(output.spark, by_unit, by_customer_group)).select(
+        "report",
+        "position",
+        "production_unit_id",
+        "items",
+        F.coalesce("defect_percent", "percent_detected_defects_by_qa").alias("percentage"),
+        "customer_group",
+        "number_of_complaints",
+        *BOUGHT_COLUMNS.values(),
+    )

@@ -9,6 +9,9 @@ from tallymill.operators.ranking import greatest_per_key
 SEPARATOR = "\t"
 STARS_FIELD = 2
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, stars int, rated_at bigint"
+RATING_KEYS = ("user_id", "movie_id")
+# Of a user's ratings of one movie, the greatest by these columns is the current one.
+RECENCY = ("rated_at", "stars")
 
 
 def has_stars(field: int = STARS_FIELD) -> Column:
@@ -34,4 +37,4 @@ def ratings(lines: DataFrame) -> DataFrame:
 
 def latest_ratings(typed: DataFrame) -> DataFrame:
     """Each user's current rating of each movie: the latest, and of those the one with most stars."""
-    return greatest_per_key(typed, ["user_id", "movie_id"], ["rated_at", "stars"])
+    return greatest_per_key(typed, RATING_KEYS, RECENCY)

@@ -1,5 +1,7 @@
 """Entry points of the log jobs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,9 @@ def api_method_share(
     """From log files, each API method's count and percentage of all requests, highest first."""
     lines = read_lines(spark, log_path)
     too_short = rejected(lines, F.when(~entries.has_url(url_field), "short"))
-    Output(spark, output_dir, fail_on_rejects).quarantine(too_short, "access_log")
-    shares = usage.endpoint_shares(materialize(usage.endpoint_counts(lines, url_field)))
-    return shares.orderBy(F.desc("count"), "endpoint").drop("endpoint")
+    count = partial(materialize, usage.endpoint_counts(lines, url_field))
+    counts = Output(spark, output_dir, fail_on_rejects).produce(count, access_log=too_short)
+    return usage.endpoint_shares(counts).orderBy(F.desc("count"), "endpoint").drop("endpoint")
 
 
 def query_parameter_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,17 @@
 """The output folder of a run: its results, and the input rows that it had to set aside."""
 
+from collections.abc import Callable
+from functools import partial
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallymill.sources.actions import side_by_side
 from tallymill.sources.files import write_table
 from tallymill.sources.folders import scratch_folder
 
+T = TypeVar("T")
+
 
 class RejectedInputError(ValueError):
     """The input has rows that cannot be used, and the run was asked to fail on them."""
@@ -21,6 +28,7 @@ class Output:
     def __init__(
         self, spark: SparkSession, folder: str | None = None, fail_on_rejects: bool = False
     ):
+        self.spark = spark
         self.folder = folder or scratch_folder(spark)
         self.fail_on_rejects = fail_on_rejects
 
@@ -39,3 +47,14 @@ class Output:
         if self.fail_on_rejects and (example := stored.first()):
             raise RejectedInputError(f"Rejected rows are in {path}, such as {example.asDict()}")
         return stored
+
+    def produce(self, results: Callable[[], T], **rejects: DataFrame) -> T:
+        """Quarantine the rejected rows of each named input, and run what writes the results.
+
+        The two run side by side, unless the run may have to fail before any result is written.
+        """
+        quarantines = [partial(self.quarantine, rows, name) for name, rows in rejects.items()]
+        if not self.fail_on_rejects:
+            return side_by_side(self.spark, results, *quarantines)[0]
+        side_by_side(self.spark, *quarantines)
+        return results()

@@ -1,9 +1,9 @@
 """Parquet tables that are kept current load by load, and survive a stop at any moment.
 
-All kinds are plain Parquet folders that any tool can read, and each expects one writer at a time.
+Each kind suits one pattern of change, and each expects one writer at a time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 
@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.operators.ranking import greatest_per_key
 from tallymill.sources.actions import cached
 from tallymill.sources.folders import exists, matching_names, touch
 
 DEFAULT_BUCKETS = 8
 _LOAD = "load"
+_VERSION = "version"
 _STAGED_MARK = "_staged-"
 # What Spark calls the partition folder of null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -23,15 +25,20 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is divided into folders: the folders' column, and a row's date or number in it."""
+    """How a table is divided into folders: the folders' column, and a row's date or number in it.
+
+    With `gather`, rows are shuffled by folder before a write, so that a small folder gets one file
+    and a large one many writers. That is not worth it where a load touches only a few folders.
+    """
 
     column: str
     value: Column
+    gather: bool = True
 
     @classmethod
-    def by_day(cls, column: str) -> "Partitioning":
-        """One folder per value of a date column."""
-        return cls(column, F.col(column))
+    def by_value(cls, column: str, gather: bool = True) -> "Partitioning":
+        """One folder per value of a column that has few, such as a day."""
+        return cls(column, F.col(column), gather)
 
     @classmethod
     def by_hash(cls, key: str, buckets: int) -> "Partitioning":
@@ -80,9 +87,10 @@ class StoredTable:
         return reader.parquet(*folders).select(*schema.names)
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
-        """The rows arranged for writing: small folders get one file, and large ones many writers."""
+        """The rows in the table's schema, arranged for writing."""
         placed = rows.to(self.schema).withColumns(self._folder_columns)
-        return placed.hint("rebalance", *self._folder_columns) if self.partitioning else placed
+        gather = self.partitioning and self.partitioning.gather
+        return placed.hint("rebalance", *self._folder_columns) if gather else placed
 
     def _replace_folders(self, rows: DataFrame, *further_columns: str) -> None:
         """Overwrite the folders that `rows` belong in, and leave all others as they are."""
@@ -119,6 +127,37 @@ class LoadTable(StoredTable):
         return self._scan(folders, with_load).where(wanted).drop(_LOAD)
 
 
+class UpsertTable:
+    """One current row per key, for loads that mostly add keys but may revise any old one.
+
+    Such loads would touch every partition of any layout. So nothing is rewritten: a row that beats
+    the stored one is added as its next `version`, which marks the older row as deleted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], order_by: Sequence[str]
+    ):
+        self._versions = LoadTable(spark, folder, f"{schema}, {_VERSION} bigint")
+        self._keys, self._order_by = keys, order_by
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        rows, version = self._versions.read(), F.col(_VERSION)
+        deleted = rows.where(version > 1).select(*self._keys, (version - 1).alias(_VERSION))
+        return rows.join(deleted, deleted.columns, "left_anti").select(*rows.columns).drop(_VERSION)
+
+    def upsert(self, load: int, rows: DataFrame) -> None:
+        """Insert new keys, and replace each stored row that one of `rows` exceeds by `order_by`."""
+        with cached(greatest_per_key(rows, self._keys, self._order_by)) as arrived:
+            rivals = self._versions.before(load).join(arrived, list(self._keys), "left_semi")
+            rank = F.struct(*self._order_by)
+            stored = rivals.groupBy(*self._keys).agg(F.max(rank).alias("rank"), F.max(_VERSION).alias(_VERSION))
+            winners = arrived.join(stored, list(self._keys), "left").where(
+                F.col("rank").isNull() | (rank > F.col("rank"))
+            )
+            self._versions.put(load, winners.withColumn(_VERSION, F.zeroifnull(_VERSION) + 1))
+
+
 class MergedTable(StoredTable):
     """A table whose rows are revised. Each load takes effect exactly once.
 
@@ -135,7 +174,7 @@ class MergedTable(StoredTable):
         `combine` must keep rows in their partition. Columns that only it computes may be missing from
         the changes.
         """
-        self._publish_staged()
+        self.publish_staged()
         if self.has_applied(load):
             return
         with cached(changes) if self.partitioning else nullcontext():
@@ -143,7 +182,16 @@ class MergedTable(StoredTable):
             revised = combine(stored.unionByName(changes, allowMissingColumns=True))
             self._with_folders(revised).write.parquet(self._staging_folder, "overwrite")
         touch(self.spark, f"{self._staging_folder}/{_STAGED_MARK}{load}")
-        self._publish_staged()
+        self.publish_staged()
+
+    def publish_staged(self) -> None:
+        """Copy a load that is staged, but not yet applied, into the table."""
+        for mark in matching_names(self.spark, f"{self._staging_folder}/{_STAGED_MARK}*"):
+            load = mark.removeprefix(_STAGED_MARK)
+            if not self.has_applied(load):
+                staged = self.spark.read.schema(self.schema).parquet(self._staging_folder)
+                self._replace_folders(staged.withColumns(self._folder_columns))
+                touch(self.spark, self._applied_mark(load))
 
     def has_applied(self, load: int | str) -> bool:
         """Whether the table holds the load."""
@@ -155,11 +203,3 @@ class MergedTable(StoredTable):
 
     def _applied_mark(self, load: int | str) -> str:
         return f"{self.folder}.applied/{load}"
-
-    def _publish_staged(self) -> None:
-        for mark in matching_names(self.spark, f"{self._staging_folder}/{_STAGED_MARK}*"):
-            load = mark.removeprefix(_STAGED_MARK)
-            if not self.has_applied(load):
-                staged = self.spark.read.schema(self.schema).parquet(self._staging_folder)
-                self._replace_folders(staged.withColumns(self._folder_columns))
-                touch(self.spark, self._applied_mark(load))

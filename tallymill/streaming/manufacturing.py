@@ -1,15 +1,22 @@
 """Live results from streams of complaints and invoices."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.incremental.matching import SALE_LINES_SCHEMA, ComplaintMatcher, match_complaints
+from tallymill.incremental.matching import (
+    SALE_LINES_SCHEMA,
+    ComplaintMatcher,
+    citable_sales,
+    match_complaints,
+)
 from tallymill.operators.joins import skew_join
 from tallymill.operators.rows import repeat_rows
 from tallymill.operators.summaries import sum_by
 from tallymill.plans.manufacturing import ledger, lines, reports
+from tallymill.sources.actions import side_by_side
 from tallymill.sources.output import Output
 from tallymill.sources.stored import LoadTable, MergedTable, ReplacedTable
 from tallymill.streaming.job import LoadJob
@@ -40,8 +47,8 @@ class LiveDefectRates(LoadJob):
         """Unpack the complete inputs and store the rates before any complaint, unless that is done."""
         if self._rates.has_applied(_OPENING_BALANCE):
             return
-        lines.quarantine_inputs(Output(self.spark, self.store), logs, invoices)
-        self._sales.replace(lines.sale_lines(invoices))
+        store_sales = partial(self._sales.replace, citable_sales(invoices))
+        Output(self.spark, self.store).produce(store_sales, **lines.rejected_inputs(logs, invoices))
         self._batches.replace(ledger.batch_totals(lines.production_lines(logs)))
         self._add(_OPENING_BALANCE, self._batches.read())
 
@@ -78,6 +85,9 @@ class LiveComplaintMatches(LoadJob):
         return self._matches.read()
 
     def apply(self, load: int, invoices: DataFrame, complaints: DataFrame) -> None:
-        self._quarantine(load, lines.rejected_invoices(invoices), "invoices")
-        matches = self._matcher.add(load, invoices, complaints)
+        matches, _ = side_by_side(
+            self.spark,
+            partial(self._matcher.add, load, invoices, complaints),
+            partial(self._quarantine, load, lines.rejected_invoices(invoices), "invoices"),
+        )
         self._matches.put(load, repeat_rows(matches, "complaint_rows"))

@@ -39,7 +39,9 @@ def test_rejected_input_gives_a_message_and_a_failing_status(spark, tmp_path, ca
 
 
 def test_a_stored_job_takes_in_what_has_arrived(spark, tmp_path):
-    for number, line in enumerate(["1\t2\t3\t20", "1\t2\t5\t10"]):
-        write_lines(tmp_path / "landing" / f"{number}.txt", [line])
-        assert main(["ratings_upsert", f"{tmp_path}/landing", f"{tmp_path}/store", "--buckets", "2"]) == 0
-    assert_rows(spark.read.parquet(f"{tmp_path}/store/ratings").drop("bucket_of_2"), [(1, 2, 3, 20)])
+    command = ["stream_user_time_spent", f"{tmp_path}/landing", f"{tmp_path}/store", "--buckets", "2"]
+    for minutes in (10, 20):
+        write_lines(tmp_path / "landing" / f"{minutes}.tsv", [f"1\t2025-01-01\t{minutes}"])
+        assert main(command) == 0
+    users = spark.read.parquet(f"{tmp_path}/store/users").where("bucket_of_2 < 2")
+    assert_rows(users.select("user_id", "visits", "avg_time_spent"), [(1, 2, 15.0)])

@@ -88,7 +88,7 @@ MONDAY, TUESDAY, FRIDAY = (dt.date(2025, 3, day) for day in (3, 4, 7))
 
 
 def daily_table(spark, folder, table_type=stored.MergedTable):
-    return table_type(spark, f"{folder}/daily", DAILY, stored.Partitioning.by_day("day"))
+    return table_type(spark, f"{folder}/daily", DAILY, stored.Partitioning.by_value("day"))
 
 
 def add(table, load, *changes):
@@ -154,3 +154,12 @@ def test_load_table_keeps_each_load_once(spark, tmp_path):
     assert table.read().count() == 4
     assert_rows(table.of_load(1), [(MONDAY, 1), (TUESDAY, 1)])
     assert_rows(table.before(1, near=frame(spark, [(TUESDAY, 0), (FRIDAY, 0)], DAILY)), [(TUESDAY, 0)])
+
+
+def test_upserts_write_only_the_rows_that_win(spark, tmp_path):
+    table = stored.UpsertTable(spark, str(tmp_path / "best"), DAILY, ["day"], ["total"])
+    loads = [[(MONDAY, 1), (MONDAY, 2), (TUESDAY, 5)], [(MONDAY, 3), (TUESDAY, 5)], [(MONDAY, 4), (TUESDAY, 1)]]
+    for load in (0, 1, 1, 2, 0):
+        table.upsert(load, frame(spark, loads[load], DAILY))
+    assert_rows(table.read(), [(MONDAY, 4), (TUESDAY, 5)])
+    assert spark.read.parquet(str(tmp_path / "best")).count() == 4
