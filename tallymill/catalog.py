@@ -20,7 +20,17 @@ from tallymill.streaming.orders import LiveOrderItems
 from tallymill.streaming.ratings import LiveRatingHistogram
 from tallymill.streaming.weblog import LiveMethodShares, LiveTrafficWindows
 
-_JOB_MODULES = (manufacturing, weblog, orders, ratings, audience, bookstore, texts, profiling, models)
+_JOB_MODULES = (
+    manufacturing,
+    weblog,
+    orders,
+    ratings,
+    audience,
+    bookstore,
+    texts,
+    profiling,
+    models,
+)
 
 # Every public function that a jobs module defines takes a session and returns a DataFrame.
 BATCH_JOBS = {

@@ -60,7 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in {**BATCH_JOBS, **STORED_JOBS}.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        command = commands.add_parser(
+            name, help=description.split("\n")[0], description=description
+        )
         if name in STORED_JOBS:
             _add_arrival_arguments(command, job.inputs)
         for parameter in _parameters(job):

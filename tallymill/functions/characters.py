@@ -103,7 +103,7 @@ def _covering_span(text: str) -> int:
     next_copy = np.full(len(codes), len(codes))
     next_copy[places[:-1][repeats]] = places[1:][repeats]
     last_newcomer = places[np.append(True, ~repeats)].max()
-    # A span must reach the last character to appear, and the next copy of all that it leaves behind.
+    # A span must reach the last character to appear, and the next copy of all that precede it.
     ends = np.maximum.accumulate(np.append(last_newcomer, next_copy[:-1]))
     ends = ends[ends < len(codes)]
     return int((ends - np.arange(len(ends))).min()) + 1

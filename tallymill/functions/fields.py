@@ -76,7 +76,9 @@ def typed_fields(line: Column, separator: str, schema: str) -> list[Column]:
     """The first fields as the columns of a schema, null where one cannot be read."""
     columns = StructType.fromDDL(schema)
     fields = first_fields(line, separator, len(columns))
-    return [field.try_cast(column.dataType).alias(column.name) for field, column in zip(fields, columns)]
+    return [
+        field.try_cast(column.dataType).alias(column.name) for field, column in zip(fields, columns)
+    ]
 
 
 def unwrap(text: Column, width: int = 1) -> Column:

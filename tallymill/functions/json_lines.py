@@ -15,8 +15,8 @@ def _sole_object(line: Column, shape: DataType, seal_field: str) -> Column:
     """The line's object in the given shape; null unless the line is one object and nothing else.
 
     Spark's parser stops after the first value and ignores what follows. So the line is parsed as
-    the first element of an array whose second element, the seal, is reached only if nothing follows.
-    The seal holds the line's own hash, which the line cannot imitate.
+    the first element of an array whose second element, the seal, is reached only if nothing
+    follows. The seal holds the line's own hash, which the line cannot imitate.
     """
     seal = F.xxhash64(line).cast("string")
     sealed = F.concat(F.lit("["), line, F.lit(f',{{"{seal_field}":"'), seal, F.lit('"}]'))

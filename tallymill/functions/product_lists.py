@@ -80,7 +80,7 @@ def product_columns(record: Column) -> list[Column]:
 def is_standard(product_list: Column) -> Column:
     """Whether every record has just the known keys, in order and with plain values.
 
-    Most lists do. They have none of the faults below, and this one check is much cheaper than those.
+    Most lists do. They have none of the faults below, and this one check is much cheaper.
     """
     record = ",".join(f"{key}={_PLAIN_VALUES[data_type]}" for key, _, data_type in ATTRIBUTES)
     return matches(product_list, rf"\[\{{{record}(?:{_RECORD_BREAK}{record})*+\}}\]")

@@ -20,7 +20,7 @@ def parse_day(text: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """The real instant written exactly as `2025-03-03T15:23:20.164989Z`; null for any other text."""
+    """The real instant written exactly as `2025-03-03T15:23:20.164989Z`; otherwise null."""
     return F.when(matches(text, _INSTANT_PATTERN), text.try_cast("timestamp_ltz"))
 
 

@@ -1,4 +1,4 @@
-"""Jobs that a scheduler runs now and then, to merge the files that have arrived into a stored table.
+"""Jobs that a scheduler runs now and then, to merge newly arrived files into a stored table.
 
 The result never depends on how the rows are divided into loads, or on the order of the loads.
 """

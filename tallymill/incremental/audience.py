@@ -33,7 +33,8 @@ class StoredRunningAverage(LoadJob):
         return self._days.read().select("visit_day", "visits", "running_avg")
 
     def apply(self, load: int, visits: DataFrame) -> None:
-        self._quarantine(load, rejected(visits, F.when(visit_day().isNull(), "no_date")), "site_visits")
+        undated = rejected(visits, F.when(visit_day().isNull(), "no_date"))
+        self._quarantine(load, undated, "site_visits")
         self._days.merge(load, visit_totals(dated_visits(visits), "visit_day"), _revised_days)
 
 

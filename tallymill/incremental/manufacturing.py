@@ -44,7 +44,8 @@ class StoredDefectLedger(LoadJob):
         first_logged = chargeable.subtract(self._logged.before(load).where(nearby))
 
         def store_charges() -> None:
-            self._charges.put(load, ledger.batch_charges(self._matcher.add(load, invoices, complaints)))
+            matches = self._matcher.add(load, invoices, complaints)
+            self._charges.put(load, ledger.batch_charges(matches))
 
         side_by_side(
             self.spark,
@@ -53,7 +54,7 @@ class StoredDefectLedger(LoadJob):
             partial(self._quarantine, load, lines.rejected_production(logs), "production_logs"),
             partial(self._quarantine, load, lines.rejected_invoices(invoices), "invoices"),
         )
-        # A unit pays a batch's whole history when it first logs the batch, and new charges after that.
+        # A unit pays a batch's whole history when it first logs it, and new charges after that.
         history = sum_by(self._charges.before(load + 1).where(nearby), BATCH_ITEM)
         newcomers = skew_join(self._logged.of_load(load), history, BATCH_ITEM)
         others = skew_join(self._logged.before(load), self._charges.of_load(load), BATCH_ITEM)

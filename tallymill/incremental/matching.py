@@ -11,12 +11,14 @@ from tallymill.plans.manufacturing.lines import sale_lines
 from tallymill.sources.actions import side_by_side
 from tallymill.sources.stored import LoadTable
 
-SALE_LINES_SCHEMA = "invoice_id bigint, item string, customer_id string, batch_id string, quantity int"
+SALE_LINES_SCHEMA = (
+    "invoice_id bigint, item string, customer_id string, batch_id string, quantity int"
+)
 _COMPLAINTS_SCHEMA = "invoice_id bigint, item string, complaint_rows bigint"
 
 
 def match_complaints(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Join stored sale lines with complaint counts that have just arrived, or the other way about."""
+    """Join stored sale lines with newly arrived complaint counts, or the other way about."""
     return skew_join(stored.where(in_range_of(arrived, "invoice_id")), arrived, INVOICE_ITEM)
 
 
@@ -28,8 +30,9 @@ def citable_sales(invoices: DataFrame) -> DataFrame:
 class ComplaintMatcher:
     """Finds each pair of a complaint and its sale line once, in the load that completes it.
 
-    Either side may wait for any time, so both are kept for good. A stream-stream join would keep them
-    as executor state, with all rows of a hot invoice in one task; here they are Parquet tables.
+    Either side may wait for any time, so both are kept for good. A stream-stream join would keep
+    them as executor state, with all rows of a hot invoice in one task; here they are Parquet
+    tables.
     """
 
     def __init__(self, spark: SparkSession, store: str):

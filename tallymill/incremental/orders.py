@@ -17,8 +17,8 @@ class StoredOrderItems(LoadJob):
     An order's products are stored together in one nested column, so a new version deletes all the
     products of the old one, however many it had. The line is kept to settle later ties.
 
-    An order stays in the partition of the load that first brought it. Orders are resent within days,
-    so a load rewrites a few recent partitions and leaves the rest of the history alone.
+    An order stays in the partition of the load that first brought it. Orders are resent within
+    days, so a load rewrites a few recent partitions and leaves the rest of the history alone.
     """
 
     inputs = ("order_feed",)

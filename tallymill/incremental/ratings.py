@@ -4,7 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.ratings.lines import RATING_KEYS, RATINGS_SCHEMA, RECENCY, rating_fault, ratings
+from tallymill.plans.ratings.lines import (
+    RATING_KEYS,
+    RATINGS_SCHEMA,
+    RECENCY,
+    rating_fault,
+    ratings,
+)
 from tallymill.sources.actions import side_by_side
 from tallymill.sources.output import rejected
 from tallymill.sources.stored import UpsertTable
@@ -21,7 +27,9 @@ class StoredRatings(LoadJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self._ratings = UpsertTable(spark, self.path("ratings"), RATINGS_SCHEMA, RATING_KEYS, RECENCY)
+        self._ratings = UpsertTable(
+            spark, self.path("ratings"), RATINGS_SCHEMA, RATING_KEYS, RECENCY
+        )
 
     def read(self) -> DataFrame:
         return self._ratings.read()

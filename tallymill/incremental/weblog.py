@@ -22,9 +22,10 @@ class StoredRequests(StreamJob):
         return StoredTable(self.spark, self.path("requests"), entries.REQUESTS_SCHEMA).read()
 
     def _writers(self, lines: DataFrame) -> Mapping[str, DataStreamWriter]:
+        requests, rejects = entries.requests(lines), rejected(lines, entries.request_fault())
         return {
-            "requests": self._appender(entries.requests(lines), "requests").partitionBy("request_day"),
-            "rejects": self._appender(rejected(lines, entries.request_fault()), "rejects/access_log"),
+            "requests": self._appender(requests, "requests").partitionBy("request_day"),
+            "rejects": self._appender(rejects, "rejects/access_log"),
         }
 
 

@@ -1 +1 @@
-"""Models learned from the tables. Each prediction job reports on rows that it did not learn from."""
+"""Models learned from the tables. Predictions are reported for rows that were not learned from."""

@@ -22,15 +22,22 @@ _FEATURES = ("size", "item_discards", "batch_discards", "unlogged")
 def complaint_risks(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
     """Per sold invoice and item, whether it was `complained` of or `held_out`, and its `risk`.
 
-    The risk is a logistic regression on the quantity, on how much of the batch was discarded, and on
-    how often the item draws complaints. Only invoices that are not held out show their complaints.
+    The risk is a logistic regression on the quantity, on how much of the batch was discarded, and
+    on how often the item draws complaints. Only invoices that are not held out show their
+    complaints.
     """
     cases = materialize(_cases(logs, invoices, complaints))
     # Features are coarse, so the training cases collapse into a small table of weighted cells.
-    cells = materialize(cases.where(~F.col("held_out")).groupBy("item", *_FEATURES, "label").count())
+    cells = materialize(
+        cases.where(~F.col("held_out")).groupBy("item", *_FEATURES, "label").count()
+    )
     rate = cells.agg(_complaint_rate()).first()[0] or 0.0
-    scored = _with_risk(cases, cells, rate) if 0 < rate < 1 else cases.withColumn("risk", F.lit(rate))
-    return scored.select(*INVOICE_ITEM, (F.col("label") == 1).alias("complained"), "held_out", "risk")
+    scored = (
+        _with_risk(cases, cells, rate) if 0 < rate < 1 else cases.withColumn("risk", F.lit(rate))
+    )
+    return scored.select(
+        *INVOICE_ITEM, (F.col("label") == 1).alias("complained"), "held_out", "risk"
+    )
 
 
 def _cases(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
@@ -68,7 +75,9 @@ def _discard_rates(logs: DataFrame) -> DataFrame:
     )
     whole_batch = _share(F.sum("discarded"), F.sum("produced"))
     return with_totals(made, ["batch_id"], batch_discards=whole_batch).select(
-        *BATCH_ITEM, _share(F.col("discarded"), F.col("produced")).alias("item_discards"), "batch_discards"
+        *BATCH_ITEM,
+        _share(F.col("discarded"), F.col("produced")).alias("item_discards"),
+        "batch_discards",
     )
 
 
@@ -77,15 +86,19 @@ def _share(part: Column, whole: Column) -> Column:
 
 
 def _complaint_rate(prior: float = 0.0, prior_cases: int = 0) -> Column:
-    """The complained share of the cases in some cells, as if `prior_cases` more had the rate `prior`."""
+    """The complained share of some cells, as if `prior_cases` more cases had the rate `prior`."""
     complained = F.sum(F.col("label") * F.col("count"))
     return (complained + prior * prior_cases) / (F.sum("count") + prior_cases)
 
 
 def _with_risk(cases: DataFrame, cells: DataFrame, overall_rate: float) -> DataFrame:
-    items = cells.groupBy("item").agg(_complaint_rate(overall_rate, _ITEM_SHRINKAGE).alias("item_rate"))
+    items = cells.groupBy("item").agg(
+        _complaint_rate(overall_rate, _ITEM_SHRINKAGE).alias("item_rate")
+    )
     features = [*map(F.col, _FEATURES), F.log(F.coalesce("item_rate", F.lit(overall_rate)))]
-    training = skew_join(cells, items, ["item"]).withColumn("features", array_to_vector(F.array(features)))
+    training = skew_join(cells, items, ["item"]).withColumn(
+        "features", array_to_vector(F.array(features))
+    )
     model = LogisticRegression(weightCol="count", tol=1e-5, regParam=1e-4).fit(training)
     # As an expression the model scores inside generated code, without a vector per row.
     log_odds = model.intercept + sum(map(mul, features, model.coefficients.toArray().tolist()))

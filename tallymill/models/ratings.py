@@ -32,7 +32,7 @@ def split_latest(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = with_totals(materialize(ratings), ["user_id"], rated=F.count("*"), latest=F.max(place))
     held_out = (F.col("rated") >= MIN_RATINGS_TO_HOLD_OUT) & (place == F.col("latest"))
     split = materialize(marked.select("user_id", "movie_id", "stars", held_out.alias("held_out")))
-    return split.where(~F.col("held_out")).drop("held_out"), split.where("held_out").drop("held_out")
+    return split.where("NOT held_out").drop("held_out"), split.where("held_out").drop("held_out")
 
 
 def predict_stars(training: DataFrame, cases: DataFrame) -> DataFrame:
@@ -48,15 +48,16 @@ def predict_stars(training: DataFrame, cases: DataFrame) -> DataFrame:
     def with_baseline(rows: DataFrame) -> DataFrame:
         known = skew_join(skew_join(rows, movies, ["movie_id"], "left"), users, ["user_id"], "left")
         baseline = model.mean + F.zeroifnull("movie_bias") + F.zeroifnull("user_bias")
-        return known.withColumns(
-            {"baseline": baseline, "movie": _shard("movie", "user_id"), "user": _shard("user", "movie_id")}
-        )
+        numbers = {"movie": _shard("movie", "user_id"), "user": _shard("user", "movie_id")}
+        return known.withColumns({"baseline": baseline, **numbers})
 
     scored = with_baseline(cases)
     if training.isEmpty():
         scored = scored.withColumn("taste", F.lit(0.0))
     else:
-        residuals = with_baseline(training).withColumn("residual", F.col("stars") - F.col("baseline"))
+        residuals = with_baseline(training).withColumn(
+            "residual", F.col("stars") - F.col("baseline")
+        )
         scored = _taste_estimator(training).fit(residuals).transform(scored)
     predicted = F.col("baseline") + F.nanvl("taste", F.lit(0.0))
     in_range = F.least(F.greatest(predicted, F.lit(min(STARS))), F.lit(max(STARS)))
@@ -92,9 +93,9 @@ def _taste_estimator(training: DataFrame) -> ALS:
 def recommend(training: DataFrame, count: int) -> DataFrame:
     """For each user, the `count` best movies that they have not rated, or all if there are fewer.
 
-    A movie scores by its similarity to the movies that the user liked, plus a little for being liked
-    in general. Only the neighbours of the user's movies and the most popular movies are scored, so
-    the work grows with the ratings and not with users times movies.
+    A movie scores by its similarity to the movies that the user liked, plus a little for being
+    liked in general. Only the neighbours of the user's movies and the most popular movies are
+    scored, so the work grows with the ratings and not with users times movies.
     """
     is_fan = F.col("stars") >= FAN_STARS
     neighbours = nearest_movies(training, _NEIGHBOURS, _MIN_COMMON_FANS)
@@ -102,7 +103,7 @@ def recommend(training: DataFrame, count: int) -> DataFrame:
         "user_id", F.col("other_movie_id").alias("movie_id"), "similarity"
     )
     charts = _charts(training)
-    # Going `count` places further down the charts than a user has ratings finds `count` unseen movies.
+    # Going `count` places further down the charts than a user has ratings finds enough unseen ones.
     depths = training.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
     popular = skew_join(repeat_rows(depths, "depth", index="place"), charts, ["place"])
     unseen = (
@@ -119,7 +120,9 @@ def recommend(training: DataFrame, count: int) -> DataFrame:
 
 def _charts(training: DataFrame) -> DataFrame:
     """Every movie's `place` by number of fans, and that number as a share of the greatest."""
-    fans = training.groupBy("movie_id").agg((-F.count_if(F.col("stars") >= FAN_STARS)).alias("order"))
+    fans = training.groupBy("movie_id").agg(
+        (-F.count_if(F.col("stars") >= FAN_STARS)).alias("order")
+    )
     placed = running_totals(fans, ["order", "movie_id"], place=F.lit(1))
     popularity = F.zeroifnull(F.try_divide("order", "first")).alias("popularity")
     return with_totals(placed, [], first=F.min("order")).select("movie_id", "place", popularity)

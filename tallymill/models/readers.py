@@ -15,11 +15,15 @@ _STARTS = 3
 
 
 def genre_profiles(customers: DataFrame, purchases: DataFrame, books: DataFrame) -> DataFrame:
-    """Per customer with enough `purchases` of a known genre, the share of each genre as `features`."""
-    counts = with_books(purchases, books.dropna(subset=["genre"])).groupBy("customer_id", "genre").count()
+    """Per customer with enough `purchases` of a known genre, each genre's share as `features`."""
+    counts = (
+        with_books(purchases, books.dropna(subset=["genre"]))
+        .groupBy("customer_id", "genre")
+        .count()
+    )
     known = materialize(with_customers(counts, customers).select("cust_id", "genre", "count"))
     wide = pivot_sums(known, "cust_id", "genre", ["count"])
-    per_genre = F.array(*(F.zeroifnull(column) for column in wide.columns[1:])).cast("array<bigint>")
+    per_genre = F.array(*map(F.zeroifnull, wide.columns[1:])).cast("array<bigint>")
     total = F.aggregate("per_genre", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
     shares = F.transform("per_genre", lambda count: count / F.col("purchases"))
     return (
@@ -36,9 +40,7 @@ def segment(profiles: DataFrame, segments: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0)).drop("features")
     # The block solver fails when there are fewer distinct profiles than segments.
-    models = (
-        KMeans(k=segments, seed=start, tol=1e-2, solver="row", predictionCol="segment").fit(profiles)
-        for start in range(_STARTS)
-    )
+    estimator = KMeans(k=segments, tol=1e-2, solver="row", predictionCol="segment")
+    models = (estimator.setSeed(start).fit(profiles) for start in range(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).drop("features")

@@ -1,8 +1,8 @@
 """Hours in which an API method, or the whole site, behaves unlike itself.
 
-Each score is a distance from the usual in standard deviations. The deviation combines sampling noise,
-which rules quiet methods, with an allowance for everyday drift, without which any change at all
-would look significant on a busy one.
+Each score is a distance from the usual in standard deviations. The deviation combines sampling
+noise, which rules quiet methods, with an allowance for everyday drift, without which any change at
+all would look significant on a busy one.
 """
 
 from statistics import NormalDist
@@ -80,7 +80,8 @@ def _slot() -> Column:
 def _calendar(hours: DataFrame) -> DataFrame:
     """Every hour of the days with traffic, from the log's first hour to its last."""
     seen = hours.where(F.col("method").isNull()).select("hour_start")
-    days = seen.select(F.unix_seconds(floor_time(F.col("hour_start"), DAY)).alias("midnight")).distinct()
+    midnight = F.unix_seconds(floor_time(F.col("hour_start"), DAY))
+    days = seen.select(midnight.alias("midnight")).distinct()
     starts = F.sequence("midnight", F.col("midnight") + DAY - HOUR, F.lit(HOUR))
     first, last = (seen.agg(bound("hour_start")).scalar() for bound in (F.min, F.max))
     return (
@@ -92,7 +93,7 @@ def _calendar(hours: DataFrame) -> DataFrame:
 
 
 def _with_usual_volume(hours: DataFrame) -> DataFrame:
-    """The hours with `usual_requests`, and the silent hours of methods that are mostly busy then."""
+    """The hours with `usual_requests`, plus the silent hours of methods mostly busy then."""
     calendar = materialize(_calendar(hours))
     slotted = hours.withColumn("slot", _slot())
     mostly_busy = 2 * F.col("busy_hours") > F.col("count")
@@ -131,7 +132,9 @@ def _with_volume_score(hours: DataFrame) -> DataFrame:
     # Twice the square root of a Poisson count plus 3/8 has a variance of about 1.
     seen, usual = (2 * F.sqrt(F.col(count) + 3 / 8) for count in ("requests", "usual_requests"))
     scatter = F.percentile(F.abs(seen - usual), 0.9) / NormalDist().inv_cdf(0.95)
-    variance = F.greatest(F.col("scatter") ** 2, F.lit(1.0)) + _VOLUME_DRIFT**2 * F.col("usual_requests")
+    variance = (
+        F.greatest(F.col("scatter") ** 2, F.lit(1.0)) + _VOLUME_DRIFT**2 * F.col("usual_requests")
+    )
     scattered = with_totals(materialize(hours), ["method"], scatter=scatter)
     return scattered.withColumn("volume_score", (seen - usual) / F.sqrt(variance))
 

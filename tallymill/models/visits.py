@@ -26,13 +26,17 @@ def predict_time_spent(visits: DataFrame, held_out_days: int) -> DataFrame:
     ).withColumn("weekday", F.weekday("visit_day"))
     dated = with_totals(cases, [], last_day=F.max("visit_day"))
     is_recent = F.datediff("last_day", "visit_day") < held_out_days
-    training = dated.where(~is_recent).withColumn("level", F.log1p(F.greatest("actual", F.lit(0.0))))
+    training = dated.where(~is_recent).withColumn(
+        "level", F.log1p(F.greatest("actual", F.lit(0.0)))
+    )
 
     # At most eight rows: one per weekday, and the null of the rollup for weekdays never seen.
     usual = materialize(training.rollup("weekday").agg(F.avg("level").alias("usual")))
     overall = usual.where(F.col("weekday").isNull()).select("usual").scalar()
     habit = F.sum(F.col("level") - F.col("usual")) / (F.count("*") + _USER_SHRINKAGE)
-    habits = training.join(F.broadcast(usual), "weekday").groupBy("user_id").agg(habit.alias("habit"))
+    habits = (
+        training.join(F.broadcast(usual), "weekday").groupBy("user_id").agg(habit.alias("habit"))
+    )
     level = F.coalesce("usual", overall, F.lit(0.0)) + F.zeroifnull("habit")
     return (
         dated.where(is_recent)

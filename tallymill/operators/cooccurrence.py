@@ -17,7 +17,9 @@ TILE_ITEMS = 512
 _MASKED_GROUPS = 63
 
 
-def frequent_pairs(memberships: DataFrame, at_least: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+def frequent_pairs(
+    memberships: DataFrame, at_least: int, tile_items: int = TILE_ITEMS
+) -> DataFrame:
     """Items `a` < `b` that have `at_least` groups in common.
 
     A row holds the number of `shared` groups, and each item's own in `a_groups` and `b_groups`.
@@ -56,19 +58,23 @@ def frequent_pairs(memberships: DataFrame, at_least: int, tile_items: int = TILE
 def _tiled_pair_weights(members: DataFrame, tile_items: int) -> DataFrame:
     """The summed `weight` of the groups in which items `a` < `b` meet.
 
-    A group is hashed into strips of about `tile_items` items. Each two strips form a tile, which any
-    task can take, and a tile's pairs go straight into that task's partial sums.
+    A group is hashed into strips of about `tile_items` items. Each two strips form a tile, which
+    any task can take, and a tile's pairs go straight into that task's partial sums.
     """
     strips = F.ceil(F.col("size") / tile_items)
     placed = members.withColumn("strip", F.pmod(F.xxhash64("item"), strips)).withColumn(
         "partner", F.explode(F.sequence(F.lit(0), strips - 1))
     )
-    tiled = placed.withColumns({"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")})
+    tiled = placed.withColumns(
+        {"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")}
+    )
     sides = [
         F.collect_list(F.when(F.col("strip") == F.col(side), F.col("item"))).alias(f"{side}_items")
         for side in ("low", "high")
     ]
-    tiles = spread(tiled, "group", "low", "high").groupBy("group", "low", "high", "weight").agg(*sides)
+    tiles = (
+        spread(tiled, "group", "low", "high").groupBy("group", "low", "high", "weight").agg(*sides)
+    )
     return (
         tiles.withColumn("one", F.explode("low_items"))
         .withColumn("other", F.explode("high_items"))
@@ -110,7 +116,10 @@ def _triangles(pairs: DataFrame) -> DataFrame:
     Following pairs only from the rarer item to the commoner keeps a best-seller from standing in
     the middle, where it would pair up all its partners.
     """
-    ends = [F.struct(F.col(f"{side}_groups").alias("groups"), F.col(side).alias("item")) for side in "ab"]
+    ends = [
+        F.struct(F.col(f"{side}_groups").alias("groups"), F.col(side).alias("item"))
+        for side in "ab"
+    ]
     rarer, commoner = F.least(*ends), F.greatest(*ends)
     uphill = pairs.select(rarer["item"], commoner["item"], rarer["groups"], commoner["groups"])
     first_leg = uphill.toDF("a", "b", "a_groups", "b_groups")

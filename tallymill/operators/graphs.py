@@ -17,7 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     downhill = materialize(
         links.where(F.col("source") != F.col("target"))
-        .select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root"))
+        .select(
+            F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root")
+        )
         .distinct()
     )
     while not _only_stars(downhill):
@@ -60,31 +62,37 @@ def page_rank(
     """
     moves = materialize(_moves(nodes, links))
     from_pool = F.col("node").isNull()
-    passed = F.col("chance") * (damping * F.col("score") + F.when(from_pool, 1 - damping).otherwise(0))
+    even_share = F.when(from_pool, 1 - damping).otherwise(0)
+    passed = F.col("chance") * (damping * F.col("score") + even_share)
 
     def step(scores: DataFrame) -> DataFrame:
         arriving = skew_join(moves, scores, ["node"], nulls_match=True)
         return arriving.groupBy(F.col("target").alias("node")).agg(F.sum(passed).alias("score"))
 
-    even = moves.where(from_pool).select(F.col("target").alias("node"), F.col("chance").alias("score"))
+    even = moves.where(from_pool).select(
+        F.col("target").alias("node"), F.col("chance").alias("score")
+    )
     return iterate(even, step, iterations).where(~from_pool)
 
 
 def _moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The `chance` of each move from a `node` to a `target`, where null is the pool.
 
-    The pool stands for all dead ends together: it receives a copy of whatever reaches one, and moves
-    evenly to all nodes. So an iteration is one join and one sum, with no total to compute between.
+    The pool stands for all dead ends together: it receives a copy of whatever reaches one, and
+    moves evenly to all nodes. So an iteration is one join and one sum, with no total to compute
+    between.
     """
     outgoing = links.withColumnRenamed("source", "node")
     along_links = with_totals(outgoing, ["node"], total=F.sum("weight")).select(
         "node", "target", (F.col("weight") / F.col("total")).alias("chance")
     )
     from_pool = with_totals(nodes, [], total=F.count("*")).select(
-        F.lit(None).alias("node"), F.col("node").alias("target"), (1 / F.col("total")).alias("chance")
+        F.lit(None).alias("node"),
+        F.col("node").alias("target"),
+        (1 / F.col("total")).alias("chance"),
     )
     direct = along_links.unionByName(from_pool)
-    ways_on = links.select(F.col("source").alias("target"), F.lit(True).alias("leads_on")).distinct()
+    ways_on = links.select("source", F.lit(True)).distinct().toDF("target", "leads_on")
     pooled = F.when(F.col("leads_on"), 0.0).otherwise(F.col("chance"))
     to_pool = (
         skew_join(direct, ways_on, ["target"], "left")

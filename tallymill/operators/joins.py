@@ -18,8 +18,8 @@ def skew_join(
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and the next step does not rely on the join's partitioning. A join next to an aggregate
     on the same keys meets neither condition, and sends a hot key to one task. Comparing each key
-    through an expression that leaves its value as it is gives the join shuffles of its own. A lookup
-    that Spark finds small is still broadcast.
+    through an expression that leaves its value as it is gives the join shuffles of its own. A
+    lookup that Spark finds small is still broadcast.
 
     `how` is inner, left, left_semi or left_anti. With `nulls_match`, null is a key like any other.
     """

@@ -22,7 +22,9 @@ def _in_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
 
     Range bounds come from a sample, so the numbers are stored before anything relies on them.
     """
-    return materialize(rows.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id()))
+    return materialize(
+        rows.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id())
+    )
 
 
 def _carry_in(ranged: DataFrame, summaries: DataFrame, carried: Column) -> DataFrame:
@@ -31,9 +33,11 @@ def _carry_in(ranged: DataFrame, summaries: DataFrame, carried: Column) -> DataF
 
 
 def running_totals(rows: DataFrame, order_by: Sequence[str], **amounts: Column) -> DataFrame:
-    """Add, for each named amount, its sum from the first row through this one. Null adds nothing."""
+    """Add each named amount's sum from the first row through this one. Null adds nothing."""
     ranged = _in_ranges(rows, order_by)
-    sums = ranged.groupBy(_RANGE).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
+    sums = ranged.groupBy(_RANGE).agg(
+        *(F.sum(value).alias(name) for name, value in amounts.items())
+    )
     earlier_ranges = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*(F.sum(name).over(earlier_ranges).alias(name) for name in amounts))
     so_far = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def first_rows(rows: DataFrame, order_by: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows. Each task keeps only its own first `count`; nothing is fully sorted."""
+    """The first `count` rows. Each task keeps only its own first ones; nothing is fully sorted."""
     position = F.row_number().over(Window.orderBy(*order_by)).alias("position")
     return rows.orderBy(*order_by).limit(count).select(position, "*")
 

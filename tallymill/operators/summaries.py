@@ -25,13 +25,15 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def row_counts(**tables: DataFrame) -> DataFrame:
     """One row that holds the number of rows of each named table."""
-    tagged = (table.select(F.lit(place).alias("table")) for place, table in enumerate(tables.values()))
+    tagged = (
+        table.select(F.lit(place).alias("table")) for place, table in enumerate(tables.values())
+    )
     counts = (F.count_if(F.col("table") == place).alias(name) for place, name in enumerate(tables))
     return stack(*tagged).agg(*counts)
 
 
 def heaviest_values(rows: DataFrame, column: str, count: int) -> DataFrame:
-    """The most frequent values of a column as text, with their share of all rows. Null is a value."""
+    """A column's most frequent values as text, with their share of all rows. Null is a value."""
     values = rows.groupBy(column).agg(F.count("*").alias("row_count"))
     as_text = values.select(F.col(column).cast("string").alias("key_value"), "row_count")
     heaviest = first_rows(as_text, [F.desc("row_count"), "key_value"], count)
@@ -64,12 +66,14 @@ def pivot_sums(
 ) -> DataFrame:
     """One row per key, with the column `<value>_<measure>` for each pivot value and measure.
 
-    Empty cells are null. Without `values`, a first pass finds them, and fails if there are more than
-    `spark.sql.pivotMaxValues`.
+    Empty cells are null. Without `values`, a first pass finds them, and fails if there are more
+    than `spark.sql.pivotMaxValues`.
     """
     labels = _column_labels(_pivot_values(rows, pivot) if values is None else values)
     wide = rows.groupBy(key).pivot(pivot, list(labels)).agg(*map(F.sum, measures))
-    return wide.toDF(key, *(f"{label}_{measure}" for label in labels.values() for measure in measures))
+    return wide.toDF(
+        key, *(f"{label}_{measure}" for label in labels.values() for measure in measures)
+    )
 
 
 def _pivot_values(rows: DataFrame, pivot: str) -> list[str]:
@@ -81,7 +85,7 @@ def _pivot_values(rows: DataFrame, pivot: str) -> list[str]:
 
 
 def _column_labels(values: Sequence[str]) -> Mapping[str, str]:
-    """A plain column name for each value. Spark ignores case, so `Rock` after `rock` is `Rock_2`."""
+    """A plain column name per value. Spark ignores case, so `Rock` beside `rock` is `Rock_2`."""
     labels, taken = {}, set()
     for value in sorted(values, key=lambda value: not re.fullmatch("[a-z0-9_]+", value)):
         plain = re.sub(r"\W", "_", value) or "blank"

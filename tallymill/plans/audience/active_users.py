@@ -22,7 +22,7 @@ def daily_summaries(visits: DataFrame) -> DataFrame:
 
 
 def trailing_users(summaries: DataFrame, periods: Sequence[int] = PERIOD_DAYS) -> DataFrame:
-    """For each summarised day, the distinct users in each period of calendar days that ends on it."""
+    """For each summarised day, the distinct users in each period of days that ends on it."""
     age = F.col("age")
     return (
         summaries.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))))

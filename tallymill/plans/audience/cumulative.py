@@ -32,7 +32,9 @@ def average_by_day(people: DataFrame, visits: DataFrame) -> DataFrame:
             F.sum(F.when(time.isNotNull(), copies)).alias("timed"),
         )
     )
-    totals = running_totals(days, ["visited_on"], minutes_so_far=F.col("minutes"), timed_so_far=F.col("timed"))
+    totals = running_totals(
+        days, ["visited_on"], minutes_so_far=F.col("minutes"), timed_so_far=F.col("timed")
+    )
     averages = totals.select(
         "visited_on", F.try_divide("minutes_so_far", "timed_so_far").alias("running_avg"), "copies"
     )
@@ -48,8 +50,12 @@ def average_by_visit(people: DataFrame, visits: DataFrame) -> DataFrame:
     minutes, timed = F.zeroifnull("time_spent"), F.col("time_spent").isNotNull().cast("int")
     copies = F.col("copies")
     distinct = _weighted_visits(people, visits).groupBy(*order).agg(F.sum(copies).alias("copies"))
-    totals = running_totals(distinct, order, minutes_so_far=minutes * copies, timed_so_far=timed * copies)
+    totals = running_totals(
+        distinct, order, minutes_so_far=minutes * copies, timed_so_far=timed * copies
+    )
     # The totals run through the last copy of a visit, so each copy takes the later ones out again.
     later = copies - F.col("copy")
-    average = F.try_divide(F.col("minutes_so_far") - later * minutes, F.col("timed_so_far") - later * timed)
+    average = F.try_divide(
+        F.col("minutes_so_far") - later * minutes, F.col("timed_so_far") - later * timed
+    )
     return repeat_rows(totals, "copies", index="copy").select(*order, average.alias("running_avg"))

@@ -60,6 +60,7 @@ EXACT_ACTIVE_USERS_SQL = f"""
 SELECT DISTINCT visit_day, count(*) OVER (PARTITION BY visit_day) AS visits,
        count(DISTINCT user_id) OVER (PARTITION BY visit_day) AS users_1d,
        count(DISTINCT user_id) OVER (ORDER BY visit_day RANGE INTERVAL 6 DAY PRECEDING) AS users_7d,
-       count(DISTINCT user_id) OVER (ORDER BY visit_day RANGE INTERVAL 27 DAY PRECEDING) AS users_28d
+       count(DISTINCT user_id) OVER (ORDER BY visit_day RANGE INTERVAL 27 DAY PRECEDING)
+       AS users_28d
 FROM ({DATED_VISITS_SQL}) WHERE user_id IS NOT NULL
 """

@@ -19,11 +19,13 @@ def person_fault() -> Column:
 
 def typed_people(lines: DataFrame) -> DataFrame:
     """One typed row per line that is a person. Repeated lines and ids stay."""
-    return lines.where(person_fault().isNull()).select(typed_fields(F.col("line"), SEPARATOR, PEOPLE_SCHEMA))
+    return lines.where(person_fault().isNull()).select(
+        typed_fields(F.col("line"), SEPARATOR, PEOPLE_SCHEMA)
+    )
 
 
 def age_engagement(people: DataFrame, visits: DataFrame) -> DataFrame:
-    """People, friends, visits and time spent per age. An id listed twice counts with its oldest age."""
+    """People, friends, visits and time spent per age. A repeated id counts at its greatest age."""
     persons = greatest_per_key(people.drop("name"), ["id"], ["age", "num_friends"])
     visitors = visit_totals(visits, F.col("user_id").alias("id"))
     return (

@@ -51,7 +51,7 @@ def user_running_means(visits: DataFrame) -> DataFrame:
 
 
 def sliding_means(visits: DataFrame, days: int) -> DataFrame:
-    """Per user and day with a visit, the user's and the site's mean time over the last `days` days."""
+    """Per user and day with a visit, the user's and the site's mean time of the last `days`."""
     dated = dated_visits(visits)
     period = Window.orderBy(F.unix_date("visit_day")).rangeBetween(1 - days, Window.currentRow)
     # One row per calendar day: small enough for a window without partitions, and to broadcast.

@@ -8,7 +8,11 @@ from tallymill.plans.bookstore import audits, joins, sales
 from tallymill.sources.tables import read_table, read_tables
 from tallymill.sources.views import run_sql
 
-CUSTOMERS, PURCHASES, BOOKS, ADDRESSES = "book_customers", "book_purchases", "books", "book_addresses"
+CUSTOMERS = "book_customers"
+PURCHASES = "book_purchases"
+BOOKS = "books"
+ADDRESSES = "book_addresses"
+ALL_TABLES = (CUSTOMERS, PURCHASES, BOOKS, ADDRESSES)
 
 
 def customer_purchases(
@@ -40,18 +44,18 @@ def customer_purchase_addresses(
 
     `columns` are SQL expressions over `customer`, `purchase`, `book` and `address`.
     """
-    tables = read_tables(spark, data_dir, CUSTOMERS, PURCHASES, BOOKS, ADDRESSES)
+    tables = read_tables(spark, data_dir, *ALL_TABLES)
     return joins.with_everything(*tables).selectExpr(*columns)
 
 
 def purchase_counts_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per customer, price, genre and address."""
-    return joins.counts_by_address(*read_tables(spark, data_dir, CUSTOMERS, PURCHASES, BOOKS, ADDRESSES))
+    return joins.counts_by_address(*read_tables(spark, data_dir, *ALL_TABLES))
 
 
 def bookstore_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the four-table join does to the purchases: lost and why, kept once, or multiplied."""
-    return audits.join_outcomes(*read_tables(spark, data_dir, CUSTOMERS, PURCHASES, BOOKS, ADDRESSES))
+    return audits.join_outcomes(*read_tables(spark, data_dir, *ALL_TABLES))
 
 
 def address_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ ADDRESS_COLUMNS = (*GENRE_COLUMNS, f"address.address || '{CITY_SUFFIX}' AS full_
 
 
 def address_key() -> Column:
-    """The key under which a customer's addresses are filed: the id followed directly by the name."""
+    """The key that a customer's addresses are filed under: the id, then directly the name."""
     return F.concat("cust_id", "cust_name")
 
 
@@ -58,11 +58,13 @@ def counts_by_address(
 ) -> DataFrame:
     """The rows of the four-table join, counted per customer, price, genre and address.
 
-    Purchases and addresses are counted first and the counts multiplied, so those rows are never built.
+    Purchases and addresses are counted and the counts multiplied, so the rows are never built.
     """
     bought = with_books(purchases, books).groupBy("customer_id", "price", "genre").count()
     filed = addresses.groupBy("customer_key", "address").agg(F.count("*").alias("copies"))
-    keyed = customers.select(F.col("cust_id").alias("customer_id"), address_key().alias("customer_key"))
+    keyed = customers.select(
+        F.col("cust_id").alias("customer_id"), address_key().alias("customer_key")
+    )
     return skew_join(bought, skew_join(filed, keyed, ["customer_key"]), ["customer_id"]).select(
         "customer_id",
         "price",

@@ -37,7 +37,9 @@ def genre_years(purchases: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def top_spenders(customers: DataFrame, purchases: DataFrame, books: DataFrame, count: int) -> DataFrame:
+def top_spenders(
+    customers: DataFrame, purchases: DataFrame, books: DataFrame, count: int
+) -> DataFrame:
     """The `count` customers who spent most in each shop and genre."""
     spending = (
         with_books(purchases.where(F.col("price").isNotNull()), books)

@@ -1 +1 @@
-"""Manufacturing quality: what each unit made, what it threw out and what customers complained of."""
+"""Manufacturing quality: what each unit made and threw out, and what customers complained of."""

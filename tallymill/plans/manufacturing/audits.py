@@ -31,7 +31,7 @@ def stage_counts(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) ->
 
 
 def input_rejects(logs: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Every invoice and log row that the reports cannot use, with the reason and the text at fault."""
+    """Every invoice and log row that the reports cannot use, with the reason and the bad text."""
     map_at_fault = F.when(F.col("reason") == "bad_produced", F.col("items_produced")).otherwise(
         F.col("items_discarded")
     )
@@ -63,11 +63,14 @@ def unmatched_complaints(logs: DataFrame, invoices: DataFrame, complaints: DataF
     traced = skew_join(groups, by_invoice, ["invoice_id"], "left")
     traced = skew_join(traced, by_line, ledger.INVOICE_ITEM, "left")
     steps = F.zeroifnull("invoice_steps") + F.zeroifnull("line_steps")
-    reason = F.when(F.col("invoice_id").isNull() | F.col("item").isNull(), "missing_field").otherwise(
-        F.get(F.lit(list(_LOST_AFTER_STEPS)), steps)
-    )
+    lost_at = F.get(F.lit(list(_LOST_AFTER_STEPS)), steps)
+    incomplete = F.col("invoice_id").isNull() | F.col("item").isNull()
+    reason = F.when(incomplete, "missing_field").otherwise(lost_at)
     return traced.select(
-        "invoice_id", F.col("item").alias("defective_item"), reason.alias("reason"), "complaint_rows"
+        "invoice_id",
+        F.col("item").alias("defective_item"),
+        reason.alias("reason"),
+        "complaint_rows",
     ).dropna(subset=["reason"])
 
 
@@ -79,7 +82,12 @@ def _cited_invoice_lines(invoices: DataFrame, complaints: DataFrame) -> DataFram
     return (
         evaluate_once(cited, well_formed=item_maps.is_item_map(summary))
         .withColumn("entry", entry)
-        .select("invoice_id", "well_formed", "batch_id", item_maps.entry_name(F.col("entry")).alias("item"))
+        .select(
+            "invoice_id",
+            "well_formed",
+            "batch_id",
+            item_maps.entry_name(F.col("entry")).alias("item"),
+        )
     )
 
 

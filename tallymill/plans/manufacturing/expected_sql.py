@@ -15,7 +15,9 @@ def _counts(item_map: str) -> str:
 
 def _well_formed(item_map: str) -> str:
     shape = rf"regexp_full_match({item_map}, '\{{({_ENTRY}(,{_ENTRY})*| *)\}}')"
-    return f"coalesce({shape} AND list_count({_counts(item_map)}) = len({_counts(item_map)}), false)"
+    return (
+        f"coalesce({shape} AND list_count({_counts(item_map)}) = len({_counts(item_map)}), false)"
+    )
 
 
 _CHECKED_LOGS = f"""
@@ -161,7 +163,8 @@ FROM ({PRODUCTION_LINES_SQL}) GROUP BY ALL HAVING differing_lines > 0
 CORRECTED_DEFECT_RATES_SQL = f"""
 WITH made AS (
     SELECT production_unit_id, batch_id, item, sum(produced_count) AS pieces_made,
-           sum(discarded_by_name) AS thrown_out, count(*) OVER (PARTITION BY batch_id, item) AS units
+           sum(discarded_by_name) AS thrown_out,
+           count(*) OVER (PARTITION BY batch_id, item) AS units
     FROM ({PRODUCTION_LINES_SQL}) GROUP BY 1, 2, 3
 ), charged AS (
     SELECT batch_id, item, sum(quantity) AS pieces FROM ({_FLAGGED_SALES})
@@ -212,13 +215,15 @@ WHERE production_unit_id IS NOT NULL GROUP BY ALL
 """
 
 _MADE_PER_BATCH = f"""
-SELECT batch_id, item, sum(produced_count)::BIGINT AS made, sum(discarded_count)::BIGINT AS thrown_out
+SELECT batch_id, item, sum(produced_count)::BIGINT AS made,
+       sum(discarded_count)::BIGINT AS thrown_out
 FROM ({PRODUCTION_LINES_SQL}) GROUP BY ALL
 """
 
 STOCK_BALANCE_SQL = f"""
 SELECT batch_id, item, coalesce(made, 0) AS produced, coalesce(thrown_out, 0) AS discarded,
-       coalesce(pieces, 0) AS sold, produced - discarded - sold AS balance, made IS NOT NULL AS logged
+       coalesce(pieces, 0) AS sold, produced - discarded - sold AS balance,
+       made IS NOT NULL AS logged
 FROM ({_MADE_PER_BATCH})
 FULL JOIN (SELECT batch_id, item, sum(quantity)::BIGINT AS pieces
            FROM ({SALE_LINES_SQL}) GROUP BY ALL) USING (batch_id, item)

@@ -112,7 +112,9 @@ def complained_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces made and discarded per unit, batch and item."""
-    return ledger.batch_totals(lines.production_lines(read_table(spark, data_dir, "production_logs")))
+    return ledger.batch_totals(
+        lines.production_lines(read_table(spark, data_dir, "production_logs"))
+    )
 
 
 def first_batches_preview(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -201,7 +203,9 @@ def batch_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.stock_balance(*read_tables(spark, data_dir, "production_logs", "invoices"))
 
 
-def recall_customers(spark: SparkSession, data_dir: str, tolerated_share: float = 0.25) -> DataFrame:
+def recall_customers(
+    spark: SparkSession, data_dir: str, tolerated_share: float = 0.25
+) -> DataFrame:
     """The customers to contact about batches of which too much proved defective."""
     return batches.recall_list(*read_tables(spark, data_dir, *INPUTS), tolerated_share)
 

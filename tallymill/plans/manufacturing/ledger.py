@@ -34,14 +34,16 @@ _LEDGER_SUMS = {
 
 
 def complaint_counts(complaints: DataFrame) -> DataFrame:
-    """The number of `complaint_rows` per invoice and item. A complaint with a null matches nothing."""
+    """The `complaint_rows` per invoice and item. A complaint with a null matches nothing."""
     named = complaints.select("invoice_id", F.col("defective_item").alias("item")).dropna()
     return named.groupBy(*INVOICE_ITEM).agg(F.count("*").alias("complaint_rows"))
 
 
 def cited_invoices(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
     """The invoices that some complaint names."""
-    return skew_join(invoices, complaints.select("invoice_id").distinct(), ["invoice_id"], "left_semi")
+    return skew_join(
+        invoices, complaints.select("invoice_id").distinct(), ["invoice_id"], "left_semi"
+    )
 
 
 def complained_sales(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def complained_sales(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
 
 
 def batch_charges(complained: DataFrame) -> DataFrame:
-    """From `complained_sales`, the pieces complained of per batch and item. A null batch is a group."""
+    """From `complained_sales`, the pieces complained of per batch, null included, and item."""
     pieces = F.sum(F.col("quantity") * F.col("complaint_rows"))
     return complained.groupBy(*BATCH_ITEM).agg(pieces.alias("complaints_count"))
 
@@ -69,17 +71,19 @@ def batch_totals(production: DataFrame) -> DataFrame:
 
 def charge_batches(totals: DataFrame, charges: DataFrame) -> DataFrame:
     """`batch_totals` with the `batch_charges` of each batch, null where nobody complained."""
-    return skew_join(totals, charges, BATCH_ITEM, "left").select(*totals.columns, "complaints_count")
+    return skew_join(totals, charges, BATCH_ITEM, "left").select(
+        *totals.columns, "complaints_count"
+    )
 
 
 def batch_quality(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
-    """From the raw tables, the pieces made, discarded and complained of per unit, batch and item."""
+    """From the raw tables, pieces made, discarded and complained of per unit, batch and item."""
     charges = batch_charges(complained_sales(invoices, complaints))
     return charge_batches(batch_totals(production_lines(logs)), charges)
 
 
 def unit_ledger(batches: DataFrame) -> DataFrame:
-    """Charged batches summed per unit and item. A null unit is a group, and a missing count is 0."""
+    """Charged batches summed per unit and item. A null unit is a group; a missing count is 0."""
     sums = (
         sum_or_zero(count if count in batches.columns else F.lit(0)).alias(total)
         for count, total in _LEDGER_SUMS.items()

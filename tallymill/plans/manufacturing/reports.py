@@ -29,7 +29,7 @@ class ReportFile:
     sort_columns: int
 
     def write(self, report: DataFrame, output: Output) -> DataFrame:
-        """Write the report in place of any earlier one, and return the file's rows and their `position`."""
+        """Write the report over any earlier one, and return the file's rows by `position`."""
         path = output.path(self.folder)
         write_csv(report.toDF(*self.header), path, order_by=self.header[: self.sort_columns])
         return read_csv_report(report.sparkSession, path, report.schema)
@@ -39,7 +39,9 @@ DEFECT_RATES_FILE = ReportFile("report1", ("PRODUCTION_UNIT_ID", "ITEMS", "defec
 CUSTOMER_GROUPS_FILE = ReportFile(
     "report2", ("Customer_Group", "Number_of_complaints", *BOUGHT_COLUMNS.values()), 1
 )
-QA_DETECTION_FILE = ReportFile("report3", ("PRODUCTION_UNIT_ID", "percent_detected_defects_by_QA"), 1)
+QA_DETECTION_FILE = ReportFile(
+    "report3", ("PRODUCTION_UNIT_ID", "percent_detected_defects_by_QA"), 1
+)
 
 
 def defect_percent() -> Column:
@@ -55,11 +57,13 @@ def defect_rates(unit_ledger: DataFrame) -> DataFrame:
 def qa_detection(unit_ledger: DataFrame) -> DataFrame:
     """Report 3: the percentage of each unit's defects that quality control caught."""
     caught = percent(F.sum("discarded_by_qa"), F.sum("discarded_total"))
-    return unit_ledger.groupBy("production_unit_id").agg(caught.alias("percent_detected_defects_by_qa"))
+    return unit_ledger.groupBy("production_unit_id").agg(
+        caught.alias("percent_detected_defects_by_qa")
+    )
 
 
 def group_totals(invoices: DataFrame, complained: DataFrame) -> DataFrame:
-    """Per customer group and item, the pieces `bought` and the `matches` among `complained_sales`."""
+    """Per customer group and item, the pieces `bought` and the `matches` in `complained_sales`."""
     pieces = sale_lines(invoices).withColumnRenamed("quantity", "bought")
     return (
         stack(pieces, complained)
@@ -72,8 +76,8 @@ def group_totals(invoices: DataFrame, complained: DataFrame) -> DataFrame:
 def customer_groups(totals: DataFrame, count_from_item: str | None = "paper") -> DataFrame:
     """Report 2: complaints and pieces bought per customer group that has complained.
 
-    The report has always shown the complaints only of groups that bought `count_from_item`, and null
-    for the rest. Pass None to show them for every group.
+    Complaints are shown only for groups that bought `count_from_item`, and are null for the rest.
+    Pass None to show them for every group.
     """
 
     def bought(item: str) -> Column:
@@ -94,16 +98,20 @@ def customer_groups(totals: DataFrame, count_from_item: str | None = "paper") ->
 
 
 def group_items(totals: DataFrame) -> DataFrame:
-    """The long form of report 2: every item that a group bought, beside its true complaint count."""
+    """The long form of report 2: every item a group bought, beside its true complaint count."""
     return (
         with_totals(materialize(totals), ["customer_group"], number_of_complaints=F.sum("matches"))
         .where(F.col("number_of_complaints").isNotNull())
-        .select("customer_group", "item", "number_of_complaints", F.col("bought").alias("item_bought"))
+        .select(
+            "customer_group", "item", "number_of_complaints", F.col("bought").alias("item_bought")
+        )
     )
 
 
-def write_all(logs: DataFrame, invoices: DataFrame, complaints: DataFrame, output: Output) -> DataFrame:
-    """Write the three reports from one join of invoices and complaints, and return the files' rows."""
+def write_all(
+    logs: DataFrame, invoices: DataFrame, complaints: DataFrame, output: Output
+) -> DataFrame:
+    """Write the three reports from one join of invoices and complaints, and return their rows."""
     complained = materialize(ledger.complained_sales(invoices, complaints).drop("invoice_id"))
 
     def write(file: ReportFile, report: DataFrame) -> DataFrame:

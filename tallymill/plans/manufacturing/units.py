@@ -14,7 +14,9 @@ from tallymill.sources.folders import materialize
 UNIT = "production_unit_id"
 
 
-def corrected_defect_rates(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
+def corrected_defect_rates(
+    logs: DataFrame, invoices: DataFrame, complaints: DataFrame
+) -> DataFrame:
     """Defect rates per unit and item without the distortions of report 1.
 
     Discards are found by name, a sale line counts once however often it is complained of, and the
@@ -23,7 +25,9 @@ def corrected_defect_rates(logs: DataFrame, invoices: DataFrame, complaints: Dat
     batches = materialize(
         production_lines(logs)
         .groupBy(*ledger.UNIT_BATCH_ITEM)
-        .agg(F.sum("produced_count").alias("produced"), F.sum("discarded_by_name").alias("discarded"))
+        .agg(
+            F.sum("produced_count").alias("produced"), F.sum("discarded_by_name").alias("discarded")
+        )
     )
     complained = (
         ledger.complained_sales(invoices, complaints)
@@ -46,7 +50,7 @@ def corrected_defect_rates(logs: DataFrame, invoices: DataFrame, complaints: Dat
 
 
 def worst_units(unit_ledger: DataFrame, count: int) -> DataFrame:
-    """Per item, the units with the highest defect rate, beside their quality control's catch rate."""
+    """Per item, the units with the highest defect rate, beside the share of defects they catch."""
     known = materialize(unit_ledger.dropna(subset=[UNIT]))
     rates = known.select(*ledger.UNIT_ITEM, reports.defect_percent()).dropna()
     worst = top_per_group(rates, ["item"], [F.desc("defect_percent"), UNIT], count)
@@ -109,5 +113,8 @@ def customer_reach(logs: DataFrame, invoices: DataFrame) -> DataFrame:
     return (
         skew_join(made, buyers, ledger.BATCH_ITEM, "left")
         .groupBy(UNIT)
-        .agg(F.count_distinct("batch_id").alias("batches"), distinct_estimate("sketch").alias("customers"))
+        .agg(
+            F.count_distinct("batch_id").alias("batches"),
+            distinct_estimate("sketch").alias("customers"),
+        )
     )

@@ -98,7 +98,8 @@ FROM kinds GROUP BY field
 """
 
 ORDER_TOTALS_SQL = f"""
-SELECT order_id, count(product_id) AS products, sum(n)::BIGINT AS pieces, sum(n * mrp) AS list_value,
+SELECT order_id, count(product_id) AS products, sum(n)::BIGINT AS pieces,
+       sum(n * mrp) AS list_value,
        sum(n * price) AS paid, sum(n * trade_discount) AS trade_savings,
        sum(n * coupon_saving) AS coupon_savings, sum(n * promotion_saving) AS promotion_savings,
        count(*) FILTER (abs(price - (mrp - trade_discount - coupon_saving - promotion_saving))

@@ -7,11 +7,11 @@ from tallymill.functions.json_lines import field_kinds
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
-    """Each top-level `field` of the lines' objects, its `kind` and the objects in which it is `filled`.
+    """Each top-level `field` of the lines' objects, its `kind`, and in how many it is `filled`.
 
-    Nulls and empty strings say nothing about the kind. Longs mixed with doubles are doubles, and any
-    other mix is a string. Unlike Spark's own inference this is one aggregation, so a feed whose field
-    names never stop growing is profiled as rows and not gathered as one huge schema.
+    Nulls and empty strings say nothing about the kind. Longs mixed with doubles are doubles, and
+    any other mix is a string. Unlike Spark's own inference this is one aggregation, so a feed whose
+    field names never stop growing is profiled as rows and not gathered as one huge schema.
     """
     kind, kinds = F.col("kind"), F.col("kinds")
     common_kind = (

@@ -83,4 +83,6 @@ def with_nested_products(orders: DataFrame) -> DataFrame:
 
 def order_items(checked: DataFrame) -> DataFrame:
     """The products of all accepted orders, repeated and resent ones included."""
-    return with_products(accepted_orders(checked)).select("session_id", "order_id", *PRODUCT_COLUMNS)
+    return with_products(accepted_orders(checked)).select(
+        "session_id", "order_id", *PRODUCT_COLUMNS
+    )

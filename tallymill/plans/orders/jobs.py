@@ -21,7 +21,8 @@ def split_orders(
     Missing attributes get defaults; with `strict`, their whole order is rejected.
     """
     checked = items.checked_orders(read_lines(spark, orders_path), strict)
-    Output(spark, output_dir, fail_on_rejects).quarantine(items.rejected_lines(checked), "order_feed")
+    output = Output(spark, output_dir, fail_on_rejects)
+    output.quarantine(items.rejected_lines(checked), "order_feed")
     return items.order_items(checked)
 
 
@@ -39,7 +40,7 @@ def order_feed_schema(spark: SparkSession, orders_path: str) -> DataFrame:
 
 
 def order_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine and list the lines that the strict split refuses, and what the lenient one does."""
+    """Quarantine and list the lines that the strict split refuses, with the lenient verdict."""
     checked = items.checked_orders(read_table(spark, data_dir, "order_feed"), strict=True)
     rejects = items.rejected_lines(checked).withColumn(
         "lenient_accepts", F.col("reason").isin(*items.STRICT_ONLY_REASONS)

@@ -22,11 +22,16 @@ _PRICE_TOLERANCE = 0.005
 
 def order_totals(items: DataFrame) -> DataFrame:
     """The value and savings of each order, and its products whose price does not add up."""
-    due = F.col("mrp") - F.col("trade_discount") - F.col("coupon_saving") - F.col("promotion_saving")
+    due = (
+        F.col("mrp") - F.col("trade_discount") - F.col("coupon_saving") - F.col("promotion_saving")
+    )
     return items.groupBy("order_id").agg(
         F.count("product_id").alias("products"),
         sum_or_zero("qty").alias("pieces"),
-        *(sum_or_zero(F.col("qty") * F.col(amount)).alias(total) for amount, total in _TOTALS.items()),
+        *(
+            sum_or_zero(F.col("qty") * F.col(amount)).alias(total)
+            for amount, total in _TOTALS.items()
+        ),
         F.count_if(F.abs(F.col("price") - due) > _PRICE_TOLERANCE).alias("mispriced"),
     )
 

@@ -34,7 +34,8 @@ WITH keys(key_column, key_value) AS (
     UNION ALL SELECT 'site_visits.user_id', user_id::VARCHAR FROM site_visits
 )
 SELECT key_column,
-       row_number() OVER (PARTITION BY key_column ORDER BY row_count DESC, key_value NULLS FIRST)::INT
+       row_number() OVER (PARTITION BY key_column
+                          ORDER BY row_count DESC, key_value NULLS FIRST)::INT
        AS position,
        key_value, row_count, row_count / sum(row_count) OVER (PARTITION BY key_column) AS share
 FROM (SELECT key_column, key_value, count(*) AS row_count FROM keys GROUP BY ALL)

@@ -10,7 +10,7 @@ from tallymill.operators.summaries import heaviest_values, stack
 
 
 def line_quality(lines: DataFrame, fault: Column) -> DataFrame:
-    """One row that counts usable, short, invalid and repeated lines, by the `fault` of each line."""
+    """One row that counts usable, short, invalid and repeated lines, by each line's `fault`."""
     copies, found = F.col("count"), F.col("fault")
     return (
         lines.groupBy("line")
@@ -28,9 +28,8 @@ def line_quality(lines: DataFrame, fault: Column) -> DataFrame:
 
 def key_skew(keys: Mapping[str, DataFrame], count: int) -> DataFrame:
     """The heaviest values of each key. `keys` maps `table.column` to that table."""
-    return stack(
-        *(
-            heaviest_values(table, key.partition(".")[2], count).select(F.lit(key).alias("key_column"), "*")
-            for key, table in keys.items()
-        )
-    )
+    profiles = []
+    for key, table in keys.items():
+        heaviest = heaviest_values(table, key.partition(".")[2], count)
+        profiles.append(heaviest.select(F.lit(key).alias("key_column"), "*"))
+    return stack(*profiles)

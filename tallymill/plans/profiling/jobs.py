@@ -25,7 +25,11 @@ JOIN_KEYS = (
 
 def line_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable, short, invalid and repeated lines of the three inputs that are split by hand."""
-    faults = {"access_log": request_fault, "rating_lines": rating_fault, "people_lines": person_fault}
+    faults = {
+        "access_log": request_fault,
+        "rating_lines": rating_fault,
+        "people_lines": person_fault,
+    }
     audits = []
     for name, fault in faults.items():
         quality = inputs.line_quality(read_table(spark, data_dir, name), fault())
@@ -41,6 +45,8 @@ def join_key_skew(
     return inputs.key_skew(tables, count)
 
 
-def partition_profile(spark: SparkSession, data_dir: str, table: str = "book_customers") -> DataFrame:
+def partition_profile(
+    spark: SparkSession, data_dir: str, table: str = "book_customers"
+) -> DataFrame:
     """The rows in each partition of a table as Spark loads it, to find uneven work."""
     return partition_sizes(read_table(spark, data_dir, table))

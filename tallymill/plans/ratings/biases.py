@@ -30,7 +30,8 @@ class BiasModel:
         """The `bias` and number of `ratings` of each movie, starting from unbiased users."""
 
         def step(movies: DataFrame) -> DataFrame:
-            return self._fit(skew_join(self.ratings, self.user_biases(movies), ["user_id"]), "movie_id")
+            users = self.user_biases(movies)
+            return self._fit(skew_join(self.ratings, users, ["user_id"]), "movie_id")
 
         first = self._fit(self.ratings.withColumn("bias", F.lit(0.0)), "movie_id")
         return iterate(first, step, iterations - 1, store_every=3)
@@ -42,7 +43,8 @@ class BiasModel:
     def _fit(self, with_other_bias: DataFrame, key: str) -> DataFrame:
         unexplained = F.sum(F.col("stars") - self.mean - F.col("bias"))
         return with_other_bias.groupBy(key).agg(
-            F.count("*").alias("ratings"), (unexplained / (F.count("*") + self.shrinkage)).alias("bias")
+            F.count("*").alias("ratings"),
+            (unexplained / (F.count("*") + self.shrinkage)).alias("bias"),
         )
 
 

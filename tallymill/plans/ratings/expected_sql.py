@@ -34,7 +34,8 @@ FROM ({CURRENT_RATINGS_SQL}) GROUP BY movie_id
 
 NEAREST_MOVIES_SQL = f"""
 WITH fans AS (
-    SELECT *, count(*) OVER (PARTITION BY movie_id) AS n FROM ({CURRENT_RATINGS_SQL}) WHERE stars >= 4
+    SELECT *, count(*) OVER (PARTITION BY movie_id) AS n
+    FROM ({CURRENT_RATINGS_SQL}) WHERE stars >= 4
 ), pairs AS (
     SELECT a.movie_id, b.movie_id AS other_movie_id, count(*) AS common_fans,
            count(*) / (a.n + b.n - count(*)) AS similarity

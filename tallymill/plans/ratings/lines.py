@@ -32,9 +32,11 @@ def rating_fault() -> Column:
 
 def ratings(lines: DataFrame) -> DataFrame:
     """One typed row per line that is a rating."""
-    return lines.where(rating_fault().isNull()).select(typed_fields(F.col("line"), SEPARATOR, RATINGS_SCHEMA))
+    return lines.where(rating_fault().isNull()).select(
+        typed_fields(F.col("line"), SEPARATOR, RATINGS_SCHEMA)
+    )
 
 
 def latest_ratings(typed: DataFrame) -> DataFrame:
-    """Each user's current rating of each movie: the latest, and of those the one with most stars."""
+    """Each user's current rating of each movie: the latest, then the one with most stars."""
     return greatest_per_key(typed, RATING_KEYS, RECENCY)

@@ -1,4 +1,4 @@
-"""Who calls the API: how many clients, the heaviest ones, their sessions and their call sequences."""
+"""Who calls the API: how many clients, the heaviest ones, their sessions and call sequences."""
 
 import math
 
@@ -33,8 +33,8 @@ def clients_per_method(requests: DataFrame) -> DataFrame:
 def heavy_clients(requests: DataFrame, share: float) -> DataFrame:
     """The clients that send at least `share` of all requests, found in one pass with fixed memory.
 
-    Each task keeps a frequent-items sketch, and only those are shuffled. A count is off by less than
-    a tenth of `share` of all requests, so clients a little under `share` may be listed too.
+    Each task keeps a frequent-items sketch, and only those are shuffled. A count is off by less
+    than a tenth of `share` of all requests, so clients a little under `share` may be listed too.
     """
     margin = share / 10
     most_listed, counters = math.ceil(2 / share), math.ceil(4 / margin)
@@ -57,7 +57,9 @@ def method_transitions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     continues = (previous["client"] == F.col("client")) & within(
         previous["request_time"], F.col("request_time"), gap_seconds
     )
-    arrival = F.struct(F.when(continues, previous["method"]).alias("source"), F.lit(1).alias("weight"))
+    arrival = F.struct(
+        F.when(continues, previous["method"]).alias("source"), F.lit(1).alias("weight")
+    )
     repeats = F.struct(method.alias("source"), (F.col("copies") - 1).alias("weight"))
     return (
         calls.select(method.alias("target"), F.inline(F.array(arrival, repeats)))

@@ -25,7 +25,8 @@ URL_FIELD = 12
 
 REQUESTS_SCHEMA = (
     "request_time timestamp, request_day date, balancer string, client string, status int, "
-    "sent_bytes int, backend_seconds double, verb string, url string, endpoint string, method string"
+    "sent_bytes int, backend_seconds double, verb string, url string, endpoint string, "
+    "method string"
 )
 
 

@@ -12,7 +12,8 @@ REQUEST_LINES_SQL = rf"""
 SELECT line, try_strptime(f[1], '%Y-%m-%dT%H:%M:%S.%fZ') AS request_time,
        request_time::DATE AS request_day, f[2] AS balancer, split_part(f[3], ':', 1) AS client,
        {whole_number_sql("f[8]")} AS status, {whole_number_sql("f[11]")} AS sent_bytes,
-       if(regexp_full_match(f[6], '\d+(\.\d+)?'), try_cast(f[6] AS DOUBLE), NULL) AS backend_seconds,
+       if(regexp_full_match(f[6], '\d+(\.\d+)?'), try_cast(f[6] AS DOUBLE), NULL)
+       AS backend_seconds,
        regexp_replace(f[12], '^"', '') AS verb, url, endpoint, method
 FROM ({_URL_LINES})
 WHERE regexp_full_match(f[1], '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{{6}}Z')

@@ -35,7 +35,7 @@ def hourly_health(requests: DataFrame) -> DataFrame:
 
 
 def latency_quantiles(requests: DataFrame) -> DataFrame:
-    """Estimates of each method's median and tail backend time, from summaries merged across tasks."""
+    """Each method's median and tail backend time, estimated from summaries merged across tasks."""
     estimates = F.percentile_approx("backend_seconds", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         requests.groupBy("method")

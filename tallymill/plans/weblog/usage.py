@@ -27,7 +27,7 @@ def endpoint_counts(lines: DataFrame, url_field: int = URL_FIELD) -> DataFrame:
 
 
 def with_shares(counts: DataFrame, count: str, per: Sequence[str] = ()) -> DataFrame:
-    """Add to counts per endpoint the `method`, and the `percentage` of all lines of the `per` group."""
+    """Add to counts per endpoint the `method`, and the `percentage` of the `per` group's lines."""
     shares = {"method": strip_extension(F.col("endpoint")), "percentage": percent(count, "total")}
     return with_totals(counts, per, total=F.sum(count)).withColumns(shares).drop("total")
 

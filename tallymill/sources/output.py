@@ -23,7 +23,7 @@ def rejected(rows: DataFrame, fault: Column) -> DataFrame:
 
 
 class Output:
-    """Where a run writes. Without `folder`, that is scratch space for the life of the application."""
+    """Where a run writes. Without `folder`, that is scratch space until the application ends."""
 
     def __init__(
         self, spark: SparkSession, folder: str | None = None, fail_on_rejects: bool = False
@@ -37,7 +37,7 @@ class Output:
         return f"{self.folder}/{name}"
 
     def quarantine(self, rejects: DataFrame, name: str) -> DataFrame:
-        """Store rejected rows under `rejects/<name>`, in place of an earlier run's, and return them.
+        """Store rejected rows under `rejects/<name>`, over an earlier run's, and return them.
 
         With `fail_on_rejects`, any such row ends the run, after all of them have been stored.
         """

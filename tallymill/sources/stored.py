@@ -50,7 +50,11 @@ class StoredTable:
     """A table with a declared schema, which is empty until something is written."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, partitioning: Partitioning | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -107,7 +111,7 @@ class ReplacedTable(StoredTable):
 
 
 class LoadTable(StoredTable):
-    """A table that only grows. Each load has folders of its own, so storing it again is harmless."""
+    """A table that only grows. Each load has its own folders, so storing it again is harmless."""
 
     def put(self, load: int, rows: DataFrame) -> None:
         """Store the rows of a load."""
@@ -135,7 +139,12 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], order_by: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        order_by: Sequence[str],
     ):
         self._versions = LoadTable(spark, folder, f"{schema}, {_VERSION} bigint")
         self._keys, self._order_by = keys, order_by
@@ -151,7 +160,9 @@ class UpsertTable:
         with cached(greatest_per_key(rows, self._keys, self._order_by)) as arrived:
             rivals = self._versions.before(load).join(arrived, list(self._keys), "left_semi")
             rank = F.struct(*self._order_by)
-            stored = rivals.groupBy(*self._keys).agg(F.max(rank).alias("rank"), F.max(_VERSION).alias(_VERSION))
+            stored = rivals.groupBy(*self._keys).agg(
+                F.max(rank).alias("rank"), F.max(_VERSION).alias(_VERSION)
+            )
             winners = arrived.join(stored, list(self._keys), "left").where(
                 F.col("rank").isNull() | (rank > F.col("rank"))
             )
@@ -161,9 +172,10 @@ class UpsertTable:
 class MergedTable(StoredTable):
     """A table whose rows are revised. Each load takes effect exactly once.
 
-    The new content of the partitions that a load touches is first written beside the table and marked
-    as staged, then copied into the table, and the load is marked as applied. A stop before the first
-    mark leaves the table untouched. After a later stop, the next merge begins by copying again.
+    The new content of the partitions that a load touches is first written beside the table and
+    marked as staged, then copied into the table, and the load is marked as applied. A stop before
+    the first mark leaves the table untouched. After a later stop, the next merge begins by copying
+    again.
     """
 
     def merge(
@@ -171,8 +183,8 @@ class MergedTable(StoredTable):
     ) -> None:
         """Replace the touched partitions by `combine` of their rows and the `changes` together.
 
-        `combine` must keep rows in their partition. Columns that only it computes may be missing from
-        the changes.
+        `combine` must keep rows in their partition. Columns that only it computes may be missing
+        from the changes.
         """
         self.publish_staged()
         if self.has_applied(load):

@@ -22,7 +22,8 @@ class LiveUserTimeSpent(LoadJob):
         self._users = MergedTable(
             spark,
             self.path("users"),
-            f"user_id bigint, {VISIT_SUMS_SCHEMA}, avg_time_spent double, first_day date, last_day date",
+            f"user_id bigint, {VISIT_SUMS_SCHEMA}, "
+            "avg_time_spent double, first_day date, last_day date",
             Partitioning.by_hash("user_id", buckets),
         )
 
@@ -33,7 +34,11 @@ class LiveUserTimeSpent(LoadJob):
         changes = (
             visits.where(F.col("user_id").isNotNull())
             .groupBy("user_id")
-            .agg(*visit_sums(), F.min(visit_day()).alias("first_day"), F.max(visit_day()).alias("last_day"))
+            .agg(
+                *visit_sums(),
+                F.min(visit_day()).alias("first_day"),
+                F.max(visit_day()).alias("last_day"),
+            )
         )
         self._users.merge(load, changes, _combined_users)
 

@@ -38,10 +38,12 @@ class StreamJob(ABC):
         """The job's streaming writes, by a name under which each records its progress."""
 
     def start(self, *tables: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Start a batch at intervals such as `every="1 minute"`, or else until the input runs dry."""
+        """Run a batch at intervals such as `every="1 minute"`, or else until the input runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return [
-            writer.option("checkpointLocation", self.path(f"progress/{name}")).trigger(**trigger).start()
+            writer.option("checkpointLocation", self.path(f"progress/{name}"))
+            .trigger(**trigger)
+            .start()
             for name, writer in self._writers(*tables).items()
         ]
 
@@ -72,30 +74,33 @@ class LoadJob(StreamJob):
     def apply(self, load: int, *tables: DataFrame) -> None:
         """Apply a load. Applying it again changes nothing.
 
-        Loads are numbered upward, and one that failed must be applied again before the next. Streams
-        see to both; a caller with a scheduler of its own may also call this directly.
+        Loads are numbered upward, and one that failed must be applied again before the next.
+        Streams see to both; a caller with a scheduler of its own may also call this directly.
         """
 
     def _writers(self, *tables: DataFrame) -> Mapping[str, DataStreamWriter]:
         if len(tables) == 1:
-            return {"loads": tables[0].writeStream.foreachBatch(lambda batch, load: self.apply(load, batch))}
-        # Several inputs travel as one stream, each in a column of its own, so that they share batches.
-        names = [f"input_{place}" for place in range(len(tables))]
-        together = stack(*(table.select(F.struct("*").alias(name)) for table, name in zip(tables, names)))
-
-        def apply_batch(batch: DataFrame, load: int) -> None:
-            with cached(batch):
-                parts = (batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in names)
-                self.apply(load, *parts)
-
-        return {"loads": together.writeStream.foreachBatch(apply_batch)}
+            stream, handler = tables[0], lambda batch, load: self.apply(load, batch)
+        else:
+            # Several inputs travel as one stream, each in its own column, so as to share batches.
+            wrapped = (
+                table.select(F.struct("*").alias(f"input_{place}"))
+                for place, table in enumerate(tables)
+            )
+            stream, handler = stack(*wrapped), self._apply_shared_batch
+        return {"loads": stream.writeStream.foreachBatch(handler)}
+
+    def _apply_shared_batch(self, batch: DataFrame, load: int) -> None:
+        with cached(batch):
+            parts = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in batch.columns)
+            self.apply(load, *parts)
 
     def _quarantine(self, load: int, rejects: DataFrame, name: str) -> None:
         Output(self.spark, self.store).quarantine(rejects, f"{name}/load={load}")
 
 
 class AggregateJob(StreamJob):
-    """A job whose result is a streaming aggregate, small enough to be stored anew after each batch."""
+    """A job whose result is a streaming aggregate, small enough to store anew after each batch."""
 
     schema: ClassVar[str]
 

@@ -38,13 +38,15 @@ class LiveDefectRates(LoadJob):
         super().__init__(spark, store)
         self._sales = ReplacedTable(spark, self.path("sale_lines"), SALE_LINES_SCHEMA)
         self._batches = ReplacedTable(spark, self.path("batches"), ledger.BATCH_TOTALS_SCHEMA)
-        self._rates = MergedTable(spark, self.path("rates"), f"{ledger.LEDGER_SCHEMA}, defect_percent double")
+        self._rates = MergedTable(
+            spark, self.path("rates"), f"{ledger.LEDGER_SCHEMA}, defect_percent double"
+        )
 
     def read(self) -> DataFrame:
         return self._rates.read().select(*ledger.UNIT_ITEM, "complaints_by_cust", "defect_percent")
 
     def prepare(self, logs: DataFrame, invoices: DataFrame) -> None:
-        """Unpack the complete inputs and store the rates before any complaint, unless that is done."""
+        """Unpack the complete inputs and store the rates before any complaint, if not done yet."""
         if self._rates.has_applied(_OPENING_BALANCE):
             return
         store_sales = partial(self._sales.replace, citable_sales(invoices))

@@ -34,8 +34,8 @@ class LiveTrafficWindows(LoadJob):
     """Keep requests, server errors and bytes per balancer and five minutes, counting no line twice.
 
     A line may be late, or come again, after any time, so no watermark could ever let state go. The
-    digests of the lines seen are therefore kept in a table and not on the executors. Equal lines have
-    equal times, so a batch is compared only with the days that it touches.
+    digests of the lines seen are therefore kept in a table and not on the executors. Equal lines
+    have equal times, so a batch is compared only with the days that it touches.
     """
 
     inputs = ("access_log",)
@@ -46,7 +46,8 @@ class LiveTrafficWindows(LoadJob):
         self._seen = LoadTable(
             spark,
             self.path("seen"),
-            "digest binary, window_start timestamp, balancer string, failed boolean, sent_bytes int",
+            "digest binary, window_start timestamp, balancer string, "
+            "failed boolean, sent_bytes int",
             by_day,
         )
         self._windows = MergedTable(

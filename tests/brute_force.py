@@ -1,4 +1,4 @@
-"""The raw formats and the text rules in plain, slow Python, for the Spark versions to be tested against."""
+"""The raw formats and the text rules in plain, slow Python, to test the Spark versions against."""
 
 import json
 import re

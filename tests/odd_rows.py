@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. Every row is made up, and many are corrupted on purpose."""
+"""Small input tables full of edge cases. Every row is made up, many of them corrupt on purpose."""
 
 import json
 
@@ -13,7 +13,10 @@ def log_line(
     balancer="edge",
 ):
     """A load balancer's log line."""
-    return f'{time} {balancer} {client} 10.1.1.1:80 0.1 {seconds} 0.1 {status} 200 0 {sent} "GET {url} HTTP/1.1"'
+    return (
+        f"{time} {balancer} {client} 10.1.1.1:80 0.1 {seconds} 0.1 {status} 200 0 {sent} "
+        f'"GET {url} HTTP/1.1"'
+    )
 
 
 def product(product_id="p1", price="80.5", size="M", quantity="2"):
@@ -28,9 +31,16 @@ def product_list(*records):
     return "[{" + "},{".join(records) + "}]"
 
 
-def order_line(order_id="o1", products=product_list(product()), updated_at="2025-03-01T00:00:00Z", **more):
+def order_line(
+    order_id="o1", products=product_list(product()), updated_at="2025-03-01T00:00:00Z", **more
+):
     """A line of the order feed."""
-    fields = {"SessionId": "s1", "OrderId": order_id, "UpdatedAt": updated_at, "ListOfProduct": products}
+    fields = {
+        "SessionId": "s1",
+        "OrderId": order_id,
+        "UpdatedAt": updated_at,
+        "ListOfProduct": products,
+    }
     return json.dumps({**fields, **more})
 
 
@@ -121,15 +131,43 @@ TABLES = {
         "",
     ],
     "rating_lines": [
-        *[f"{user}\t{movie}\t{4 + user % 2}\t{movie}" for user in range(7) for movie in range(user + 1)],
+        *[
+            f"{user}\t{movie}\t{4 + user % 2}\t{movie}"
+            for user in range(7)
+            for movie in range(user + 1)
+        ],
         *["1\t1\t2\t50", "01\t+1\t3\t50", "1\t1\t5\t40", "1\t1\t5\t40"],
         f"{2**63 - 1}\t{-(2**63)}\t1\t-5\tmobile",
         f"{2**63}\t1\t1\t1",
-        *["guest\t1\t4\t1", "1\t2\t 4\t1", "1\t2\t3.5\t1", "1\t2\t\t1", "1\t2\t\t", "1\t2\t5", "1,2,3,4", ""],
+        *[
+            "guest\t1\t4\t1",
+            "1\t2\t 4\t1",
+            "1\t2\t3.5\t1",
+            "1\t2\t\t1",
+            "1\t2\t\t",
+            "1\t2\t5",
+            "1,2,3,4",
+            "",
+        ],
     ],
     "people_lines": [
-        *["1,Ana,13,5", "1,Ana,13,5", "1,Ana,19,2,extra", "2,,017,0", '3,"Zoë",-4,+1', "4, Bo ,20,7"],
-        *["5,Cy,12,1", "6,Di, 17,1", "7,Ed,17.0,1", '8,"F, G",15,1', "9,Hu,15,", "id,name,age,friends", ""],
+        *[
+            "1,Ana,13,5",
+            "1,Ana,13,5",
+            "1,Ana,19,2,extra",
+            "2,,017,0",
+            '3,"Zoë",-4,+1',
+            "4, Bo ,20,7",
+        ],
+        *[
+            "5,Cy,12,1",
+            "6,Di, 17,1",
+            "7,Ed,17.0,1",
+            '8,"F, G",15,1',
+            "9,Hu,15,",
+            "id,name,age,friends",
+            "",
+        ],
     ],
     "site_visits": [
         *[(1, "2025-01-01", 10)] * 3,

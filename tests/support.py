@@ -27,7 +27,9 @@ def sample_dir(scale: str) -> str:
 def _arrow_table(rows: Iterable, schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     tuples = (row if isinstance(row, tuple) else (row,) for row in rows)
-    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in tuples], fields)
+    return pa.Table.from_pylist(
+        [dict(zip(fields.names, row, strict=True)) for row in tuples], fields
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
@@ -88,7 +90,7 @@ def assert_rows(result: DataFrame, expected: Sequence[tuple], ordered: bool = Fa
         found, wanted = sorted(found, key=_sort_key), sorted(wanted, key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
         same = len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))
-        assert same, f"found {found_row}, expected {wanted_row} ({len(found)} rows, not {len(wanted)})"
+        assert same, f"found {found_row} in {len(found)}, expected {wanted_row} in {len(wanted)}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 

@@ -16,9 +16,17 @@ def test_help_lists_every_job(capsys):
 @pytest.mark.parametrize(
     "job, options, expected",
     [
-        ("running_avg_range", ["--user-ids", "3", "4"], [("2024-12-31", None), ("2025/01/07", 3.0)]),
+        (
+            "running_avg_range",
+            ["--user-ids", "3", "4"],
+            [("2024-12-31", None), ("2025/01/07", 3.0)],
+        ),
         ("defect_cost_inline_prices", ["--prices", '["", 7]'], [("", 0, 7)]),
-        ("sql_over_views", ["--statement", "SELECT count(ISBN) AS n FROM books", "--tables", "books"], [(4,)]),
+        (
+            "sql_over_views",
+            ["--statement", "SELECT count(ISBN) AS n FROM books", "--tables", "books"],
+            [(4,)],
+        ),
         (
             "customer_purchase_addresses",
             ["--columns", "customer.cust_id || book.isbn || address.customer_key < 'D' AS early"],
@@ -39,7 +47,13 @@ def test_rejected_input_gives_a_message_and_a_failing_status(spark, tmp_path, ca
 
 
 def test_a_stored_job_takes_in_what_has_arrived(spark, tmp_path):
-    command = ["stream_user_time_spent", f"{tmp_path}/landing", f"{tmp_path}/store", "--buckets", "2"]
+    command = [
+        "stream_user_time_spent",
+        f"{tmp_path}/landing",
+        f"{tmp_path}/store",
+        "--buckets",
+        "2",
+    ]
     for minutes in (10, 20):
         write_lines(tmp_path / "landing" / f"{minutes}.tsv", [f"1\t2025-01-01\t{minutes}"])
         assert main(command) == 0

@@ -26,7 +26,10 @@ from tests.support import duck, rows_of
 def test_distinct_counts_are_close(spark, data_dir, job, sql, exact_columns):
     found, exact = (
         {row[:exact_columns]: row[exact_columns:] for row in rows}
-        for rows in (rows_of(BATCH_JOBS[job](spark, data_dir)), duck(data_dir).execute(sql).fetchall())
+        for rows in (
+            rows_of(BATCH_JOBS[job](spark, data_dir)),
+            duck(data_dir).execute(sql).fetchall(),
+        )
     )
     assert found == {key: pytest.approx(counts, rel=0.03) for key, counts in exact.items()}
 
@@ -39,10 +42,13 @@ def test_any_period_follows_from_the_stored_summaries(spark, odd_data, tmp_path)
 
 def test_many_overlapping_users_count_once(spark):
     visits = spark.range(600_000).selectExpr(
-        "id % 200000 + id div 200000 * 50000 AS user_id", "'2025-01-0' || (1 + id div 200000) AS visited_on"
+        "id % 200000 + id div 200000 * 50000 AS user_id",
+        "'2025-01-0' || (1 + id div 200000) AS visited_on",
     )
     found = active_users.trailing_users(active_users.daily_summaries(visits)).orderBy("visit_day")
-    assert [row.users_7d for row in found.collect()] == pytest.approx([200_000, 250_000, 300_000], rel=0.03)
+    assert [row.users_7d for row in found.collect()] == pytest.approx(
+        [200_000, 250_000, 300_000], rel=0.03
+    )
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
@@ -50,30 +56,48 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
               WHERE backend_seconds IS NOT NULL GROUP BY method"""
     times = dict(duck(data_dir).execute(sql).fetchall())
     found = rows_of(BATCH_JOBS["approx_latency_quantiles"](spark, data_dir))
-    assert {row[0]: row[1] for row in found} == {method: len(values) for method, values in times.items()}
+    assert {row[0]: row[1] for row in found} == {
+        method: len(values) for method, values in times.items()
+    }
     for method, count, *estimates in found:
         for quantile, estimate in zip(health.QUANTILES.values(), estimates):
-            first, last = bisect_left(times[method], estimate) + 1, bisect_right(times[method], estimate)
+            first, last = (
+                bisect_left(times[method], estimate) + 1, bisect_right(times[method], estimate)
+            )
             slack = 0.002 * count + 1
             assert first <= last and first - slack <= quantile * count <= last + slack
 
 
 def test_quantiles_of_one_hot_method(spark):
-    requests = spark.range(500_000).selectExpr("'m' AS method", "double(id * 7919 % 500000) AS backend_seconds")
+    requests = spark.range(500_000).selectExpr(
+        "'m' AS method", "double(id * 7919 % 500000) AS backend_seconds"
+    )
     (found,) = rows_of(health.latency_quantiles(requests))
     assert found[2:] == pytest.approx((250_000, 475_000, 495_000), abs=1_000)
 
 
 def test_heavy_clients(spark, data_dir):
-    counts = dict(duck(data_dir).execute(f"SELECT client, count(*) FROM ({REQUESTS_SQL}) GROUP BY 1").fetchall())
-    total, found = sum(counts.values()), rows_of(BATCH_JOBS["approx_heavy_clients"](spark, data_dir))
-    assert {row[0] for row in found} >= {client for client in counts if counts[client] >= total / 100}
+    counts = dict(
+        duck(data_dir)
+        .execute(f"SELECT client, count(*) FROM ({REQUESTS_SQL}) GROUP BY 1")
+        .fetchall()
+    )
+    total, found = sum(counts.values()), rows_of(
+        BATCH_JOBS["approx_heavy_clients"](spark, data_dir)
+    )
+    assert {row[0] for row in found} >= {
+        client for client in counts if counts[client] >= total / 100
+    }
     for client, requests, total_requests in found:
         assert total_requests == total and counts[client] >= total / 200
         assert requests == pytest.approx(counts[client], abs=total / 1000)
 
 
 def test_heavy_clients_among_more_clients_than_counters(spark):
-    client = F.expr("CASE WHEN id % 100 = 0 THEN 'edge' WHEN id % 250 = 1 THEN 'light' ELSE string(id) END")
-    (found,) = rows_of(clients.heavy_clients(spark.range(400_000).select(client.alias("client")), 0.01))
+    client = F.expr(
+        "CASE WHEN id % 100 = 0 THEN 'edge' WHEN id % 250 = 1 THEN 'light' ELSE string(id) END"
+    )
+    (found,) = rows_of(
+        clients.heavy_clients(spark.range(400_000).select(client.alias("client")), 0.01)
+    )
     assert found == ("edge", pytest.approx(4_000, abs=400), 400_000)

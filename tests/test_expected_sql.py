@@ -81,7 +81,11 @@ STEP_SQL = {
         lambda lines: endpoint_shares(endpoint_counts(lines)),
         weblog.ENDPOINT_SHARES_SQL,
     ),
-    "order_items": ("order_feed", lambda lines: order_items(checked_orders(lines)), orders.ORDER_ITEMS_SQL),
+    "order_items": (
+        "order_feed",
+        lambda lines: order_items(checked_orders(lines)),
+        orders.ORDER_ITEMS_SQL,
+    ),
     "strict_order_items": (
         "order_feed",
         lambda lines: order_items(checked_orders(lines, strict=True)),
@@ -106,7 +110,14 @@ def test_step_matches_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "job", ["defect_rate_report", "read_requests", "method_hourly_health", "order_totals", "rolling_week_avg"]
+    "job",
+    [
+        "defect_rate_report",
+        "read_requests",
+        "method_hourly_health",
+        "order_totals",
+        "rolling_week_avg",
+    ],
 )
 def test_results_do_not_depend_on_session_settings(spark, odd_data, job):
     unusual = {

@@ -16,7 +16,13 @@ def rejects(spark, folder, name):
 
 
 def test_method_shares_are_of_all_lines_highest_first(spark, tmp_path):
-    urls = [*["/v1/get.json?id=1"] * 3, "/v2/get.json?", "/get.xml?a", *["/list.v2.json?p=/1"] * 2, "/health"]
+    urls = [
+        *["/v1/get.json?id=1"] * 3,
+        "/v2/get.json?",
+        "/get.xml?a",
+        *["/list.v2.json?p=/1"] * 2,
+        "/health",
+    ]
     path = write_lines(tmp_path / "log", [*(log_line(url=url) for url in urls), ""])
     expected = [("get", 4, 50.0), ("list", 2, 25.0), ("get", 1, 12.5)]
     assert_rows(api_method_share(spark, path, str(tmp_path)), expected, ordered=True)
@@ -48,9 +54,14 @@ def test_the_lenient_split_fills_in_what_the_strict_one_refuses(spark, tmp_path)
         ("s1", "7", "p1", 80.5, 10.0, 100.0, "M", 5.0, 4.5, 2),
         ("s1", "none", None, 0.0, 0.0, 0.0, None, 0.0, 0.0, None),
     ]
-    assert_rows(split_orders(spark, path), [*complete, ("s1", "sparse", "p2", 0.0, 0.0, 0.0, "", 0.0, 0.0, 0)])
+    assert_rows(
+        split_orders(spark, path),
+        [*complete, ("s1", "sparse", "p2", 0.0, 0.0, 0.0, "", 0.0, 0.0, 0)],
+    )
     assert_rows(split_orders(spark, path, str(tmp_path), strict=True), complete)
-    assert_rows(rejects(spark, tmp_path, "order_feed"), [(sparse, "missing_key"), ("{", "not_json")])
+    assert_rows(
+        rejects(spark, tmp_path, "order_feed"), [(sparse, "missing_key"), ("{", "not_json")]
+    )
 
 
 def test_feed_schema(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The column functions against brute force. Inputs are made up, and corrupted at random on purpose."""
+"""The column functions against brute force, on made-up input that is corrupted on purpose."""
 
 import datetime as dt
 import random
@@ -23,7 +23,11 @@ def corrupted(seeds, splinters, count=3000):
         text = chance.choice(seeds)
         for _ in range(chance.randint(1, 3)):
             place = chance.randint(0, len(text))
-            text = text[:place] + chance.choice(["", *splinters]) + text[place + chance.randint(0, 2) :]
+            text = (
+                text[:place]
+                + chance.choice(["", *splinters])
+                + text[place + chance.randint(0, 2) :]
+            )
         texts.add(text)
     return sorted(texts)
 
@@ -33,7 +37,9 @@ def computed(spark, texts, function):
     return dict(rows_of(frame(spark, texts, "text string").select("text", function(F.col("text")))))
 
 
-@pytest.mark.parametrize("bits, pattern", [(32, fields.INTEGER), (64, fields.LONG)], ids=["int", "long"])
+@pytest.mark.parametrize(
+    "bits, pattern", [(32, fields.INTEGER), (64, fields.LONG)], ids=["int", "long"]
+)
 def test_whole_numbers_must_fit(spark, bits, pattern):
     limit = 2 ** (bits - 1)
     seeds = [str(sign * (limit + step)) for sign in (1, -1) for step in (-1, 0, 1)] + ["0", "+007"]
@@ -44,24 +50,39 @@ def test_whole_numbers_must_fit(spark, bits, pattern):
 
 def test_decimals_are_plain_digits(spark):
     texts = corrupted(["1.5", "-20", "+0.25", "NaN"], [*"019+-.eEd "], 500)
-    assert computed(spark, texts, fields.parse_decimal) == {t: brute_force.decimal(t) for t in texts}
+    assert computed(spark, texts, fields.parse_decimal) == {
+        t: brute_force.decimal(t) for t in texts
+    }
 
 
 @pytest.mark.parametrize("separator", [" ", "\t", ",", "|"])
 def test_trailing_empty_fields_do_not_count(spark, separator):
-    lines = ["".join(parts) for size in range(7) for parts in combinations(["x", separator], repeat=size)]
+    lines = [
+        "".join(parts) for size in range(7) for parts in combinations(["x", separator], repeat=size)
+    ]
     counts = range(1, 5)
-    found = computed(spark, lines, lambda line: F.array(*(fields.has_fields(line, separator, n) for n in counts)))
-    assert found == {line: [len(brute_force.split(line, separator)) >= n for n in counts] for line in lines}
+    found = computed(
+        spark, lines, lambda line: F.array(*(fields.has_fields(line, separator, n) for n in counts))
+    )
+    assert found == {
+        line: [len(brute_force.split(line, separator)) >= n for n in counts] for line in lines
+    }
 
 
 def test_item_maps(spark):
-    seeds = ['{"rock": 3, \'paper\':02}', "{ }", '{ "a b" :  -2147483648 , "": +1 }', '{"{é𝐚}":2147483647}']
+    seeds = [
+        '{"rock": 3, \'paper\':02}',
+        "{ }",
+        '{ "a b" :  -2147483648 , "": +1 }',
+        '{"{é𝐚}":2147483647}',
+    ]
     texts = corrupted(seeds, [*"{}\"':, \\\t\n-09x"]) + ["{" + ", ".join(['"a": 1'] * 50_000) + "}"]
 
     def parsed(text):
         pairs = F.transform(
-            item_maps.entries(text), lambda e: F.struct(item_maps.entry_name(e), item_maps.entry_count(e))
+            item_maps.entries(text), lambda e: F.struct(
+                item_maps.entry_name(e), item_maps.entry_count(e)
+            )
         )
         return F.when(item_maps.is_item_map(text), pairs)
 
@@ -69,7 +90,12 @@ def test_item_maps(spark):
 
 
 def test_product_lists(spark):
-    seeds = [product_list(product()), product_list(product(), product("q") + ",Note=x"), "[{Size=M},{}]", "[{}]"]
+    seeds = [
+        product_list(product()),
+        product_list(product(), product("q") + ",Note=x"),
+        "[{Size=M},{}]",
+        "[{}]",
+    ]
     splinters = [*"=,{} .-9", "==", ",,", "},{", ",Size=", ",Quantity=2147483648", ",Price=7"]
     expected = {text: brute_force.product_list(text) for text in corrupted(seeds, splinters)}
     lines = frame(spark, [order_line(text, text) for text in expected], "order_feed")
@@ -109,11 +135,21 @@ def test_only_a_whole_json_object_is_an_order(spark):
 
 
 def test_json_field_kinds(spark):
-    kinds = {int: "long", float: "double", bool: "boolean", dict: "struct", list: "array", str: "string"}
+    kinds = {
+        int: "long",
+        float: "double",
+        bool: "boolean",
+        dict: "struct",
+        list: "array",
+        str: "string",
+    }
     found = computed(spark, JSON_LINES, json_lines.field_kinds)
     for line in JSON_LINES:
         parsed = brute_force.json_object(line) or {}
-        expected = [(name, "empty" if value == "" else kinds.get(type(value))) for name, value in parsed.items()]
+        expected = [
+            (name, "empty" if value == "" else kinds.get(type(value)))
+            for name, value in parsed.items()
+        ]
         assert sorted(map(tuple, found[line] or [])) == sorted(expected), line
 
 
@@ -126,7 +162,9 @@ def test_methods_of_urls(spark):
         "/v1/?a": "",
         "/.hidden": "",
     }
-    assert computed(spark, expected, lambda url: urls.strip_extension(urls.url_endpoint(url))) == expected
+    assert computed(
+        spark, expected, lambda url: urls.strip_extension(urls.url_endpoint(url))
+    ) == expected
 
 
 def test_the_last_piece_of_a_parameter_wins(spark):
@@ -135,7 +173,15 @@ def test_the_last_piece_of_a_parameter_wins(spark):
 
 
 def test_days_must_be_real_and_in_standard_form(spark):
-    invalid = ["2025-02-29", "2025-1-7", "2025/01/07", "2025-01-07 ", "2025-01-07\n", "0000-01-01", ""]
+    invalid = [
+        "2025-02-29",
+        "2025-1-7",
+        "2025/01/07",
+        "2025-01-07 ",
+        "2025-01-07\n",
+        "0000-01-01",
+        "",
+    ]
     found = computed(spark, ["2024-02-29", *invalid], times.parse_day)
     assert found == {"2024-02-29": dt.date(2024, 2, 29), **dict.fromkeys(invalid)}
 
@@ -149,7 +195,9 @@ def test_instants_are_utc_in_any_session(spark):
         "2025-03-03T23:59:59.999Z": None,
     }
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        assert computed(spark, expected, lambda text: times.utc_day(times.parse_instant(text))) == expected
+        assert computed(
+            spark, expected, lambda text: times.utc_day(times.parse_instant(text))
+        ) == expected
 
 
 def test_percentages_divide_first_and_go_half_up(spark):
@@ -160,7 +208,10 @@ def test_percentages_divide_first_and_go_half_up(spark):
 def random_texts():
     chance = random.Random(3)
     alphabets = ["ab", "aab c", "x\n𝐚é."]
-    texts = {"".join(chance.choices(chance.choice(alphabets), k=chance.randint(0, 30))) for _ in range(600)}
+    texts = {
+        "".join(chance.choices(chance.choice(alphabets), k=chance.randint(0, 30)))
+        for _ in range(600)
+    }
     nested = "abc" * 20
     return [*texts, nested + nested[::-1], "xyxyyxyx", "abbcccb"]
 
@@ -169,8 +220,13 @@ def random_texts():
 @pytest.mark.parametrize("name", ["remove_runs", "remove_runs_fully"])
 def test_run_removal(spark, name, run_length):
     texts = random_texts()
-    found = computed(spark, [*texts, None], lambda text: getattr(characters, name)(text, run_length))
-    assert found == {None: None} | {text: getattr(brute_force, name)(text, run_length) for text in texts}
+    found = computed(
+        spark, [*texts, None], lambda text: getattr(characters, name)(text, run_length)
+    )
+    assert (
+        found
+        == {None: None} | {text: getattr(brute_force, name)(text, run_length) for text in texts}
+    )
 
 
 def test_covering_span(spark):

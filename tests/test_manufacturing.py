@@ -51,7 +51,9 @@ def tsv_paths(tmp_path):
 
 
 def written_reports(folder):
-    return [(file.parent.name, file.read_text().splitlines()) for file in sorted(folder.rglob("*.csv"))]
+    return [
+        (file.parent.name, file.read_text().splitlines()) for file in sorted(folder.rglob("*.csv"))
+    ]
 
 
 def test_three_files_in_three_reports_out(spark, tsv_paths, tmp_path):
@@ -66,7 +68,9 @@ def test_three_files_in_three_reports_out(spark, tsv_paths, tmp_path):
         ],
     )
     for name, reason in ("invoices", "bad_summary"), ("production_logs", "too_few_discards"):
-        assert_rows(spark.read.parquet(f"{tmp_path}/out/rejects/{name}"), [(*TABLES[name][-1], reason)])
+        assert_rows(
+            spark.read.parquet(f"{tmp_path}/out/rejects/{name}"), [(*TABLES[name][-1], reason)]
+        )
 
 
 def test_a_run_after_a_stopped_one_leaves_no_leftovers(spark, tsv_paths, tmp_path):
@@ -97,9 +101,14 @@ def test_each_report_can_be_written_by_itself(spark, tmp_path):
 def test_unpacked_lines_are_stored_as_tables(spark, tsv_paths, tmp_path):
     jobs.unpack_production(spark, tsv_paths[0], str(tmp_path / "out"))
     jobs.unpack_invoices(spark, tsv_paths[1], str(tmp_path / "out"))
-    made, sold = (spark.read.parquet(f"{tmp_path}/out/{name}_lines") for name in ("production", "sale"))
+    made, sold = (
+        spark.read.parquet(f"{tmp_path}/out/{name}_lines") for name in ("production", "sale")
+    )
     assert_rows(made.where("batch_id = 'B2'"), [("P1", "B2", "rock", 50, 15)])
-    assert_rows(sold.where("customer_id = 'a01'"), [(1, "a01", "rock", 4, "B1"), (1, "a01", "paper", 6, "B1")])
+    assert_rows(
+        sold.where("customer_id = 'a01'"),
+        [(1, "a01", "rock", 4, "B1"), (1, "a01", "paper", 6, "B1")],
+    )
 
 
 def test_complaints_can_be_shown_for_groups_without_paper(spark):

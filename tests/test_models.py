@@ -43,23 +43,34 @@ def split_ratings(data_dir):
 def test_predicted_stars(spark, data_dir):
     training, held_out = split_ratings(data_dir)
     found = as_pandas(jobs.rating_prediction(spark, data_dir))
-    assert keys(found, "user_id", "movie_id", "stars") == keys(held_out, "user_id", "movie_id", "stars")
+    assert keys(found, "user_id", "movie_id", "stars") == keys(
+        held_out, "user_id", "movie_id", "stars"
+    )
     assert found.predicted.between(1, 5).all()
     if len(found) >= 200:
-        errors = [np.linalg.norm(found.stars - guess) for guess in (found.predicted, training.stars.mean())]
+        errors = [
+            np.linalg.norm(found.stars - guess)
+            for guess in (found.predicted, training.stars.mean())
+        ]
         assert errors[0] < 0.75 * errors[1]
 
 
 def test_held_out_stars_do_not_change_predictions(spark):
     training, held_out = ratings.split_latest(current_ratings(spark, sample_dir("sf0.001")))
     both = held_out.unionByName(held_out.withColumn("stars", 6 - F.col("stars")))
-    assert ratings.predict_stars(training, both).select("user_id", "predicted").distinct().count() == held_out.count()
+    assert (
+        ratings.predict_stars(training, both).select("user_id", "predicted").distinct().count()
+        == held_out.count()
+    )
 
 
 def test_recommendations(spark, data_dir):
     training, held_out = split_ratings(data_dir)
     found = as_pandas(jobs.movie_recommendations(spark, data_dir))
-    unseen = {user: set(training.movie_id) - set(own.movie_id) for user, own in training.groupby("user_id")}
+    unseen = {
+        user: set(training.movie_id) - set(own.movie_id)
+        for user, own in training.groupby("user_id")
+    }
     assert set(found.user_id) == {user for user in unseen if unseen[user]}
     for user, own in found.sort_values("position").groupby("user_id"):
         assert list(own.position) == list(range(1, min(10, len(unseen[user])) + 1))
@@ -73,7 +84,9 @@ def test_recommendations(spark, data_dir):
 
 def test_recommendations_follow_the_users_own_taste(spark):
     fans = [(user, user % 2 * 10 + movie, 5) for user in range(20) for movie in range(3)]
-    training = frame(spark, [*fans, (100, 0, 5), (101, 10, 5)], "user_id bigint, movie_id bigint, stars int")
+    training = frame(
+        spark, [*fans, (100, 0, 5), (101, 10, 5)], "user_id bigint, movie_id bigint, stars int"
+    )
     found = ratings.recommend(training, 2).where("user_id >= 100").select("user_id", "movie_id")
     assert_rows(found, [(100, 1), (100, 2), (101, 11), (101, 12)])
 
@@ -81,7 +94,8 @@ def test_recommendations_follow_the_users_own_taste(spark):
 def test_complaint_risk(spark, data_dir):
     cases = queried(
         data_dir,
-        f"""SELECT DISTINCT invoice_id, item, m.quantity IS NOT NULL AS complained, invoice_id % 5 = 0 AS held_out
+        f"""SELECT DISTINCT invoice_id, item, m.quantity IS NOT NULL AS complained,
+                   invoice_id % 5 = 0 AS held_out
             FROM ({SALE_LINES_SQL}) LEFT JOIN ({COMPLAINT_MATCHES_SQL}) m USING (invoice_id, item)
             WHERE invoice_id IS NOT NULL""",
     )
@@ -95,7 +109,9 @@ def test_complaint_risk(spark, data_dir):
 
 
 def test_held_out_complaints_do_not_change_risks(spark):
-    logs, invoices, sent = read_tables(spark, sample_dir("sf0.001"), "production_logs", "invoices", "complaints")
+    logs, invoices, sent = read_tables(
+        spark, sample_dir("sf0.001"), "production_logs", "invoices", "complaints"
+    )
     risks = [
         complaints.complaint_risks(logs, invoices, known).drop("complained")
         for known in (sent, sent.where("invoice_id % 5 <> 0"))
@@ -107,7 +123,8 @@ def test_reader_segments(spark, data_dir):
     bought = queried(
         data_dir,
         """SELECT cust_id, genre, count(*) OVER (PARTITION BY cust_id) AS purchases
-           FROM book_purchases JOIN book_customers ON cust_id = customer_id JOIN books ON isbn = book_isbn
+           FROM book_purchases JOIN book_customers ON cust_id = customer_id
+           JOIN books ON isbn = book_isbn
            WHERE genre IS NOT NULL QUALIFY purchases >= 5""",
     )
     found = as_pandas(jobs.reader_segments(spark, data_dir))
@@ -115,28 +132,37 @@ def test_reader_segments(spark, data_dir):
     if len(found) >= 200:
         profiles = pd.crosstab(bought.cust_id, bought.genre, normalize="index").loc[found.cust_id]
         centres = profiles.groupby(found.segment.to_numpy()).transform("mean")
-        within, overall = (((profiles - centre) ** 2).to_numpy().sum() for centre in (centres, profiles.mean()))
+        within, overall = (
+            ((profiles - centre) ** 2).to_numpy().sum() for centre in (centres, profiles.mean())
+        )
         assert set(found.segment) == set(range(6)) and within < 0.4 * overall
 
 
 def test_predicted_time_spent(spark, data_dir):
     cases = queried(
         data_dir,
-        f"""SELECT user_id, visit_day, avg(time_spent) AS actual, visit_day > max(visit_day) OVER () - 14 AS recent
-            FROM ({DATED_VISITS_SQL}) WHERE user_id IS NOT NULL AND time_spent IS NOT NULL GROUP BY 1, 2""",
+        f"""SELECT user_id, visit_day, avg(time_spent) AS actual,
+                   visit_day > max(visit_day) OVER () - 14 AS recent
+            FROM ({DATED_VISITS_SQL})
+            WHERE user_id IS NOT NULL AND time_spent IS NOT NULL GROUP BY 1, 2""",
     )
     recent, columns = cases.recent.astype(bool), ("user_id", "visit_day", "actual")
     found = as_pandas(jobs.time_spent_prediction(spark, data_dir))
     assert keys(found, *columns) == keys(cases[recent], *columns)
     assert np.isfinite(found.predicted.astype(float)).all()
     if len(found) >= 200:
-        errors = [(found.actual - guess).abs().mean() for guess in (found.predicted, cases.actual[~recent].mean())]
+        errors = [
+            (found.actual - guess).abs().mean()
+            for guess in (found.predicted, cases.actual[~recent].mean())
+        ]
         assert errors[0] < 0.6 * errors[1]
 
 
 def test_held_out_times_do_not_change_predictions(spark, odd_data):
     seen = read_table(spark, odd_data, "site_visits")
-    changed = seen.withColumn("time_spent", F.expr("if(visited_on >= '2025-01-07', time_spent div 2, time_spent)"))
+    changed = seen.withColumn(
+        "time_spent", F.expr("if(visited_on >= '2025-01-07', time_spent div 2, time_spent)")
+    )
     predictions = [visits.predict_time_spent(table, 26).drop("actual") for table in (seen, changed)]
     assert predictions[0].count() == 4
     assert_rows(predictions[0], rows_of(predictions[1]))
@@ -144,24 +170,39 @@ def test_held_out_times_do_not_change_predictions(spark, odd_data):
 
 def test_planted_incidents_are_flagged_and_nothing_else(spark):
     chance, start = random.Random(6), dt.datetime(2025, 3, 3)
-    planted = {(30, "find"): "errors", (55, "find"): "slow", (80, "save"): "slump", (101, "save"): "surge"}
+    planted = {
+        (30, "find"): "errors",
+        (55, "find"): "slow",
+        (80, "save"): "slump",
+        (101, "save"): "surge",
+    }
     calls = []
     for hour in range(5 * 24):
         for method, usual_seconds in ("find", 0.02), ("save", 0.5):
             symptom = planted.get((hour, method))
-            volume = {"slump": 0, "surge": 5}.get(symptom, 1) * (40 + hour % 24 + chance.randint(-5, 5))
+            volume = {"slump": 0, "surge": 5}.get(symptom, 1) * (
+                40 + hour % 24 + chance.randint(-5, 5)
+            )
             for _ in range(volume):
                 status = 503 if chance.random() < (0.4 if symptom == "errors" else 0.01) else 200
-                seconds = usual_seconds * chance.lognormvariate(0, 0.5) * (4 if symptom == "slow" else 1)
+                seconds = (
+                    usual_seconds * chance.lognormvariate(0, 0.5) * (4 if symptom == "slow" else 1)
+                )
                 calls.append((start + dt.timedelta(hours=hour), method, status, seconds))
-    table = frame(spark, calls, "request_time timestamp, method string, status int, backend_seconds double")
+    table = frame(
+        spark, calls, "request_time timestamp, method string, status int, backend_seconds double"
+    )
     flagged = traffic.score_hours(table, 4.0).where("incident AND scope = 'method'")
-    expected = [(start + dt.timedelta(hours=hour), method, name) for (hour, method), name in planted.items()]
+    expected = [
+        (start + dt.timedelta(hours=hour), method, name) for (hour, method), name in planted.items()
+    ]
     assert_rows(flagged.select("hour_start", "method", "symptoms"), expected)
 
 
 def test_traffic_scores_account_for_every_request(spark, data_dir):
     found = as_pandas(jobs.traffic_anomalies(spark, data_dir))
     total = jobs.read_requests(spark, data_dir).count()
-    assert [found.requests[found.scope == scope].sum() for scope in ("site", "method")] == [total, total]
+    assert [
+        found.requests[found.scope == scope].sum() for scope in ("site", "method")
+    ] == [total, total]
     assert found.incident.sum() <= 0.01 * len(found)

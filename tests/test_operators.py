@@ -9,7 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators import cooccurrence, graphs, joins, ordered, ranking, rows, sessions, summaries
+from tallymill.operators import (
+    cooccurrence,
+    graphs,
+    joins,
+    ordered,
+    ranking,
+    rows,
+    sessions,
+    summaries,
+)
 from tallymill.sources.folders import materialize
 from tests.support import assert_rows, frame, rows_of, settings
 
@@ -33,7 +42,9 @@ def test_skew_join_equals_a_plain_join(spark, how, nulls_match):
 
 def test_totals_per_group_and_overall(spark):
     table = frame(spark, [("a", 1), ("a", 2), (None, 4)], "key string, value int")
-    totalled = joins.with_totals(joins.with_totals(table, ["key"], own=F.sum("value")), [], all=F.sum("value"))
+    totalled = joins.with_totals(
+        joins.with_totals(table, ["key"], own=F.sum("value")), [], all=F.sum("value")
+    )
     assert_rows(totalled, [("a", 1, 3, 7), ("a", 2, 3, 7), (None, 4, 4, 7)])
 
 
@@ -48,34 +59,50 @@ def test_running_totals_cross_ranges(spark, many_ranges):
 
 def test_previous_rows_cross_ranges(spark, many_ranges):
     table = [(group, place) for group in (None, "a", "b") for place in range(50)]
-    found = ordered.with_previous(frame(spark, table[::-1], "grp string, place int"), ["grp", "place"])
-    assert {row[:2]: row[2] for row in rows_of(found)} == {row: last for last, row in pairwise([None, *table])}
+    found = ordered.with_previous(
+        frame(spark, table[::-1], "grp string, place int"), ["grp", "place"]
+    )
+    assert {row[:2]: row[2] for row in rows_of(found)} == {
+        row: last for last, row in pairwise([None, *table])
+    }
 
 
 def test_copies_of_one_row_are_made_by_many_tasks(spark):
-    table = frame(spark, [("hot", 1001), ("one", 1), ("none", 0), ("null", None)], "name string, times bigint")
+    table = frame(
+        spark, [("hot", 1001), ("one", 1), ("none", 0), ("null", None)], "name string, times bigint"
+    )
     copies = rows.repeat_rows(table, "times", chunk=10)
     assert_rows(copies, [("one", 1, 1), *(("hot", 1001, copy) for copy in range(1, 1002))])
     assert summaries.partition_sizes(copies).agg(F.max("share")).first()[0] < 0.3
 
 
 def test_leading_rows(spark):
-    table = frame(spark, [("a", 1), ("a", 3), ("a", 2), (None, None), (None, 0)], "key string, value int")
-    assert_rows(ranking.first_rows(table, ["value"], 2), [(1, None, None), (2, None, 0)], ordered=True)
-    assert_rows(ranking.top_per_group(table, ["key"], [F.desc("value")], 1), [("a", 3, 1), (None, 0, 1)])
+    table = frame(
+        spark, [("a", 1), ("a", 3), ("a", 2), (None, None), (None, 0)], "key string, value int"
+    )
+    assert_rows(
+        ranking.first_rows(table, ["value"], 2), [(1, None, None), (2, None, 0)], ordered=True
+    )
+    assert_rows(
+        ranking.top_per_group(table, ["key"], [F.desc("value")], 1), [("a", 3, 1), (None, 0, 1)]
+    )
     assert_rows(ranking.greatest_per_key(table, ["key"], ["value"]), [("a", 3), (None, 0)])
 
 
 def test_pivot_gives_every_value_a_column_of_its_own(spark):
     cells = [("g", "rock", 1), ("g", "rock", 2), ("g", "Rock", 4), ("h", "a.b `", 8), ("h", "", 16)]
-    wide = summaries.pivot_sums(frame(spark, cells, "key string, item string, n int"), "key", "item", ["n"])
+    wide = summaries.pivot_sums(
+        frame(spark, cells, "key string, item string, n int"), "key", "item", ["n"]
+    )
     assert wide.columns == ["key", "blank_n", "Rock_2_n", "a_b___n", "rock_n"]
     assert_rows(materialize(wide), [("g", None, 4, None, 3), ("h", 16, None, 8, None)])
 
 
 def test_pivot_refuses_too_many_values(spark):
     cells = frame(spark, [("g", item, 1) for item in "abc"], "key string, item string, n int")
-    with settings(spark, {"spark.sql.pivotMaxValues": 2}), pytest.raises(ValueError, match="over 2 values"):
+    with settings(spark, {"spark.sql.pivotMaxValues": 2}), pytest.raises(
+        ValueError, match="over 2 values"
+    ):
         summaries.pivot_sums(cells, "key", "item", ["n"])
 
 
@@ -95,7 +122,9 @@ def test_sessions(spark):
         events += [(key, time, kind) for time, kind in zip(times, kinds)]
         expected.append((key, times[0], times[-1], len(times), len(set(kinds))))
         start = times[-1] + dt.timedelta(seconds=60, microseconds=1)
-    table = frame(spark, chance.sample(events, len(events)), "key string, time timestamp, kind string")
+    table = frame(
+        spark, chance.sample(events, len(events)), "key string, time timestamp, kind string"
+    )
     assert_rows(sessions.sessions(table, "key", "time", "kind", 60), expected)
 
 
@@ -104,14 +133,18 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     hub = [(1099, spoke) for spoke in range(1000, 1099)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000)]
     links = frame(spark, [*pairwise(chain), *hub, *ring], "source int, target int")
-    expected = [(node, node // 1000 * 1000) for node in (*range(1, 200), *range(1001, 1100), 2001, 2002)]
+    expected = [
+        (node, node // 1000 * 1000) for node in (*range(1, 200), *range(1001, 1100), 2001, 2002)
+    ]
     assert_rows(graphs.connected_components(links), expected)
 
 
 @pytest.mark.parametrize("sources", [0, 4, 7], ids=["no links", "some dead ends", "no dead ends"])
 def test_page_rank(spark, sources):
     chance, size = random.Random(5), 7
-    links = [(a, b, chance.randint(1, 9)) for a in range(sources) for b in chance.sample(range(size), 2)]
+    links = [
+        (a, b, chance.randint(1, 9)) for a in range(sources) for b in chance.sample(range(size), 2)
+    ]
     weights = np.zeros((size, size))
     weights[sources:] = 1
     for source, target, weight in links:
@@ -120,7 +153,9 @@ def test_page_rank(spark, sources):
     for _ in range(7):
         scores = 0.15 / size + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
     nodes = frame(spark, range(size), "node int")
-    found = graphs.page_rank(nodes, frame(spark, links, "source int, target int, weight int"), iterations=7)
+    found = graphs.page_rank(
+        nodes, frame(spark, links, "source int, target int, weight int"), iterations=7
+    )
     assert_rows(found, list(enumerate(scores.tolist())))
 
 
@@ -129,15 +164,24 @@ def test_frequent_pairs_and_triples(spark, groups, at_least):
     chance, members = random.Random(groups), defaultdict(set)
     for group in range(groups):
         size = 60 if group < 6 else chance.randint(1, 6)
-        members[group].update(chance.choices(range(30), [1 / (rank + 1) for rank in range(30)], k=size))
+        members[group].update(
+            chance.choices(range(30), [1 / (rank + 1) for rank in range(30)], k=size)
+        )
     counts = Counter(
-        subset for items in members.values() for size in (1, 2, 3) for subset in combinations(sorted(items), size)
+        subset
+        for items in members.values()
+        for size in (1, 2, 3)
+        for subset in combinations(sorted(items), size)
+    )
+    table = frame(
+        spark, [(g, item) for g, items in members.items() for item in items], "group int, item int"
     )
-    table = frame(spark, [(g, item) for g, items in members.items() for item in items], "group int, item int")
 
     pairs = materialize(cooccurrence.frequent_pairs(table, at_least, tile_items=4))
     frequent = {subset: count for subset, count in counts.items() if count >= at_least}
-    assert_rows(pairs, [(*s, n, counts[s[:1]], counts[s[1:]]) for s, n in frequent.items() if len(s) == 2])
+    assert_rows(
+        pairs, [(*s, n, counts[s[:1]], counts[s[1:]]) for s, n in frequent.items() if len(s) == 2]
+    )
     triples = cooccurrence.frequent_triples(table, pairs, at_least)
     in_order = triples.select(F.sort_array(F.array("a", "b", "c")), "shared")
     assert_rows(in_order, [(list(s), n) for s, n in frequent.items() if len(s) == 3])
@@ -146,6 +190,8 @@ def test_frequent_pairs_and_triples(spark, groups, at_least):
 def test_a_giant_group_is_counted_without_pairing_its_items(spark):
     # Pairing the giant's items would take five billion rows.
     items = spark.range(100_000).withColumnRenamed("id", "item")
-    giant, couples = items.withColumn("group", F.lit(-1)), items.withColumn("group", F.expr("item div 2"))
+    giant, couples = items.withColumn("group", F.lit(-1)), items.withColumn(
+        "group", F.expr("item div 2")
+    )
     pairs = cooccurrence.frequent_pairs(giant.unionByName(couples), at_least=2)
     assert_rows(pairs.groupBy(F.col("b") - F.col("a"), "shared").count(), [(1, 2, 50_000)])

@@ -31,7 +31,9 @@ def plan_of(result):
 def hot_rows(spark):
     """Rows of which a third share one key."""
     with settings(spark, AS_IF_HUGE):
-        yield spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
+        yield spark.range(60_000, numPartitions=8).selectExpr(
+            "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x"
+        )
 
 
 def test_a_hot_key_is_split_between_two_aggregates_on_that_key(hot_rows):
@@ -48,25 +50,38 @@ def test_group_totals_split_a_hot_group(hot_rows):
 
 
 def test_a_hot_customer_is_split(spark, hot_rows):
-    result = with_customers(hot_rows.toDF("customer_id", "price"), spark.range(60_000).toDF("cust_id"))
+    result = with_customers(
+        hot_rows.toDF("customer_id", "price"), spark.range(60_000).toDF("cust_id")
+    )
     result.collect()
     assert "skew=true" in plan_of(result)
 
 
 def test_top_rows_are_cut_before_the_shuffle(hot_rows):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(top_per_group(hot_rows, ["key"], ["x"], 10)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan_of(top_per_group(hot_rows, ["key"], ["x"], 10))
+    )
 
 
 @pytest.mark.parametrize("average", [cumulative.average_by_day, cumulative.average_by_visit])
 def test_a_mass_of_identical_visits_is_averaged_by_many_tasks(spark, average):
-    visits = spark.range(4_000_000).selectExpr("1L AS user_id", "'2025-01-01' AS visited_on", "9 AS time_spent")
+    visits = spark.range(4_000_000).selectExpr(
+        "1L AS user_id", "'2025-01-01' AS visited_on", "9 AS time_spent"
+    )
     sizes = partition_sizes(average(frame(spark, [1], "id bigint"), visits))
     rows, largest_share = sizes.agg(F.sum("row_count"), F.max("share")).first()
     assert rows == 4_000_000 and largest_share < 0.3
 
 
 @pytest.mark.parametrize(
-    "job", ["defect_ledger", "order_totals", "query_parameter_usage", "movie_rating_summary", "engagement_by_age"]
+    "job",
+    [
+        "defect_ledger",
+        "order_totals",
+        "query_parameter_usage",
+        "movie_rating_summary",
+        "engagement_by_age",
+    ],
 )
 def test_raw_formats_are_parsed_without_python(spark, odd_data, job):
     assert "Python" not in plan_of(BATCH_JOBS[job](spark, odd_data))

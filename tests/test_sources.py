@@ -13,7 +13,20 @@ from tallymill.sources.views import inline_table, run_sql
 from tests.support import Stop, assert_rows, frame, stopping, write_lines
 
 # Made-up values that delimited files tend to mangle.
-AWKWARD = [None, "", " padded ", '"', 'a"b', "a\tb,c", "\\", "\\N", "null", "#", "é𝐚", '{"rock": 1}']
+AWKWARD = [
+    None,
+    "",
+    " padded ",
+    '"',
+    'a"b',
+    "a\tb,c",
+    "\\",
+    "\\N",
+    "null",
+    "#",
+    "é𝐚",
+    '{"rock": 1}',
+]
 WITH_LINE_BREAKS = [*AWKWARD, "a\nb", "a\r\nb", "\r", " "]
 PAIRS = "a string, b string"
 
@@ -44,7 +57,9 @@ def test_multiline_tsv_keeps_line_breaks_and_blank_rows(spark, tmp_path):
 
 
 def test_csv_report_is_one_sorted_file(spark, tmp_path):
-    files.write_csv(frame(spark, zip(WITH_LINE_BREAKS, WITH_LINE_BREAKS), PAIRS), str(tmp_path), ["a"])
+    files.write_csv(
+        frame(spark, zip(WITH_LINE_BREAKS, WITH_LINE_BREAKS), PAIRS), str(tmp_path), ["a"]
+    )
     (file,) = tmp_path.glob("*.csv")
     assert file.read_text().startswith('a,b\n,\n"",""\n')
     in_order = [None, *sorted(WITH_LINE_BREAKS[1:])]
@@ -54,7 +69,9 @@ def test_csv_report_is_one_sorted_file(spark, tmp_path):
 
 def test_large_csv_report_is_sorted_across_files(spark, tmp_path):
     files.write_csv(spark.range(1000).repartition(4), str(tmp_path), ["id"], single_file=False)
-    written = [line for file in sorted(tmp_path.glob("*.csv")) for line in file.read_text().split()[1:]]
+    written = [
+        line for file in sorted(tmp_path.glob("*.csv")) for line in file.read_text().split()[1:]
+    ]
     assert written == [str(number) for number in range(1000)]
 
 
@@ -76,7 +93,9 @@ def test_quarantine_fails_only_when_asked_and_needed(spark, tmp_path):
 def test_views_are_replaced_unless_create_only(spark):
     def answer(number, **options):
         tables = {"numbers": inline_table(spark, [(number,)], "value int")}
-        return run_sql(spark, "SELECT VALUE + :more FROM numbers", tables, {"more": 10}, **options).first()[0]
+        return run_sql(
+            spark, "SELECT VALUE + :more FROM numbers", tables, {"more": 10}, **options
+        ).first()[0]
 
     assert (answer(1, replace=False), answer(2)) == (11, 12)
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
@@ -140,7 +159,9 @@ def test_merge_repairs_a_half_replaced_partition(spark, tmp_path):
 
 def test_a_changed_number_of_buckets_is_refused(spark, tmp_path):
     def bucketed(buckets):
-        return stored.MergedTable(spark, f"{tmp_path}/t", DAILY, stored.Partitioning.by_hash("day", buckets))
+        return stored.MergedTable(
+            spark, f"{tmp_path}/t", DAILY, stored.Partitioning.by_hash("day", buckets)
+        )
 
     add(bucketed(4), 0, (MONDAY, 1))
     with pytest.raises(ValueError, match="not partitioned by"):
@@ -153,12 +174,18 @@ def test_load_table_keeps_each_load_once(spark, tmp_path):
         table.put(load, frame(spark, [(MONDAY, load), (TUESDAY, load)], DAILY))
     assert table.read().count() == 4
     assert_rows(table.of_load(1), [(MONDAY, 1), (TUESDAY, 1)])
-    assert_rows(table.before(1, near=frame(spark, [(TUESDAY, 0), (FRIDAY, 0)], DAILY)), [(TUESDAY, 0)])
+    assert_rows(
+        table.before(1, near=frame(spark, [(TUESDAY, 0), (FRIDAY, 0)], DAILY)), [(TUESDAY, 0)]
+    )
 
 
 def test_upserts_write_only_the_rows_that_win(spark, tmp_path):
     table = stored.UpsertTable(spark, str(tmp_path / "best"), DAILY, ["day"], ["total"])
-    loads = [[(MONDAY, 1), (MONDAY, 2), (TUESDAY, 5)], [(MONDAY, 3), (TUESDAY, 5)], [(MONDAY, 4), (TUESDAY, 1)]]
+    loads = [
+        [(MONDAY, 1), (MONDAY, 2), (TUESDAY, 5)],
+        [(MONDAY, 3), (TUESDAY, 5)],
+        [(MONDAY, 4), (TUESDAY, 1)],
+    ]
     for load in (0, 1, 1, 2, 0):
         table.upsert(load, frame(spark, loads[load], DAILY))
     assert_rows(table.read(), [(MONDAY, 4), (TUESDAY, 5)])

@@ -26,19 +26,27 @@ from tests.support import assert_rows, frame, rows_of, stopping
 
 
 def daily_shares(log):
-    totalled = requests(log).withColumn("total", F.count("*").over(Window.partitionBy("request_day")))
+    totalled = requests(log).withColumn(
+        "total", F.count("*").over(Window.partitionBy("request_day"))
+    )
     calls = totalled.where("url LIKE '%?%'").groupBy("request_day", "endpoint", "method")
     return calls.agg(F.count("*"), percent(F.count("*"), F.max("total")))
 
 
 def traffic_windows(log):
-    windows = requests(log.distinct()).groupBy(F.window("request_time", "5 minutes").start, "balancer")
-    return windows.agg(F.count("*"), F.expr("count_if(status div 100 = 5)"), F.expr("nvl(sum(sent_bytes), 0)"))
+    windows = requests(log.distinct()).groupBy(
+        F.window("request_time", "5 minutes").start, "balancer"
+    )
+    return windows.agg(
+        F.count("*"), F.expr("count_if(status div 100 = 5)"), F.expr("nvl(sum(sent_bytes), 0)")
+    )
 
 
 def daily_running_average(site_visits):
     return visits.dated_visits(site_visits).selectExpr(
-        "visit_day", "count(*) OVER (PARTITION BY visit_day)", "avg(time_spent) OVER (ORDER BY visit_day)"
+        "visit_day",
+        "count(*) OVER (PARTITION BY visit_day)",
+        "avg(time_spent) OVER (ORDER BY visit_day)",
     ).distinct()
 
 
@@ -49,11 +57,15 @@ def user_time_spent(site_visits):
 
 
 def defect_rates(*tables):
-    return ledger.defect_ledger(*tables).select(*ledger.UNIT_ITEM, "complaints_by_cust", reports.defect_percent())
+    return ledger.defect_ledger(*tables).select(
+        *ledger.UNIT_ITEM, "complaints_by_cust", reports.defect_percent()
+    )
 
 
 def complaint_matches(invoices, complaints):
-    matches = sale_lines(invoices).join(complaints.toDF("invoice_id", "item"), ["invoice_id", "item"])
+    matches = sale_lines(invoices).join(
+        complaints.toDF("invoice_id", "item"), ["invoice_id", "item"]
+    )
     return matches.select("invoice_id", "item", "customer_id", "batch_id", "quantity")
 
 
@@ -90,7 +102,9 @@ class Deliveries:
     def __init__(self, spark, name, folder):
         self.spark, self.name, self.folder = spark, name, folder
         self.job_type = STORED_JOBS[name]
-        self.streamed = [table for table in self.job_type.inputs if table not in self.job_type.complete_inputs]
+        self.streamed = [
+            table for table in self.job_type.inputs if table not in self.job_type.complete_inputs
+        ]
 
     def deliver(self, load):
         for table in self.streamed:
@@ -106,7 +120,9 @@ class Deliveries:
 
     def tables(self):
         return [
-            stream_input(self.spark, table, f"{self.folder}/{table}", files_per_batch=1, multiline=True)
+            stream_input(
+                self.spark, table, f"{self.folder}/{table}", files_per_batch=1, multiline=True
+            )
             if table in self.streamed
             else frame(self.spark, TABLES[table], table)
             for table in self.job_type.inputs
@@ -138,13 +154,16 @@ def test_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    "name, marks_made", [("defect_ledger_incremental", 2), ("stream_traffic_windows", 2), ("running_avg_backfill", 3)]
+    "name, marks_made",
+    [("defect_ledger_incremental", 2), ("stream_traffic_windows", 2), ("running_avg_backfill", 3)],
 )
 def test_a_stop_in_the_middle_of_a_load_changes_nothing(spark, tmp_path, name, marks_made):
     deliveries = Deliveries(spark, name, tmp_path)
     for load in (2, 1, 0):
         deliveries.deliver(load)
-    with stopping(stored, "touch", marks_made), pytest.raises(StreamingQueryException, match="Stop"):
+    with stopping(stored, "touch", marks_made), pytest.raises(
+        StreamingQueryException, match="Stop"
+    ):
         deliveries.run()
     assert_rows(deliveries.run(), deliveries.expected())
 

@@ -10,14 +10,17 @@ from tests.support import assert_rows, frame, rows_of, sample_dir
 
 def test_known_texts(spark, odd_data):
     assert_rows(
-        jobs.remove_char_runs(spark, odd_data), [(1, "a"), (2, ""), (3, None), (4, "\n\n x"), (5, "xyxyyxyx")]
+        jobs.remove_char_runs(spark, odd_data),
+        [(1, "a"), (2, ""), (3, None), (4, "\n\n x"), (5, "xyxyyxyx")],
     )
     assert (5, "xx") in rows_of(jobs.remove_char_runs(spark, odd_data, run_length=2))
     assert_rows(
         jobs.remove_char_runs_fully(spark, odd_data),
         [(1, "acb", 4), (2, "", 0), (3, None, None), (4, "𝐚 x", 4), (5, "", 8)],
     )
-    assert_rows(jobs.shortest_covering_span(spark, odd_data), [(1, 4), (2, 0), (3, None), (4, 5), (5, 2)])
+    assert_rows(
+        jobs.shortest_covering_span(spark, odd_data), [(1, 4), (2, 0), (3, None), (4, 5), (5, 2)]
+    )
 
 
 def sliding_span(text):
@@ -35,8 +38,13 @@ def sliding_span(text):
 def test_sample_documents(spark):
     data_dir = sample_dir("sf0.001")
     texts = rows_of(read_table(spark, data_dir, "documents"))
-    assert_rows(jobs.shortest_covering_span(spark, data_dir), [(i, sliding_span(text)) for i, text in texts])
-    assert_rows(jobs.remove_char_runs(spark, data_dir), [(i, brute_force.remove_runs(t, 3)) for i, t in texts])
+    assert_rows(
+        jobs.shortest_covering_span(spark, data_dir), [(i, sliding_span(text)) for i, text in texts]
+    )
+    assert_rows(
+        jobs.remove_char_runs(spark, data_dir),
+        [(i, brute_force.remove_runs(t, 3)) for i, t in texts],
+    )
     assert_rows(
         jobs.remove_char_runs_fully(spark, data_dir).drop("removed_chars"),
         [(i, brute_force.remove_runs_fully(text, 2)) for i, text in texts],
