@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(error, file=sys.stderr)
         return 1
     if arguments.save:
-        result = write_table(result, arguments.save)
+        result = write_table(result, arguments.save, mode="errorifexists")
     result.show(arguments.show, truncate=60)
     return 0
 
@@ -67,7 +67,9 @@ def _parser() -> argparse.ArgumentParser:
             _add_arrival_arguments(command, job.inputs)
         for parameter in _parameters(job):
             _add_parameter(command, parameter)
-        command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
+        command.add_argument(
+            "--save", metavar="PATH", help="a new folder for the result as Parquet"
+        )
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     return parser
 

@@ -89,7 +89,8 @@ def frequent_triples(memberships: DataFrame, pairs: DataFrame, at_least: int) ->
 
     `pairs` is the stored result of `frequent_pairs`, and the columns follow its pattern. Only
     triangles of frequent pairs can qualify, and a group is searched only along them, so a large
-    group costs what it holds of those and not the cube of its size.
+    group costs what it holds of those and not the cube of its size. Groups that are alike in those
+    items are searched once.
     """
     candidates = materialize(_triangles(pairs))
     # These lists hold frequent items only, of which there are at most memberships / at_least.
@@ -99,14 +100,16 @@ def frequent_triples(memberships: DataFrame, pairs: DataFrame, at_least: int) ->
     groups = (
         skew_join(memberships, useful, ["item"], "left_semi")
         .groupBy("group")
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where(F.size("items") >= 3)
+        .groupBy("items")
+        .agg(F.count("*").alias("copies"))
     )
     present = F.explode(F.array_intersect("choices", "items"))
-    singles = groups.select("items", F.explode("items").alias("a"))
-    doubles = skew_join(singles, seconds, ["a"]).select("items", "a", present.alias("b"))
-    triples = skew_join(doubles, thirds, ["a", "b"]).select("a", "b", present.alias("c"))
-    counted = triples.groupBy("a", "b", "c").agg(F.count("*").alias("shared"))
+    singles = spread(groups.withColumn("a", F.explode("items")), "items", "a")
+    doubles = skew_join(singles, seconds, ["a"]).withColumn("b", present).drop("choices")
+    triples = skew_join(doubles, thirds, ["a", "b"]).withColumn("c", present)
+    counted = triples.groupBy("a", "b", "c").agg(F.sum("copies").alias("shared"))
     return counted.where(F.col("shared") >= at_least).join(candidates, ["a", "b", "c"])
 
 

@@ -76,9 +76,9 @@ def write_tsv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     rows.write.csv(path, mode=mode, sep="\t", **_WRITE_DELIMITED)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write a Parquet table, by default in place of an earlier one, and return it as stored."""
+    rows.write.parquet(path, mode=mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -119,16 +119,18 @@ class LoadTable(StoredTable):
 
     def of_load(self, load: int, near: DataFrame | None = None) -> DataFrame:
         """The rows of one load; with `near`, only from the partitions that those rows belong in."""
-        return self._of_loads(F.col(_LOAD) == load, near)
+        # Naming its folders, rather than filtering, lets Spark plan with the load's own size.
+        folders = (f"{folder}/{_LOAD}={load}" for folder in self._folders_near(near))
+        return self._scan([folder for folder in folders if exists(self.spark, folder)], self.schema)
 
     def before(self, load: int, near: DataFrame | None = None) -> DataFrame:
         """The rows of all earlier loads, with `near` as in `of_load`."""
-        return self._of_loads(F.col(_LOAD) < load, near)
-
-    def _of_loads(self, wanted: Column, near: DataFrame | None) -> DataFrame:
-        folders = self._all_folders() if near is None else self._folders_touched_by(near)
         with_load = StructType(list(self.schema)).add(_LOAD, "long")
-        return self._scan(folders, with_load).where(wanted).drop(_LOAD)
+        rows = self._scan(self._folders_near(near), with_load)
+        return rows.where(F.col(_LOAD) < load).drop(_LOAD)
+
+    def _folders_near(self, rows: DataFrame | None) -> list[str]:
+        return self._all_folders() if rows is None else self._folders_touched_by(rows)
 
 
 class UpsertTable:
@@ -146,13 +148,18 @@ class UpsertTable:
         keys: Sequence[str],
         order_by: Sequence[str],
     ):
-        self._versions = LoadTable(spark, folder, f"{schema}, {_VERSION} bigint")
+        versioned = f"{schema}, {_VERSION} bigint"
+        # Revisions lie in a folder of their own, so Spark sees when they are few enough to
+        # broadcast.
+        apart = Partitioning("revision", (F.col(_VERSION) > 1).cast("int"), gather=False)
+        self._versions = LoadTable(spark, folder, versioned, apart)
+        self._revisions = StoredTable(spark, f"{folder}/revision=1", versioned)
         self._keys, self._order_by = keys, order_by
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows, version = self._versions.read(), F.col(_VERSION)
-        deleted = rows.where(version > 1).select(*self._keys, (version - 1).alias(_VERSION))
+        rows = self._versions.read()
+        deleted = self._revisions.read().select(*self._keys, (F.col(_VERSION) - 1).alias(_VERSION))
         return rows.join(deleted, deleted.columns, "left_anti").select(*rows.columns).drop(_VERSION)
 
     def upsert(self, load: int, rows: DataFrame) -> None:

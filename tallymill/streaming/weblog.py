@@ -63,7 +63,7 @@ class LiveTrafficWindows(LoadJob):
 
     def apply(self, load: int, lines: DataFrame) -> None:
         digested = lines.withColumn("digest", F.unhex(F.sha2("line", 256)))
-        arrived = entries.requests(digested).select(
+        requests = entries.requests(digested).select(
             "digest",
             floor_time(F.col("request_time"), WINDOW_SECONDS).alias("window_start"),
             "balancer",
@@ -71,9 +71,9 @@ class LiveTrafficWindows(LoadJob):
             "sent_bytes",
         )
         keys = ["window_start", "balancer"]
-        with cached(arrived):
-            earlier = self._seen.before(load, near=arrived)
-            self._seen.put(load, arrived.distinct().join(earlier, "digest", "left_anti"))
+        with cached(requests.distinct()) as arrived:
+            repeats = self._seen.before(load, near=arrived).join(arrived, "digest", "left_semi")
+            self._seen.put(load, arrived.join(repeats, "digest", "left_anti"))
             changes = (
                 self._seen.of_load(load, near=arrived)
                 .groupBy(*keys)

@@ -36,8 +36,8 @@ def test_help_lists_every_job(capsys):
     ids=["numbers", "literal rows", "statement", "expressions"],
 )
 def test_options_reach_the_job(spark, odd_data, tmp_path, job, options, expected):
-    assert main([job, odd_data, "--save", str(tmp_path), *options]) == 0
-    assert_rows(spark.read.parquet(str(tmp_path)), expected)
+    assert main([job, odd_data, "--save", f"{tmp_path}/result", *options]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
 
 
 def test_rejected_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
