@@ -2,5 +2,5 @@
 
 In each package `jobs` holds the entry points, which take a session and locations. The modules
 beside it hold the work itself, as functions from DataFrames to DataFrames, and `expected_sql`
-states the same results in plain DuckDB SQL for the tests to compare with.
+restates in plain DuckDB SQL the results that SQL can express, for the tests to compare with.
 """

@@ -14,7 +14,7 @@ from tallymill.sources.views import run_sql
 PEOPLE_OF_AGE = "SELECT * FROM IDENTIFIER(:view) WHERE age BETWEEN :min_age AND :max_age"
 
 
-def people_by_age(
+def teenagers_from_csv(
     spark: SparkSession,
     people_path: str,
     min_age: int = 13,

@@ -8,6 +8,7 @@ from tallymill.operators.joins import skew_join
 from tallymill.operators.summaries import stack
 from tallymill.plans.manufacturing import ledger
 from tallymill.plans.manufacturing.lines import production_lines, sale_lines
+from tallymill.sources.folders import materialize
 
 
 def stock_balance(logs: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -31,10 +32,9 @@ def recall_list(
     logs: DataFrame, invoices: DataFrame, complaints: DataFrame, tolerated_share: float
 ) -> DataFrame:
     """The customers who bought from a batch and item with more than `tolerated_share` defective."""
-    sales = sale_lines(invoices)
     charges = ledger.batch_charges(ledger.complained_sales(invoices, complaints))
     produced, defects = F.col("produced"), F.col("defects")
-    recalled = (
+    recalled = materialize(
         stack(production_lines(logs), charges)
         .groupBy(*ledger.BATCH_ITEM)
         .agg(
@@ -44,8 +44,12 @@ def recall_list(
         .where((produced > 0) & (defects > tolerated_share * produced))
         .select(*ledger.BATCH_ITEM, F.try_divide(defects, produced).alias("defect_share"))
     )
+    affected = skew_join(
+        invoices, recalled.select("batch_id").distinct(), ["batch_id"], "left_semi"
+    )
+    sales = sale_lines(affected).where(F.col("customer_id").isNotNull())
     return (
-        skew_join(sales.where(F.col("customer_id").isNotNull()), recalled, ledger.BATCH_ITEM)
+        skew_join(sales, recalled, ledger.BATCH_ITEM)
         .groupBy(*ledger.BATCH_ITEM, "customer_id")
         .agg(F.sum("quantity").alias("quantity"), F.max("defect_share").alias("defect_share"))
     )

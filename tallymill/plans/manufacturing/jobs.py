@@ -20,7 +20,7 @@ PRICES = (("rock", 300), ("paper", 50), ("scissor", 700))
 PRICES_SCHEMA = "item string, cents bigint"
 
 
-def run_quality_reports(
+def quality_reports_run(
     spark: SparkSession,
     production_path: str,
     invoices_path: str,
@@ -42,7 +42,7 @@ def run_quality_reports(
     return output.produce(write, **lines.rejected_inputs(logs, invoices))
 
 
-def unpack_invoices(
+def explode_sales(
     spark: SparkSession,
     invoices_path: str,
     output_dir: str,
@@ -56,7 +56,7 @@ def unpack_invoices(
     return output.produce(write, invoices=lines.rejected_invoices(invoices))
 
 
-def unpack_production(
+def explode_production(
     spark: SparkSession,
     production_path: str,
     output_dir: str,

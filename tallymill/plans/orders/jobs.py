@@ -9,19 +9,28 @@ from tallymill.sources.output import Output
 from tallymill.sources.tables import read_table
 
 
-def split_orders(
+def explode_order_items(
     spark: SparkSession,
     orders_path: str,
     output_dir: str | None = None,
-    strict: bool = False,
     fail_on_rejects: bool = False,
 ) -> DataFrame:
-    """From JSON Lines order files, one typed row per ordered product.
+    """From JSON Lines order files, one typed row per product, with defaults for what is missing."""
+    return _split(orders_path, Output(spark, output_dir, fail_on_rejects), strict=False)
 
-    Missing attributes get defaults; with `strict`, their whole order is rejected.
-    """
-    checked = items.checked_orders(read_lines(spark, orders_path), strict)
-    output = Output(spark, output_dir, fail_on_rejects)
+
+def explode_order_items_strict(
+    spark: SparkSession,
+    orders_path: str,
+    output_dir: str | None = None,
+    fail_on_rejects: bool = False,
+) -> DataFrame:
+    """From JSON Lines order files, one typed row per product of the orders that lack nothing."""
+    return _split(orders_path, Output(spark, output_dir, fail_on_rejects), strict=True)
+
+
+def _split(orders_path: str, output: Output, strict: bool) -> DataFrame:
+    checked = items.checked_orders(read_lines(output.spark, orders_path), strict)
     output.quarantine(items.rejected_lines(checked), "order_feed")
     return items.order_items(checked)
 

@@ -3,7 +3,7 @@
 Each kind suits one pattern of change, and each expects one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 
@@ -64,24 +64,24 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._scan(self._all_folders(), self.schema)
+        return self._scan(self._existing([self.folder]), self.schema)
 
-    def _all_folders(self) -> list[str]:
-        return [self.folder] if exists(self.spark, self.folder) else []
+    def _existing(self, folders: Iterable[str]) -> list[str]:
+        return [folder for folder in folders if exists(self.spark, folder)]
 
-    def _folders_touched_by(self, rows: DataFrame) -> list[str]:
-        """The existing folders that `rows` belong in. No other folder is listed or read."""
+    def _partition_folders(self, near: DataFrame | None) -> list[str]:
+        """The stored partitions; with `near`, only those that its rows belong in."""
         if not self.partitioning:
-            return self._all_folders()
+            return self._existing([self.folder])
         column, value = self.partitioning.column, self.partitioning.value
-        present = set(matching_names(self.spark, f"{self.folder}/*=*"))
-        if not present:
-            return []
-        if not all(name.startswith(f"{column}=") for name in present):
+        names = set(matching_names(self.spark, f"{self.folder}/*=*"))
+        if not all(name.startswith(f"{column}=") for name in names):
             raise ValueError(f"The table in {self.folder} is not partitioned by {column}.")
-        names = F.concat(F.lit(f"{column}="), F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)))
-        touched = {name for (name,) in rows.select(names).distinct().collect()}
-        return [f"{self.folder}/{name}" for name in sorted(touched & present)]
+        if names and near is not None:
+            # One row per touched partition is collected.
+            touched = near.select(value.cast("string")).distinct().collect()
+            names &= {f"{column}={text or _NULL_FOLDER}" for (text,) in touched}
+        return [f"{self.folder}/{name}" for name in sorted(names)]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -120,18 +120,15 @@ class LoadTable(StoredTable):
     def of_load(self, load: int, near: DataFrame | None = None) -> DataFrame:
         """The rows of one load; with `near`, only from the partitions that those rows belong in."""
         # Naming its folders, rather than filtering, lets Spark plan with the load's own size.
-        folders = (f"{folder}/{_LOAD}={load}" for folder in self._folders_near(near))
-        return self._scan([folder for folder in folders if exists(self.spark, folder)], self.schema)
+        folders = (f"{folder}/{_LOAD}={load}" for folder in self._partition_folders(near))
+        return self._scan(self._existing(folders), self.schema)
 
     def before(self, load: int, near: DataFrame | None = None) -> DataFrame:
         """The rows of all earlier loads, with `near` as in `of_load`."""
         with_load = StructType(list(self.schema)).add(_LOAD, "long")
-        rows = self._scan(self._folders_near(near), with_load)
+        rows = self._scan(self._partition_folders(near), with_load)
         return rows.where(F.col(_LOAD) < load).drop(_LOAD)
 
-    def _folders_near(self, rows: DataFrame | None) -> list[str]:
-        return self._all_folders() if rows is None else self._folders_touched_by(rows)
-
 
 class UpsertTable:
     """One current row per key, for loads that mostly add keys but may revise any old one.
@@ -151,7 +148,7 @@ class UpsertTable:
         versioned = f"{schema}, {_VERSION} bigint"
         # Revisions lie in a folder of their own, so Spark sees when they are few enough to
         # broadcast.
-        apart = Partitioning("revision", (F.col(_VERSION) > 1).cast("int"), gather=False)
+        apart = Partitioning("revision", (F.col(_VERSION) > 1).cast("int"))
         self._versions = LoadTable(spark, folder, versioned, apart)
         self._revisions = StoredTable(spark, f"{folder}/revision=1", versioned)
         self._keys, self._order_by = keys, order_by
@@ -197,7 +194,7 @@ class MergedTable(StoredTable):
         if self.has_applied(load):
             return
         with cached(changes) if self.partitioning else nullcontext():
-            stored = self._scan(self._folders_touched_by(changes), self.schema)
+            stored = self._scan(self._partition_folders(near=changes), self.schema)
             revised = combine(stored.unionByName(changes, allowMissingColumns=True))
             self._with_folders(revised).write.parquet(self._staging_folder, "overwrite")
         touch(self.spark, f"{self._staging_folder}/{_STAGED_MARK}{load}")

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def run_sql(
@@ -27,5 +28,7 @@ def run_sql(
 
 
 def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """Literal rows as a table. They are written out by hand, so joins broadcast them."""
-    return F.broadcast(spark.createDataFrame(list(rows), schema).coalesce(1))
+    """Literal rows as a table. Handed over as Arrow, they have a size that joins can plan with."""
+    columns = StructType.fromDDL(schema)
+    values = {name: [row[place] for row in rows] for place, name in enumerate(columns.names)}
+    return spark.createDataFrame(pa.table(values), columns)

@@ -120,7 +120,9 @@ class AggregateJob(StreamJob):
 
         def store_result(aggregate: DataFrame, _batch: int) -> None:
             with cached(aggregate):
-                table.replace(self._present(aggregate))
+                # State partitions are never merged, and would each write a file of their own.
+                cores = self.spark.sparkContext.defaultParallelism
+                table.replace(self._present(aggregate).coalesce(cores))
 
         writer = self._aggregate(stream).writeStream.outputMode("complete")
         return {"result": writer.foreachBatch(store_result)}

@@ -2,8 +2,13 @@
 
 import pytest
 
-from tallymill.plans.audience.jobs import people_by_age
-from tallymill.plans.orders.jobs import order_feed_schema, read_orders, split_orders
+from tallymill.plans.audience.jobs import teenagers_from_csv
+from tallymill.plans.orders.jobs import (
+    explode_order_items,
+    explode_order_items_strict,
+    order_feed_schema,
+    read_orders,
+)
 from tallymill.plans.ratings.jobs import rating_histogram
 from tallymill.plans.weblog.jobs import api_method_share
 from tallymill.sources.output import RejectedInputError
@@ -40,11 +45,11 @@ def test_ratings_stay_text_and_the_rarest_comes_first(spark, tmp_path):
 def test_age_bounds_are_inclusive_and_the_people_stay_a_view(spark, tmp_path):
     lines = ["1,Ana,12,1", "2,,013,2", '3,"Bo",19,3,x', "4,Cy,20,4", "5,Di, 15,5"]
     path = write_lines(tmp_path / "people.csv", lines, "\r\n")
-    teenagers = people_by_age(spark, path, view="everyone", output_dir=str(tmp_path))
+    teenagers = teenagers_from_csv(spark, path, view="everyone", output_dir=str(tmp_path))
     assert_rows(teenagers, [(2, "", 13, 2), (3, '"Bo"', 19, 3)])
     assert_rows(spark.sql("SELECT sum(num_friends) FROM everyone"), [(10,)])
     assert_rows(rejects(spark, tmp_path, "people_lines"), [(lines[-1], "invalid")])
-    assert_rows(people_by_age(spark, path, 20, 30), [(4, "Cy", 20, 4)])
+    assert_rows(teenagers_from_csv(spark, path, 20, 30), [(4, "Cy", 20, 4)])
 
 
 def test_the_lenient_split_fills_in_what_the_strict_one_refuses(spark, tmp_path):
@@ -55,10 +60,10 @@ def test_the_lenient_split_fills_in_what_the_strict_one_refuses(spark, tmp_path)
         ("s1", "none", None, 0.0, 0.0, 0.0, None, 0.0, 0.0, None),
     ]
     assert_rows(
-        split_orders(spark, path),
+        explode_order_items(spark, path),
         [*complete, ("s1", "sparse", "p2", 0.0, 0.0, 0.0, "", 0.0, 0.0, 0)],
     )
-    assert_rows(split_orders(spark, path, str(tmp_path), strict=True), complete)
+    assert_rows(explode_order_items_strict(spark, path, str(tmp_path)), complete)
     assert_rows(
         rejects(spark, tmp_path, "order_feed"), [(sparse, "missing_key"), ("{", "not_json")]
     )
@@ -83,7 +88,9 @@ def test_orders_are_read_with_an_inferred_or_a_declared_schema(spark, tmp_path):
     assert_rows(read_orders(spark, path, "Fee string"), [("1",), ("2.5",)])
 
 
-@pytest.mark.parametrize("job", [api_method_share, rating_histogram, people_by_age, split_orders])
+@pytest.mark.parametrize(
+    "job", [api_method_share, rating_histogram, teenagers_from_csv, explode_order_items]
+)
 def test_jobs_can_fail_on_a_rejected_line(spark, tmp_path, job):
     with pytest.raises(RejectedInputError, match="junk"):
         job(spark, write_lines(tmp_path / "input", ["junk"]), fail_on_rejects=True)

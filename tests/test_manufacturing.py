@@ -57,7 +57,7 @@ def written_reports(folder):
 
 
 def test_three_files_in_three_reports_out(spark, tsv_paths, tmp_path):
-    result = jobs.run_quality_reports(spark, *tsv_paths, str(tmp_path / "out"))
+    result = jobs.quality_reports_run(spark, *tsv_paths, str(tmp_path / "out"))
     assert written_reports(tmp_path / "out") == list(REPORT_TEXTS.items())
     assert_rows(
         result.where("position = 2"),
@@ -76,16 +76,16 @@ def test_three_files_in_three_reports_out(spark, tsv_paths, tmp_path):
 def test_a_run_after_a_stopped_one_leaves_no_leftovers(spark, tsv_paths, tmp_path):
     out = tmp_path / "out"
     with stopping(reports, "write_csv", after_calls=1), pytest.raises(Stop):
-        jobs.run_quality_reports(spark, *tsv_paths, str(out))
+        jobs.quality_reports_run(spark, *tsv_paths, str(out))
     write_lines(out / "report2" / "_temporary" / "0" / "part-00000.csv", ["half a rep"])
-    jobs.run_quality_reports(spark, *tsv_paths, str(out))
+    jobs.quality_reports_run(spark, *tsv_paths, str(out))
     assert written_reports(out) == list(REPORT_TEXTS.items())
     assert {path.name for path in out.iterdir()} == {*REPORT_TEXTS, "rejects"}
 
 
 def test_failing_on_rejects_writes_no_report(spark, tsv_paths, tmp_path):
     with pytest.raises(RejectedInputError):
-        jobs.run_quality_reports(spark, *tsv_paths, str(tmp_path / "out"), fail_on_rejects=True)
+        jobs.quality_reports_run(spark, *tsv_paths, str(tmp_path / "out"), fail_on_rejects=True)
     assert not written_reports(tmp_path / "out")
 
 
@@ -99,8 +99,8 @@ def test_each_report_can_be_written_by_itself(spark, tmp_path):
 
 
 def test_unpacked_lines_are_stored_as_tables(spark, tsv_paths, tmp_path):
-    jobs.unpack_production(spark, tsv_paths[0], str(tmp_path / "out"))
-    jobs.unpack_invoices(spark, tsv_paths[1], str(tmp_path / "out"))
+    jobs.explode_production(spark, tsv_paths[0], str(tmp_path / "out"))
+    jobs.explode_sales(spark, tsv_paths[1], str(tmp_path / "out"))
     made, sold = (
         spark.read.parquet(f"{tmp_path}/out/{name}_lines") for name in ("production", "sale")
     )

@@ -55,6 +55,19 @@ def test_predicted_stars(spark, data_dir):
         assert errors[0] < 0.75 * errors[1]
 
 
+def test_tastes_are_learned_when_hot_movies_are_sharded(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "_RATINGS_PER_SHARD", 50)
+    # Two camps with opposite tastes, which biases alone cannot tell apart; ids need over 32 bits.
+    rated = spark.range(3000).selectExpr(
+        "id div 10 + 9000000000 AS user_id",
+        "id % 10 AS movie_id",
+        "if(id div 10 % 2 = id % 2, 5, 1) AS stars",
+    )
+    is_tested = F.xxhash64("user_id", "movie_id") % 10 == 0
+    found = ratings.predict_stars(rated.where(~is_tested), rated.where(is_tested))
+    assert found.agg(F.avg(F.abs(found.stars - found.predicted))).first()[0] < 0.5
+
+
 def test_held_out_stars_do_not_change_predictions(spark):
     training, held_out = ratings.split_latest(current_ratings(spark, sample_dir("sf0.001")))
     both = held_out.unionByName(held_out.withColumn("stars", 6 - F.col("stars")))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -81,6 +82,15 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        folders.scratch_folder(session)
+
+
 def test_quarantine_fails_only_when_asked_and_needed(spark, tmp_path):
     rejects = frame(spark, ["junk"], "line string")
     assert_rows(Output(spark, str(tmp_path)).quarantine(rejects, "lines"), [("junk",)])

@@ -1,5 +1,6 @@
 """Incremental and streaming jobs: however the rows arrive, the result is that of one batch run."""
 
+import os
 import random
 import time
 
@@ -22,7 +23,7 @@ from tallymill.plans.weblog.entries import requests
 from tallymill.sources import stored
 from tallymill.sources.files import stream_input, write_tsv
 from tests.odd_rows import TABLES, order_line, product, product_list
-from tests.support import assert_rows, frame, rows_of, stopping
+from tests.support import assert_rows, frame, rows_of, stopping, write_lines
 
 
 def daily_shares(log):
@@ -182,6 +183,23 @@ def test_requests_are_stored_by_day(spark, tmp_path):
     assert days == {f"request_day={day}" for day in ("1969-12-31", "2025-03-03", "2025-03-04")}
 
 
+def test_files_of_an_uncommitted_batch_are_not_read(spark, tmp_path):
+    deliveries = Deliveries(spark, "stream_order_items", tmp_path)
+    deliveries.deliver(0)
+    committed = rows_of(deliveries.run())
+    (written,) = tmp_path.glob("store/order_items/*.parquet")
+    written.with_name("part-left-by-a-stop.parquet").write_bytes(written.read_bytes())
+    assert_rows(deliveries.job().read(), committed)
+
+
+def test_a_late_file_with_an_old_date_is_loaded(spark, tmp_path):
+    deliveries = Deliveries(spark, "stream_rating_histogram", tmp_path)
+    write_lines(tmp_path / "rating_lines" / "new.txt", ["1\t1\t5\t0"])
+    deliveries.run()
+    os.utime(write_lines(tmp_path / "rating_lines" / "old.txt", ["2\t1\t5\t0"]), (1e9, 1e9))
+    assert_rows(deliveries.run(), [("5", 2)])
+
+
 def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
     deliveries = Deliveries(spark, "stream_rating_histogram", tmp_path)
     deliveries.deliver(0)
@@ -224,3 +242,12 @@ def test_no_product_of_an_older_version_survives(spark, tmp_path):
     assert products_after(2, "[]", day=4) == [(1, "c")]
     assert products_after(3, "[{},{}]", day=5) == []
     assert products_after(4, longer, day=1) == []
+
+
+def test_new_orders_leave_stored_ones_untouched(spark, tmp_path):
+    job = StoredOrderItems(spark, str(tmp_path))
+    job.apply(0, frame(spark, [order_line("a"), order_line("c")], "order_feed"))
+    first_files = set(tmp_path.glob("orders/*/*.parquet"))
+    job.apply(1, frame(spark, [order_line("b")], "order_feed"))
+    assert first_files and first_files < set(tmp_path.glob("orders/*/*.parquet"))
+    assert job.read().count() == 3
