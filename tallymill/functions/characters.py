@@ -9,10 +9,11 @@ from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # The helpers travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,24 +27,25 @@ def remove_runs(text: Column, run_length: int) -> Column:
     A pass takes the characters in order of first appearance and deletes each one's runs of
     `run_length` copies. Runs may remain when the passes are used up.
     """
-    return _per_text(partial(_without_runs, run_length=run_length), "string", text)
+    return _per_text(partial(_without_runs, run_length=run_length), pa.string(), text)
 
 
 def remove_runs_fully(text: Column, run_length: int) -> Column:
     """The text once no run of `run_length` equal characters is left to delete."""
-    return _per_text(partial(_without_any_run, run_length=run_length), "string", text)
+    return _per_text(partial(_without_any_run, run_length=run_length), pa.string(), text)
 
 
 def covering_span(text: Column) -> Column:
     """The length of the shortest stretch of the text that holds all its distinct characters."""
-    return _per_text(_covering_span, "int", text)
+    return _per_text(_covering_span, pa.int32(), text)
 
 
-def _per_text(helper: Callable[[str], object], return_type: str, text: Column) -> Column:
-    def per_batch(texts: pd.Series) -> pd.Series:
-        return texts.map(helper, na_action="ignore")
+def _per_text(helper: Callable[[str], object], result_type: pa.DataType, text: Column) -> Column:
+    def per_batch(texts: pa.Array) -> pa.Array:
+        results = [helper(text.as_py()) if text.is_valid else None for text in texts]
+        return pa.array(results, result_type)
 
-    return F.pandas_udf(per_batch, return_type)(text)
+    return F.arrow_udf(per_batch, from_arrow_type(result_type))(text)
 
 
 def _code_points(text: str) -> np.ndarray:

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from tallymill.functions.arrays import last_per_key, with_value
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+)"'
 _STRING_MARK = "s"
@@ -26,8 +28,7 @@ def _sole_object(line: Column, shape: DataType, seal_field: str) -> Column:
         intact = (F.size(values) == 2) & (F.get(values, 1)[seal_field] == seal)
         return F.when(intact, F.get(values, 0))
 
-    # As a lambda argument the parse is evaluated once, however often it is looked at.
-    return F.transform(F.array(parsed), unsealed)[0]
+    return with_value(parsed, unsealed)
 
 
 def text_fields(line: Column, names: Sequence[str]) -> Column:
@@ -49,14 +50,7 @@ def field_kinds(line: Column) -> Column:
     # Read as text, 7 and "7" would look alike, so every string is given a first letter of its own.
     marked = F.regexp_replace(line, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
     fields = F.map_entries(_sole_object(marked, MapType(StringType(), StringType()), "seal"))
-
-    def described(pairs: Column) -> Column:
-        def is_last(pair: Column, place: Column) -> Column:
-            return ~F.array_contains(F.slice(pairs["key"], place + 2, F.size(pairs)), pair["key"])
-
-        return F.transform(F.filter(pairs, is_last), _described_field)
-
-    return F.transform(F.array(fields), described)[0]
+    return F.transform(last_per_key(fields), _described_field)
 
 
 def _described_field(pair: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymill.functions.arrays import last_per_key
 from tallymill.functions.fields import first_fields
 
 
@@ -22,7 +23,7 @@ def strip_extension(endpoint: Column) -> Column:
 
 
 def query_parameters(url: Column) -> Column:
-    """The query of a URL that has one, as an array of (parameter, value).
+    """The query of a URL that has one, as an array of (`key`, `value`).
 
     The last piece of a repeated parameter wins. A value ends at a second `=`, and is empty if the
     piece has no `=`.
@@ -30,14 +31,7 @@ def query_parameters(url: Column) -> Column:
     pieces = F.array_remove(F.split(F.substr(url, F.instr(url, "?") + 1), "&"), "")
 
     def as_pair(piece: Column) -> Column:
-        parameter, value = first_fields(piece, "=", 2)
-        return F.struct(parameter.alias("parameter"), F.coalesce(value, F.lit("")).alias("value"))
+        key, value = first_fields(piece, "=", 2)
+        return F.struct(key.alias("key"), F.coalesce(value, F.lit("")).alias("value"))
 
-    def first_of_each(pairs: Column) -> Column:
-        names = pairs["parameter"]
-        return F.filter(
-            pairs, lambda pair, place: F.array_position(names, pair["parameter"]) == place + 1
-        )
-
-    # As a lambda argument the pairs are built once, however often they are looked at.
-    return F.transform(F.array(F.transform(F.reverse(pieces), as_pair)), first_of_each)[0]
+    return last_per_key(F.transform(pieces, as_pair))

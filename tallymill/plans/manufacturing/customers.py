@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import prefix_group
 from tallymill.operators.joins import with_totals
 from tallymill.operators.summaries import stack
 from tallymill.plans.manufacturing.ledger import complained_sales
 from tallymill.plans.manufacturing.lines import sale_lines
+from tallymill.plans.manufacturing.reports import customer_group
 from tallymill.sources.folders import materialize
 
 
@@ -18,7 +18,7 @@ def complaint_rates(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            prefix_group(F.col("customer_id")).alias("customer_group"),
+            customer_group(),
             F.count_if(F.col("complaint_rows").isNull()).alias("sale_line_count"),
             F.count("complaint_rows").alias("complained_lines"),
         )

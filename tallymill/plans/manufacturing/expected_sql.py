@@ -98,12 +98,19 @@ SELECT production_unit_id,
 FROM ({DEFECT_LEDGER_SQL}) GROUP BY ALL ORDER BY production_unit_id NULLS FIRST
 """
 
+GROUP_COMPLAINTS_SQL = f"""
+SELECT left(customer_id, 1) AS customer_group, count(*) AS number_of_complaints
+FROM ({COMPLAINT_MATCHES_SQL}) GROUP BY ALL
+"""
+
+GROUP_PURCHASES_SQL = f"""
+SELECT left(customer_id, 1) AS customer_group, item, sum(quantity)::BIGINT AS item_bought
+FROM ({SALE_LINES_SQL}) GROUP BY ALL
+"""
+
 GROUP_ITEMS_SQL = f"""
 SELECT customer_group, item, number_of_complaints, item_bought
-FROM (SELECT left(customer_id, 1) AS customer_group, count(*) AS number_of_complaints
-      FROM ({COMPLAINT_MATCHES_SQL}) GROUP BY ALL)
-JOIN (SELECT left(customer_id, 1) AS customer_group, item, sum(quantity)::BIGINT AS item_bought
-      FROM ({SALE_LINES_SQL}) GROUP BY ALL) USING (customer_group)
+FROM ({GROUP_COMPLAINTS_SQL}) JOIN ({GROUP_PURCHASES_SQL}) USING (customer_group)
 """
 
 CUSTOMER_GROUPS_SQL = f"""

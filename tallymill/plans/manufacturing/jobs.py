@@ -9,6 +9,7 @@ from tallymill.operators.ranking import first_rows
 from tallymill.operators.summaries import pivot_sums
 from tallymill.plans.manufacturing import audits, batches, customers, ledger, lines, reports, units
 from tallymill.sources.files import read_tsv, write_table
+from tallymill.sources.folders import materialize
 from tallymill.sources.output import Output
 from tallymill.sources.tables import SCHEMAS, read_table, read_tables
 from tallymill.sources.views import inline_table
@@ -88,8 +89,8 @@ def customer_group_report(
     """Write report 2: complaints and pieces bought of each product, per customer group."""
     invoices, complaints = read_tables(spark, data_dir, "invoices", "complaints")
     output = Output(spark, output_dir, fail_on_rejects)
-    totals = reports.group_totals(invoices, ledger.complained_sales(invoices, complaints))
-    write = partial(reports.CUSTOMER_GROUPS_FILE.write, reports.customer_groups(totals), output)
+    items = reports.group_items(invoices, ledger.complained_sales(invoices, complaints))
+    write = partial(reports.CUSTOMER_GROUPS_FILE.write, reports.customer_groups(items), output)
     return output.produce(write, invoices=lines.rejected_invoices(invoices)).drop("position")
 
 
@@ -104,6 +105,12 @@ def qa_detection_report(
     return output.produce(write, **lines.rejected_inputs(logs, invoices)).drop("position")
 
 
+def complaint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complaint traced to its sale line, and so to its customer and batch."""
+    invoices, complaints = read_tables(spark, data_dir, "invoices", "complaints")
+    return ledger.one_per_complaint(ledger.complained_sales(invoices, complaints))
+
+
 def complained_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces that customers complained of, per batch and item, logged or not."""
     invoices, complaints = read_tables(spark, data_dir, "invoices", "complaints")
@@ -134,17 +141,28 @@ def defect_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.defect_ledger(*read_tables(spark, data_dir, *INPUTS))
 
 
+def complaints_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaints that match a sale line, per customer group; sales without a customer too."""
+    invoices, complaints = read_tables(spark, data_dir, "invoices", "complaints")
+    return reports.group_complaints(ledger.complained_sales(invoices, complaints))
+
+
+def purchases_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces bought per customer group and item, also by groups that never complained."""
+    return reports.group_purchases(read_table(spark, data_dir, "invoices"))
+
+
 def group_item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces that each customer group bought of every item, beside its complaints."""
     invoices, complaints = read_tables(spark, data_dir, "invoices", "complaints")
-    totals = reports.group_totals(invoices, ledger.complained_sales(invoices, complaints))
-    return reports.group_items(totals)
+    return reports.group_items(invoices, ledger.complained_sales(invoices, complaints))
 
 
 def group_item_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per customer group, with complaints and pieces bought under every item."""
     measures = ["number_of_complaints", "item_bought"]
-    return pivot_sums(group_item_summary(spark, data_dir), "customer_group", "item", measures)
+    summary = materialize(group_item_summary(spark, data_dir))
+    return pivot_sums(summary, "customer_group", "item", measures)
 
 
 def quality_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.measures import sum_or_zero
 from tallymill.operators.joins import skew_join
+from tallymill.operators.rows import repeat_rows
 from tallymill.plans.manufacturing.lines import production_lines, sale_lines
 
 INVOICE_ITEM = ("invoice_id", "item")
@@ -55,6 +56,12 @@ def complained_sales(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
     return skew_join(sales, complaint_counts(complaints), INVOICE_ITEM)
 
 
+def one_per_complaint(complained: DataFrame) -> DataFrame:
+    """From `complained_sales`, each sale line once for every complaint about it."""
+    matches = repeat_rows(complained, "complaint_rows")
+    return matches.select(*INVOICE_ITEM, "customer_id", "batch_id", "quantity")
+
+
 def batch_charges(complained: DataFrame) -> DataFrame:
     """From `complained_sales`, the pieces complained of per batch, null included, and item."""
     pieces = F.sum(F.col("quantity") * F.col("complaint_rows"))

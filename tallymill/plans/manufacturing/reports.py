@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.fields import prefix_group
 from tallymill.functions.measures import percent
-from tallymill.operators.joins import with_totals
+from tallymill.operators.joins import skew_join
 from tallymill.operators.summaries import stack
 from tallymill.plans.manufacturing import ledger
 from tallymill.plans.manufacturing.lines import production_lines, sale_lines
@@ -62,50 +62,44 @@ def qa_detection(unit_ledger: DataFrame) -> DataFrame:
     )
 
 
-def group_totals(invoices: DataFrame, complained: DataFrame) -> DataFrame:
-    """Per customer group and item, the pieces `bought` and the `matches` in `complained_sales`."""
-    pieces = sale_lines(invoices).withColumnRenamed("quantity", "bought")
-    return (
-        stack(pieces, complained)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy(prefix_group(F.col("customer_id")).alias("customer_group"), "item")
-        .agg(F.sum("bought").alias("bought"), F.sum("complaint_rows").alias("matches"))
-    )
+def customer_group() -> Column:
+    """The group of a sale line's customer."""
+    return prefix_group(F.col("customer_id")).alias("customer_group")
 
 
-def customer_groups(totals: DataFrame, count_from_item: str | None = "paper") -> DataFrame:
-    """Report 2: complaints and pieces bought per customer group that has complained.
+def group_purchases(invoices: DataFrame) -> DataFrame:
+    """The pieces bought per customer group and item."""
+    pieces = F.sum("quantity").alias("item_bought")
+    return sale_lines(invoices).groupBy(customer_group(), "item").agg(pieces)
 
-    Complaints are shown only for groups that bought `count_from_item`, and are null for the rest.
-    Pass None to show them for every group.
-    """
 
-    def bought(item: str) -> Column:
-        return F.sum(F.when(F.col("item") == item, F.col("bought")))
-
-    matches = F.sum("matches")
-    shown = F.when(bought(count_from_item).isNotNull(), matches) if count_from_item else matches
-    return (
-        totals.groupBy("customer_group")
-        .agg(
-            matches.isNotNull().alias("has_complained"),
-            shown.alias("number_of_complaints"),
-            *(bought(item).alias(column) for item, column in BOUGHT_COLUMNS.items()),
-        )
-        .where("has_complained")
-        .drop("has_complained")
-    )
+def group_complaints(complained: DataFrame) -> DataFrame:
+    """From `complained_sales`, the complaints per customer group. Each match counts as one."""
+    matches = F.sum("complaint_rows").alias("number_of_complaints")
+    return complained.groupBy(customer_group()).agg(matches)
+
 
+def group_items(invoices: DataFrame, complained: DataFrame) -> DataFrame:
+    """Every item bought by a customer group that has complained, beside the group's complaints."""
+    joined = skew_join(group_purchases(invoices), group_complaints(complained), ["customer_group"])
+    return joined.select("customer_group", "item", "number_of_complaints", "item_bought")
 
-def group_items(totals: DataFrame) -> DataFrame:
-    """The long form of report 2: every item a group bought, beside its true complaint count."""
-    return (
-        with_totals(materialize(totals), ["customer_group"], number_of_complaints=F.sum("matches"))
-        .where(F.col("number_of_complaints").isNotNull())
-        .select(
-            "customer_group", "item", "number_of_complaints", F.col("bought").alias("item_bought")
-        )
+
+def customer_groups(items: DataFrame, count_from_item: str | None = "paper") -> DataFrame:
+    """Report 2: from `group_items`, complaints and pieces bought of each product per group.
+
+    Complaints are shown only for groups that bought the product `count_from_item`, and are null
+    for the rest. Pass None to show them for every group.
+    """
+    wide = (
+        items.groupBy("customer_group", "number_of_complaints")
+        .pivot("item", list(BOUGHT_COLUMNS))
+        .sum("item_bought")
     )
+    if count_from_item:
+        shown = F.when(F.col(count_from_item).isNotNull(), F.col("number_of_complaints"))
+        wide = wide.withColumn("number_of_complaints", shown)
+    return wide.withColumnsRenamed(BOUGHT_COLUMNS)
 
 
 def write_all(
@@ -125,7 +119,7 @@ def write_all(
         return stack(rates, write(QA_DETECTION_FILE, qa_detection(units)))
 
     def by_customer_group() -> DataFrame:
-        return write(CUSTOMER_GROUPS_FILE, customer_groups(group_totals(invoices, complained)))
+        return write(CUSTOMER_GROUPS_FILE, customer_groups(group_items(invoices, complained)))
 
     return stack(*side_by_side(output.spark, by_unit, by_customer_group)).select(
         "report",

@@ -4,7 +4,13 @@ from tallymill.functions.expected_sql import fields_sql, whole_number_sql
 
 _AMOUNT_KEYS = "'Price', 'TradeDiscount', 'MRP', 'CouponSaving', 'PromotionSaving'"
 _KNOWN_KEYS = f"'ProductId', 'Size', 'Quantity', {_AMOUNT_KEYS}"
-_AS_OBJECT = "CASE WHEN json_valid(line) AND starts_with(ltrim(line), '{') THEN line::JSON END"
+# DuckDB also lets trailing commas, NaN and Infinity pass as JSON.
+_AS_OBJECT = r"""
+CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{')
+      AND NOT regexp_matches(regexp_replace(line, '"([^"\\]|\\.)*"', '0', 'g'),
+                             '(?i),\s*[]}]|nan|inf')
+     THEN line::JSON END
+"""
 
 
 def _last(key: str) -> str:

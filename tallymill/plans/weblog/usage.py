@@ -46,6 +46,6 @@ def parameter_usage(requests: DataFrame) -> DataFrame:
     return (
         requests.where(has_query(F.col("url")))
         .select("method", F.inline(query_parameters(F.col("url"))))
-        .groupBy("method", "parameter")
+        .groupBy("method", F.col("key").alias("parameter"))
         .agg(F.count("*").alias("requests"), F.count_distinct("value").alias("distinct_values"))
     )

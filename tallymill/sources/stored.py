@@ -146,8 +146,7 @@ class UpsertTable:
         order_by: Sequence[str],
     ):
         versioned = f"{schema}, {_VERSION} bigint"
-        # Revisions lie in a folder of their own, so Spark sees when they are few enough to
-        # broadcast.
+        # Revisions have their own folder, so Spark sees when they are few enough to broadcast.
         apart = Partitioning("revision", (F.col(_VERSION) > 1).cast("int"))
         self._versions = LoadTable(spark, folder, versioned, apart)
         self._revisions = StoredTable(spark, f"{folder}/revision=1", versioned)
@@ -178,8 +177,8 @@ class MergedTable(StoredTable):
 
     The new content of the partitions that a load touches is first written beside the table and
     marked as staged, then copied into the table, and the load is marked as applied. A stop before
-    the first mark leaves the table untouched. After a later stop, the next merge begins by copying
-    again.
+    the first mark leaves the table untouched. After a later stop, the next merge copies again
+    first.
     """
 
     def merge(

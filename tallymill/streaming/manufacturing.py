@@ -13,7 +13,6 @@ from tallymill.incremental.matching import (
     match_complaints,
 )
 from tallymill.operators.joins import skew_join
-from tallymill.operators.rows import repeat_rows
 from tallymill.operators.summaries import sum_by
 from tallymill.plans.manufacturing import ledger, lines, reports
 from tallymill.sources.actions import side_by_side
@@ -92,4 +91,4 @@ class LiveComplaintMatches(LoadJob):
             partial(self._matcher.add, load, invoices, complaints),
             partial(self._quarantine, load, lines.rejected_invoices(invoices), "invoices"),
         )
-        self._matches.put(load, repeat_rows(matches, "complaint_rows"))
+        self._matches.put(load, ledger.one_per_complaint(matches))

@@ -29,6 +29,9 @@ JOB_SQL = {
     "first_batches_preview": manufacturing.FIRST_BATCHES_SQL,
     "batch_quality": manufacturing.BATCH_QUALITY_SQL,
     "defect_ledger": manufacturing.DEFECT_LEDGER_SQL,
+    "complaint_matches": manufacturing.COMPLAINT_MATCHES_SQL,
+    "complaints_by_group": manufacturing.GROUP_COMPLAINTS_SQL,
+    "purchases_by_group": manufacturing.GROUP_PURCHASES_SQL,
     "group_item_summary": manufacturing.GROUP_ITEMS_SQL,
     "defect_cost_inline_prices": manufacturing.DEFECT_COSTS_SQL,
     "quality_input_rejects": manufacturing.INPUT_REJECTS_SQL,

@@ -172,6 +172,12 @@ def test_the_last_piece_of_a_parameter_wins(spark):
     assert sorted(map(tuple, found)) == [("", "v"), ("X", "4"), ("x", "2"), ("y", ""), ("z", "?")]
 
 
+def test_a_very_long_query_is_read_whole(spark):
+    url = "/a?" + "&".join(f"p{number % 50_000}={number}" for number in range(100_000))
+    (found,) = computed(spark, [url], urls.query_parameters).values()
+    assert dict(found) == {f"p{number}": str(number + 50_000) for number in range(50_000)}
+
+
 def test_days_must_be_real_and_in_standard_form(spark):
     invalid = [
         "2025-02-29",

@@ -113,9 +113,9 @@ def test_unpacked_lines_are_stored_as_tables(spark, tsv_paths, tmp_path):
 
 def test_complaints_can_be_shown_for_groups_without_paper(spark):
     invoices, complaints = (frame(spark, TABLES[name], name) for name in ("invoices", "complaints"))
-    totals = reports.group_totals(invoices, ledger.complained_sales(invoices, complaints))
+    items = reports.group_items(invoices, ledger.complained_sales(invoices, complaints))
     expected = [("a", 2, 4, 6, 3), ("b", 2, 7, None, None)]
-    assert_rows(reports.customer_groups(totals, count_from_item=None), expected)
+    assert_rows(reports.customer_groups(items, count_from_item=None), expected)
 
 
 def test_pivot_has_both_sums_for_every_item(spark, tmp_path):
