@@ -1,5 +1,6 @@
 """Strict reading of lines that should each hold exactly one JSON object."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -8,7 +9,14 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from tallymill.functions.arrays import last_per_key, with_value
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Text that no line can hold.
+_SEAL = uuid.uuid4().hex
+_CORRUPT = "corrupt"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _CORRUPT,
+}
 _STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+)"'
 _STRING_MARK = "s"
 
@@ -18,15 +26,16 @@ def _sole_object(line: Column, shape: DataType, seal_field: str) -> Column:
 
     Spark's parser stops after the first value and ignores what follows. So the line is parsed as
     the first element of an array whose second element, the seal, is reached only if nothing
-    follows. The seal holds the line's own hash, which the line cannot imitate.
+    follows. The parser also reads on after a broken value, which shows only in the corrupt record.
     """
-    seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{seal_field}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, ArrayType(shape), _STRICT)
-
-    def unsealed(values: Column) -> Column:
-        intact = (F.size(values) == 2) & (F.get(values, 1)[seal_field] == seal)
-        return F.when(intact, F.get(values, 0))
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{seal_field}":"{_SEAL}"}}]}}'
+    wrapper = StructType().add(_SEAL, ArrayType(shape)).add(_CORRUPT, StringType())
+    parsed = F.from_json(F.concat(F.lit(opening), line, F.lit(closing)), wrapper, _STRICT)
+
+    def unsealed(wrapped: Column) -> Column:
+        values = wrapped[_SEAL]
+        is_sealed = (F.size(values) == 2) & (F.get(values, 1)[seal_field] == _SEAL)
+        return F.when(wrapped[_CORRUPT].isNull() & is_sealed, F.get(values, 0))
 
     return with_value(parsed, unsealed)
 

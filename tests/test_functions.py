@@ -119,6 +119,8 @@ JSON_LINES = corrupted(
         '{"a":null,"A":[1,{"a":2}],"c":{"d":1,"d":2}}',
         '{"b":"7","c":1.0,"d":true,"e":"","f":-2e3}',
         '{"seal":"1"}',
+        '{"a":"cut\x01,"b":true}',
+        '{"a":"cut\\x}',
         "{}",
     ],
     [*"{}[]\",: 0'\\", "null", "NaN", "},{", "}]"],

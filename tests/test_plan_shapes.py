@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.catalog import BATCH_JOBS
-from tallymill.operators.joins import skew_join, with_totals
+from tallymill.operators.joins import in_range_of, skew_join, with_totals
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.summaries import partition_sizes
 from tallymill.plans.audience import cumulative
 from tallymill.plans.bookstore.joins import with_customers
+from tallymill.sources.tables import read_table
 from tests.support import frame, settings
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
@@ -27,6 +28,10 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plain_join(rows, lookup, keys):
+    return rows.join(lookup, keys)
+
+
 @pytest.fixture
 def hot_rows(spark):
     """Rows of which a third share one key."""
@@ -36,11 +41,12 @@ def hot_rows(spark):
         )
 
 
-def test_a_hot_key_is_split_between_two_aggregates_on_that_key(hot_rows):
-    joined = skew_join(hot_rows, hot_rows.groupBy("key").count(), ["key"])
+@pytest.mark.parametrize("join, is_split", [(skew_join, True), (plain_join, False)])
+def test_a_hot_key_between_two_aggregates_on_that_key(hot_rows, join, is_split):
+    joined = join(hot_rows, hot_rows.groupBy("key").count(), ["key"])
     result = joined.groupBy("key").agg(F.max("x"), F.max("count"))
     result.collect()
-    assert "skew=true" in plan_of(result)
+    assert ("skew=true" in plan_of(result)) == is_split
 
 
 def test_group_totals_split_a_hot_group(hot_rows):
@@ -100,3 +106,10 @@ def test_scans_read_only_what_is_needed(spark, odd_data):
         plan = plan_of(BATCH_JOBS["genre_sales_by_year"](spark, odd_data))
     assert "ReadSchema: struct<purchase_year:int,book_isbn:string,price:int>" in plan
     assert "PushedFilters: [IsNotNull(purchase_year), IsNotNull(book_isbn)]" in plan
+
+
+def test_a_load_looks_only_at_its_own_range_of_the_history(spark, odd_data):
+    arrived = frame(spark, [(3, "rock"), (5, "rock")], "complaints")
+    history = read_table(spark, odd_data, "invoices").where(in_range_of(arrived, "invoice_id"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "GreaterThanOrEqual(invoice_id,3), LessThanOrEqual(invoice_id,5)" in plan_of(history)
