@@ -39,15 +39,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run_stored_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job_type = STORED_JOBS[arguments.job]
     job = job_type(spark, **_values_for(job_type, arguments))
-    tables = []
-    for name in job.inputs:
-        folder = getattr(arguments, name)
-        if name in job.complete_inputs:
-            tables.append(read_tsv(spark, folder, SCHEMAS[name], arguments.multiline))
-        else:
-            tables.append(
-                stream_input(spark, name, folder, arguments.files_per_batch, arguments.multiline)
-            )
+    tables = [
+        _open_input(spark, arguments, name, name in job.complete_inputs) for name in job.inputs
+    ]
     if not arguments.every:
         return job.catch_up(*tables)
     job.start(*tables, every=arguments.every)
@@ -55,6 +49,17 @@ def _run_stored_job(spark: SparkSession, arguments: argparse.Namespace) -> DataF
     return job.read()
 
 
+def _open_input(
+    spark: SparkSession, arguments: argparse.Namespace, name: str, is_complete: bool
+) -> DataFrame:
+    folder, multiline, parquet = getattr(arguments, name), arguments.multiline, arguments.parquet
+    if not is_complete:
+        return stream_input(spark, name, folder, arguments.files_per_batch, multiline, parquet)
+    if parquet:
+        return spark.read.schema(SCHEMAS[name]).parquet(folder)
+    return read_tsv(spark, folder, SCHEMAS[name], multiline)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description=tallymill.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -79,6 +84,7 @@ def _add_arrival_arguments(command: argparse.ArgumentParser, inputs: Sequence[st
         command.add_argument(name, help="the folder in which these files arrive")
     command.add_argument("--every", help='keep running, with a batch every "1 minute", say')
     command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    command.add_argument("--parquet", action="store_true", help="the files are Parquet, not raw")
     command.add_argument("--multiline", action="store_true", help="TSV values may hold line breaks")
 
 

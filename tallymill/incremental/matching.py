@@ -1,51 +1,38 @@
-"""Matching complaints with sale lines when both keep arriving."""
+"""Matching complaints with invoices when both keep arriving."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.operators.joins import in_range_of, skew_join
-from tallymill.plans.manufacturing.ledger import INVOICE_ITEM, complaint_counts
-from tallymill.plans.manufacturing.lines import sale_lines
+from tallymill.operators.joins import in_range_of
+from tallymill.plans.manufacturing.ledger import complained_sales
 from tallymill.sources.actions import side_by_side
 from tallymill.sources.stored import LoadTable
-
-SALE_LINES_SCHEMA = (
-    "invoice_id bigint, item string, customer_id string, batch_id string, quantity int"
-)
-_COMPLAINTS_SCHEMA = "invoice_id bigint, item string, complaint_rows bigint"
-
-
-def match_complaints(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Join stored sale lines with newly arrived complaint counts, or the other way about."""
-    return skew_join(stored.where(in_range_of(arrived, "invoice_id")), arrived, INVOICE_ITEM)
-
-
-def citable_sales(invoices: DataFrame) -> DataFrame:
-    """The sale lines worth keeping for later complaints: those with an invoice id."""
-    return sale_lines(invoices.where(F.col("invoice_id").isNotNull()))
+from tallymill.sources.tables import SCHEMAS
 
 
 class ComplaintMatcher:
     """Finds each pair of a complaint and its sale line once, in the load that completes it.
 
     Either side may wait for any time, so both are kept for good. A stream-stream join would keep
-    them as executor state, with all rows of a hot invoice in one task; here they are Parquet
-    tables.
+    them as executor state, with all rows of a hot invoice in one task. Here they are Parquet
+    tables, and an invoice is unpacked only when a complaint names it.
     """
 
     def __init__(self, spark: SparkSession, store: str):
-        self._sales = LoadTable(spark, f"{store}/sale_lines", SALE_LINES_SCHEMA)
-        self._complaints = LoadTable(spark, f"{store}/complaints", _COMPLAINTS_SCHEMA)
+        self._spark = spark
+        self._invoices = LoadTable(spark, f"{store}/invoices", SCHEMAS["invoices"])
+        self._complaints = LoadTable(spark, f"{store}/complaints", SCHEMAS["complaints"])
 
     def add(self, load: int, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
         """Keep a load, and return the sale lines with their number of new `complaint_rows`."""
         side_by_side(
-            invoices.sparkSession,
-            partial(self._sales.put, load, citable_sales(invoices)),
-            partial(self._complaints.put, load, complaint_counts(complaints)),
+            self._spark,
+            partial(self._invoices.put, load, invoices),
+            partial(self._complaints.put, load, complaints),
         )
-        fresh = match_complaints(self._sales.before(load + 1), self._complaints.of_load(load))
-        awaited = match_complaints(self._complaints.before(load), self._sales.of_load(load))
-        return fresh.unionByName(awaited)
+        new_invoices, new_complaints = self._invoices.of_load(load), self._complaints.of_load(load)
+        citable = self._invoices.before(load + 1).where(in_range_of(new_complaints, "invoice_id"))
+        waiting = self._complaints.before(load).where(in_range_of(new_invoices, "invoice_id"))
+        fresh = complained_sales(citable, new_complaints)
+        return fresh.unionByName(complained_sales(new_invoices, waiting))

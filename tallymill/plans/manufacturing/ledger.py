@@ -18,6 +18,7 @@ BATCH_ITEM = ("batch_id", "item")
 UNIT_ITEM = ("production_unit_id", "item")
 UNIT_BATCH_ITEM = ("production_unit_id", "batch_id", "item")
 
+MATCHES_SCHEMA = "invoice_id bigint, item string, customer_id string, batch_id string, quantity int"
 BATCH_TOTALS_SCHEMA = (
     "production_unit_id string, batch_id string, item string, "
     "produced_counts bigint, discarded_counts bigint"

@@ -6,13 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.incremental.matching import (
-    SALE_LINES_SCHEMA,
-    ComplaintMatcher,
-    citable_sales,
-    match_complaints,
-)
-from tallymill.operators.joins import skew_join
+from tallymill.incremental.matching import ComplaintMatcher
+from tallymill.operators.joins import in_range_of, skew_join
 from tallymill.operators.summaries import sum_by
 from tallymill.plans.manufacturing import ledger, lines, reports
 from tallymill.sources.actions import side_by_side
@@ -26,8 +21,9 @@ _OPENING_BALANCE = "production"
 class LiveDefectRates(LoadJob):
     """Keep the defect rates current as complaints stream in against complete invoices and logs.
 
-    Invoices and logs are unpacked once, at the first start. Each batch of complaints is then traced
-    through them by itself, and its charges are added to the stored rates.
+    The logs are summed once, at the first start. Each batch of complaints is then traced through
+    the invoices by itself, and its charges are added to the stored rates. Keep the invoices as
+    Parquet, so that a batch reads only its own range of them.
     """
 
     inputs = ("production_logs", "invoices", "complaints")
@@ -35,7 +31,7 @@ class LiveDefectRates(LoadJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self._sales = ReplacedTable(spark, self.path("sale_lines"), SALE_LINES_SCHEMA)
+        self._invoices: DataFrame | None = None
         self._batches = ReplacedTable(spark, self.path("batches"), ledger.BATCH_TOTALS_SCHEMA)
         self._rates = MergedTable(
             spark, self.path("rates"), f"{ledger.LEDGER_SCHEMA}, defect_percent double"
@@ -45,16 +41,17 @@ class LiveDefectRates(LoadJob):
         return self._rates.read().select(*ledger.UNIT_ITEM, "complaints_by_cust", "defect_percent")
 
     def prepare(self, logs: DataFrame, invoices: DataFrame) -> None:
-        """Unpack the complete inputs and store the rates before any complaint, if not done yet."""
+        """Take the complete inputs before any `apply`, and store the opening rates if new."""
+        self._invoices = invoices
         if self._rates.has_applied(_OPENING_BALANCE):
             return
-        store_sales = partial(self._sales.replace, citable_sales(invoices))
-        Output(self.spark, self.store).produce(store_sales, **lines.rejected_inputs(logs, invoices))
-        self._batches.replace(ledger.batch_totals(lines.production_lines(logs)))
+        store = partial(self._batches.replace, ledger.batch_totals(lines.production_lines(logs)))
+        Output(self.spark, self.store).produce(store, **lines.rejected_inputs(logs, invoices))
         self._add(_OPENING_BALANCE, self._batches.read())
 
     def apply(self, load: int, complaints: DataFrame) -> None:
-        matches = match_complaints(self._sales.read(), ledger.complaint_counts(complaints))
+        citable = self._invoices.where(in_range_of(complaints, "invoice_id"))
+        matches = ledger.complained_sales(citable, complaints)
         logged = self._batches.read().select(*ledger.UNIT_BATCH_ITEM)
         self._add(load, skew_join(logged, ledger.batch_charges(matches), ledger.BATCH_ITEM))
 
@@ -80,7 +77,7 @@ class LiveComplaintMatches(LoadJob):
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         self._matcher = ComplaintMatcher(spark, store)
-        self._matches = LoadTable(spark, self.path("matches"), SALE_LINES_SCHEMA)
+        self._matches = LoadTable(spark, self.path("matches"), ledger.MATCHES_SCHEMA)
 
     def read(self) -> DataFrame:
         return self._matches.read()

@@ -4,7 +4,10 @@ import pytest
 
 from tallymill.catalog import BATCH_JOBS, STORED_JOBS
 from tallymill.cli import main
-from tests.support import assert_rows, write_lines
+from tallymill.plans.manufacturing.expected_sql import DEFECT_RATES_SQL
+from tallymill.sources.files import write_table, write_tsv
+from tallymill.sources.tables import read_table
+from tests.support import assert_matches_sql, assert_rows, write_lines
 
 
 def test_help_lists_every_job(capsys):
@@ -59,3 +62,15 @@ def test_a_stored_job_takes_in_what_has_arrived(spark, tmp_path):
         assert main(command) == 0
     users = spark.read.parquet(f"{tmp_path}/store/users").where("bucket_of_2 < 2")
     assert_rows(users.select("user_id", "visits", "avg_time_spent"), [(1, 2, 15.0)])
+
+
+@pytest.mark.parametrize("options", [["--parquet"], ["--multiline"]], ids=["parquet", "tsv"])
+def test_a_stream_runs_against_complete_inputs(spark, odd_data, tmp_path, options):
+    folders = {name: f"{tmp_path}/{name}" for name in STORED_JOBS["stream_defect_rates"].inputs}
+    write = write_table if "--parquet" in options else write_tsv
+    for name, folder in folders.items():
+        write(read_table(spark, odd_data, name), folder)
+    locations = [*folders.values(), f"{tmp_path}/store", "--save", f"{tmp_path}/result"]
+    assert main(["stream_defect_rates", *locations, *options]) == 0
+    rates = spark.read.parquet(f"{tmp_path}/result").drop("complaints_by_cust")
+    assert_matches_sql(rates.withColumnRenamed("item", "items"), DEFECT_RATES_SQL, odd_data)
