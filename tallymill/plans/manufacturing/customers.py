@@ -13,6 +13,7 @@ from tallymill.sources.folders import materialize
 
 def complaint_rates(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
     """The share of each customer's sale lines that drew a complaint, beside that of their group."""
+    # Complained lines are stacked under all lines, so that one aggregate counts both kinds.
     customers = materialize(
         stack(sale_lines(invoices), complained_sales(invoices, complaints))
         .where(F.col("customer_id").isNotNull())
