@@ -1,8 +1,11 @@
 """The jobs that can be run from the command line."""
 
+from collections.abc import Callable
+from types import ModuleType
+
 from tallymill.incremental.audience import StoredRunningAverage
 from tallymill.incremental.manufacturing import StoredDefectLedger
-from tallymill.incremental.orders import StoredOrderItems
+from tallymill.incremental.orders import StoredChannelSales, StoredOrderHistory, StoredOrderItems
 from tallymill.incremental.ratings import StoredRatings
 from tallymill.incremental.weblog import StoredDailyShares, StoredRequests
 from tallymill.models import jobs as models
@@ -32,19 +35,26 @@ _JOB_MODULES = (
     models,
 )
 
-# Every public function that a jobs module defines takes a session and returns a DataFrame.
-BATCH_JOBS = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in vars(module).items()
-    if getattr(job, "__module__", None) == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The modules' own public functions. Each takes a session and returns a DataFrame."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if getattr(job, "__module__", None) == module.__name__ and not name.startswith("_")
+    }
+
+
+BATCH_JOBS = jobs_of(*_JOB_MODULES)
 
 STORED_JOBS = {
     "access_log_load": StoredRequests,
     "api_daily_share_refresh": StoredDailyShares,
     "ratings_upsert": StoredRatings,
     "order_items_upsert": StoredOrderItems,
+    "channel_sales_refresh": StoredChannelSales,
+    "order_change_history": StoredOrderHistory,
     "defect_ledger_incremental": StoredDefectLedger,
     "running_avg_backfill": StoredRunningAverage,
     "stream_api_method_share": LiveMethodShares,

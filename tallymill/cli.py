@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +17,16 @@ from tallymill.sources.output import RejectedInputError
 from tallymill.sources.tables import SCHEMAS
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name, and return the exit status."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
+    """Run the one of the `jobs` that the arguments name, and return the exit status."""
+    jobs = jobs or {**BATCH_JOBS, **STORED_JOBS}
+    arguments = _parser(jobs).parse_args(argv)
     spark = build_session()
     try:
         if arguments.job in STORED_JOBS:
             result = _run_stored_job(spark, arguments)
         else:
-            job = BATCH_JOBS[arguments.job]
+            job = jobs[arguments.job]
             result = job(spark, **_values_for(job, arguments))
     except RejectedInputError as error:
         print(error, file=sys.stderr)
@@ -44,26 +45,25 @@ def _run_stored_job(spark: SparkSession, arguments: argparse.Namespace) -> DataF
     ]
     if not arguments.every:
         return job.catch_up(*tables)
-    job.start(*tables, every=arguments.every)
-    spark.streams.awaitAnyTermination()
+    job.start(*tables, every=arguments.every).awaitTermination()
     return job.read()
 
 
 def _open_input(
     spark: SparkSession, arguments: argparse.Namespace, name: str, is_complete: bool
 ) -> DataFrame:
-    folder, multiline, parquet = getattr(arguments, name), arguments.multiline, arguments.parquet
+    folder, parquet = getattr(arguments, name), arguments.parquet
     if not is_complete:
-        return stream_input(spark, name, folder, arguments.files_per_batch, multiline, parquet)
+        return stream_input(spark, name, folder, arguments.files_per_batch, parquet)
     if parquet:
         return spark.read.schema(SCHEMAS[name]).parquet(folder)
-    return read_tsv(spark, folder, SCHEMAS[name], multiline)
+    return read_tsv(spark, folder, SCHEMAS[name])
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description=tallymill.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in {**BATCH_JOBS, **STORED_JOBS}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.split("\n")[0], description=description
@@ -85,7 +85,6 @@ def _add_arrival_arguments(command: argparse.ArgumentParser, inputs: Sequence[st
     command.add_argument("--every", help='keep running, with a batch every "1 minute", say')
     command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     command.add_argument("--parquet", action="store_true", help="the files are Parquet, not raw")
-    command.add_argument("--multiline", action="store_true", help="TSV values may hold line breaks")
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -101,6 +100,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
+    elif parameter.name == "output_dir":
+        # From Python the result can still be used; here it would end with the application.
+        command.add_argument(flag, required=True, help="the folder for results and rejected rows")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:

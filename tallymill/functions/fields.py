@@ -5,6 +5,7 @@ raises on bad text, whatever the session's ANSI setting: what cannot be read is
 """
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,6 +87,11 @@ def unwrap(text: Column, width: int = 1) -> Column:
     return F.substring(text, width + 1, F.length(text) - 2 * width)
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z, and no other letters, in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def prefix_group(text: Column, width: int = 1) -> Column:
     """The group that an id belongs to: its first code points, case and spaces kept."""
     return F.substring(text, 1, width)

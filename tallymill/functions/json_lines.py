@@ -19,22 +19,27 @@ _STRICT = {
 }
 _STRING_LITERAL = r'"([^"\\]*(?:\\.[^"\\]*)*+)"'
 _STRING_MARK = "s"
+# All from the end of the last match, with strings taken whole, up to a number that is a value.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
+)
 
 
-def _sole_object(line: Column, shape: DataType, seal_field: str) -> Column:
+def _sole_object(line: Column, shape: DataType) -> Column:
     """The line's object in the given shape; null unless the line is one object and nothing else.
 
     Spark's parser stops after the first value and ignores what follows. So the line is parsed as
     the first element of an array whose second element, the seal, is reached only if nothing
     follows. The parser also reads on after a broken value, which shows only in the corrupt record.
     """
-    opening, closing = f'{{"{_SEAL}":[', f',{{"{seal_field}":"{_SEAL}"}}]}}'
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":"{_SEAL}"}}]}}'
     wrapper = StructType().add(_SEAL, ArrayType(shape)).add(_CORRUPT, StringType())
     parsed = F.from_json(F.concat(F.lit(opening), line, F.lit(closing)), wrapper, _STRICT)
 
     def unsealed(wrapped: Column) -> Column:
         values = wrapped[_SEAL]
-        is_sealed = (F.size(values) == 2) & (F.get(values, 1)[seal_field] == _SEAL)
+        is_sealed = (F.size(values) == 2) & (F.get(values, 1)[_SEAL] == _SEAL)
         return F.when(wrapped[_CORRUPT].isNull() & is_sealed, F.get(values, 0))
 
     return with_value(parsed, unsealed)
@@ -44,10 +49,26 @@ def text_fields(line: Column, names: Sequence[str]) -> Column:
     """A struct of the named fields as text, or null if the line is no JSON object.
 
     Names are case-sensitive and the last duplicate wins. An absent field is null, and a value that
-    is not a string reads as its JSON text.
+    is not a string reads as its JSON text, without blanks between tokens and with numbers as
+    written.
     """
+    # The parser would turn 1.50 into 1.5, so numbers pass through it as marked strings.
+    protected = F.regexp_replace(line, _UP_TO_NUMBER, f'$1"<{_SEAL}$2{_SEAL}>"')
     shape = StructType([StructField(name, StringType()) for name in names])
-    return _sole_object(line, shape, names[0])
+    # Spark could not tell names apart that differ only in case, so fields are taken by position.
+    numbered = StructType([StructField(f"_{place}", StringType()) for place in range(len(names))])
+    seal = StructField(_SEAL, StringType())
+
+    def restored(text: Column) -> Column:
+        unmarked = F.regexp_replace(text, f'"?<{_SEAL}|{_SEAL}>"?', "")
+        return F.when(text.contains(_SEAL), unmarked).otherwise(text)
+
+    return with_value(
+        _sole_object(protected, StructType([*shape, seal])).cast(StructType([*numbered, seal])),
+        lambda found: F.when(
+            found.isNotNull(), F.struct(*(restored(found[n]) for n in numbered.names))
+        ),
+    ).cast(shape)
 
 
 def field_kinds(line: Column) -> Column:
@@ -58,7 +79,7 @@ def field_kinds(line: Column) -> Column:
     """
     # Read as text, 7 and "7" would look alike, so every string is given a first letter of its own.
     marked = F.regexp_replace(line, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    fields = F.map_entries(_sole_object(marked, MapType(StringType(), StringType()), "seal"))
+    fields = F.map_entries(_sole_object(marked, MapType(StringType(), StringType())))
     return F.transform(last_per_key(fields), _described_field)
 
 

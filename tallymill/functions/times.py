@@ -11,7 +11,8 @@ DAY = 24 * HOUR
 _MICROS = 1_000_000
 
 _DAY_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_INSTANT_PATTERN = _DAY_PATTERN + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}Z"
+_SECOND_PATTERN = _DAY_PATTERN + "T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_INSTANT_PATTERN = _SECOND_PATTERN + r"\.[0-9]{6}Z"
 
 
 def parse_day(text: Column) -> Column:
@@ -24,6 +25,11 @@ def parse_instant(text: Column) -> Column:
     return F.when(matches(text, _INSTANT_PATTERN), text.try_cast("timestamp_ltz"))
 
 
+def parse_whole_second(text: Column) -> Column:
+    """The real instant written exactly as `2025-03-03T15:23:20Z`; otherwise null."""
+    return F.when(matches(text, f"{_SECOND_PATTERN}Z"), text.try_cast("timestamp_ltz"))
+
+
 def floor_time(instant: Column, seconds: int) -> Column:
     """The start of the period of `seconds` that holds the instant."""
     micros = F.unix_micros(instant)

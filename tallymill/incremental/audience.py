@@ -1,6 +1,8 @@
 """The site's cumulative average time spent as a stored table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.summaries import sum_by
@@ -11,8 +13,8 @@ from tallymill.plans.audience.visits import (
     visit_day,
     visit_totals,
 )
-from tallymill.sources.output import rejected
-from tallymill.sources.stored import MergedTable
+from tallymill.sources.output import checked
+from tallymill.sources.stored import StoredTable
 from tallymill.streaming.job import LoadJob
 
 
@@ -24,17 +26,17 @@ class StoredRunningAverage(LoadJob):
 
     inputs = ("site_visits",)
 
-    def __init__(self, spark: SparkSession, store: str):
-        super().__init__(spark, store)
-        schema = f"visit_day date, {VISIT_SUMS_SCHEMA}, running_avg double"
-        self._days = MergedTable(spark, self.path("days"), schema)
+    @cached_property
+    def _days(self) -> StoredTable:
+        return self._table("days", f"visit_day date, {VISIT_SUMS_SCHEMA}, running_avg double")
 
     def read(self) -> DataFrame:
         return self._days.read().select("visit_day", "visits", "running_avg")
 
-    def apply(self, load: int, visits: DataFrame) -> None:
-        undated = rejected(visits, F.when(visit_day().isNull(), "no_date"))
-        self._quarantine(load, undated, "site_visits")
+    def _checked(self, name: str, rows: DataFrame) -> DataFrame:
+        return checked(rows, F.when(visit_day().isNull(), "no_date"))
+
+    def _store(self, load: int, visits: DataFrame) -> None:
         self._days.merge(load, visit_totals(dated_visits(visits), "visit_day"), _revised_days)
 
 

@@ -1,62 +1,67 @@
 """The defect ledger as a stored table."""
 
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallymill.incremental.matching import ComplaintMatcher
-from tallymill.operators.joins import in_range_of, skew_join
+from tallymill.incremental.matching import MatchingJob
+from tallymill.operators.joins import skew_join
 from tallymill.operators.summaries import stack, sum_by
 from tallymill.plans.manufacturing import ledger, lines
 from tallymill.plans.manufacturing.ledger import BATCH_ITEM, UNIT_BATCH_ITEM, UNIT_ITEM
-from tallymill.sources.actions import side_by_side
-from tallymill.sources.stored import LoadTable, MergedTable
-from tallymill.streaming.job import LoadJob
+from tallymill.sources.actions import cached, side_by_side
+from tallymill.sources.stored import StoredTable
 
 
-class StoredDefectLedger(LoadJob):
+class StoredDefectLedger(MatchingJob):
     """Keep the defect ledger current as production logs, invoices and complaints arrive.
 
-    A complaint counts as soon as it, its invoice and a log of its batch are all there. Only what a
-    load adds is worked out; earlier loads are looked up, but never unpacked or charged again.
+    A complaint counts as soon as it, its invoice and a log of its batch are all there. A load looks
+    up only its own invoices and batches, and appends what it adds to each unit's totals.
     """
 
     inputs = ("production_logs", "invoices", "complaints")
 
-    def __init__(self, spark: SparkSession, store: str):
-        super().__init__(spark, store)
-        self._matcher = ComplaintMatcher(spark, store)
-        self._charges = LoadTable(
-            spark, self.path("charges"), "batch_id string, item string, complaints_count bigint"
-        )
-        self._logged = LoadTable(
-            spark, self.path("logged"), "production_unit_id string, batch_id string, item string"
-        )
-        self._ledger = MergedTable(spark, self.path("ledger"), ledger.LEDGER_SCHEMA)
+    @cached_property
+    def _charges(self) -> StoredTable:
+        schema = "batch_id string, item string, complaints_count bigint"
+        return self._table("charges", schema, F.col("batch_id"), partial(sum_by, keys=BATCH_ITEM))
+
+    @cached_property
+    def _logged(self) -> StoredTable:
+        schema = "production_unit_id string, batch_id string, item string"
+        return self._table("logged", schema, F.col("batch_id"))
+
+    @cached_property
+    def _ledger(self) -> StoredTable:
+        key, add_up = F.col("production_unit_id"), partial(sum_by, keys=UNIT_ITEM)
+        return self._table("ledger", ledger.LEDGER_SCHEMA, key, add_up)
 
     def read(self) -> DataFrame:
         return self._ledger.read()
 
-    def apply(self, load: int, logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> None:
-        totals = ledger.batch_totals(lines.production_lines(logs))
-        nearby = in_range_of(logs, "batch_id")
-        chargeable = totals.select(*UNIT_BATCH_ITEM).dropna(subset=["batch_id"])
-        first_logged = chargeable.subtract(self._logged.before(load).where(nearby))
-
-        def store_charges() -> None:
-            matches = self._matcher.add(load, invoices, complaints)
-            self._charges.put(load, ledger.batch_charges(matches))
-
-        side_by_side(
-            self.spark,
-            store_charges,
-            partial(self._logged.put, load, first_logged),
-            partial(self._quarantine, load, lines.rejected_production(logs), "production_logs"),
-            partial(self._quarantine, load, lines.rejected_invoices(invoices), "invoices"),
-        )
-        # A unit pays a batch's whole history when it first logs it, and new charges after that.
-        history = sum_by(self._charges.before(load + 1).where(nearby), BATCH_ITEM)
-        newcomers = skew_join(self._logged.of_load(load), history, BATCH_ITEM)
-        others = skew_join(self._logged.before(load), self._charges.of_load(load), BATCH_ITEM)
-        changes = ledger.unit_ledger(stack(totals, newcomers, others))
-        self._ledger.merge(load, changes, lambda rows: sum_by(rows, UNIT_ITEM))
+    def _store(
+        self, load: int, logs: DataFrame, invoices: DataFrame, complaints: DataFrame
+    ) -> None:
+        with (
+            cached(ledger.batch_totals(lines.production_lines(logs))) as totals,
+            cached(ledger.batch_charges(self._new_matches(invoices, complaints))) as charges,
+        ):
+            logged = self._logged.read(near=stack(totals, charges))
+            first_logged = (
+                totals.select(*UNIT_BATCH_ITEM)
+                .dropna(subset="batch_id")
+                .subtract(logged)
+            )
+            # A unit pays a batch's whole history when it first logs it, and new charges after that.
+            history = sum_by(stack(self._charges.read(near=totals), charges), BATCH_ITEM)
+            newcomers = skew_join(first_logged, history, BATCH_ITEM)
+            others = skew_join(logged, charges, BATCH_ITEM)
+            self._ledger.append(load, ledger.unit_ledger(stack(totals, newcomers, others)))
+            side_by_side(
+                self.spark,
+                partial(self._charges.append, load, charges.dropna(subset="batch_id")),
+                partial(self._logged.append, load, first_logged),
+            )
+        self._keep(load, invoices, complaints)

@@ -1,38 +1,52 @@
 """Matching complaints with invoices when both keep arriving."""
 
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallymill.operators.joins import in_range_of
 from tallymill.plans.manufacturing.ledger import complained_sales
+from tallymill.plans.manufacturing.lines import checked_input
 from tallymill.sources.actions import side_by_side
-from tallymill.sources.stored import LoadTable
+from tallymill.sources.stored import StoredTable
 from tallymill.sources.tables import SCHEMAS
+from tallymill.streaming.job import LoadJob
 
 
-class ComplaintMatcher:
-    """Finds each pair of a complaint and its sale line once, in the load that completes it.
+class MatchingJob(LoadJob):
+    """A job that finds each pair of a complaint and its sale line in the load that completes it.
 
     Either side may wait for any time, so both are kept for good. A stream-stream join would keep
-    them as executor state, with all rows of a hot invoice in one task. Here they are Parquet
-    tables, and an invoice is unpacked only when a complaint names it.
+    them as executor state, with all rows of a hot invoice in one task. Here they are tables sorted
+    by invoice, and a load opens only the files that its own invoice ids fall in.
     """
 
-    def __init__(self, spark: SparkSession, store: str):
-        self._spark = spark
-        self._invoices = LoadTable(spark, f"{store}/invoices", SCHEMAS["invoices"])
-        self._complaints = LoadTable(spark, f"{store}/complaints", SCHEMAS["complaints"])
+    @cached_property
+    def _invoices(self) -> StoredTable:
+        return self._table("invoices", SCHEMAS["invoices"], F.col("invoice_id"))
 
-    def add(self, load: int, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
-        """Keep a load, and return the sale lines with their number of new `complaint_rows`."""
+    @cached_property
+    def _complaints(self) -> StoredTable:
+        return self._table("complaints", SCHEMAS["complaints"], F.col("invoice_id"))
+
+    def _checked(self, name: str, rows: DataFrame) -> DataFrame:
+        return checked_input(name, rows)
+
+    def _new_matches(self, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
+        """The sale lines with their number of new `complaint_rows`, until the load is kept."""
+        invoices, complaints = _identified(invoices), _identified(complaints)
+        citable = self._invoices.read(near=complaints).unionByName(invoices)
+        waiting = self._complaints.read(near=invoices)
+        return complained_sales(citable, complaints).union(complained_sales(invoices, waiting))
+
+    def _keep(self, load: int, invoices: DataFrame, complaints: DataFrame) -> None:
+        """Keep a load for later ones to match, once all that its own matches change is stored."""
         side_by_side(
-            self._spark,
-            partial(self._invoices.put, load, invoices),
-            partial(self._complaints.put, load, complaints),
+            self.spark,
+            partial(self._invoices.append, load, _identified(invoices)),
+            partial(self._complaints.append, load, _identified(complaints)),
         )
-        new_invoices, new_complaints = self._invoices.of_load(load), self._complaints.of_load(load)
-        citable = self._invoices.before(load + 1).where(in_range_of(new_complaints, "invoice_id"))
-        waiting = self._complaints.before(load).where(in_range_of(new_invoices, "invoice_id"))
-        fresh = complained_sales(citable, new_complaints)
-        return fresh.unionByName(complained_sales(new_invoices, waiting))
+
+
+def _identified(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("invoice_id").isNotNull())

@@ -1,48 +1,122 @@
-"""The products of current orders as a stored table."""
+"""Stored tables made from JSON order files, in which an order may be sent again and again."""
+
+from functools import cached_property, partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.product_lists import PRODUCT_SCHEMA
-from tallymill.operators.joins import in_range_of
-from tallymill.plans.orders import items, versions
+from tallymill.operators.joins import skew_join
+from tallymill.operators.ranking import greatest_per_key
+from tallymill.operators.summaries import sum_by
+from tallymill.plans.orders import channels, feed, history, items, versions
 from tallymill.sources.actions import cached
-from tallymill.sources.stored import MergedTable, Partitioning
+from tallymill.sources.folders import scratch_scope
+from tallymill.sources.stored import ROWS_PER_FILE, StoredTable
 from tallymill.streaming.job import LoadJob
 
 
-class StoredOrderItems(LoadJob):
+class OrderVersionsJob(LoadJob):
+    """A job on versions of orders. It takes those with an id that the lenient split accepts."""
+
+    inputs = ("order_feed",)
+    # The fields that the job needs besides the standard ones.
+    further_fields: ClassVar[tuple[str, ...]] = ()
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str,
+        fail_on_rejects: bool = False,
+        rows_per_file: int = ROWS_PER_FILE,
+        schema: str = feed.ORDER_SCHEMA,
+    ):
+        super().__init__(spark, store, fail_on_rejects, rows_per_file)
+        self.schema = schema
+
+    def _checked(self, name: str, rows: DataFrame) -> DataFrame:
+        return versions.identified_orders(rows, self.schema, self.further_fields)
+
+    def _rejected(self, rows: DataFrame) -> DataFrame:
+        return items.rejected_lines(rows)
+
+
+class StoredOrderItems(OrderVersionsJob):
     """Merge order files into a table of ordered products, where a resent order replaces the old.
 
     An order's products are stored together in one nested column, so a new version deletes all the
     products of the old one, however many it had. The line is kept to settle later ties.
-
-    An order stays in the partition of the load that first brought it. Orders are resent within
-    days, so a load rewrites a few recent partitions and leaves the rest of the history alone.
     """
 
-    inputs = ("order_feed",)
-
-    def __init__(self, spark: SparkSession, store: str):
-        super().__init__(spark, store)
-        self._orders = MergedTable(
-            spark,
-            self.path("orders"),
+    @cached_property
+    def _orders(self) -> StoredTable:
+        schema = (
             "order_id string, session_id string, updated_at string, line string, "
-            f"products array<struct<position int, {PRODUCT_SCHEMA}>>, first_load bigint",
-            Partitioning.by_value("first_load", gather=False),
+            f"products array<struct<position int, {PRODUCT_SCHEMA}>>"
         )
+        return self._table("orders", schema, F.col("order_id"), versions.current_versions)
 
     def read(self) -> DataFrame:
         products = self._orders.read().select("*", F.inline("products"))
         return products.select(*versions.CURRENT_ITEM_COLUMNS)
 
-    def apply(self, load: int, lines: DataFrame) -> None:
-        self._orders.publish_staged()
-        with cached(versions.identified_orders(lines)) as checked:
-            self._quarantine(load, items.rejected_lines(checked), "order_feed")
-            arrived = items.accepted_orders(checked)
-            known = self._orders.read().where(in_range_of(arrived, "order_id"))
-            placed = arrived.join(known.select("order_id", "first_load"), "order_id", "left")
-            changes = items.with_nested_products(placed.fillna({"first_load": load}))
-            self._orders.merge(load, changes, versions.current_versions)
+    def _store(self, load: int, orders: DataFrame) -> None:
+        self._orders.append(load, items.with_nested_products(orders))
+
+
+class StoredChannelSales(OrderVersionsJob):
+    """Keep daily sales and shipping fees per channel current, taking back what is replaced.
+
+    What each order's current version added is kept beside the sales. A load looks up its own orders
+    there, and rewrites only the days that they enter or leave. The `schema` may be `infer`.
+    """
+
+    further_fields = channels.FIELDS
+
+    @cached_property
+    def _orders(self) -> StoredTable:
+        schema = f"order_id string, updated_at string, line string, {channels.SALES_SCHEMA}"
+        return self._table("orders", schema, F.col("order_id"), versions.current_versions)
+
+    @cached_property
+    def _sales(self) -> StoredTable:
+        schema = f"{channels.SALES_SCHEMA}, magnitudes array<bigint>"
+        return self._table("sales", schema, F.unix_date("sales_day"), file_per_key=True)
+
+    def read(self) -> DataFrame:
+        return sum_by(self._sales.read().drop("magnitudes"), channels.DAY_CHANNEL)
+
+    def _store(self, load: int, orders: DataFrame) -> None:
+        with cached(versions.current_versions(channels.order_sales(orders))) as arrived:
+            stored = self._orders.read(near=arrived).join(arrived, "order_id", "left_semi")
+            current = versions.current_versions(stored.unionByName(arrived))
+            with cached(channels.sales_changes(stored, current)) as changes:
+                self._sales.merge(load, changes, channels.summed_sales)
+            self._orders.append(load, arrived)
+
+
+class StoredOrderHistory(OrderVersionsJob):
+    """Keep every version of every order, with when it held and the pieces it added and removed.
+
+    A load works out anew the history of its own orders only, so a late version is fitted between
+    the stored ones. The rows that this changes are appended as revisions.
+    """
+
+    @cached_property
+    def _history(self) -> StoredTable:
+        latest = partial(greatest_per_key, keys=["order_id", "version"], order_by=["revision"])
+        return self._table(
+            "history", f"{history.SCHEMA}, revision bigint", F.col("order_id"), latest
+        )
+
+    def read(self) -> DataFrame:
+        return self._history.read().drop("line", "basket", "revision")
+
+    def _store(self, load: int, orders: DataFrame) -> None:
+        arrived, ids = history.baskets(orders), orders.select("order_id").distinct()
+        stored = skew_join(self._history.read(near=ids), ids, ["order_id"], "left_semi")
+        with scratch_scope():
+            revised = history.changes(stored.select(*arrived.columns).union(arrived).distinct())
+            fresh = revised.subtract(stored.select(*revised.columns))
+            self._history.append(load, fresh.withColumn("revision", F.lit(load)))

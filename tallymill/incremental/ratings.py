@@ -1,42 +1,34 @@
 """Current ratings as a stored table."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tallymill.plans.ratings.lines import (
-    RATING_KEYS,
-    RATINGS_SCHEMA,
-    RECENCY,
-    rating_fault,
-    ratings,
-)
-from tallymill.sources.actions import side_by_side
-from tallymill.sources.output import rejected
-from tallymill.sources.stored import UpsertTable
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.plans.ratings.lines import RATINGS_SCHEMA, latest_ratings, rating_fault, ratings
+from tallymill.sources.output import checked
+from tallymill.sources.stored import StoredTable
 from tallymill.streaming.job import LoadJob
 
 
 class StoredRatings(LoadJob):
     """Merge rating files into a table of each user's current rating of each movie.
 
-    An older rating that arrives later never replaces a newer one.
+    An older rating that arrives later never replaces a newer one. Any user may rate at any time, so
+    a load is appended without a lookup; reading and compaction drop the ratings that have lost.
     """
 
     inputs = ("rating_lines",)
 
-    def __init__(self, spark: SparkSession, store: str):
-        super().__init__(spark, store)
-        self._ratings = UpsertTable(
-            spark, self.path("ratings"), RATINGS_SCHEMA, RATING_KEYS, RECENCY
-        )
+    @cached_property
+    def _ratings(self) -> StoredTable:
+        return self._table("ratings", RATINGS_SCHEMA, F.col("user_id"), latest_ratings)
 
     def read(self) -> DataFrame:
         return self._ratings.read()
 
-    def apply(self, load: int, lines: DataFrame) -> None:
-        side_by_side(
-            self.spark,
-            partial(self._ratings.upsert, load, ratings(lines)),
-            partial(self._quarantine, load, rejected(lines, rating_fault()), "rating_lines"),
-        )
+    def _checked(self, name: str, rows: DataFrame) -> DataFrame:
+        return checked(rows, rating_fault())
+
+    def _store(self, load: int, lines: DataFrame) -> None:
+        self._ratings.append(load, ratings(lines))

@@ -1,59 +1,59 @@
 """Stored tables made from load-balancer logs."""
 
-from collections.abc import Mapping
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.operators.summaries import sum_by
 from tallymill.plans.weblog import entries, usage
-from tallymill.sources.output import rejected
-from tallymill.sources.stored import MergedTable, Partitioning, StoredTable
-from tallymill.streaming.job import LoadJob, StreamJob
+from tallymill.sources.actions import cached
+from tallymill.sources.output import checked
+from tallymill.sources.stored import DailyLog, StoredTable
+from tallymill.streaming.job import LoadJob
 
 
-class StoredRequests(StreamJob):
-    """Load log files into a typed request table with a folder per day. No file is loaded twice."""
+class RequestJob(LoadJob):
+    """A job on log lines, which rejects those that are no request."""
 
     inputs = ("access_log",)
 
+    def _checked(self, name: str, rows: DataFrame) -> DataFrame:
+        return checked(rows, entries.request_fault())
+
+
+class StoredRequests(RequestJob):
+    """Load log files into a typed request table with a folder per day. No file is loaded twice."""
+
+    @cached_property
+    def _requests(self) -> DailyLog:
+        return DailyLog(self.spark, self.path("requests"), entries.REQUESTS_SCHEMA, "request_day")
+
     def read(self) -> DataFrame:
-        return StoredTable(self.spark, self.path("requests"), entries.REQUESTS_SCHEMA).read()
+        return self._requests.read()
 
-    def _writers(self, lines: DataFrame) -> Mapping[str, DataStreamWriter]:
-        requests, rejects = entries.requests(lines), rejected(lines, entries.request_fault())
-        return {
-            "requests": self._appender(requests, "requests").partitionBy("request_day"),
-            "rejects": self._appender(rejects, "rejects/access_log"),
-        }
+    def _store(self, load: int, lines: DataFrame) -> None:
+        self._requests.put(load, entries.requests(lines))
 
 
-class StoredDailyShares(LoadJob):
+class StoredDailyShares(RequestJob):
     """Keep each day's API shares current. A load rewrites only the days that it has lines of."""
 
-    inputs = ("access_log",)
-
-    def __init__(self, spark: SparkSession, store: str):
-        super().__init__(spark, store)
-        self._shares = MergedTable(
-            spark,
-            self.path("daily_shares"),
-            "request_day date, endpoint string, method string, requests bigint, percentage double",
-            Partitioning.by_value("request_day"),
+    @cached_property
+    def _shares(self) -> StoredTable:
+        schema = (
+            "request_day date, endpoint string, method string, requests bigint, percentage double"
         )
+        return self._table("daily_shares", schema, F.unix_date("request_day"), file_per_key=True)
 
     def read(self) -> DataFrame:
         # The requests that are no API calls are stored under null, to keep each day's total.
         return self._shares.read().where(F.col("endpoint").isNotNull())
 
-    def apply(self, load: int, lines: DataFrame) -> None:
-        changes = (
-            entries.requests(lines)
-            .groupBy("request_day", usage.api_endpoint(F.col("url")))
-            .agg(F.count("*").alias("requests"))
-        )
-        self._shares.merge(load, changes, _revised_shares)
+    def _store(self, load: int, lines: DataFrame) -> None:
+        calls = entries.requests(lines).groupBy("request_day", usage.api_endpoint(F.col("url")))
+        with cached(calls.agg(F.count("*").alias("requests"))) as changes:
+            self._shares.merge(load, changes, _revised_shares)
 
 
 def _revised_shares(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.iteration import iterate
+from tallymill.operators.iteration import LoopState, iterate
 from tallymill.operators.joins import skew_join, with_totals
 from tallymill.sources.folders import materialize
 
@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond" (2014). The links never grow in number,
     and the passes needed grow only with the logarithm of a chain's length.
     """
-    downhill = materialize(
+    space = LoopState()
+    downhill = space.store(
         links.where(F.col("source") != F.col("target"))
         .select(
             F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root")
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(downhill):
-        downhill = materialize(_small_star(_large_star(downhill)))
+        downhill = space.store(_small_star(_large_star(downhill)))
     return downhill
 
 

@@ -1,10 +1,27 @@
-"""Repeating a step without letting the plan or the lineage grow."""
+"""Repeating a step without letting the plan, the lineage or the scratch space grow."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallymill.sources.folders import materialize
+from tallymill.sources.files import write_table
+from tallymill.sources.folders import discard, scratch_folder
+
+
+class LoopState:
+    """Scratch space for the state of a loop, in which each stored state frees the one before."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def store(self, state: DataFrame) -> DataFrame:
+        """Compute the state and return it as stored. The previous one can no longer be read."""
+        spark, previous = state.sparkSession, self._folder
+        self._folder = scratch_folder(spark)
+        stored = write_table(state, f"{self._folder}/rows")
+        if previous:
+            discard(spark, previous)
+        return stored
 
 
 def iterate(
@@ -15,6 +32,7 @@ def iterate(
     The steps between two stored states run as one query, in which Spark shuffles a table that they
     all join only once. A lost executor costs at most those steps.
     """
+    space = LoopState()
     for done in range(times):
-        state = step(materialize(state) if done and done % store_every == 0 else state)
+        state = step(space.store(state) if done and done % store_every == 0 else state)
     return state

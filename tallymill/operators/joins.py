@@ -46,12 +46,3 @@ def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> D
         )
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return skew_join(rows, rows.groupBy(*keys).agg(*named), keys, nulls_match=True)
-
-
-def in_range_of(rows: DataFrame, key: str) -> Column:
-    """A filter for a large table that is about to meet `rows`: its `key` lies within their range.
-
-    The bounds go to the Parquet scan. Where keys mostly rise with time, the scan then skips most of
-    the history; where they do not, it only reads more.
-    """
-    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())

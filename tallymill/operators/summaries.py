@@ -69,11 +69,10 @@ def pivot_sums(
     Empty cells are null. Without `values`, a first pass finds them, and fails if there are more
     than `spark.sql.pivotMaxValues`.
     """
-    labels = _column_labels(_pivot_values(rows, pivot) if values is None else values)
-    wide = rows.groupBy(key).pivot(pivot, list(labels)).agg(*map(F.sum, measures))
-    return wide.toDF(
-        key, *(f"{label}_{measure}" for label in labels.values() for measure in measures)
-    )
+    values = _pivot_values(rows, pivot) if values is None else list(dict.fromkeys(values))
+    labels = column_labels(sorted(values, key=lambda value: not re.fullmatch("[a-z0-9_]+", value)))
+    wide = rows.groupBy(key).pivot(pivot, values).agg(*map(F.sum, measures))
+    return wide.toDF(key, *(f"{labels[value]}_{name}" for value in values for name in measures))
 
 
 def _pivot_values(rows: DataFrame, pivot: str) -> list[str]:
@@ -84,12 +83,12 @@ def _pivot_values(rows: DataFrame, pivot: str) -> list[str]:
     return [value for (value,) in found]
 
 
-def _column_labels(values: Sequence[str]) -> Mapping[str, str]:
-    """A plain column name per value. Spark ignores case, so `Rock` beside `rock` is `Rock_2`."""
-    labels, taken = {}, set()
-    for value in sorted(values, key=lambda value: not re.fullmatch("[a-z0-9_]+", value)):
+def column_labels(values: Sequence[str], taken: Sequence[str] = ()) -> Mapping[str, str]:
+    """A plain column name per value. Spark ignores case, so `Rock` after `rock` is `Rock_2`."""
+    labels, used = {}, {name.casefold() for name in taken}
+    for value in values:
         plain = re.sub(r"\W", "_", value) or "blank"
         choices = itertools.chain([plain], (f"{plain}_{number}" for number in itertools.count(2)))
-        labels[value] = next(label for label in choices if label.casefold() not in taken)
-        taken.add(labels[value].casefold())
-    return {value: labels[value] for value in values}
+        labels[value] = next(label for label in choices if label.casefold() not in used)
+        used.add(labels[value].casefold())
+    return labels

@@ -1,5 +1,7 @@
 """Checks that reconcile the quality reports with their inputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,27 +9,34 @@ from tallymill.functions import item_maps
 from tallymill.operators.joins import skew_join
 from tallymill.operators.rows import evaluate_once
 from tallymill.operators.summaries import row_counts, stack
-from tallymill.plans.manufacturing import ledger, lines, reports
+from tallymill.plans.manufacturing import ledger, lines
 from tallymill.sources.folders import materialize
+from tallymill.sources.output import rejected
 
 # Why a complaint is lost, by the number of steps that it gets along the way to a unit.
 _LOST_AFTER_STEPS = ("unknown_invoice", "malformed_invoice", "item_not_on_invoice", "unknown_batch")
 
 
-def stage_counts(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
-    """One row with the rows and distinct keys at each stage of the reports. Null is a key value."""
-    totals = materialize(ledger.batch_totals(lines.production_lines(logs)))
-    charges = ledger.batch_charges(ledger.complained_sales(invoices, complaints))
-    unit_ledger = ledger.unit_ledger(ledger.charge_batches(totals, charges))
-    return row_counts(
+def stage_counts(
+    logs: DataFrame,
+    invoices: DataFrame,
+    complaints: DataFrame,
+    discard_order: Sequence[str] = lines.DISCARD_ORDER,
+) -> DataFrame:
+    """One row with the rows and distinct keys at each stage of the reports. Null is a key value.
+
+    Report 1 has a row per unit and item, and report 3 one per unit, whatever is charged to them.
+    """
+    unpacked = lines.production_lines(logs, discard_order)
+    made = materialize(unpacked.select(*ledger.UNIT_BATCH_ITEM).distinct())
+    counts = row_counts(
         complaint_rows=complaints,
-        units=totals.select("production_unit_id").distinct(),
-        unit_items=totals.select(*ledger.UNIT_ITEM).distinct(),
-        unit_batch_items=totals,
-        complained_batch_items=charges,
-        report1_rows=reports.defect_rates(unit_ledger),
-        report3_rows=reports.qa_detection(unit_ledger),
+        units=made.select("production_unit_id").distinct(),
+        unit_items=made.select(*ledger.UNIT_ITEM).distinct(),
+        unit_batch_items=made,
+        complained_batch_items=ledger.batch_charges(ledger.complained_sales(invoices, complaints)),
     )
+    return counts.withColumns({"report1_rows": F.col("unit_items"), "report3_rows": F.col("units")})
 
 
 def input_rejects(logs: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -36,10 +45,10 @@ def input_rejects(logs: DataFrame, invoices: DataFrame) -> DataFrame:
         F.col("items_discarded")
     )
     return stack(
-        lines.rejected_invoices(invoices).withColumns(
+        rejected(lines.checked_input("invoices", invoices)).withColumns(
             {"source": F.lit("invoices"), "raw_text": F.col("items_summary")}
         ),
-        lines.rejected_production(logs).withColumns(
+        rejected(lines.checked_input("production_logs", logs)).withColumns(
             {"source": F.lit("production_logs"), "raw_text": map_at_fault}
         ),
     ).select("source", "invoice_id", "production_unit_id", "batch_id", "reason", "raw_text")

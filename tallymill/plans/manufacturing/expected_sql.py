@@ -256,3 +256,29 @@ FROM (SELECT customer_id, left(customer_id, 1) AS customer_group, count(*) AS sa
       FROM ({_FLAGGED_SALES}) WHERE customer_id IS NOT NULL GROUP BY ALL)
 WINDOW peers AS (PARTITION BY customer_group)
 """
+
+RECONCILIATION_SQL = f"""
+WITH matched AS ({COMPLAINT_MATCHES_SQL}), parts AS (
+    SELECT item, produced_total AS produced, NULL AS discards_logged,
+           discarded_by_qa AS discards_reported FROM ({DEFECT_LEDGER_SQL})
+    UNION ALL BY NAME
+    SELECT unnest(discard_names) AS item, unnest(discards) AS discards_logged
+    FROM ({_CHECKED_LOGS}) WHERE reason IS NULL
+    UNION ALL BY NAME
+    SELECT item, quantity AS sold FROM ({SALE_LINES_SQL})
+    UNION ALL BY NAME
+    SELECT item, item_bought AS sold_reported FROM ({GROUP_ITEMS_SQL})
+    WHERE item IN ('rock', 'paper', 'scissor')
+    UNION ALL BY NAME
+    SELECT item, 1 AS matches,
+           (left(customer_id, 1) IN (SELECT customer_group FROM ({CUSTOMER_GROUPS_SQL})
+                                     WHERE number_of_complaints > 0))::INT AS matches_reported,
+           quantity AS complained,
+           if(EXISTS (FROM ({PRODUCTION_LINES_SQL}) p WHERE p.batch_id = m.batch_id
+                      AND p.item = m.item), 0, quantity) AS complained_lost
+    FROM matched m
+    UNION ALL BY NAME
+    SELECT item, complaints_by_cust AS charged FROM ({DEFECT_LEDGER_SQL})
+)
+SELECT item, coalesce(sum(COLUMNS(* EXCLUDE item)), 0)::BIGINT FROM parts GROUP BY item
+"""

@@ -1,6 +1,7 @@
 """Entry points of the manufacturing jobs."""
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators.ranking import first_rows
 from tallymill.operators.summaries import pivot_sums
 from tallymill.plans.manufacturing import audits, batches, customers, ledger, lines, reports, units
-from tallymill.sources.files import read_tsv, write_table
+from tallymill.plans.manufacturing.lines import DISCARD_ORDER
+from tallymill.plans.manufacturing.reconciliation import reconcile
+from tallymill.sources.actions import side_by_side
+from tallymill.sources.files import REASON, read_tsv, write_table
 from tallymill.sources.folders import materialize
-from tallymill.sources.output import Output
+from tallymill.sources.output import Output, accepted, rejected
 from tallymill.sources.tables import SCHEMAS, read_table, read_tables
 from tallymill.sources.views import inline_table
 
@@ -21,6 +25,29 @@ PRICES = (("rock", 300), ("paper", 50), ("scissor", 700))
 PRICES_SCHEMA = "item string, cents bigint"
 
 
+def _from_tsv(
+    output: Output, discard_order: Sequence[str] = DISCARD_ORDER, **paths: str
+) -> list[DataFrame]:
+    """The usable rows of the named TSV inputs, after the others have been quarantined.
+
+    Each input is read and checked once, into a scratch table that serves both.
+    """
+
+    def ingest(name: str) -> DataFrame:
+        rows = read_tsv(output.spark, paths[name], SCHEMAS[name])
+        stored = materialize(lines.checked_input(name, rows, discard_order))
+        output.quarantine(rejected(stored), name)
+        return accepted(stored)
+
+    return side_by_side(output.spark, *(partial(ingest, name) for name in paths))
+
+
+def _tsv_paths(data_dir: str, tsv_files: Sequence[str]) -> dict[str, str]:
+    return {
+        name: posixpath.join(data_dir, file) for name, file in zip(INPUTS, tsv_files, strict=True)
+    }
+
+
 def quality_reports_run(
     spark: SparkSession,
     production_path: str,
@@ -28,33 +55,52 @@ def quality_reports_run(
     complaints_path: str,
     output_dir: str,
     fail_on_rejects: bool = False,
-    multiline: bool = False,
+    discard_order: Sequence[str] = DISCARD_ORDER,
+    products: Sequence[str] = reports.PRODUCTS,
+    count_from_item: str = reports.COUNTING_ITEM,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Turn the three TSV inputs into the three CSV reports, and return what the files hold.
 
-    Every folder is overwritten whole, so running again after any failure is safe.
+    Units list their discards in `discard_order`. Report 2 shows the `products`, and the complaints
+    of groups that bought `count_from_item`. With `in_parts`, many tasks write a report as sorted
+    files. Every folder is overwritten whole, so running again after any failure is safe.
     """
-    paths = (production_path, invoices_path, complaints_path)
-    logs, invoices, complaints = (
-        read_tsv(spark, path, SCHEMAS[name], multiline) for name, path in zip(INPUTS, paths)
-    )
+    paths = dict(zip(INPUTS, (production_path, invoices_path, complaints_path)))
     output = Output(spark, output_dir, fail_on_rejects)
-    write = partial(reports.write_all, logs, invoices, complaints, output)
-    return output.produce(write, **lines.rejected_inputs(logs, invoices))
+    options = reports.Options(discard_order, products, count_from_item, in_parts)
+    return reports.write_all(*_from_tsv(output, discard_order, **paths), output, options)
 
 
-def explode_sales(
+def quality_reconciliation_run(
     spark: SparkSession,
+    production_path: str,
     invoices_path: str,
+    complaints_path: str,
     output_dir: str,
     fail_on_rejects: bool = False,
-    multiline: bool = False,
+    discard_order: Sequence[str] = DISCARD_ORDER,
+    products: Sequence[str] = reports.PRODUCTS,
+    count_from_item: str = reports.COUNTING_ITEM,
+) -> DataFrame:
+    """Audit the reports: per item, what the TSV inputs hold and what is counted, lost or charged.
+
+    Give it the files and options of the reports. It overwrites the table `reconciliation`.
+    """
+    paths = dict(zip(INPUTS, (production_path, invoices_path, complaints_path)))
+    output = Output(spark, output_dir, fail_on_rejects)
+    options = reports.Options(discard_order, products, count_from_item)
+    audit = reconcile(*_from_tsv(output, discard_order, **paths), options)
+    return write_table(audit, output.path("reconciliation"))
+
+
+def explode_sales(
+    spark: SparkSession, invoices_path: str, output_dir: str, fail_on_rejects: bool = False
 ) -> DataFrame:
     """Unpack TSV invoices into the table `sale_lines`, with one row per sold item."""
-    invoices = read_tsv(spark, invoices_path, SCHEMAS["invoices"], multiline)
     output = Output(spark, output_dir, fail_on_rejects)
-    write = partial(write_table, lines.sale_lines(invoices), output.path("sale_lines"))
-    return output.produce(write, invoices=lines.rejected_invoices(invoices))
+    (invoices,) = _from_tsv(output, invoices=invoices_path)
+    return write_table(lines.sale_lines(invoices), output.path("sale_lines"))
 
 
 def explode_production(
@@ -62,47 +108,100 @@ def explode_production(
     production_path: str,
     output_dir: str,
     fail_on_rejects: bool = False,
-    multiline: bool = False,
+    discard_order: Sequence[str] = DISCARD_ORDER,
 ) -> DataFrame:
     """Unpack TSV production logs into the table `production_lines`, with one row per item made."""
-    logs = read_tsv(spark, production_path, SCHEMAS["production_logs"], multiline)
     output = Output(spark, output_dir, fail_on_rejects)
-    unpacked = lines.production_lines(logs).drop("discarded_by_name")
-    write = partial(write_table, unpacked, output.path("production_lines"))
-    return output.produce(write, production_logs=lines.rejected_production(logs))
+    (logs,) = _from_tsv(output, discard_order, production_logs=production_path)
+    unpacked = lines.production_lines(logs, discard_order).drop("discarded_by_name")
+    return write_table(unpacked, output.path("production_lines"))
+
+
+def _run_report(
+    write: Callable[..., DataFrame],
+    names: Sequence[str],
+    data_dir: str,
+    tsv_files: Sequence[str],
+    output: Output,
+    discard_order: Sequence[str] = DISCARD_ORDER,
+) -> DataFrame:
+    """Write a report of the named inputs, from Parquet or TSV, and quarantine their other rows."""
+    if tsv_files:
+        paths = _tsv_paths(data_dir, tsv_files)
+        return write(*_from_tsv(output, discard_order, **{name: paths[name] for name in names}))
+    tables = read_tables(output.spark, data_dir, *names)
+    checked = {
+        name: lines.checked_input(name, rows, discard_order) for name, rows in zip(names, tables)
+    }
+    rejects = {name: rejected(rows) for name, rows in checked.items() if REASON in rows.columns}
+    return output.produce(partial(write, *tables), **rejects)
 
 
 def defect_rate_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fail_on_rejects: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fail_on_rejects: bool = False,
+    tsv_files: Sequence[str] = (),
+    discard_order: Sequence[str] = DISCARD_ORDER,
+    in_parts: bool = False,
 ) -> DataFrame:
-    """Write report 1: how much of each unit's output was discarded or complained of."""
-    logs, invoices, complaints = read_tables(spark, data_dir, *INPUTS)
+    """Write report 1: how much of each unit's output was discarded or complained of.
+
+    `tsv_files` names the production, invoice and complaint files in `data_dir`, if not Parquet.
+    """
     output = Output(spark, output_dir, fail_on_rejects)
-    report = reports.defect_rates(ledger.defect_ledger(logs, invoices, complaints))
-    write = partial(reports.DEFECT_RATES_FILE.write, report, output)
-    return output.produce(write, **lines.rejected_inputs(logs, invoices)).drop("position")
+
+    def write(*tables: DataFrame) -> DataFrame:
+        report = reports.defect_rates(ledger.defect_ledger(*tables, discard_order))
+        return reports.DEFECT_RATES_FILE.write(report, output, in_parts).drop("position")
+
+    return _run_report(write, INPUTS, data_dir, tsv_files, output, discard_order)
 
 
 def customer_group_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fail_on_rejects: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fail_on_rejects: bool = False,
+    tsv_files: Sequence[str] = (),
+    products: Sequence[str] = reports.PRODUCTS,
+    count_from_item: str = reports.COUNTING_ITEM,
 ) -> DataFrame:
-    """Write report 2: complaints and pieces bought of each product, per customer group."""
-    invoices, complaints = read_tables(spark, data_dir, "invoices", "complaints")
+    """Write report 2: complaints and pieces bought of each product, per customer group.
+
+    `tsv_files` names the production, invoice and complaint files in `data_dir`, if not Parquet.
+    """
     output = Output(spark, output_dir, fail_on_rejects)
-    items = reports.group_items(invoices, ledger.complained_sales(invoices, complaints))
-    write = partial(reports.CUSTOMER_GROUPS_FILE.write, reports.customer_groups(items), output)
-    return output.produce(write, invoices=lines.rejected_invoices(invoices)).drop("position")
+
+    def write(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
+        items = reports.group_items(invoices, ledger.complained_sales(invoices, complaints))
+        report = reports.customer_groups(items, products, count_from_item)
+        return reports.CUSTOMER_GROUPS_FILE.write(report, output).drop("position")
+
+    return _run_report(write, ("invoices", "complaints"), data_dir, tsv_files, output)
 
 
 def qa_detection_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fail_on_rejects: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fail_on_rejects: bool = False,
+    tsv_files: Sequence[str] = (),
+    discard_order: Sequence[str] = DISCARD_ORDER,
+    in_parts: bool = False,
 ) -> DataFrame:
-    """Write report 3: how many of each unit's defects quality control caught before customers."""
-    logs, invoices, complaints = read_tables(spark, data_dir, *INPUTS)
+    """Write report 3: how many of each unit's defects quality control caught before customers.
+
+    `tsv_files` names the production, invoice and complaint files in `data_dir`, if not Parquet.
+    """
     output = Output(spark, output_dir, fail_on_rejects)
-    report = reports.qa_detection(ledger.defect_ledger(logs, invoices, complaints))
-    write = partial(reports.QA_DETECTION_FILE.write, report, output)
-    return output.produce(write, **lines.rejected_inputs(logs, invoices)).drop("position")
+
+    def write(*tables: DataFrame) -> DataFrame:
+        report = reports.qa_detection(ledger.defect_ledger(*tables, discard_order))
+        return reports.QA_DETECTION_FILE.write(report, output, in_parts).drop("position")
+
+    return _run_report(write, INPUTS, data_dir, tsv_files, output, discard_order)
 
 
 def complaint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,16 +257,31 @@ def group_item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.group_items(invoices, ledger.complained_sales(invoices, complaints))
 
 
-def group_item_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per customer group, with complaints and pieces bought under every item."""
+def group_item_pivot(spark: SparkSession, data_dir: str, items: Sequence[str] = ()) -> DataFrame:
+    """One wide row per customer group, with complaints and pieces bought under every item.
+
+    Name the `items` to get only those, as is needed if there are more than Spark can pivot on.
+    """
     measures = ["number_of_complaints", "item_bought"]
     summary = materialize(group_item_summary(spark, data_dir))
-    return pivot_sums(summary, "customer_group", "item", measures)
+    return pivot_sums(summary, "customer_group", "item", measures, items or None)
 
 
-def quality_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and key counts at each stage, to reconcile the reports with their inputs."""
-    return audits.stage_counts(*read_tables(spark, data_dir, *INPUTS))
+def quality_stage_counts(
+    spark: SparkSession,
+    data_dir: str,
+    tsv_files: Sequence[str] = (),
+    discard_order: Sequence[str] = DISCARD_ORDER,
+) -> DataFrame:
+    """Row and key counts at each stage, to reconcile the reports with their inputs.
+
+    `tsv_files` names the production, invoice and complaint files in `data_dir`, if not Parquet.
+    """
+    if not tsv_files:
+        return audits.stage_counts(*read_tables(spark, data_dir, *INPUTS), discard_order)
+    paths = _tsv_paths(data_dir, tsv_files)
+    tables = (accepted(read_tsv(spark, paths[name], SCHEMAS[name])) for name in INPUTS)
+    return audits.stage_counts(*tables, discard_order)
 
 
 def quality_input_rejects(

@@ -5,13 +5,15 @@ counts again if it is repeated. Every unit that logged a batch and item is charg
 full. Both sides of each join are summed first, so repeats multiply numbers and never rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.measures import sum_or_zero
 from tallymill.operators.joins import skew_join
 from tallymill.operators.rows import repeat_rows
-from tallymill.plans.manufacturing.lines import production_lines, sale_lines
+from tallymill.plans.manufacturing.lines import DISCARD_ORDER, production_lines, sale_lines
 
 INVOICE_ITEM = ("invoice_id", "item")
 BATCH_ITEM = ("batch_id", "item")
@@ -43,9 +45,8 @@ def complaint_counts(complaints: DataFrame) -> DataFrame:
 
 def cited_invoices(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
     """The invoices that some complaint names."""
-    return skew_join(
-        invoices, complaints.select("invoice_id").distinct(), ["invoice_id"], "left_semi"
-    )
+    cited = complaints.select("invoice_id").distinct()
+    return skew_join(invoices, cited, ["invoice_id"], "left_semi")
 
 
 def complained_sales(invoices: DataFrame, complaints: DataFrame) -> DataFrame:
@@ -84,10 +85,15 @@ def charge_batches(totals: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
-def batch_quality(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
+def batch_quality(
+    logs: DataFrame,
+    invoices: DataFrame,
+    complaints: DataFrame,
+    discard_order: Sequence[str] = DISCARD_ORDER,
+) -> DataFrame:
     """From the raw tables, pieces made, discarded and complained of per unit, batch and item."""
     charges = batch_charges(complained_sales(invoices, complaints))
-    return charge_batches(batch_totals(production_lines(logs)), charges)
+    return charge_batches(batch_totals(production_lines(logs, discard_order)), charges)
 
 
 def unit_ledger(batches: DataFrame) -> DataFrame:
@@ -100,6 +106,11 @@ def unit_ledger(batches: DataFrame) -> DataFrame:
     return batches.groupBy(*UNIT_ITEM).agg(*sums).withColumn("discarded_total", defects)
 
 
-def defect_ledger(logs: DataFrame, invoices: DataFrame, complaints: DataFrame) -> DataFrame:
+def defect_ledger(
+    logs: DataFrame,
+    invoices: DataFrame,
+    complaints: DataFrame,
+    discard_order: Sequence[str] = DISCARD_ORDER,
+) -> DataFrame:
     """From the raw tables, the pieces made, discarded and complained of per unit and item."""
-    return unit_ledger(batch_quality(logs, invoices, complaints))
+    return unit_ledger(batch_quality(logs, invoices, complaints, discard_order))

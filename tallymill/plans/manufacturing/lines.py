@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import item_maps
-from tallymill.sources.output import rejected
+from tallymill.sources.output import checked
 
 # The order in which units list their discards. The reports trust it rather than the names.
 DISCARD_ORDER = ("scissor", "paper", "rock")
@@ -29,12 +29,6 @@ def sale_lines(invoices: DataFrame) -> DataFrame:
     )
 
 
-def rejected_invoices(invoices: DataFrame) -> DataFrame:
-    """The invoices that give no sale line because their map is malformed, with a `reason`."""
-    malformed = ~item_maps.is_item_map(F.col("items_summary"))
-    return invoices.where(malformed).withColumn("reason", F.lit("bad_summary"))
-
-
 def production_lines(logs: DataFrame, discard_order: Sequence[str] = DISCARD_ORDER) -> DataFrame:
     """One row per item produced in a well-formed log row, with its discards read in two ways.
 
@@ -62,14 +56,25 @@ def production_lines(logs: DataFrame, discard_order: Sequence[str] = DISCARD_ORD
     )
 
 
-def rejected_production(logs: DataFrame, discard_order: Sequence[str] = DISCARD_ORDER) -> DataFrame:
-    """The log rows that are not well-formed, with the first `reason` that applies."""
-    return rejected(logs, _production_fault(discard_order))
+def discard_lines(logs: DataFrame, discard_order: Sequence[str] = DISCARD_ORDER) -> DataFrame:
+    """The `item` and `count` of every discard entry of a well-formed log row, by its own name."""
+    entry = F.col("entry")
+    return (
+        logs.where(_production_fault(discard_order).isNull())
+        .select(F.explode(item_maps.entries(F.col("items_discarded"))).alias("entry"))
+        .select(
+            item_maps.entry_name(entry).alias("item"), item_maps.entry_count(entry).alias("count")
+        )
+    )
 
 
-def rejected_inputs(logs: DataFrame, invoices: DataFrame) -> dict[str, DataFrame]:
-    """The malformed rows of both inputs, by the name of their table."""
-    return {"production_logs": rejected_production(logs), "invoices": rejected_invoices(invoices)}
+def checked_input(
+    name: str, rows: DataFrame, discard_order: Sequence[str] = DISCARD_ORDER
+) -> DataFrame:
+    """The rows of the input table `name`, each with the first `reason` against it, if any."""
+    if name == "invoices":
+        return checked(rows, F.when(~item_maps.is_item_map(F.col("items_summary")), "bad_summary"))
+    return checked(rows, _production_fault(discard_order)) if name == "production_logs" else rows
 
 
 def _production_fault(discard_order: Sequence[str]) -> Column:

@@ -1,47 +1,65 @@
 """The three quality reports, and the files that they are delivered in."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.fields import prefix_group
 from tallymill.functions.measures import percent
-from tallymill.operators.joins import skew_join
-from tallymill.operators.summaries import stack
+from tallymill.operators.ordered import running_totals
+from tallymill.operators.summaries import column_labels, stack
 from tallymill.plans.manufacturing import ledger
-from tallymill.plans.manufacturing.lines import production_lines, sale_lines
+from tallymill.plans.manufacturing.lines import DISCARD_ORDER, production_lines, sale_lines
 from tallymill.sources.actions import side_by_side
 from tallymill.sources.files import read_csv_report, write_csv
 from tallymill.sources.folders import materialize
 from tallymill.sources.output import Output
 
-# The products of the customer group report, and their columns.
-BOUGHT_COLUMNS = {"rock": "rocks_bought", "paper": "paper_bought", "scissor": "scissor_bought"}
+PRODUCTS = ("rock", "paper", "scissor")
+COUNTING_ITEM = "paper"
+# The columns whose names the files spell in their own way.
+_HEADERS = {
+    "production_unit_id": "PRODUCTION_UNIT_ID",
+    "items": "ITEMS",
+    "customer_group": "Customer_Group",
+    "number_of_complaints": "Number_of_complaints",
+    "percent_detected_defects_by_qa": "percent_detected_defects_by_QA",
+}
 
 
-@dataclass(frozen=True)
-class ReportFile:
-    """The folder, header and sort order of a report's CSV file."""
+class Options(NamedTuple):
+    """How the reports read and present their inputs.
+
+    `discard_order` is the order in which units list their discards. Report 2 shows the `products`,
+    and the complaints of the groups that bought `count_from_item`, or of all if that is empty. With
+    `in_parts` a report is written by many tasks, as sorted files, and not as one.
+    """
+
+    discard_order: Sequence[str] = DISCARD_ORDER
+    products: Sequence[str] = PRODUCTS
+    count_from_item: str | None = COUNTING_ITEM
+    in_parts: bool = False
+
+
+class ReportFile(NamedTuple):
+    """The folder and sort order of a report's CSV file."""
 
     folder: str
-    header: tuple[str, ...]
-    sort_columns: int
+    order_by: tuple[str, ...]
 
-    def write(self, report: DataFrame, output: Output) -> DataFrame:
-        """Write the report over any earlier one, and return the file's rows by `position`."""
-        path = output.path(self.folder)
-        write_csv(report.toDF(*self.header), path, order_by=self.header[: self.sort_columns])
-        return read_csv_report(report.sparkSession, path, report.schema)
+    def write(self, report: DataFrame, output: Output, in_parts: bool = False) -> DataFrame:
+        """Write the report over any earlier one, and return the written rows by `position`."""
+        path, order_by = output.path(self.folder), [_HEADERS[name] for name in self.order_by]
+        write_csv(report.withColumnsRenamed(_HEADERS), path, order_by, single_file=not in_parts)
+        rows = read_csv_report(report.sparkSession, path, report.schema)
+        return running_totals(rows, self.order_by, position=F.lit(1)) if in_parts else rows
 
 
-DEFECT_RATES_FILE = ReportFile("report1", ("PRODUCTION_UNIT_ID", "ITEMS", "defect_percent"), 2)
-CUSTOMER_GROUPS_FILE = ReportFile(
-    "report2", ("Customer_Group", "Number_of_complaints", *BOUGHT_COLUMNS.values()), 1
-)
-QA_DETECTION_FILE = ReportFile(
-    "report3", ("PRODUCTION_UNIT_ID", "percent_detected_defects_by_QA"), 1
-)
+DEFECT_RATES_FILE = ReportFile("report1", ("production_unit_id", "items"))
+CUSTOMER_GROUPS_FILE = ReportFile("report2", ("customer_group",))
+QA_DETECTION_FILE = ReportFile("report3", ("production_unit_id",))
 
 
 def defect_percent() -> Column:
@@ -81,45 +99,58 @@ def group_complaints(complained: DataFrame) -> DataFrame:
 
 def group_items(invoices: DataFrame, complained: DataFrame) -> DataFrame:
     """Every item bought by a customer group that has complained, beside the group's complaints."""
-    joined = skew_join(group_purchases(invoices), group_complaints(complained), ["customer_group"])
+    joined = group_purchases(invoices).join(group_complaints(complained), "customer_group")
     return joined.select("customer_group", "item", "number_of_complaints", "item_bought")
 
 
-def customer_groups(items: DataFrame, count_from_item: str | None = "paper") -> DataFrame:
+def _bought_columns(products: Sequence[str]) -> dict[str, str]:
+    labels = column_labels(["rocks" if name == "rock" else name for name in products])
+    return {name: f"{label}_bought" for name, label in zip(products, labels.values(), strict=True)}
+
+
+def customer_groups(
+    items: DataFrame,
+    products: Sequence[str] = PRODUCTS,
+    count_from_item: str | None = COUNTING_ITEM,
+) -> DataFrame:
     """Report 2: from `group_items`, complaints and pieces bought of each product per group.
 
-    Complaints are shown only for groups that bought the product `count_from_item`, and are null
-    for the rest. Pass None to show them for every group.
+    Complaints are shown only for groups that bought the item `count_from_item`, and are null for
+    the rest. Pass None to show them for every group.
     """
-    wide = (
-        items.groupBy("customer_group", "number_of_complaints")
-        .pivot("item", list(BOUGHT_COLUMNS))
-        .sum("item_bought")
+
+    def of_item(name: str | None, column: str) -> Column:
+        return F.max(column if name is None else F.when(F.col("item") == name, F.col(column)))
+
+    return items.groupBy("customer_group").agg(
+        of_item(count_from_item or None, "number_of_complaints").alias("number_of_complaints"),
+        *(
+            of_item(name, "item_bought").alias(label)
+            for name, label in _bought_columns(products).items()
+        ),
     )
-    if count_from_item:
-        shown = F.when(F.col(count_from_item).isNotNull(), F.col("number_of_complaints"))
-        wide = wide.withColumn("number_of_complaints", shown)
-    return wide.withColumnsRenamed(BOUGHT_COLUMNS)
 
 
 def write_all(
-    logs: DataFrame, invoices: DataFrame, complaints: DataFrame, output: Output
+    logs: DataFrame, invoices: DataFrame, complaints: DataFrame, output: Output, options: Options
 ) -> DataFrame:
     """Write the three reports from one join of invoices and complaints, and return their rows."""
     complained = materialize(ledger.complained_sales(invoices, complaints).drop("invoice_id"))
 
     def write(file: ReportFile, report: DataFrame) -> DataFrame:
-        return file.write(report, output).withColumn("report", F.lit(file.folder))
+        return file.write(report, output, options.in_parts).withColumn("report", F.lit(file.folder))
 
     def by_unit() -> DataFrame:
-        totals = ledger.batch_totals(production_lines(logs))
+        totals = ledger.batch_totals(production_lines(logs, options.discard_order))
         batches = ledger.charge_batches(totals, ledger.batch_charges(complained))
         units = materialize(ledger.unit_ledger(batches))
         rates = write(DEFECT_RATES_FILE, defect_rates(units))
         return stack(rates, write(QA_DETECTION_FILE, qa_detection(units)))
 
     def by_customer_group() -> DataFrame:
-        return write(CUSTOMER_GROUPS_FILE, customer_groups(group_items(invoices, complained)))
+        items = group_items(invoices, complained)
+        groups = customer_groups(items, options.products, options.count_from_item)
+        return write(CUSTOMER_GROUPS_FILE, groups)
 
     return stack(*side_by_side(output.spark, by_unit, by_customer_group)).select(
         "report",
@@ -129,5 +160,5 @@ def write_all(
         F.coalesce("defect_percent", "percent_detected_defects_by_qa").alias("percentage"),
         "customer_group",
         "number_of_complaints",
-        *BOUGHT_COLUMNS.values(),
+        *_bought_columns(options.products).values(),
     )

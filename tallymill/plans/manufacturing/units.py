@@ -54,7 +54,7 @@ def worst_units(unit_ledger: DataFrame, count: int) -> DataFrame:
     known = materialize(unit_ledger.dropna(subset=[UNIT]))
     rates = known.select(*ledger.UNIT_ITEM, reports.defect_percent()).dropna()
     worst = top_per_group(rates, ["item"], [F.desc("defect_percent"), UNIT], count)
-    return skew_join(worst, reports.qa_detection(known), [UNIT]).select(
+    return worst.join(reports.qa_detection(known), UNIT).select(
         "item", "position", UNIT, "defect_percent", "percent_detected_defects_by_qa"
     )
 

@@ -79,13 +79,45 @@ SELECT line, reason, lenient_accepts
 FROM order_feed JOIN verdicts USING (line) WHERE reason IS NOT NULL
 """
 
+_VERSIONS = """
+SELECT *, row_number() OVER own::INT AS version, lead(updated_at) OVER own AS valid_to,
+       lead(line) OVER own IS NULL AS is_current
+FROM verdicts WHERE lenient_accepts AND order_id IS NOT NULL
+WINDOW own AS (PARTITION BY order_id ORDER BY updated_at NULLS FIRST, line)
+"""
+
 CURRENT_ITEMS_SQL = f"""
 WITH {_UNPACKED}
 SELECT order_id, position, session_id, updated_at, {_ATTRIBUTES}
-FROM (FROM verdicts WHERE lenient_accepts AND order_id IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY order_id
-                                 ORDER BY updated_at DESC NULLS LAST, line DESC) = 1)
-JOIN products USING (line)
+FROM ({_VERSIONS}) JOIN products USING (line) WHERE is_current
+"""
+
+CHANNEL_SALES_SQL = rf"""
+WITH {_UNPACKED}, sold AS (
+    SELECT line, sum(qty) AS pieces, sum(price * qty) AS revenue FROM products GROUP BY line
+)
+SELECT if(regexp_full_match(updated_at, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){{2}}Z'),
+          try_cast(left(updated_at, 10) AS DATE), NULL) AS sales_day,
+       line ->> 'Channel' AS channel, count(*) AS order_count,
+       coalesce(sum(pieces), 0)::BIGINT AS pieces, coalesce(sum(revenue), 0) AS revenue,
+       coalesce(sum(try_cast(regexp_extract(line ->> 'ShippingFee', '^[+-]?\d+(\.\d+)?$')
+                             AS DOUBLE)), 0) AS shipping_fees
+FROM ({_VERSIONS}) LEFT JOIN sold USING (line) WHERE is_current GROUP BY ALL
+"""
+
+ORDER_HISTORY_SQL = f"""
+WITH {_UNPACKED}, versions AS ({_VERSIONS}), changes AS (
+    SELECT order_id, version, coalesce(sum(qty) FILTER (p.line = v.line), 0) AS held,
+           held - lag(held, 1, 0) OVER (PARTITION BY order_id, product_id, size ORDER BY version)
+           AS change
+    FROM versions v
+    LEFT JOIN (SELECT order_id, products.* FROM versions JOIN products USING (line)) p
+    USING (order_id) GROUP BY order_id, version, product_id, size
+)
+SELECT order_id, version, updated_at AS valid_from, valid_to, is_current,
+       sum(held)::BIGINT AS pieces, sum(greatest(change, 0))::BIGINT AS pieces_added,
+       sum(greatest(-change, 0))::BIGINT AS pieces_removed
+FROM versions JOIN changes USING (order_id, version) GROUP BY ALL
 """
 
 FEED_FIELDS_SQL = f"""

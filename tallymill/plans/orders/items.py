@@ -1,15 +1,17 @@
 """Order lines split into one typed row per product.
 
 A line is accepted or rejected whole. The lenient split fills missing attributes with defaults; the
-strict one refuses the order instead. Everything here works on streams too.
+strict one refuses the order instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import product_lists
-from tallymill.functions.json_lines import text_fields
-from tallymill.operators.rows import evaluate_once
+from tallymill.plans.orders.feed import CORRUPT, ORDER_SCHEMA, typed_orders
+from tallymill.sources.output import accepted, rejected
 
 # The fields of an order that the jobs use, and their columns.
 ORDER_FIELDS = {
@@ -23,18 +25,29 @@ PRODUCT_COLUMNS = tuple(attribute.column for attribute in product_lists.ATTRIBUT
 STRICT_ONLY_REASONS = ("missing_key", "bare_key")
 
 
-def checked_orders(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Every `line` with the fields of its order, and the first `reason` to reject it, if any."""
-    order = F.col("order")
-    parsed = evaluate_once(lines, order=text_fields(F.col("line"), list(ORDER_FIELDS)))
-    fields = (order[field].alias(column) for field, column in ORDER_FIELDS.items())
-    return parsed.select("line", *fields, _order_fault(order, strict).alias("reason"))
+def checked_orders(
+    lines: DataFrame, strict: bool = False, schema: str = ORDER_SCHEMA, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every `line` with the fields of its order, and the first `reason` to reject it, if any.
+
+    `lines` may also be the result of `typed_orders`, and are otherwise read by it with `schema`.
+    `keep` names further fields to carry along. A field that the schema lacks is null.
+    """
+    orders = lines if CORRUPT in lines.columns else typed_orders(lines, schema)
 
+    def field(name: str) -> Column:
+        return F.col(name) if name in orders.columns else F.lit(None).cast("string")
+
+    columns = {**ORDER_FIELDS, **{name: name for name in keep if name not in ORDER_FIELDS}}
+    reason = _order_fault(field("ListOfProduct"), strict).alias("reason")
+    return orders.select(
+        "line", *(field(name).alias(label) for name, label in columns.items()), reason
+    )
 
-def _order_fault(order: Column, strict: bool) -> Column:
-    products = order["ListOfProduct"]
+
+def _order_fault(products: Column, strict: bool) -> Column:
     fault = (
-        F.when(order.isNull(), "not_json")
+        F.when(F.col(CORRUPT).isNotNull(), "not_json")
         .when(product_lists.is_standard(products), None)
         .when(product_lists.is_too_short(products), "short_list")
         .when(product_lists.has_bad_value(products), "bad_value")
@@ -45,14 +58,9 @@ def _order_fault(order: Column, strict: bool) -> Column:
     return fault
 
 
-def accepted_orders(checked: DataFrame) -> DataFrame:
-    """The checked orders that have no reason against them."""
-    return checked.where(F.col("reason").isNull()).drop("reason")
-
-
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The `line` and `reason` of the other checked orders."""
-    return checked.where(F.col("reason").isNotNull()).select("line", "reason")
+    """The `line` and `reason` of the checked orders that have one."""
+    return rejected(checked).select("line", "reason")
 
 
 def _records() -> Column:
@@ -81,8 +89,9 @@ def with_nested_products(orders: DataFrame) -> DataFrame:
     return orders.withColumn("products", F.transform(_records(), as_product)).drop("product_list")
 
 
-def order_items(checked: DataFrame) -> DataFrame:
-    """The products of all accepted orders, repeated and resent ones included."""
-    return with_products(accepted_orders(checked)).select(
-        "session_id", "order_id", *PRODUCT_COLUMNS
+def order_items(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The products of all accepted orders, even repeated ones, and the fields to `keep`."""
+    further = (F.col(ORDER_FIELDS.get(name, name)).alias(name) for name in keep)
+    return with_products(accepted(checked)).select(
+        "session_id", "order_id", *PRODUCT_COLUMNS, *further
     )

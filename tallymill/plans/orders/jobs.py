@@ -1,10 +1,13 @@
 """Entry points of the order jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.plans.orders import feed_schema, items, sales, versions
+from tallymill.plans.orders import feed, feed_schema, items, sales, versions
 from tallymill.sources.files import read_lines
+from tallymill.sources.folders import materialize
 from tallymill.sources.output import Output
 from tallymill.sources.tables import read_table
 
@@ -14,9 +17,15 @@ def explode_order_items(
     orders_path: str,
     output_dir: str | None = None,
     fail_on_rejects: bool = False,
+    schema: str = feed.ORDER_SCHEMA,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """From JSON Lines order files, one typed row per product, with defaults for what is missing."""
-    return _split(orders_path, Output(spark, output_dir, fail_on_rejects), strict=False)
+    """From JSON Lines order files, one typed row per product, with defaults for what is missing.
+
+    `schema` declares the orders' fields, or is `infer`. Those named in `keep` are added to each
+    row.
+    """
+    return _split(orders_path, Output(spark, output_dir, fail_on_rejects), False, schema, keep)
 
 
 def explode_order_items_strict(
@@ -24,23 +33,33 @@ def explode_order_items_strict(
     orders_path: str,
     output_dir: str | None = None,
     fail_on_rejects: bool = False,
+    schema: str = feed.ORDER_SCHEMA,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """From JSON Lines order files, one typed row per product of the orders that lack nothing."""
-    return _split(orders_path, Output(spark, output_dir, fail_on_rejects), strict=True)
+    """From JSON Lines order files, one typed row per product of the orders that lack nothing.
+
+    `schema` declares the orders' fields, or is `infer`. Those named in `keep` are added to each
+    row.
+    """
+    return _split(orders_path, Output(spark, output_dir, fail_on_rejects), True, schema, keep)
 
 
-def _split(orders_path: str, output: Output, strict: bool) -> DataFrame:
-    checked = items.checked_orders(read_lines(output.spark, orders_path), strict)
-    output.quarantine(items.rejected_lines(checked), "order_feed")
-    return items.order_items(checked)
+def _split(
+    orders_path: str, output: Output, strict: bool, schema: str, keep: Sequence[str]
+) -> DataFrame:
+    """Each line is parsed and checked once, into a table that keeps only rejected lines whole."""
+    checked = items.checked_orders(read_lines(output.spark, orders_path), strict, schema, keep)
+    stored = materialize(checked.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+    output.quarantine(items.rejected_lines(stored), "order_feed")
+    return items.order_items(stored, keep)
 
 
-def read_orders(spark: SparkSession, orders_path: str, schema: str | None = None) -> DataFrame:
+def read_orders(spark: SparkSession, orders_path: str, schema: str = feed.INFER) -> DataFrame:
     """JSON Lines order files as a table of all their fields, with types inferred unless declared.
 
-    For a first look at a feed: lines that Spark cannot parse show in the column `_corrupt_record`.
+    There is one row per `line`, and one that is no JSON object also shows in `_corrupt_record`.
     """
-    return spark.read.json(orders_path, schema=schema)
+    return feed.typed_orders(read_lines(spark, orders_path), schema)
 
 
 def order_feed_schema(spark: SparkSession, orders_path: str) -> DataFrame:

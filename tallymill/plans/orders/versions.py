@@ -1,18 +1,24 @@
 """Orders that were sent more than once: only the current version counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import greatest_per_key
 from tallymill.plans.orders import items
+from tallymill.plans.orders.feed import ORDER_SCHEMA
+from tallymill.sources.output import accepted, checked
 
 CURRENT_ITEM_COLUMNS = ("order_id", "position", "session_id", "updated_at", *items.PRODUCT_COLUMNS)
 
 
-def identified_orders(lines: DataFrame) -> DataFrame:
+def identified_orders(
+    lines: DataFrame, schema: str = ORDER_SCHEMA, keep: Sequence[str] = ()
+) -> DataFrame:
     """`checked_orders` that also rejects orders without an id, since nothing could replace them."""
-    reason = F.coalesce("reason", F.when(F.col("order_id").isNull(), "no_order_id"))
-    return items.checked_orders(lines).withColumn("reason", reason)
+    orders = items.checked_orders(lines, schema=schema, keep=keep)
+    return checked(orders, F.when(F.col("order_id").isNull(), "no_order_id"))
 
 
 def current_versions(orders: DataFrame) -> DataFrame:
@@ -22,5 +28,5 @@ def current_versions(orders: DataFrame) -> DataFrame:
 
 def current_items(lines: DataFrame) -> DataFrame:
     """One row per product of each order's current version."""
-    current = current_versions(items.accepted_orders(identified_orders(lines)))
+    current = current_versions(accepted(identified_orders(lines)))
     return items.with_products(current).select(*CURRENT_ITEM_COLUMNS)

@@ -1,25 +1,37 @@
-"""Raw files: lines of text, headerless TSV, and CSV reports."""
+"""Raw files: lines of text, headerless TSV, and CSV reports.
+
+A TSV row is always one line, so files are read in splits and no damage reaches beyond its own row.
+An empty field is null. A field that is wholly in double quotes is a JSON string, which can spell
+out tabs, line breaks and the empty text, or else has its inner quotes doubled. Any other is as
+written.
+"""
 
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tallymill.functions.fields import first_fields, matches, unwrap
 from tallymill.sources.tables import LINES, SCHEMAS
 
-# In delimited files null is an empty field and empty text is `""`. Spark reads both as null unless
+# The column that says why a row cannot be used, and is null if it can.
+REASON = "reason"
+
+# In CSV files null is an empty field and empty text is `""`. Spark reads both as null unless
 # the text that stands for null is one that no field holds.
-_READ_DELIMITED = {"escape": '"', "nullValue": uuid.uuid4().hex}
-_WRITE_DELIMITED = {
+_READ_CSV = {"escape": '"', "nullValue": uuid.uuid4().hex, "multiLine": True, "lineSep": "\n"}
+_WRITE_CSV = {
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_QUOTED_LINE_BREAKS = {"multiLine": True, "lineSep": "\n"}
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_DOUBLED_QUOTES = r'"(?:[^"]++|"")*+"'
+_NEEDS_QUOTES = r'\A(?:\z|["\ufeff])|[\t\n\r]'
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -28,11 +40,27 @@ def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     return reader.text(path, lineSep="\n").select(line.alias("line"))
 
 
-def _tsv(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: str, multiline: bool
-) -> DataFrame:
-    options = {**_READ_DELIMITED, **(_QUOTED_LINE_BREAKS if multiline else {})}
-    return reader.csv(path, schema=schema, sep="\t", **options)
+def _tsv(reader: DataFrameReader | DataStreamReader, path: str, schema: str) -> DataFrame:
+    columns = StructType.fromDDL(schema)
+    fields = map(_unquoted, first_fields(F.col("line"), "\t", len(columns)))
+    texts = _lines(reader, path).where(F.col("line") != "").select(*fields).toDF(*columns.names)
+    typed = {column.name: F.col(column.name).try_cast(column.dataType) for column in columns}
+    faults = (
+        F.when(value.isNull(), F.concat(F.lit(f"bad_{name}: "), name))
+        for name, value in typed.items()
+    )
+    return texts.withColumns({**typed, REASON: F.coalesce(*faults)})
+
+
+def _unquoted(field: Column) -> Column:
+    decoded = F.from_json(F.concat(F.lit("["), field, F.lit("]")), "array<string>")
+    return (
+        F.when(field == "", None)
+        .when(~field.startswith('"'), field)
+        .when(matches(field, _JSON_STRING), F.get(decoded, 0))
+        .when(matches(field, _DOUBLED_QUOTES), F.replace(unwrap(field), F.lit('""'), F.lit('"')))
+        .otherwise(field)
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,13 +68,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _lines(spark.read, path)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
-    """Headerless tab-separated files with a declared schema. Unreadable numbers become null.
+def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Headerless tab-separated files with a declared schema, and a `reason` beside each row.
 
-    With `multiline`, quoted values may hold line breaks and rows that are all blank are kept, but
-    rows must end in LF and each file is read by one task.
+    A value that does not fit its type is null, and the reason names and quotes it. Lines may end in
+    LF or CRLF. Empty lines are skipped, missing fields are null, and further ones are ignored.
     """
-    return _tsv(spark.read, path, schema, multiline)
+    return _tsv(spark.read, path, schema)
 
 
 def stream_input(
@@ -54,7 +82,6 @@ def stream_input(
     name: str,
     folder: str,
     files_per_batch: int | None = None,
-    multiline: bool = False,
     parquet: bool = False,
 ) -> DataFrame:
     """The input table `name` as a stream of the files that arrive in `folder`.
@@ -68,12 +95,18 @@ def stream_input(
     schema = SCHEMAS[name]
     if parquet:
         return reader.schema(schema).parquet(folder)
-    return _lines(reader, folder) if schema == LINES else _tsv(reader, folder, schema, multiline)
+    return _lines(reader, folder) if schema == LINES else _tsv(reader, folder, schema)
 
 
 def write_tsv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headerless tab-separated files that `read_tsv` reads back unchanged."""
-    rows.write.csv(path, mode=mode, sep="\t", **_WRITE_DELIMITED)
+
+    def field(text: Column) -> Column:
+        quoted = F.when(text.rlike(_NEEDS_QUOTES), unwrap(F.to_json(F.array(text))))
+        return F.coalesce(quoted, text, F.lit(""))
+
+    fields = (field(F.col(name).cast("string")) for name in rows.columns)
+    rows.select(F.concat_ws("\t", *fields)).write.mode(mode).text(path, lineSep="\n")
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -94,12 +127,10 @@ def write_csv(
         ordered = report.repartition(1).sortWithinPartitions(*order_by)
     else:
         ordered = report.orderBy(*order_by)
-    ordered.write.csv(path, mode="overwrite", header=True, **_WRITE_DELIMITED)
+    ordered.write.csv(path, mode="overwrite", header=True, **_WRITE_CSV)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of a single-file CSV report, each with its `position` in the file, from 1."""
-    rows = spark.read.csv(
-        path, schema=schema, header=True, **_READ_DELIMITED, **_QUOTED_LINE_BREAKS
-    )
+    """The rows of a CSV report. If it is one file, `position` is each one's place there, from 1."""
+    rows = spark.read.csv(path, schema=schema, header=True, **_READ_CSV)
     return rows.select((F.monotonically_increasing_id() + 1).alias("position"), "*")

@@ -1,7 +1,10 @@
-"""Folders and marker files on any file system that Spark can write to."""
+"""Folders and small files on any file system that Spark can write to."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,9 @@ from tallymill.sources.files import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: set[str] = set()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system of a path, and the path as that file system takes it."""
@@ -22,10 +28,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and the folders above it."""
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which readers see either whole or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another writer has created {path}.")
+
+
+def text_of(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that was not there, and that `discard` may therefore remove again."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    _own_folders.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder if `new_folder` made it in this application. Any other is left alone."""
+    if path in _own_folders:
+        _own_folders.remove(path)
+        file_system, location = _locate(spark, path)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
@@ -46,14 +82,29 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under the cluster's checkpoint folder, removed when the application ends."""
-    folder = f"{_shared_folder(spark)}/tallymill-{uuid.uuid4().hex}"
+    """A new folder under the cluster's checkpoint folder.
+
+    It is removed at the end of the enclosing `scratch_scope`, or else of the application.
+    """
+    folder = new_folder(spark, f"{_shared_folder(spark)}/tallymill-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (scope := _scope.get()) is not None:
+        scope.callback(discard, spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that this thread takes within the block, whose tables end with it."""
+    with ExitStack() as scope:
+        outer = _scope.set(scope)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table.
 

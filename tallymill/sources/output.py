@@ -5,9 +5,10 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.sources.actions import side_by_side
-from tallymill.sources.files import write_table
+from tallymill.sources.files import REASON, write_table
 from tallymill.sources.folders import scratch_folder
 
 T = TypeVar("T")
@@ -17,9 +18,19 @@ class RejectedInputError(ValueError):
     """The input has rows that cannot be used, and the run was asked to fail on them."""
 
 
-def rejected(rows: DataFrame, fault: Column) -> DataFrame:
-    """The rows that have a fault, with that fault as their `reason`."""
-    return rows.where(fault.isNotNull()).withColumn("reason", fault)
+def checked(rows: DataFrame, fault: Column) -> DataFrame:
+    """The rows with a `reason` to reject each: the one that it already has, or else the fault."""
+    return rows.withColumn(REASON, F.coalesce(REASON, fault) if REASON in rows.columns else fault)
+
+
+def rejected(rows: DataFrame, fault: Column | None = None) -> DataFrame:
+    """The rows that have a `reason`, or get one from the fault."""
+    return (rows if fault is None else checked(rows, fault)).where(F.col(REASON).isNotNull())
+
+
+def accepted(rows: DataFrame) -> DataFrame:
+    """The rows that have no `reason` against them, without that column."""
+    return rows.where(F.col(REASON).isNull()).drop(REASON) if REASON in rows.columns else rows
 
 
 class Output:

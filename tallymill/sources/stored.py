@@ -1,220 +1,222 @@
 """Parquet tables that are kept current load by load, and survive a stop at any moment.
 
-Each kind suits one pattern of change, and each expects one writer at a time.
+Each expects one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import nullcontext
-from dataclasses import dataclass
+import bisect
+import json
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.ranking import greatest_per_key
-from tallymill.sources.actions import cached
-from tallymill.sources.folders import exists, matching_names, touch
+from tallymill.sources.folders import discard, exists, matching_names, new_folder, publish, text_of
 
-DEFAULT_BUCKETS = 8
-_LOAD = "load"
-_VERSION = "version"
-_STAGED_MARK = "_staged-"
-# What Spark calls the partition folder of null.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+ROWS_PER_FILE = 2_000_000
+# So many runs of one level are compacted into one of the next.
+_FAN_IN = 8
 
+Combine = Callable[[DataFrame], DataFrame]
 
-@dataclass(frozen=True)
-class Partitioning:
-    """How a table is divided into folders: the folders' column, and a row's date or number in it.
 
-    With `gather`, rows are shuffled by folder before a write, so that a small folder gets one file
-    and a large one many writers. That is not worth it where a load touches only a few folders.
-    """
-
-    column: str
-    value: Column
-    gather: bool = True
-
-    @classmethod
-    def by_value(cls, column: str, gather: bool = True) -> "Partitioning":
-        """One folder per value of a column that has few, such as a day."""
-        return cls(column, F.col(column), gather)
+class _File(NamedTuple):
+    """A data file in the folder of a `run`, and the range of its keys."""
 
-    @classmethod
-    def by_hash(cls, key: str, buckets: int) -> "Partitioning":
-        """A fixed number of folders. It is part of their name, so a later change is noticed."""
-        return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    run: str
+    level: int
+    name: str
+    low: int | str | None
+    high: int | str | None
+    has_null: bool
 
 
 class StoredTable:
-    """A table with a declared schema, which is empty until something is written."""
+    """A table to which each numbered load is applied exactly once, and either wholly or not at all.
+
+    A load writes a new folder, its run, and then publishes the list of the files that now make up
+    the table. Until then `read` gives the previous rows. A run is sorted by `key`, a number or
+    text, so that looking up a few keys opens few files. With `file_per_key` no file holds two keys,
+    which suits days. `combine` reduces the rows of a key from several loads to what they mean
+    together.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         schema: str,
-        partitioning: Partitioning | None = None,
+        key: Column | None = None,
+        combine: Combine | None = None,
+        file_per_key: bool = False,
+        rows_per_file: int = ROWS_PER_FILE,
     ):
-        self.spark = spark
-        self.folder = folder
-        self.schema = StructType.fromDDL(schema)
-        self.partitioning = partitioning
-        self._folder_columns = {partitioning.column: partitioning.value} if partitioning else {}
-
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._scan(self._existing([self.folder]), self.schema)
-
-    def _existing(self, folders: Iterable[str]) -> list[str]:
-        return [folder for folder in folders if exists(self.spark, folder)]
-
-    def _partition_folders(self, near: DataFrame | None) -> list[str]:
-        """The stored partitions; with `near`, only those that its rows belong in."""
-        if not self.partitioning:
-            return self._existing([self.folder])
-        column, value = self.partitioning.column, self.partitioning.value
-        names = set(matching_names(self.spark, f"{self.folder}/*=*"))
-        if not all(name.startswith(f"{column}=") for name in names):
-            raise ValueError(f"The table in {self.folder} is not partitioned by {column}.")
-        if names and near is not None:
-            # One row per touched partition is collected.
-            touched = near.select(value.cast("string")).distinct().collect()
-            names &= {f"{column}={text or _NULL_FOLDER}" for (text,) in touched}
-        return [f"{self.folder}/{name}" for name in sorted(names)]
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*folders).select(*schema.names)
-
-    def _with_folders(self, rows: DataFrame) -> DataFrame:
-        """The rows in the table's schema, arranged for writing."""
-        placed = rows.to(self.schema).withColumns(self._folder_columns)
-        gather = self.partitioning and self.partitioning.gather
-        return placed.hint("rebalance", *self._folder_columns) if gather else placed
-
-    def _replace_folders(self, rows: DataFrame, *further_columns: str) -> None:
-        """Overwrite the folders that `rows` belong in, and leave all others as they are."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, "overwrite", [*self._folder_columns, *further_columns])
-
-
-class ReplacedTable(StoredTable):
-    """A table without partitions that is always written whole, so writing it again is harmless."""
-
-    def replace(self, rows: DataFrame) -> None:
-        """Store the rows in place of all earlier ones."""
-        self._replace_folders(self._with_folders(rows))
-
-
-class LoadTable(StoredTable):
-    """A table that only grows. Each load has its own folders, so storing it again is harmless."""
-
-    def put(self, load: int, rows: DataFrame) -> None:
-        """Store the rows of a load."""
-        self._replace_folders(self._with_folders(rows).withColumn(_LOAD, F.lit(load)), _LOAD)
-
-    def of_load(self, load: int, near: DataFrame | None = None) -> DataFrame:
-        """The rows of one load; with `near`, only from the partitions that those rows belong in."""
-        # Naming its folders, rather than filtering, lets Spark plan with the load's own size.
-        folders = (f"{folder}/{_LOAD}={load}" for folder in self._partition_folders(near))
-        return self._scan(self._existing(folders), self.schema)
+        self.spark, self.folder, self.schema = spark, folder, StructType.fromDDL(schema)
+        self._key, self._combine = key, combine or (lambda rows: rows)
+        self._file_per_key, self._rows_per_file = file_per_key, rows_per_file
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows. With `near`, the result is complete only for the keys of those rows."""
+        files = self._holding(self._version()[1], near)
+        rows = self._scan(files)
+        return (
+            self._combine(rows).to(self.schema) if len({file.run for file in files}) > 1 else rows
+        )
+
+    def has_applied(self, load: int) -> bool:
+        """Whether the table holds the load."""
+        return any(first <= load <= last for first, last in self._version()[2])
 
-    def before(self, load: int, near: DataFrame | None = None) -> DataFrame:
-        """The rows of all earlier loads, with `near` as in `of_load`."""
-        with_load = StructType(list(self.schema)).add(_LOAD, "long")
-        rows = self._scan(self._partition_folders(near), with_load)
-        return rows.where(F.col(_LOAD) < load).drop(_LOAD)
+    def append(self, load: int, rows: DataFrame) -> None:
+        """Add rows without looking at the stored ones.
 
+        Now and then the newest runs of a table with a key are compacted into the new one, like the
+        carries of a counter. So the runs stay few, and a row is rewritten only a few times ever.
+        """
+        files, level = self._version()[1] if self._key is not None else [], 0
+        while len({file.run for file in files if file.level == level}) >= _FAN_IN - 1:
+            level += 1
+        absorbed = [file for file in files if file.level < level]
+        self._write(
+            load, self._combine(self._scan(absorbed).union(rows.to(self.schema))), absorbed, level
+        )
+
+    def merge(self, load: int, changes: DataFrame, revise: Combine) -> None:
+        """Replace the files that the changes touch by `revise` of their rows and the changes.
+
+        `changes` is read twice, and may lack columns that only `revise` computes.
+        """
+        touched = self._holding(self._version()[1], changes)
+        self._write(load, revise(self._scan(touched).unionByName(changes, True)), touched)
 
-class UpsertTable:
-    """One current row per key, for loads that mostly add keys but may revise any old one.
+    def replace(self, load: int, rows: DataFrame) -> None:
+        """Store the rows in place of all earlier ones."""
+        self._write(load, rows, self._version()[1])
 
-    Such loads would touch every partition of any layout. So nothing is rewritten: a row that beats
-    the stored one is added as its next `version`, which marks the older row as deleted.
-    """
+    def unused_folders(self) -> list[str]:
+        """Replaced runs and failed writes, which may be removed while no load is running.
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str],
-        order_by: Sequence[str],
-    ):
-        versioned = f"{schema}, {_VERSION} bigint"
-        # Revisions have their own folder, so Spark sees when they are few enough to broadcast.
-        apart = Partitioning("revision", (F.col(_VERSION) > 1).cast("int"))
-        self._versions = LoadTable(spark, folder, versioned, apart)
-        self._revisions = StoredTable(spark, f"{folder}/revision=1", versioned)
-        self._keys, self._order_by = keys, order_by
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows = self._versions.read()
-        deleted = self._revisions.read().select(*self._keys, (F.col(_VERSION) - 1).alias(_VERSION))
-        return rows.join(deleted, deleted.columns, "left_anti").select(*rows.columns).drop(_VERSION)
-
-    def upsert(self, load: int, rows: DataFrame) -> None:
-        """Insert new keys, and replace each stored row that one of `rows` exceeds by `order_by`."""
-        with cached(greatest_per_key(rows, self._keys, self._order_by)) as arrived:
-            rivals = self._versions.before(load).join(arrived, list(self._keys), "left_semi")
-            rank = F.struct(*self._order_by)
-            stored = rivals.groupBy(*self._keys).agg(
-                F.max(rank).alias("rank"), F.max(_VERSION).alias(_VERSION)
-            )
-            winners = arrived.join(stored, list(self._keys), "left").where(
-                F.col("rank").isNull() | (rank > F.col("rank"))
+        An application removes the replaced runs that it wrote itself, and never any others.
+        """
+        used = {file.run for file in self._version()[1]}
+        runs = matching_names(self.spark, f"{self.folder}/load-*")
+        return [f"{self.folder}/{run}" for run in runs if run not in used]
+
+    def _version(self, back: int = 0) -> tuple[int, list[_File], list[list[int]]]:
+        """A recent version's number, its files, and the (first, last) ranges of its loads."""
+        number = len(matching_names(self.spark, f"{self.folder}/_versions/*.json")) - back
+        if number <= 0:
+            return 0, [], []
+        files, loads = json.loads(text_of(self.spark, f"{self.folder}/_versions/{number}.json"))
+        return number, [_File(*file) for file in files], loads
+
+    def _scan(self, files: Sequence[_File]) -> DataFrame:
+        return _scan(
+            self.spark, [f"{self.folder}/{file.run}/{file.name}" for file in files], self.schema
+        )
+
+    def _holding(self, files: list[_File], near: DataFrame | None) -> list[_File]:
+        """The files whose range holds a key of `near`. Only their numbers are collected."""
+        if near is None or self._key is None or not files:
+            return files
+        ranges = [(file.low, file.high, file.has_null) for file in files]
+
+        def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys, any_null = batch[0].drop_null().sort().to_pylist(), batch[0].null_count
+                numbers = [
+                    number
+                    for number, (low, high, has_null) in enumerate(ranges)
+                    if (has_null and any_null)
+                    or (
+                        low is not None and bisect.bisect_left(keys, low) < bisect.bisect(
+                            keys, high
+                        )
+                    )
+                ]
+                yield pa.record_batch({"number": pa.array(numbers, pa.int32())})
+
+        numbers = near.select(self._key).distinct().mapInArrow(hit, "number int").distinct()
+        return [files[number] for (number,) in numbers.collect()]
+
+    def _write(self, load: int, rows: DataFrame, replaced: list[_File], level: int = 0) -> None:
+        if self.has_applied(load):
+            return
+        (number, files, loads), older = self._version(), self._version(back=1)[1]
+        run = f"load-{load}-{uuid.uuid4().hex}"
+        written = self._write_run(
+            rows.to(self.schema), new_folder(self.spark, f"{self.folder}/{run}")
+        )
+        current = [*(set(files) - set(replaced)), *(_File(run, level, *file) for file in written)]
+        first = loads.pop()[0] if loads and loads[-1][1] == load - 1 else load
+        version = json.dumps([current, [*loads, [first, load]]])
+        publish(self.spark, f"{self.folder}/_versions/{number + 1}.json", version)
+        # The version before stays whole for those who are reading it.
+        for unused in {file.run for file in older} - {file.run for file in files}:
+            discard(self.spark, f"{self.folder}/{unused}")
+
+    def _write_run(self, rows: DataFrame, folder: str) -> list[tuple]:
+        """Write the rows, and return each file's name and range of keys."""
+        if self._key is None:
+            rows.write.parquet(folder, "append")
+            return [
+                (name, None, None, True) for name in matching_names(self.spark, f"{folder}/part-*")
+            ]
+        keyed = rows.withColumn("_key", self._key)
+        if self._file_per_key:
+            writer = keyed.hint("rebalance", "_key").write.partitionBy("_key")
+        else:
+            # The rows of a hot key are divided by the task that they come from.
+            ranged = keyed.withColumn("_task", F.spark_partition_id()).repartitionByRange(
+                "_key", "_task"
             )
-            self._versions.put(load, winners.withColumn(_VERSION, F.zeroifnull(_VERSION) + 1))
+            writer = ranged.sortWithinPartitions("_key").drop("_key", "_task").write
+        writer.option("maxRecordsPerFile", self._rows_per_file).parquet(folder, "append")
+        name = F.substring_index("_metadata.file_path", "/", -2 if self._file_per_key else -1)
+        per_file = self.spark.read.schema(self.schema).parquet(folder).groupBy(F.url_decode(name))
+        return per_file.agg(
+            F.min(self._key), F.max(self._key), F.bool_or(self._key.isNull())
+        ).collect()
 
 
-class MergedTable(StoredTable):
-    """A table whose rows are revised. Each load takes effect exactly once.
+class DailyLog:
+    """A plain Parquet table that only grows, with a folder per day and in it one per load.
 
-    The new content of the partitions that a load touches is first written beside the table and
-    marked as staged, then copied into the table, and the load is marked as applied. A stop before
-    the first mark leaves the table untouched. After a later stop, the next merge copies again
-    first.
+    Any tool can read it, and storing a load again only overwrites that load's own folders.
     """
 
-    def merge(
-        self, load: int | str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the touched partitions by `combine` of their rows and the `changes` together.
-
-        `combine` must keep rows in their partition. Columns that only it computes may be missing
-        from the changes.
-        """
-        self.publish_staged()
-        if self.has_applied(load):
-            return
-        with cached(changes) if self.partitioning else nullcontext():
-            stored = self._scan(self._partition_folders(near=changes), self.schema)
-            revised = combine(stored.unionByName(changes, allowMissingColumns=True))
-            self._with_folders(revised).write.parquet(self._staging_folder, "overwrite")
-        touch(self.spark, f"{self._staging_folder}/{_STAGED_MARK}{load}")
-        self.publish_staged()
-
-    def publish_staged(self) -> None:
-        """Copy a load that is staged, but not yet applied, into the table."""
-        for mark in matching_names(self.spark, f"{self._staging_folder}/{_STAGED_MARK}*"):
-            load = mark.removeprefix(_STAGED_MARK)
-            if not self.has_applied(load):
-                staged = self.spark.read.schema(self.schema).parquet(self._staging_folder)
-                self._replace_folders(staged.withColumns(self._folder_columns))
-                touch(self.spark, self._applied_mark(load))
-
-    def has_applied(self, load: int | str) -> bool:
-        """Whether the table holds the load."""
-        return exists(self.spark, self._applied_mark(load))
+    def __init__(self, spark: SparkSession, folder: str, schema: str, day: str):
+        self.spark, self.folder, self.schema, self.day = (
+            spark,
+            folder,
+            StructType.fromDDL(schema),
+            day,
+        )
 
-    @property
-    def _staging_folder(self) -> str:
-        return f"{self.folder}.staged"
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        return _scan(
+            self.spark, [self.folder] if exists(self.spark, self.folder) else [], self.schema
+        )
 
-    def _applied_mark(self, load: int | str) -> str:
-        return f"{self.folder}.applied/{load}"
+    def put(self, load: int, rows: DataFrame) -> None:
+        """Store the rows of a load."""
+        writer = (
+            rows.to(self.schema)
+            .withColumn("load", F.lit(load))
+            .hint("rebalance", self.day)
+            .write
+        )
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self.folder, "overwrite", [self.day, "load"]
+        )
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    if not paths:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return spark.range(0).select(*nulls).limit(0)
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names)

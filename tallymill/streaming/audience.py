@@ -1,52 +1,42 @@
 """Live results from a stream of site visits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.plans.audience.visits import VISIT_SUMS_SCHEMA, visit_day, visit_sums
-from tallymill.sources.stored import DEFAULT_BUCKETS, MergedTable, Partitioning
+from tallymill.sources.stored import StoredTable
 from tallymill.streaming.job import LoadJob
 
 
 class LiveUserTimeSpent(LoadJob):
     """Keep each user's visits, average time spent and first and last day current.
 
-    Idle users must stay, so their sums live in the stored table and not in executor state. Choose
-    `buckets` for the size that the table will reach; it cannot be changed later.
+    Idle users must stay, so their sums live in the stored table and not in executor state. A batch
+    appends the sums of its own users, and reading and compaction add them to the earlier ones.
     """
 
     inputs = ("site_visits",)
 
-    def __init__(self, spark: SparkSession, store: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, store)
-        self._users = MergedTable(
-            spark,
-            self.path("users"),
-            f"user_id bigint, {VISIT_SUMS_SCHEMA}, "
-            "avg_time_spent double, first_day date, last_day date",
-            Partitioning.by_hash("user_id", buckets),
-        )
+    @cached_property
+    def _users(self) -> StoredTable:
+        schema = f"user_id bigint, {VISIT_SUMS_SCHEMA}, first_day date, last_day date"
+        return self._table("users", schema, F.col("user_id"), _combined_users)
 
     def read(self) -> DataFrame:
-        return self._users.read().drop("timed_visits", "minutes")
+        average = F.try_divide("minutes", "timed_visits").alias("avg_time_spent")
+        return self._users.read().select("user_id", "visits", average, "first_day", "last_day")
 
-    def apply(self, load: int, visits: DataFrame) -> None:
-        changes = (
-            visits.where(F.col("user_id").isNotNull())
-            .groupBy("user_id")
-            .agg(
-                *visit_sums(),
-                F.min(visit_day()).alias("first_day"),
-                F.max(visit_day()).alias("last_day"),
-            )
-        )
-        self._users.merge(load, changes, _combined_users)
+    def _store(self, load: int, visits: DataFrame) -> None:
+        days = F.min(visit_day()).alias("first_day"), F.max(visit_day()).alias("last_day")
+        known = visits.where(F.col("user_id").isNotNull())
+        self._users.append(load, known.groupBy("user_id").agg(*visit_sums(), *days))
 
 
 def _combined_users(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(
         *(F.sum(total).alias(total) for total in ("visits", "timed_visits", "minutes")),
-        F.try_divide(F.sum("minutes"), F.sum("timed_visits")).alias("avg_time_spent"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
     )

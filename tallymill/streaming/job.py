@@ -1,17 +1,19 @@
 """How every job that consumes arriving input is started, stopped and resumed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from contextlib import ExitStack
+from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.operators.summaries import stack
 from tallymill.sources.actions import cached
-from tallymill.sources.output import Output
-from tallymill.sources.stored import ReplacedTable
+from tallymill.sources.files import REASON
+from tallymill.sources.output import Output, accepted, rejected
+from tallymill.sources.stored import ROWS_PER_FILE, Combine, StoredTable
 
 
 class StreamJob(ABC):
@@ -34,76 +36,121 @@ class StreamJob(ABC):
         """The result as it is stored now."""
 
     @abstractmethod
-    def _writers(self, *tables: DataFrame) -> Mapping[str, DataStreamWriter]:
-        """The job's streaming writes, by a name under which each records its progress."""
+    def _writer(self, *tables: DataFrame) -> DataStreamWriter:
+        """The job's streaming write."""
 
-    def start(self, *tables: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, *tables: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at intervals such as `every="1 minute"`, or else until the input runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", self.path(f"progress/{name}"))
+        return (
+            self._writer(*tables)
             .trigger(**trigger)
-            .start()
-            for name, writer in self._writers(*tables).items()
-        ]
+            .start(checkpointLocation=self.path("progress"))
+        )
 
     def catch_up(self, *tables: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, stop, and return the result."""
-        queries = self.start(*tables)
+        query = self.start(*tables)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.read()
 
     def path(self, name: str) -> str:
         """The location of a part of the store."""
         return f"{self.store}/{name}"
 
-    def _appender(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        """Append a stream to a Parquet table, whose commit log makes each batch count once."""
-        return rows.writeStream.format("parquet").option("path", self.path(name))
-
 
 class LoadJob(StreamJob):
-    """A job that takes each batch as a numbered load, and applies it to stored tables itself."""
+    """A job that takes each batch as a numbered load, and applies it to stored tables itself.
+
+    Rows that it cannot use are quarantined. With `fail_on_rejects`, they then fail the load before
+    it changes anything. Smaller `rows_per_file` make lookups in the stored tables cheaper.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str,
+        fail_on_rejects: bool = False,
+        rows_per_file: int = ROWS_PER_FILE,
+    ):
+        super().__init__(spark, store)
+        self.fail_on_rejects = fail_on_rejects
+        self.rows_per_file = rows_per_file
 
-    @abstractmethod
     def apply(self, load: int, *tables: DataFrame) -> None:
-        """Apply a load. Applying it again changes nothing.
+        """Apply a load, whose rows are read and checked once. Applying it again changes nothing.
 
         Loads are numbered upward, and one that failed must be applied again before the next.
         Streams see to both; a caller with a scheduler of its own may also call this directly.
         """
+        names = [name for name in self.inputs if name not in self.complete_inputs]
+        with ExitStack() as held:
+            inputs = [
+                held.enter_context(cached(rows)) for rows in map(self._checked, names, tables)
+            ]
+            rejects = {
+                f"{name}/load={load}": self._rejected(rows)
+                for name, rows in zip(names, inputs)
+                if REASON in rows.columns
+            }
+            output = Output(self.spark, self.store, self.fail_on_rejects)
+            output.produce(partial(self._store, load, *map(accepted, inputs)), **rejects)
+
+    def _checked(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows of an input, with a `reason` on those that the job cannot use."""
+        return rows
+
+    def _rejected(self, rows: DataFrame) -> DataFrame:
+        """What is quarantined of checked rows."""
+        return rejected(rows)
+
+    @abstractmethod
+    def _store(self, load: int, *tables: DataFrame) -> None:
+        """Apply the accepted rows of a load.
 
-    def _writers(self, *tables: DataFrame) -> Mapping[str, DataStreamWriter]:
+        A table must be written before those that its changes are worked out from. A stop in between
+        then leaves every unwritten table with the same changes to make when the load comes again.
+        """
+
+    def _table(
+        self,
+        name: str,
+        schema: str,
+        key: Column | None = None,
+        combine: Combine | None = None,
+        file_per_key: bool = False,
+    ) -> StoredTable:
+        return StoredTable(
+            self.spark, self.path(name), schema, key, combine, file_per_key, self.rows_per_file
+        )
+
+    def _writer(self, *tables: DataFrame) -> DataStreamWriter:
         if len(tables) == 1:
-            stream, handler = tables[0], lambda batch, load: self.apply(load, batch)
-        else:
-            # Several inputs travel as one stream, each in its own column, so as to share batches.
-            wrapped = (
-                table.select(F.struct("*").alias(f"input_{place}"))
-                for place, table in enumerate(tables)
-            )
-            stream, handler = stack(*wrapped), self._apply_shared_batch
-        return {"loads": stream.writeStream.foreachBatch(handler)}
+            return tables[0].writeStream.foreachBatch(lambda batch, load: self.apply(load, batch))
+        # Several inputs travel as one stream, each in its own column, so as to share batches.
+        wrapped = (
+            table.select(F.struct("*").alias(f"input_{n}")) for n, table in enumerate(tables)
+        )
+        return stack(*wrapped).writeStream.foreachBatch(self._apply_shared_batch)
 
     def _apply_shared_batch(self, batch: DataFrame, load: int) -> None:
         with cached(batch):
             parts = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in batch.columns)
             self.apply(load, *parts)
 
-    def _quarantine(self, load: int, rejects: DataFrame, name: str) -> None:
-        Output(self.spark, self.store).quarantine(rejects, f"{name}/load={load}")
-
 
 class AggregateJob(StreamJob):
     """A job whose result is a streaming aggregate, small enough to store anew after each batch."""
 
     schema: ClassVar[str]
 
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
+        self._result = StoredTable(spark, self.path("result"), self.schema)
+
     @abstractmethod
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         """The aggregate, which Spark keeps as state."""
@@ -113,16 +160,16 @@ class AggregateJob(StreamJob):
         return aggregate
 
     def read(self) -> DataFrame:
-        return ReplacedTable(self.spark, self.path("result"), self.schema).read()
-
-    def _writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        table = ReplacedTable(self.spark, self.path("result"), self.schema)
+        return self._result.read()
 
-        def store_result(aggregate: DataFrame, _batch: int) -> None:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        def store_result(aggregate: DataFrame, batch: int) -> None:
             with cached(aggregate):
+                # Spark commits its state only as the rows are read, also in a batch that is
+                # repeated.
+                aggregate.count()
                 # State partitions are never merged, and would each write a file of their own.
                 cores = self.spark.sparkContext.defaultParallelism
-                table.replace(self._present(aggregate).coalesce(cores))
+                self._result.replace(batch, self._present(aggregate).coalesce(cores))
 
-        writer = self._aggregate(stream).writeStream.outputMode("complete")
-        return {"result": writer.foreachBatch(store_result)}
+        return self._aggregate(stream).writeStream.outputMode("complete").foreachBatch(store_result)

@@ -1,91 +1,93 @@
 """Live results from streams of complaints and invoices."""
 
-from collections.abc import Mapping
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.incremental.matching import ComplaintMatcher
-from tallymill.operators.joins import in_range_of, skew_join
+from tallymill.incremental.matching import MatchingJob
+from tallymill.operators.joins import skew_join
 from tallymill.operators.summaries import sum_by
 from tallymill.plans.manufacturing import ledger, lines, reports
-from tallymill.sources.actions import side_by_side
-from tallymill.sources.output import Output
-from tallymill.sources.stored import LoadTable, MergedTable, ReplacedTable
-from tallymill.streaming.job import LoadJob
+from tallymill.sources.actions import cached
+from tallymill.sources.folders import materialize, scratch_scope
+from tallymill.sources.output import Output, accepted, rejected
+from tallymill.sources.stored import StoredTable
 
-_OPENING_BALANCE = "production"
+# The complete inputs count as the load before the first.
+_OPENING = -1
 
 
-class LiveDefectRates(LoadJob):
+class LiveDefectRates(MatchingJob):
     """Keep the defect rates current as complaints stream in against complete invoices and logs.
 
-    The logs are summed once, at the first start. Each batch of complaints is then traced through
-    the invoices by itself, and its charges are added to the stored rates. Keep the invoices as
-    Parquet, so that a batch reads only its own range of them.
+    At the first start the invoices are stored sorted by id, and the logs summed and sorted by
+    batch. A batch of complaints then looks up only its own invoices and batches, and appends its
+    charges.
     """
 
     inputs = ("production_logs", "invoices", "complaints")
     complete_inputs = ("production_logs", "invoices")
 
-    def __init__(self, spark: SparkSession, store: str):
-        super().__init__(spark, store)
-        self._invoices: DataFrame | None = None
-        self._batches = ReplacedTable(spark, self.path("batches"), ledger.BATCH_TOTALS_SCHEMA)
-        self._rates = MergedTable(
-            spark, self.path("rates"), f"{ledger.LEDGER_SCHEMA}, defect_percent double"
-        )
+    @cached_property
+    def _batches(self) -> StoredTable:
+        return self._table("batches", ledger.BATCH_TOTALS_SCHEMA, F.col("batch_id"))
+
+    @cached_property
+    def _ledger(self) -> StoredTable:
+        key, add_up = F.col("production_unit_id"), partial(sum_by, keys=ledger.UNIT_ITEM)
+        return self._table("ledger", ledger.LEDGER_SCHEMA, key, add_up)
 
     def read(self) -> DataFrame:
-        return self._rates.read().select(*ledger.UNIT_ITEM, "complaints_by_cust", "defect_percent")
+        return self._ledger.read().select(
+            *ledger.UNIT_ITEM, "complaints_by_cust", reports.defect_percent()
+        )
 
     def prepare(self, logs: DataFrame, invoices: DataFrame) -> None:
-        """Take the complete inputs before any `apply`, and store the opening rates if new."""
-        self._invoices = invoices
-        if self._rates.has_applied(_OPENING_BALANCE):
+        """Store the complete inputs and the opening rates, once, before any `apply`."""
+        if self._ledger.has_applied(_OPENING):
             return
-        store = partial(self._batches.replace, ledger.batch_totals(lines.production_lines(logs)))
-        Output(self.spark, self.store).produce(store, **lines.rejected_inputs(logs, invoices))
-        self._add(_OPENING_BALANCE, self._batches.read())
-
-    def apply(self, load: int, complaints: DataFrame) -> None:
-        citable = self._invoices.where(in_range_of(complaints, "invoice_id"))
-        matches = ledger.complained_sales(citable, complaints)
-        logged = self._batches.read().select(*ledger.UNIT_BATCH_ITEM)
-        self._add(load, skew_join(logged, ledger.batch_charges(matches), ledger.BATCH_ITEM))
-
-    def _add(self, load: int | str, batches: DataFrame) -> None:
-        def add_up(rows: DataFrame) -> DataFrame:
-            totals = sum_by(rows.drop("defect_percent"), ledger.UNIT_ITEM)
-            return totals.select("*", reports.defect_percent())
-
-        self._rates.merge(load, ledger.unit_ledger(batches), add_up)
-
-    def _writers(
+        with scratch_scope():
+            logs, invoices = map(materialize, map(self._checked, self.inputs, (logs, invoices)))
+            output = Output(self.spark, self.store, self.fail_on_rejects)
+            citable = accepted(invoices).dropna(subset="invoice_id")
+            store = partial(self._invoices.append, _OPENING, citable)
+            output.produce(store, production_logs=rejected(logs), invoices=rejected(invoices))
+            self._batches.append(
+                _OPENING, ledger.batch_totals(lines.production_lines(accepted(logs)))
+            )
+        self._ledger.append(_OPENING, ledger.unit_ledger(self._batches.read()))
+
+    def _store(self, load: int, complaints: DataFrame) -> None:
+        matches = ledger.complained_sales(self._invoices.read(near=complaints), complaints)
+        with cached(ledger.batch_charges(matches).dropna(subset="batch_id")) as charges:
+            logged = self._batches.read(near=charges).select(*ledger.UNIT_BATCH_ITEM)
+            self._ledger.append(
+                load, ledger.unit_ledger(skew_join(logged, charges, ledger.BATCH_ITEM))
+            )
+
+    def _writer(
         self, logs: DataFrame, invoices: DataFrame, complaints: DataFrame
-    ) -> Mapping[str, DataStreamWriter]:
+    ) -> DataStreamWriter:
         self.prepare(logs, invoices)
-        return super()._writers(complaints)
+        return super()._writer(complaints)
 
 
-class LiveComplaintMatches(LoadJob):
+class LiveComplaintMatches(MatchingJob):
     """Trace streaming complaints to their customer and batch, whichever side arrives first."""
 
     inputs = ("invoices", "complaints")
 
-    def __init__(self, spark: SparkSession, store: str):
-        super().__init__(spark, store)
-        self._matcher = ComplaintMatcher(spark, store)
-        self._matches = LoadTable(spark, self.path("matches"), ledger.MATCHES_SCHEMA)
+    @cached_property
+    def _matches(self) -> StoredTable:
+        return self._table("matches", ledger.MATCHES_SCHEMA)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
-    def apply(self, load: int, invoices: DataFrame, complaints: DataFrame) -> None:
-        matches, _ = side_by_side(
-            self.spark,
-            partial(self._matcher.add, load, invoices, complaints),
-            partial(self._quarantine, load, lines.rejected_invoices(invoices), "invoices"),
+    def _store(self, load: int, invoices: DataFrame, complaints: DataFrame) -> None:
+        self._matches.append(
+            load, ledger.one_per_complaint(self._new_matches(invoices, complaints))
         )
-        self._matches.put(load, ledger.one_per_complaint(matches))
+        self._keep(load, invoices, complaints)

@@ -1,28 +1,32 @@
 """Live results from a stream of JSON order lines."""
 
-from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.product_lists import PRODUCT_SCHEMA
 from tallymill.plans.orders import items
 from tallymill.sources.stored import StoredTable
-from tallymill.streaming.job import StreamJob
+from tallymill.streaming.job import LoadJob
 
 
-class LiveOrderItems(StreamJob):
+class LiveOrderItems(LoadJob):
     """Unpack arriving orders into a growing table of products, and quarantine the other lines."""
 
     inputs = ("order_feed",)
 
+    @cached_property
+    def _items(self) -> StoredTable:
+        return self._table("order_items", f"session_id string, order_id string, {PRODUCT_SCHEMA}")
+
     def read(self) -> DataFrame:
-        schema = f"session_id string, order_id string, {PRODUCT_SCHEMA}"
-        return StoredTable(self.spark, self.path("order_items"), schema).read()
-
-    def _writers(self, lines: DataFrame) -> Mapping[str, DataStreamWriter]:
-        checked = items.checked_orders(lines)
-        return {
-            "order_items": self._appender(items.order_items(checked), "order_items"),
-            "rejects": self._appender(items.rejected_lines(checked), "rejects/order_feed"),
-        }
+        return self._items.read()
+
+    def _checked(self, name: str, rows: DataFrame) -> DataFrame:
+        return items.checked_orders(rows)
+
+    def _rejected(self, rows: DataFrame) -> DataFrame:
+        return items.rejected_lines(rows)
+
+    def _store(self, load: int, orders: DataFrame) -> None:
+        self._items.append(load, items.with_products(orders))

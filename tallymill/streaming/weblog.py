@@ -1,15 +1,18 @@
 """Live results from a stream of load-balancer log lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.measures import sum_or_zero
 from tallymill.functions.times import MINUTE, floor_time, utc_day
+from tallymill.incremental.weblog import RequestJob
 from tallymill.operators.summaries import sum_by
 from tallymill.plans.weblog import entries, usage
 from tallymill.sources.actions import cached
-from tallymill.sources.stored import LoadTable, MergedTable, Partitioning
-from tallymill.streaming.job import AggregateJob, LoadJob
+from tallymill.sources.stored import StoredTable
+from tallymill.streaming.job import AggregateJob
 
 WINDOW_SECONDS = 5 * MINUTE
 
@@ -30,38 +33,33 @@ class LiveMethodShares(AggregateJob):
         return usage.endpoint_shares(aggregate)
 
 
-class LiveTrafficWindows(LoadJob):
+class LiveTrafficWindows(RequestJob):
     """Keep requests, server errors and bytes per balancer and five minutes, counting no line twice.
 
     A line may be late, or come again, after any time, so no watermark could ever let state go. The
     digests of the lines seen are therefore kept in a table and not on the executors. Equal lines
-    have equal times, so a batch is compared only with the days that it touches.
+    have equal times, so a batch is compared only with the windows that it touches.
     """
 
-    inputs = ("access_log",)
-
-    def __init__(self, spark: SparkSession, store: str):
-        super().__init__(spark, store)
-        by_day = Partitioning("day", utc_day(F.col("window_start")))
-        self._seen = LoadTable(
-            spark,
-            self.path("seen"),
-            "digest binary, window_start timestamp, balancer string, "
-            "failed boolean, sent_bytes int",
-            by_day,
+    @cached_property
+    def _seen(self) -> StoredTable:
+        return self._table(
+            "seen", "digest binary, window_start timestamp", F.unix_seconds("window_start")
         )
-        self._windows = MergedTable(
-            spark,
-            self.path("windows"),
+
+    @cached_property
+    def _windows(self) -> StoredTable:
+        schema = (
             "window_start timestamp, balancer string, "
-            "requests bigint, server_errors bigint, sent_bytes bigint",
-            by_day,
+            "requests bigint, server_errors bigint, sent_bytes bigint"
         )
+        day = F.unix_date(utc_day(F.col("window_start")))
+        return self._table("windows", schema, day, file_per_key=True)
 
     def read(self) -> DataFrame:
         return self._windows.read()
 
-    def apply(self, load: int, lines: DataFrame) -> None:
+    def _store(self, load: int, lines: DataFrame) -> None:
         digested = lines.withColumn("digest", F.unhex(F.sha2("line", 256)))
         requests = entries.requests(digested).select(
             "digest",
@@ -72,15 +70,12 @@ class LiveTrafficWindows(LoadJob):
         )
         keys = ["window_start", "balancer"]
         with cached(requests.distinct()) as arrived:
-            repeats = self._seen.before(load, near=arrived).join(arrived, "digest", "left_semi")
-            self._seen.put(load, arrived.join(repeats, "digest", "left_anti"))
-            changes = (
-                self._seen.of_load(load, near=arrived)
-                .groupBy(*keys)
-                .agg(
+            repeats = self._seen.read(near=arrived).join(arrived, "digest", "left_semi")
+            with cached(arrived.join(repeats, "digest", "left_anti")) as fresh:
+                changes = fresh.groupBy(*keys).agg(
                     F.count("*").alias("requests"),
                     F.count_if("failed").alias("server_errors"),
                     sum_or_zero("sent_bytes").alias("sent_bytes"),
                 )
-            )
-        self._windows.merge(load, changes, lambda rows: sum_by(rows, keys))
+                self._windows.merge(load, changes, lambda rows: sum_by(rows, keys))
+                self._seen.append(load, fresh)

@@ -45,26 +45,32 @@ def test_options_reach_the_job(spark, odd_data, tmp_path, job, options, expected
 
 def test_rejected_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
     path = write_lines(tmp_path / "ratings", ["junk"])
-    assert main(["rating_histogram", path, "--fail-on-rejects"]) == 1
+    assert main(["rating_histogram", path, "--output-dir", str(tmp_path), "--fail-on-rejects"]) == 1
     assert "junk" in capsys.readouterr().err
 
 
+def test_a_job_that_writes_needs_a_folder(capsys):
+    with pytest.raises(SystemExit):
+        main(["defect_rate_report", "data"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
 def test_a_stored_job_takes_in_what_has_arrived(spark, tmp_path):
     command = [
         "stream_user_time_spent",
         f"{tmp_path}/landing",
         f"{tmp_path}/store",
-        "--buckets",
+        "--rows-per-file",
         "2",
     ]
     for minutes in (10, 20):
         write_lines(tmp_path / "landing" / f"{minutes}.tsv", [f"1\t2025-01-01\t{minutes}"])
         assert main(command) == 0
-    users = spark.read.parquet(f"{tmp_path}/store/users").where("bucket_of_2 < 2")
+    users = STORED_JOBS["stream_user_time_spent"](spark, f"{tmp_path}/store").read()
     assert_rows(users.select("user_id", "visits", "avg_time_spent"), [(1, 2, 15.0)])
 
 
-@pytest.mark.parametrize("options", [["--parquet"], ["--multiline"]], ids=["parquet", "tsv"])
+@pytest.mark.parametrize("options", [["--parquet"], []], ids=["parquet", "tsv"])
 def test_a_stream_runs_against_complete_inputs(spark, odd_data, tmp_path, options):
     folders = {name: f"{tmp_path}/{name}" for name in STORED_JOBS["stream_defect_rates"].inputs}
     write = write_table if "--parquet" in options else write_tsv

@@ -3,6 +3,7 @@
 import pytest
 
 from tallymill.plans.audience.jobs import teenagers_from_csv
+from tallymill.plans.orders.items import checked_orders, order_items
 from tallymill.plans.orders.jobs import (
     explode_order_items,
     explode_order_items_strict,
@@ -85,11 +86,58 @@ def test_feed_schema(spark, tmp_path):
 def test_orders_are_read_with_an_inferred_or_a_declared_schema(spark, tmp_path):
     path = write_lines(tmp_path / "orders", [order_line(Fee=1), order_line(Fee=2.5)])
     assert dict(read_orders(spark, path).dtypes)["Fee"] == "double"
-    assert_rows(read_orders(spark, path, "Fee string"), [("1",), ("2.5",)])
+    assert_rows(read_orders(spark, path, "Fee string").select("Fee"), [("1",), ("2.5",)])
+    for schema in "infer", "OrderId long, ListOfProduct string, Fee double":
+        split = explode_order_items(spark, path, schema=schema, keep=["Fee"])
+        assert_rows(
+            split.select("order_id", "product_id", "Fee"), [("o1", "p1", 1.0), ("o1", "p1", 2.5)]
+        )
+    assert order_items(checked_orders(read_orders(spark, path))).count() == 2
+
+
+def test_every_line_and_every_field_of_a_feed_is_read(spark, tmp_path):
+    good = [
+        '{"OrderId":1.50,"orderid":2}',
+        '{"orderid":3,"line":true,"a.b":[1e3],"Zone":{"x":"y"}}',
+    ]
+    broken = ['{"OrderId":"a"} junk', '[{"OrderId":"a"},{"OrderId":"b"}]', ""]
+    orders = read_orders(spark, write_lines(tmp_path / "orders", good + broken))
+    assert orders.columns == [
+        "OrderId",
+        "Zone",
+        "a_b",
+        "line_2",
+        "orderid_2",
+        "line",
+        "_corrupt_record",
+    ]
+    assert_rows(
+        orders,
+        [
+            ("1.50", None, None, None, 2, good[0], None),
+            (None, '{"x":"y"}', "[1e3]", True, 3, good[1], None),
+            *((*[None] * 5, line, line) for line in broken),
+        ],
+    )
+    assert orders.where("_corrupt_record IS NOT NULL").count() == 3
+
+
+@pytest.mark.parametrize("split", [explode_order_items, explode_order_items_strict])
+def test_numbers_stay_the_ids_that_they_were_written_as(spark, tmp_path, split):
+    ids = ["1.50", "1.5", "1e3", "12345678.25", '[1.50,{"a":"2.0"}]']
+    path = write_lines(tmp_path / "orders", [f'{{"OrderId": {number} }}' for number in ids])
+    assert_rows(split(spark, path).select("order_id"), [(number,) for number in ids])
 
 
 @pytest.mark.parametrize(
-    "job", [api_method_share, rating_histogram, teenagers_from_csv, explode_order_items]
+    "job",
+    [
+        api_method_share,
+        rating_histogram,
+        teenagers_from_csv,
+        explode_order_items,
+        explode_order_items_strict,
+    ],
 )
 def test_jobs_can_fail_on_a_rejected_line(spark, tmp_path, job):
     with pytest.raises(RejectedInputError, match="junk"):

@@ -1,6 +1,7 @@
 """The column functions against brute force, on made-up input that is corrupted on purpose."""
 
 import datetime as dt
+import json
 import random
 from itertools import product as combinations
 
@@ -119,6 +120,8 @@ JSON_LINES = corrupted(
         '{"a":null,"A":[1,{"a":2}],"c":{"d":1,"d":2}}',
         '{"b":"7","c":1.0,"d":true,"e":"","f":-2e3}',
         '{"seal":"1"}',
+        '{"a":-10.50,"b":[0,1e2]}',
+        '{"a":[1.0,{"b":2}]}',
         '{"a":"cut\x01,"b":true}',
         '{"a":"cut\\x}',
         "{}",
@@ -134,6 +137,9 @@ def test_only_a_whole_json_object_is_an_order(spark):
         assert (found[line] is None) == (parsed is None), line
         if parsed is not None and isinstance(parsed.get("a"), str | None):
             assert found[line]["a"] == parsed.get("a"), line
+        elif parsed is not None:
+            assert json.loads(found[line]["a"]) == parsed["a"], line
+            assert isinstance(parsed["a"], dict | list) or found[line]["a"] in line, line
 
 
 def test_json_field_kinds(spark):

@@ -4,7 +4,7 @@ import pytest
 
 from tallymill.plans.manufacturing import jobs, ledger, reports
 from tallymill.sources.output import RejectedInputError
-from tests.support import Stop, assert_rows, frame, stopping, write_lines, write_tables
+from tests.support import Stop, assert_rows, frame, settings, stopping, write_lines, write_tables
 
 # Made-up rows; the last log row and the last invoice are malformed on purpose.
 TABLES = {
@@ -98,6 +98,61 @@ def test_each_report_can_be_written_by_itself(spark, tmp_path):
     assert written_reports(tmp_path) == list(REPORT_TEXTS.items())
 
 
+def test_crlf_a_stray_quote_and_a_junk_id_cost_no_good_row(spark, tmp_path):
+    damaged = [(7, '"q', "{}", "B1"), *TABLES["invoices"][:4], ("x5", "a01", '{"rock":9}', "B1")]
+    paths = [
+        write_lines(tmp_path / name, ("\t".join(map(str, row)) for row in table), "\r\n")
+        for name, table in (TABLES | {"invoices": damaged}).items()
+    ]
+    jobs.quality_reports_run(spark, *paths, str(tmp_path / "out"))
+    assert written_reports(tmp_path / "out") == list(REPORT_TEXTS.items())
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejects/invoices")
+    assert_rows(rejects.select("reason"), [("bad_invoice_id: x5",)])
+
+
+def test_reports_and_audits_take_the_same_files_and_options(spark, tsv_paths, tmp_path):
+    out, files = str(tmp_path / "out"), {"tsv_files": [f"{name}.tsv" for name in TABLES]}
+    order = {"discard_order": ["rock", "paper"]}
+    shown = {"products": ["paper", "twine"], "count_from_item": "rock"}
+    together = jobs.quality_reports_run(spark, *tsv_paths, out, in_parts=True, **order, **shown)
+    rates = jobs.defect_rate_report(spark, str(tmp_path), **files, **order)
+    expected = [("P1", "rock", 28.0), ("P3", "rock", 0.0)]
+    assert_rows(rates.where("items = 'rock'"), expected)
+    assert_rows(
+        together.where("items = 'rock'").select("position", "percentage"), [(2, 28.0), (6, 0.0)]
+    )
+    caught = jobs.qa_detection_report(spark, str(tmp_path), **files, **order)
+    assert_rows(caught, [("P1", round(100 * 30 / 54, 2)), ("P2", None), ("P3", None)])
+    groups = jobs.customer_group_report(spark, str(tmp_path), **files, **shown)
+    assert groups.columns[2:] == together.columns[-2:] == ["paper_bought", "twine_bought"]
+    assert_rows(groups, [("a", 2, 6, None), ("b", 2, None, None)])
+    counts = jobs.quality_stage_counts(spark, str(tmp_path), **files, **order)
+    assert_rows(counts, [(6, 3, 6, 7, 3, rates.count(), caught.count())])
+    assert_rows(
+        jobs.quality_reconciliation_run(spark, *tsv_paths, out, **order, **shown),
+        [
+            ("rock", 101, 5, 10, 11, 0, 3, 3, 18, 0, 18),
+            ("paper", 240, 20, 20, 8, 6, 1, 1, 6, 0, 6),
+            ("scissor", 100, 25, 0, 3, 0, 0, 0, 0, 0, 0),
+            ("twine", 10, 9, 0, 0, 0, 0, 0, 0, 0, 0),
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    "job, inputs",
+    [
+        (jobs.explode_production, [0]),
+        (jobs.explode_sales, [1]),
+        (jobs.quality_reconciliation_run, [0, 1, 2]),
+    ],
+)
+def test_failing_on_rejects_writes_no_table(spark, tsv_paths, tmp_path, job, inputs):
+    with pytest.raises(RejectedInputError):
+        job(spark, *(tsv_paths[n] for n in inputs), str(tmp_path / "out"), fail_on_rejects=True)
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["rejects"]
+
+
 def test_unpacked_lines_are_stored_as_tables(spark, tsv_paths, tmp_path):
     jobs.explode_production(spark, tsv_paths[0], str(tmp_path / "out"))
     jobs.explode_sales(spark, tsv_paths[1], str(tmp_path / "out"))
@@ -124,6 +179,12 @@ def test_pivot_has_both_sums_for_every_item(spark, tmp_path):
     assert_rows(wide, [("a", 2, 6, 2, 4, 2, 3), ("b", None, None, 2, 7, None, None)])
 
 
+def test_named_items_can_be_pivoted_however_many_there_are(spark, tmp_path):
+    with settings(spark, {"spark.sql.pivotMaxValues": 1}):
+        wide = jobs.group_item_pivot(spark, write_tables(tmp_path, **TABLES), ["rock", "twine"])
+        assert_rows(wide, [("a", 2, 4, None, None), ("b", 2, 7, None, None)])
+
+
 def test_costs_follow_the_given_prices(spark, tmp_path):
     costs = jobs.defect_cost_inline_prices(spark, write_tables(tmp_path, **TABLES), [("rock", 2)])
     assert_rows(costs, [("P1", 40, 36)])

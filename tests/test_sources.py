@@ -1,17 +1,19 @@
 """Files, views and stored tables."""
 
 import datetime as dt
-from pathlib import Path
+from functools import partial
 from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from tallymill.operators.iteration import LoopState
 from tallymill.operators.summaries import sum_by
 from tallymill.sources import files, folders, stored
-from tallymill.sources.output import Output, RejectedInputError
+from tallymill.sources.output import Output, RejectedInputError, accepted
 from tallymill.sources.views import inline_table, run_sql
-from tests.support import Stop, assert_rows, frame, stopping, write_lines
+from tests.support import Stop, assert_rows, frame, settings, stopping, write_lines
 
 # Made-up values that delimited files tend to mangle.
 AWKWARD = [
@@ -39,22 +41,33 @@ def test_lines_come_back_unchanged(spark, tmp_path, ending):
     assert_rows(files.read_lines(spark, path), [(line,) for line in lines], ordered=True)
 
 
-def test_tsv_as_other_programs_write_it(spark, tmp_path):
-    path = write_lines(tmp_path / "in.tsv", ['1\t{"rock": 4, "paper": 6}', "x\t", "3"], "\r\n")
-    expected = [(1, '{"rock": 4, "paper": 6}'), (None, None), (3, None)]
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_tsv_as_other_programs_write_it(spark, tmp_path, ending):
+    lines = ['1\t{"rock": 4, "paper": 6}', "x5\t", "3", "", '4\t"stray', '5\t"a ""b"" \\d"\tmore']
+    expected = [
+        (1, '{"rock": 4, "paper": 6}', None),
+        (None, None, "bad_id: x5"),
+        (3, None, None),
+        (4, '"stray', None),
+        (5, 'a "b" \\d', None),
+    ]
+    path = write_lines(tmp_path / "in.tsv", lines, ending)
     assert_rows(files.read_tsv(spark, path, "id bigint, items string"), expected)
 
 
-def test_splittable_tsv_keeps_text(spark, tmp_path):
-    table = [("key", value) for value in AWKWARD]
+def test_tsv_keeps_text_line_breaks_and_blank_rows(spark, tmp_path):
+    values = [*WITH_LINE_BREAKS, '""', '"\\n"', "\ufeff"]
+    table = [(a, b) for a in values for b in values]
     files.write_tsv(frame(spark, table, PAIRS), str(tmp_path / "out"))
-    assert_rows(files.read_tsv(spark, str(tmp_path / "out"), PAIRS), table)
+    assert_rows(accepted(files.read_tsv(spark, str(tmp_path / "out"), PAIRS)), table)
 
 
-def test_multiline_tsv_keeps_line_breaks_and_blank_rows(spark, tmp_path):
-    table = [(a, b) for a in WITH_LINE_BREAKS for b in WITH_LINE_BREAKS]
-    files.write_tsv(frame(spark, table, PAIRS), str(tmp_path / "out"))
-    assert_rows(files.read_tsv(spark, str(tmp_path / "out"), PAIRS, multiline=True), table)
+def test_one_tsv_file_is_read_by_several_tasks(spark, tmp_path):
+    path = write_lines(tmp_path / "in.tsv", (f'{n}\t"line\\nbreak"' for n in range(5000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        rows = files.read_tsv(spark, path, PAIRS)
+        assert rows.rdd.getNumPartitions() > 5
+        assert_rows(rows.groupBy("b").count(), [("line\nbreak", 5000)])
 
 
 def test_csv_report_is_one_sorted_file(spark, tmp_path):
@@ -91,6 +104,17 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
         folders.scratch_folder(session)
 
 
+def test_scratch_space_is_freed_but_no_other_folder(spark, tmp_path):
+    with folders.scratch_scope():
+        scoped = folders.scratch_folder(spark)
+    space = LoopState()
+    old = space.store(spark.range(3))
+    old_files, new = old.inputFiles(), space.store(old)
+    folders.discard(spark, str(tmp_path))
+    assert not any(folders.exists(spark, path) for path in [scoped, *old_files])
+    assert new.count() == 3 and tmp_path.exists()
+
+
 def test_quarantine_fails_only_when_asked_and_needed(spark, tmp_path):
     rejects = frame(spark, ["junk"], "line string")
     assert_rows(Output(spark, str(tmp_path)).quarantine(rejects, "lines"), [("junk",)])
@@ -114,89 +138,78 @@ def test_views_are_replaced_unless_create_only(spark):
 
 DAILY = "day date, total bigint"
 MONDAY, TUESDAY, FRIDAY = (dt.date(2025, 3, day) for day in (3, 4, 7))
+add_up = partial(sum_by, keys=["day"])
 
 
-def daily_table(spark, folder, table_type=stored.MergedTable):
-    return table_type(spark, f"{folder}/daily", DAILY, stored.Partitioning.by_value("day"))
+def daily_table(spark, folder, combine=None):
+    return stored.StoredTable(spark, f"{folder}/daily", DAILY, F.unix_date("day"), combine, True)
 
 
 def add(table, load, *changes):
-    table.merge(load, frame(table.spark, changes, DAILY), lambda rows: sum_by(rows, ["day"]))
+    table.merge(load, frame(table.spark, changes, DAILY), add_up)
 
 
 def test_merge_applies_a_load_once_and_leaves_other_days_alone(spark, tmp_path):
-    table = daily_table(spark, tmp_path)
+    table, monday = daily_table(spark, tmp_path), frame(spark, [(MONDAY, 0)], DAILY)
     assert table.read().isEmpty()
     add(table, 0)
     add(table, 1, (MONDAY, 1), (TUESDAY, 1))
-    monday_files = set(Path(table.folder, f"day={MONDAY}").iterdir())
+    (monday_file,) = table.read(near=monday).inputFiles()
     for _ in range(2):
         add(table, 2, (TUESDAY, 10), (FRIDAY, 10))
     add(table, 1, (MONDAY, 1), (TUESDAY, 1))
     add(table, 3)
     assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 11), (FRIDAY, 10)])
-    assert set(Path(table.folder, f"day={MONDAY}").iterdir()) == monday_files
+    assert table.read(near=monday).inputFiles() == [monday_file]
+    assert len([*tmp_path.rglob("*.parquet")]) == 4
 
 
-def test_merge_treats_a_null_partition_like_any_other(spark, tmp_path):
+def test_merge_treats_a_null_key_like_any_other(spark, tmp_path):
     table = daily_table(spark, tmp_path)
     add(table, 0, (None, 1))
     add(table, 1, (None, 2))
     assert_rows(table.read(), [(None, 3)])
 
 
-@pytest.mark.parametrize("marks_made", [0, 1])
-@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
-def test_merge_recovers_from_a_stop(spark, tmp_path, marks_made, order):
+@pytest.mark.parametrize("order", [(1, 2, 1), (2, 1, 2)])
+def test_merge_recovers_from_a_stop_that_left_broken_files(spark, tmp_path, order):
     add(daily_table(spark, tmp_path), 0, (MONDAY, 1))
-    with stopping(stored, "touch", after_calls=marks_made), pytest.raises(Stop):
+    with stopping(stored, "publish"), pytest.raises(Stop):
         add(daily_table(spark, tmp_path), 1, (MONDAY, 10), (TUESDAY, 10))
+    for file in tmp_path.glob("daily/load-1-*/*/*.parquet"):
+        file.write_bytes(b"cut off")
+    assert_rows(daily_table(spark, tmp_path).read(), [(MONDAY, 1)])
+    assert len(daily_table(spark, tmp_path).unused_folders()) == 1
     for load in order:
         add(daily_table(spark, tmp_path), load, (MONDAY, 10**load), (TUESDAY, 10**load))
     assert_rows(daily_table(spark, tmp_path).read(), [(MONDAY, 111), (TUESDAY, 110)])
 
 
-def test_merge_repairs_a_half_replaced_partition(spark, tmp_path):
-    table = daily_table(spark, tmp_path)
-    add(table, 0, (MONDAY, 1))
-    with stopping(stored, "touch", after_calls=1), pytest.raises(Stop):
-        add(table, 1, (MONDAY, 10))
-    for file in Path(table.folder).rglob("*.parquet"):
-        file.write_bytes(b"cut off")
-    add(table, 1, (MONDAY, 10))
-    assert_rows(table.read(), [(MONDAY, 11)])
+@pytest.mark.parametrize("write", ["append", "merge", "replace"])
+def test_a_write_that_fails_in_a_task_leaves_the_previous_rows(spark, tmp_path, write):
+    table = stored.StoredTable(spark, str(tmp_path), DAILY)
+    table.replace(0, frame(spark, [(MONDAY, 1), (FRIDAY, 2)], DAILY))
+    failing = spark.range(3).selectExpr(
+        "current_date() AS day", "if(id = 2, raise_error('lost'), id) AS total"
+    )
+    with pytest.raises(Exception, match="lost"):
+        getattr(table, write)(1, failing, *[add_up] * (write == "merge"))
+    assert_rows(table.read(), [(MONDAY, 1), (FRIDAY, 2)])
 
 
-def test_a_changed_number_of_buckets_is_refused(spark, tmp_path):
-    def bucketed(buckets):
-        return stored.MergedTable(
-            spark, f"{tmp_path}/t", DAILY, stored.Partitioning.by_hash("day", buckets)
-        )
+def test_appended_loads_are_compacted_and_only_their_winners_stay(spark, tmp_path):
+    def best(rows):
+        return rows.groupBy("day").agg(F.max("total").alias("total"))
 
-    add(bucketed(4), 0, (MONDAY, 1))
-    with pytest.raises(ValueError, match="not partitioned by"):
-        add(bucketed(8), 1, (MONDAY, 1))
+    table = stored.StoredTable(spark, str(tmp_path), DAILY, F.unix_date("day"), best)
+    for load in (0, 1, 1, *range(10), 0):
+        table.append(load, frame(spark, [(MONDAY, load), (MONDAY, 0), (TUESDAY, -load)], DAILY))
+    assert_rows(table.read(), [(MONDAY, 9), (TUESDAY, 0)])
+    assert spark.read.parquet(f"{tmp_path}/load-*").count() == 6
 
 
-def test_load_table_keeps_each_load_once(spark, tmp_path):
-    table = daily_table(spark, tmp_path, stored.LoadTable)
+def test_a_daily_log_keeps_each_load_once(spark, tmp_path):
+    log = stored.DailyLog(spark, f"{tmp_path}/log", DAILY, "day")
     for load in (0, 1, 0):
-        table.put(load, frame(spark, [(MONDAY, load), (TUESDAY, load)], DAILY))
-    assert table.read().count() == 4
-    assert_rows(table.of_load(1), [(MONDAY, 1), (TUESDAY, 1)])
-    assert_rows(
-        table.before(1, near=frame(spark, [(TUESDAY, 0), (FRIDAY, 0)], DAILY)), [(TUESDAY, 0)]
-    )
-
-
-def test_upserts_write_only_the_rows_that_win(spark, tmp_path):
-    table = stored.UpsertTable(spark, str(tmp_path / "best"), DAILY, ["day"], ["total"])
-    loads = [
-        [(MONDAY, 1), (MONDAY, 2), (TUESDAY, 5)],
-        [(MONDAY, 3), (TUESDAY, 5)],
-        [(MONDAY, 4), (TUESDAY, 1)],
-    ]
-    for load in (0, 1, 1, 2, 0):
-        table.upsert(load, frame(spark, loads[load], DAILY))
-    assert_rows(table.read(), [(MONDAY, 4), (TUESDAY, 5)])
-    assert spark.read.parquet(str(tmp_path / "best")).count() == 4
+        log.put(load, frame(spark, [(MONDAY, load), (TUESDAY, load)], DAILY))
+    assert_rows(log.read(), [(day, load) for day in (MONDAY, TUESDAY) for load in (0, 1)])

@@ -1,9 +1,12 @@
 """Incremental and streaming jobs: however the rows arrive, the result is that of one batch run."""
 
+import datetime as dt
 import os
 import random
 import time
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
@@ -12,18 +15,28 @@ from pyspark.sql import functions as F
 from tallymill.catalog import STORED_JOBS
 from tallymill.functions.measures import percent
 from tallymill.incremental.manufacturing import StoredDefectLedger
-from tallymill.incremental.orders import StoredOrderItems
+from tallymill.incremental.orders import StoredChannelSales, StoredOrderHistory, StoredOrderItems
 from tallymill.plans.audience import visits
 from tallymill.plans.manufacturing import ledger, reports
 from tallymill.plans.manufacturing.lines import sale_lines
-from tallymill.plans.orders import items, versions
+from tallymill.plans.orders import expected_sql, items, versions
 from tallymill.plans.ratings import lines as ratings
 from tallymill.plans.weblog import usage
 from tallymill.plans.weblog.entries import requests
 from tallymill.sources import stored
 from tallymill.sources.files import stream_input, write_tsv
+from tallymill.sources.output import RejectedInputError
 from tests.odd_rows import TABLES, order_line, product, product_list
-from tests.support import assert_rows, frame, rows_of, stopping, write_lines
+from tests.support import (
+    assert_rows,
+    duck,
+    frame,
+    rows_of,
+    settings,
+    stopping,
+    write_lines,
+    write_tables,
+)
 
 
 def daily_shares(log):
@@ -85,6 +98,10 @@ BATCH_VERSIONS = {
     "stream_complaint_matches": complaint_matches,
     "stream_user_time_spent": user_time_spent,
 }
+SQL_VERSIONS = {
+    "channel_sales_refresh": expected_sql.CHANNEL_SALES_SQL,
+    "order_change_history": expected_sql.ORDER_HISTORY_SQL,
+}
 
 # How many of the odd rows each job sets aside.
 REJECTED_ROWS = {
@@ -94,6 +111,12 @@ REJECTED_ROWS = {
     "defect_ledger_incremental": {"production_logs": 3, "invoices": 2},
     "running_avg_backfill": {"site_visits": 7},
     "stream_order_items": {"order_feed": 7},
+    "api_daily_share_refresh": {"access_log": 5},
+    "stream_traffic_windows": {"access_log": 5},
+    "channel_sales_refresh": {"order_feed": 8},
+    "order_change_history": {"order_feed": 8},
+    "stream_defect_rates": {"production_logs": 3, "invoices": 2},
+    "stream_complaint_matches": {"invoices": 2},
 }
 
 
@@ -121,9 +144,7 @@ class Deliveries:
 
     def tables(self):
         return [
-            stream_input(
-                self.spark, table, f"{self.folder}/{table}", files_per_batch=1, multiline=True
-            )
+            stream_input(self.spark, table, f"{self.folder}/{table}", files_per_batch=1)
             if table in self.streamed
             else frame(self.spark, TABLES[table], table)
             for table in self.job_type.inputs
@@ -133,6 +154,9 @@ class Deliveries:
         return self.job().catch_up(*self.tables())
 
     def expected(self):
+        if self.name in SQL_VERSIONS:
+            tables = duck(write_tables(self.folder / "whole", **TABLES))
+            return tables.execute(SQL_VERSIONS[self.name]).fetchall()
         whole = (frame(self.spark, TABLES[table], table) for table in self.job_type.inputs)
         return rows_of(BATCH_VERSIONS[self.name](*whole))
 
@@ -144,7 +168,7 @@ def test_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, name):
     deliveries.deliver(1)
     deliveries.run()
     # As after a stop between a batch's last write and the record of its success.
-    records = [*tmp_path.glob("store/progress/*/commits/*1*")]
+    records = [*tmp_path.glob("store/progress/commits/*1*")]
     assert records
     for record in records:
         record.unlink()
@@ -155,20 +179,78 @@ def test_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    "name, marks_made",
-    [("defect_ledger_incremental", 2), ("stream_traffic_windows", 2), ("running_avg_backfill", 3)],
+    "name, tables_written",
+    [
+        ("defect_ledger_incremental", 6),
+        ("defect_ledger_incremental", 9),
+        ("stream_traffic_windows", 3),
+        ("running_avg_backfill", 1),
+        ("channel_sales_refresh", 3),
+    ],
 )
-def test_a_stop_in_the_middle_of_a_load_changes_nothing(spark, tmp_path, name, marks_made):
+def test_a_stop_in_the_middle_of_a_load_changes_nothing(spark, tmp_path, name, tables_written):
     deliveries = Deliveries(spark, name, tmp_path)
     for load in (2, 1, 0):
         deliveries.deliver(load)
-    with stopping(stored, "touch", marks_made), pytest.raises(
-        StreamingQueryException, match="Stop"
-    ):
-        deliveries.run()
+    with stopping(stored, "publish", tables_written):
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            deliveries.run()
     assert_rows(deliveries.run(), deliveries.expected())
 
 
+@pytest.mark.parametrize("name", REJECTED_ROWS)
+def test_a_load_can_fail_on_rejects_before_it_changes_anything(spark, tmp_path, name):
+    job = STORED_JOBS[name](spark, str(tmp_path), fail_on_rejects=True)
+    tables = [frame(spark, TABLES[table], table) for table in job.complete_inputs or job.inputs]
+    with pytest.raises(RejectedInputError):
+        job.prepare(*tables) if job.complete_inputs else job.apply(0, *tables)
+    assert job.read().isEmpty()
+
+
+def rows_about(ids):
+    """Made-up rows of every input, with an invoice, a batch and a user for each id."""
+    return {
+        "production_logs": [(f"P{n:04}", f"B{n:04}", '{"twine": 9}', "{}") for n in ids],
+        "invoices": [(n, "a", '{"twine": 3}', f"B{n:04}") for n in ids],
+        "complaints": [(n, "twine") for n in ids],
+        "rating_lines": [f"{n}\t1\t5\t0" for n in ids],
+        "site_visits": [(n, "2025-01-01", 1) for n in ids],
+    }
+
+
+@pytest.mark.parametrize(
+    "name, measure, expected",
+    [
+        ("ratings_upsert", "count(*)", 201),
+        ("stream_user_time_spent", "sum(visits)", 202),
+        ("stream_complaint_matches", "count(*)", 201),
+        ("stream_defect_rates", "sum(complaints_by_cust)", 603),
+        ("defect_ledger_incremental", "sum(complaints_by_cust)", 603),
+    ],
+)
+def test_a_small_load_leaves_most_of_the_history_alone(spark, tmp_path, name, measure, expected):
+    job = STORED_JOBS[name](spark, str(tmp_path), rows_per_file=20)
+    streamed = [table for table in job.inputs if table not in job.complete_inputs]
+    if job.complete_inputs:
+        job.prepare(*(frame(spark, rows_about(range(200))[t], t) for t in job.complete_inputs))
+    with settings(
+        spark, {"spark.sql.shuffle.partitions": 1, "spark.sql.leafNodeDefaultParallelism": 1}
+    ):
+        for load in range(20):
+            arrived = rows_about(range(10 * load, 10 * load + 10))
+            job.apply(load, *(frame(spark, arrived[table], table) for table in streamed))
+
+    history = set(tmp_path.glob("*/load-*/*.parquet"))
+    late = rows_about([3, 9999]) | {"production_logs": [], "invoices": []}
+    with mock.patch.object(stored, "_scan", wraps=stored._scan) as scan:
+        job.apply(20, *(frame(spark, late[table], table) for table in streamed))
+    opened = {path for call in scan.call_args_list for path in call.args[1]}
+    added = set(tmp_path.glob("*/load-*/*.parquet")) - history
+    assert len(opened) < len(history) / 5 and all(file.exists() for file in history)
+    assert sum(pq.read_metadata(file).num_rows for file in added) <= 4
+    assert_rows(job.read().selectExpr(measure), [(expected,)])
+
+
 @pytest.mark.parametrize("name", STORED_JOBS)
 def test_a_new_store_is_empty(spark, tmp_path, name):
     assert STORED_JOBS[name](spark, str(tmp_path)).read().isEmpty()
@@ -187,7 +269,7 @@ def test_files_of_an_uncommitted_batch_are_not_read(spark, tmp_path):
     deliveries = Deliveries(spark, "stream_order_items", tmp_path)
     deliveries.deliver(0)
     committed = rows_of(deliveries.run())
-    (written,) = tmp_path.glob("store/order_items/*.parquet")
+    (written,) = tmp_path.glob("store/order_items/*/*.parquet")
     written.with_name("part-left-by-a-stop.parquet").write_bytes(written.read_bytes())
     assert_rows(deliveries.job().read(), committed)
 
@@ -203,7 +285,7 @@ def test_a_late_file_with_an_old_date_is_loaded(spark, tmp_path):
 def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
     deliveries = Deliveries(spark, "stream_rating_histogram", tmp_path)
     deliveries.deliver(0)
-    (query,) = deliveries.job().start(*deliveries.tables(), every="100 milliseconds")
+    query = deliveries.job().start(*deliveries.tables(), every="100 milliseconds")
     try:
         for load in (1, 2):
             query.processAllAvailable()
@@ -251,3 +333,52 @@ def test_new_orders_leave_stored_ones_untouched(spark, tmp_path):
     job.apply(1, frame(spark, [order_line("b")], "order_feed"))
     assert first_files and first_files < set(tmp_path.glob("orders/*/*.parquet"))
     assert job.read().count() == 3
+
+
+@pytest.mark.parametrize("name", ["stream_order_items", "order_items_upsert"])
+def test_numbers_stay_the_ids_that_they_were_written_as(spark, tmp_path, name):
+    ids, job = ["1.50", "1.5", "1e3", "12345678.25", "-0"], STORED_JOBS[name](spark, str(tmp_path))
+    job.apply(0, frame(spark, [f'{{"OrderId": {number}}}' for number in ids], "order_feed"))
+    assert_rows(job.read().select("order_id"), [(number,) for number in ids])
+
+
+@pytest.mark.parametrize("options", [{}, {"schema": "infer"}], ids=["declared", "inferred"])
+def test_a_resent_order_takes_back_what_it_had_added(spark, tmp_path, options):
+    job = StoredChannelSales(spark, str(tmp_path), **options)
+
+    def sales_after(load, *orders):
+        lines = [
+            order_line(
+                order_id, product_list(product(price=price)), f"2025-03-0{day}T08:00:00Z", **more
+            )
+            for order_id, price, day, more in orders
+        ]
+        job.apply(load, frame(spark, lines, "order_feed"))
+        return job.read()
+
+    first, second = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    sales_after(0, ("a", "0.25", 1, {}), ("b", "9" * 20, 1, {}))
+    assert_rows(
+        sales_after(1, ("b", "3", 2, {"Channel": "app", "ShippingFee": 4.5})),
+        [(first, None, 1, 2, 0.5, 0.0), (second, "app", 1, 2, 6.0, 4.5)],
+    )
+    assert_rows(
+        sales_after(2, ("a", "1", 2, {"Channel": "app", "ShippingFee": "free"}), ("b", "7", 1, {})),
+        [(second, "app", 2, 4, 8.0, 4.5)],
+    )
+
+
+def test_a_late_version_is_fitted_into_the_history(spark, tmp_path):
+    job = StoredOrderHistory(spark, str(tmp_path))
+    baskets = {"1": {"a": 2}, "3": {"a": 1, "b": 4}, "2": {"b": 1}}
+    for load, (sent, basket) in enumerate(baskets.items()):
+        products = product_list(*(product(name, quantity=count) for name, count in basket.items()))
+        job.apply(load, frame(spark, [order_line("o", products, sent)], "order_feed"))
+    assert_rows(
+        job.read(),
+        [
+            ("o", 1, "1", "2", False, 2, 2, 0),
+            ("o", 2, "2", "3", False, 1, 1, 2),
+            ("o", 3, "3", None, True, 5, 4, 0),
+        ],
+    )
