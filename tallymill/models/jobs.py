@@ -2,21 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.models import complaints, ratings, readers, traffic, visits
+from tallymill.models import complaints, ratings, readers, recommendations, traffic, visits
 from tallymill.plans.ratings.jobs import current_ratings
 from tallymill.plans.weblog.jobs import read_requests
 from tallymill.sources.tables import read_table, read_tables
 
 
-def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_prediction(
+    spark: SparkSession, data_dir: str, rank: int = 4, iterations: int = 8
+) -> DataFrame:
     """Each user's held-out latest rating, beside the stars predicted from all other ratings."""
-    return ratings.predict_stars(*ratings.split_latest(current_ratings(spark, data_dir)))
+    training, held_out = ratings.split_latest(current_ratings(spark, data_dir))
+    return ratings.predict_stars(training, held_out, rank, iterations)
 
 
-def movie_recommendations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Unseen movies for every user, learned without each user's held-out latest rating."""
+def movie_recommendations(
+    spark: SparkSession, data_dir: str, count: int = 10, groups: int = 12, iterations: int = 8
+) -> DataFrame:
+    """Unseen movies for every user, learned without each user's held-out latest rating.
+
+    They are the favourites of the user's taste group, of which there are `groups`.
+    """
     training, _ = ratings.split_latest(current_ratings(spark, data_dir))
-    return ratings.recommend(training, count)
+    return recommendations.recommend(training, count, groups, iterations)
 
 
 def complaint_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +44,11 @@ def time_spent_prediction(spark: SparkSession, data_dir: str, held_out_days: int
     return visits.predict_time_spent(read_table(spark, data_dir, "site_visits"), held_out_days)
 
 
-def traffic_anomalies(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
-    """Every hour of every API method against its usual behaviour, with incidents flagged."""
-    return traffic.score_hours(read_requests(spark, data_dir), threshold)
+def traffic_anomalies(
+    spark: SparkSession, data_dir: str, threshold: float = 4.0, max_gap_days: int = 7
+) -> DataFrame:
+    """Every hour of every API method against its usual behaviour, with incidents flagged.
+
+    Silent hours are judged too, unless the whole log pauses for more than `max_gap_days`.
+    """
+    return traffic.score_hours(read_requests(spark, data_dir), threshold, max_gap_days)

@@ -1,29 +1,18 @@
-"""Predicted stars and recommended movies, learned from current ratings."""
+"""Predicted stars, learned from current ratings."""
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.models.factors import factorise
 from tallymill.operators.joins import skew_join, with_totals
-from tallymill.operators.ordered import running_totals
-from tallymill.operators.ranking import top_per_group
-from tallymill.operators.rows import repeat_rows
-from tallymill.operators.summaries import stack
 from tallymill.plans.ratings.biases import BiasModel
-from tallymill.plans.ratings.movies import FAN_STARS, STARS, nearest_movies
+from tallymill.plans.ratings.movies import STARS
 from tallymill.sources.folders import materialize
 
 MIN_RATINGS_TO_HOLD_OUT = 5
 
 _BIAS_SHRINKAGE = 5
 _BIAS_ITERATIONS = 2
-_TASTE_SETTINGS = {"rank": 4, "maxIter": 8, "regParam": 0.1, "seed": 1}
-_RATINGS_PER_SHARD = 100_000
-
-_NEIGHBOURS = 10
-_MIN_COMMON_FANS = 2
-# What the best-liked movie gets for its popularity alone, on the scale of one similarity.
-_POPULARITY_WEIGHT = 0.5
 
 
 def split_latest(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -35,94 +24,31 @@ def split_latest(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split.where("NOT held_out").drop("held_out"), split.where("held_out").drop("held_out")
 
 
-def predict_stars(training: DataFrame, cases: DataFrame) -> DataFrame:
+def predict_stars(
+    training: DataFrame, cases: DataFrame, rank: int = 4, iterations: int = 8, penalty: float = 0.1
+) -> DataFrame:
     """Add to (`user_id`, `movie_id`) cases the `predicted` stars.
 
     Movie and user biases explain what they can, and a factorisation of the rest learns the users'
-    tastes. What is not known of a new user or movie counts as average.
+    tastes in `rank` dimensions. What is not known of a new user or movie counts as average.
     """
     model = BiasModel.of(training, _BIAS_SHRINKAGE)
-    movies = _numbered(model.movie_biases(_BIAS_ITERATIONS), "movie")
-    users = _numbered(model.user_biases(movies.withColumnRenamed("movie_bias", "bias")), "user")
-
-    def with_baseline(rows: DataFrame) -> DataFrame:
-        known = skew_join(skew_join(rows, movies, ["movie_id"], "left"), users, ["user_id"], "left")
-        baseline = model.mean + F.zeroifnull("movie_bias") + F.zeroifnull("user_bias")
-        numbers = {"movie": _shard("movie", "user_id"), "user": _shard("user", "movie_id")}
-        return known.withColumns({"baseline": baseline, **numbers})
-
-    scored = with_baseline(cases)
-    if training.isEmpty():
-        scored = scored.withColumn("taste", F.lit(0.0))
-    else:
-        residuals = with_baseline(training).withColumn(
-            "residual", F.col("stars") - F.col("baseline")
-        )
-        scored = _taste_estimator(training).fit(residuals).transform(scored)
-    predicted = F.col("baseline") + F.nanvl("taste", F.lit(0.0))
+    movie_biases = materialize(model.movie_biases(_BIAS_ITERATIONS))
+    user_biases = materialize(model.user_biases(movie_biases))
+
+    def with_both(rows: DataFrame, users: DataFrame, movies: DataFrame, column: str) -> DataFrame:
+        for side, known in ("user", users), ("movie", movies):
+            lookup = known.select(f"{side}_id", F.col(column).alias(f"{side}_{column}"))
+            rows = skew_join(rows, lookup, [f"{side}_id"], "left")
+        return rows
+
+    baseline = model.mean + F.zeroifnull("movie_bias") + F.zeroifnull("user_bias")
+    residuals = with_both(training, user_biases, movie_biases, "bias").select(
+        "user_id", "movie_id", (F.col("stars") - baseline).alias("value")
+    )
+    tastes = factorise(materialize(residuals), rank, iterations, penalty)
+    scored = with_both(with_both(cases, user_biases, movie_biases, "bias"), *tastes, "factors")
+    taste = sum(F.col("user_factors")[n] * F.col("movie_factors")[n] for n in range(rank))
+    predicted = baseline + F.zeroifnull(taste)
     in_range = F.least(F.greatest(predicted, F.lit(min(STARS))), F.lit(max(STARS)))
     return scored.select(*cases.columns, in_range.alias("predicted"))
-
-
-def _numbered(biases: DataFrame, name: str) -> DataFrame:
-    """Biases with a run of numbers for each id, since the factorisation takes only 32-bit ids.
-
-    It also holds all ratings of a number in one task, so a hot movie or user gets many numbers.
-    """
-    shards = F.ceil(F.col("ratings") / _RATINGS_PER_SHARD)
-    return running_totals(biases, [f"{name}_id"], last_number=shards).select(
-        f"{name}_id",
-        F.col("bias").alias(f"{name}_bias"),
-        F.col("last_number").alias(f"{name}_last_number"),
-        shards.alias(f"{name}_shards"),
-    )
-
-
-def _shard(name: str, spread_by: str) -> Column:
-    """Which of its movie's or user's numbers a rating goes by; 0 if that one was never seen."""
-    offset = F.pmod(F.xxhash64(spread_by), F.col(f"{name}_shards"))
-    return F.zeroifnull(F.col(f"{name}_last_number") - offset)
-
-
-def _taste_estimator(training: DataFrame) -> ALS:
-    blocks = training.sparkSession.sparkContext.defaultParallelism
-    estimator = ALS(userCol="user", itemCol="movie", ratingCol="residual", **_TASTE_SETTINGS)
-    return estimator.setPredictionCol("taste").setNumBlocks(blocks)
-
-
-def recommend(training: DataFrame, count: int) -> DataFrame:
-    """For each user, the `count` best movies that they have not rated, or all if there are fewer.
-
-    A movie scores by its similarity to the movies that the user liked, plus a little for being
-    liked in general. Only the neighbours of the user's movies and the most popular movies are
-    scored, so the work grows with the ratings and not with users times movies.
-    """
-    is_fan = F.col("stars") >= FAN_STARS
-    neighbours = nearest_movies(training, _NEIGHBOURS, _MIN_COMMON_FANS)
-    similar = skew_join(training.where(is_fan), neighbours, ["movie_id"]).select(
-        "user_id", F.col("other_movie_id").alias("movie_id"), "similarity"
-    )
-    charts = _charts(training)
-    # Going `count` places further down the charts than a user has ratings finds enough unseen ones.
-    depths = training.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    popular = skew_join(repeat_rows(depths, "depth", index="place"), charts, ["place"])
-    unseen = (
-        stack(similar, popular.select("user_id", "movie_id"), training)
-        .groupBy("user_id", "movie_id")
-        .agg(F.zeroifnull(F.sum("similarity")).alias("affinity"), F.count("stars").alias("rated"))
-        .where(F.col("rated") == 0)
-    )
-    score = F.col("affinity") + _POPULARITY_WEIGHT * F.col("popularity")
-    scored = skew_join(unseen, charts, ["movie_id"]).withColumn("score", score)
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], count)
-    return best.select("user_id", "position", "movie_id", "score")
-
-
-def _charts(training: DataFrame) -> DataFrame:
-    """Every movie's `place` by number of fans, and that number as a share of the greatest."""
-    fans = training.groupBy("movie_id").agg(
-        (-F.count_if(F.col("stars") >= FAN_STARS)).alias("order")
-    )
-    placed = running_totals(fans, ["order", "movie_id"], place=F.lit(1))
-    popularity = F.zeroifnull(F.try_divide("order", "first")).alias("popularity")
-    return with_totals(placed, [], first=F.min("order")).select("movie_id", "place", popularity)

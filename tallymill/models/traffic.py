@@ -7,7 +7,7 @@ all would look significant on a busy one.
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import DAY, HOUR, floor_time, utc_day, utc_hour
@@ -24,18 +24,23 @@ _ERROR_DRIFT = 0.05
 _PRIOR_ERROR_RATE = 0.01
 _PRIOR_LOG_VARIANCE = 0.5
 _PRIOR_REQUESTS = 20
+# Hours whose errors score higher than this say nothing about the usual error rate.
+_OUTAGE_SCORE = 3
 _SHORTEST_SECONDS = 1e-6
 _SATURDAY = 5
 
 
-def score_hours(requests: DataFrame, threshold: float) -> DataFrame:
+def score_hours(requests: DataFrame, threshold: float, max_gap_days: int = 7) -> DataFrame:
     """Per hour and method, what was seen, what is usual, and whether it is an `incident`.
 
     Rows with the `scope` site have a null method and cover all traffic; they catch outages that are
     spread too thinly to show in any one method. `symptoms` names the scores beyond `threshold`.
+
+    Hours without any request are judged as well. Only a silence of over `max_gap_days` is taken for
+    a break in the log, so that one stray time cannot add years of empty hours.
     """
     hours = materialize(_hourly(requests))
-    volumes = _with_volume_score(_with_usual_volume(hours))
+    volumes = _with_volume_score(_with_usual_volume(hours, max_gap_days))
     rows = skew_join(volumes, _usual_service(hours), ["method"], nulls_match=True)
     volume, errors, latency = F.col("volume_score"), F.col("error_score"), F.col("latency_score")
     signs = {"surge": volume, "slump": -volume, "errors": errors, "slow": latency}
@@ -77,24 +82,25 @@ def _slot() -> Column:
     return utc_hour(hour) + F.when(F.weekday(utc_day(hour)) >= _SATURDAY, 24).otherwise(0)
 
 
-def _calendar(hours: DataFrame) -> DataFrame:
-    """Every hour of the days with traffic, from the log's first hour to its last."""
-    seen = hours.where(F.col("method").isNull()).select("hour_start")
-    midnight = F.unix_seconds(floor_time(F.col("hour_start"), DAY))
-    days = seen.select(midnight.alias("midnight")).distinct()
-    starts = F.sequence("midnight", F.col("midnight") + DAY - HOUR, F.lit(HOUR))
-    first, last = (seen.agg(bound("hour_start")).scalar() for bound in (F.min, F.max))
+def _calendar(hours: DataFrame, max_gap_days: int) -> DataFrame:
+    """Every hour that the log covers, with the `last_busy` one up to it."""
+    last_busy = F.unix_seconds("hour_start").alias("last_busy")
+    # One row per hour with traffic: small enough for a window without partitions.
+    following = F.lead("last_busy").over(Window.orderBy("last_busy"))
+    is_short = following - F.col("last_busy") <= max_gap_days * DAY + HOUR
     return (
-        days.select(F.explode(starts).alias("start"))
-        .select(F.timestamp_seconds("start").alias("hour_start"))
-        .where(F.col("hour_start").between(first, last))
+        hours.where(F.col("method").isNull())
+        .select(last_busy)
+        .withColumn("until", F.when(is_short, following - HOUR).otherwise(F.col("last_busy")))
+        .withColumn("start", F.explode(F.sequence("last_busy", "until", F.lit(HOUR))))
+        .select(F.timestamp_seconds("start").alias("hour_start"), "last_busy")
         .withColumn("slot", _slot())
     )
 
 
-def _with_usual_volume(hours: DataFrame) -> DataFrame:
+def _with_usual_volume(hours: DataFrame, max_gap_days: int) -> DataFrame:
     """The hours with `usual_requests`, plus the silent hours of methods mostly busy then."""
-    calendar = materialize(_calendar(hours))
+    calendar = materialize(_calendar(hours, max_gap_days))
     slotted = hours.withColumn("slot", _slot())
     mostly_busy = 2 * F.col("busy_hours") > F.col("count")
     usual = F.when(mostly_busy, F.col("median")).otherwise(F.col("total") / F.col("count"))
@@ -108,7 +114,7 @@ def _with_usual_volume(hours: DataFrame) -> DataFrame:
         .join(calendar.groupBy("slot").count(), "slot")
         .select("method", "slot", usual.alias("usual_requests"), mostly_busy.alias("mostly_busy"))
     )
-    due = slots.where("mostly_busy").join(calendar, "slot").select("hour_start", "method", "slot")
+    due = slots.where("mostly_busy").join(calendar, "slot").select("method", *calendar.columns)
     silent = skew_join(due, hours, ["hour_start", "method"], "left_anti", nulls_match=True)
     every_hour = stack(slotted, silent.withColumn("requests", F.lit(0)))
     return skew_join(every_hour, slots, ["method", "slot"], nulls_match=True)
@@ -120,23 +126,40 @@ def _usual_service(hours: DataFrame) -> DataFrame:
 
     spread = F.sum(F.col("timed") * F.col("log_variance"))
     freedom = F.sum(F.greatest(F.col("timed") - 1, F.lit(0)))
-    return hours.groupBy("method").agg(
-        with_prior(F.sum("errors"), F.sum("requests"), _PRIOR_ERROR_RATE).alias("usual_error_rate"),
+    error_rate = with_prior(F.sum("errors"), F.sum("requests"), _PRIOR_ERROR_RATE)
+    is_calm = (_error_score() <= _OUTAGE_SCORE).cast("int")
+    calm = with_totals(hours, ["method"], usual_error_rate=error_rate).withColumns(
+        {count: F.col(count) * is_calm for count in ("errors", "requests")}
+    )
+    return calm.groupBy("method").agg(
+        error_rate.alias("usual_error_rate"),
         F.median("log_seconds").alias("usual_log_seconds"),
         with_prior(spread, freedom, _PRIOR_LOG_VARIANCE).alias("usual_log_variance"),
     )
 
 
 def _with_volume_score(hours: DataFrame) -> DataFrame:
-    """Requests come in bursts, so each method's own hours say how much its volume scatters."""
-    # Twice the square root of a Poisson count plus 3/8 has a variance of about 1.
-    seen, usual = (2 * F.sqrt(F.col(count) + 3 / 8) for count in ("requests", "usual_requests"))
-    scatter = F.percentile(F.abs(seen - usual), 0.9) / NormalDist().inv_cdf(0.95)
-    variance = (
-        F.greatest(F.col("scatter") ** 2, F.lit(1.0)) + _VOLUME_DRIFT**2 * F.col("usual_requests")
+    """Requests come in bursts, so each method's busy hours say how much its volume scatters.
+
+    The hours of one silence of the whole site are judged together: a quiet night hour alone proves
+    nothing, but it is part of an outage that lasts all day.
+    """
+
+    def root(count: Column) -> Column:
+        # Twice the square root of a Poisson count plus 3/8 has a variance of about 1.
+        return 2 * F.sqrt(count + 3 / 8)
+
+    seen, start = F.col("requests"), F.unix_seconds("hour_start")
+    in_silence = F.coalesce(start > F.col("last_busy"), F.lit(False))
+    stretch = F.when(in_silence, F.col("last_busy") + HOUR).otherwise(start)
+    due = F.sum("usual_requests").over(Window.partitionBy("method", stretch))
+    deviation = F.when(~in_silence, F.abs(root(seen) - root(F.col("usual_requests"))))
+    scatter = F.percentile(deviation, 0.9) / NormalDist().inv_cdf(0.95)
+    scattered = with_totals(materialize(hours.withColumn("due", due)), ["method"], scatter=scatter)
+    variance = F.greatest(F.col("scatter") ** 2, F.lit(1.0)) + _VOLUME_DRIFT**2 * F.col("due")
+    return scattered.withColumn(
+        "volume_score", (root(seen) - root(F.col("due"))) / F.sqrt(variance)
     )
-    scattered = with_totals(materialize(hours), ["method"], scatter=scatter)
-    return scattered.withColumn("volume_score", (seen - usual) / F.sqrt(variance))
 
 
 def _error_score() -> Column:

@@ -43,44 +43,62 @@ def frequent_pairs(
     unmasked = F.col("bit").isNull()
     larger_groups = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
     proposing = skew_join(marked, items, ["item"]).where(unmasked | (larger_groups >= at_least - 1))
+    member = F.struct("item", "groups", "mask").alias("member")
     weighted = skew_join(proposing, sizes.where(F.col("size") > 1), ["group"]).select(
-        "group", "item", "size", unmasked.cast("int").alias("weight")
+        "group", member, "size", unmasked.cast("int").alias("weight")
     )
-    pairs = _tiled_pair_weights(weighted, tile_items)
-    for side in "ab":
-        pairs = skew_join(pairs, items.toDF(side, f"{side}_groups", f"{side}_mask"), [side])
-    shared = F.col("weight") + F.bit_count(F.col("a_mask").bitwiseAND(F.col("b_mask")))
-    return pairs.select("a", "b", shared.alias("shared"), "a_groups", "b_groups").where(
-        F.col("shared") >= at_least
+    return _shared_groups(weighted, tile_items).where(F.col("shared") >= at_least)
+
+
+def twins(memberships: DataFrame, of: str, by: str) -> DataFrame:
+    """Each value of the column `of` with a `signature`, equal for those with the same set of `by`.
+
+    That is the set's `size` and 128 bits of hashes, so no set is ever gathered.
+    """
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), by)).alias(f"digest_{seed}") for seed in (0, 1))
+    return memberships.groupBy(of).agg(
+        F.struct(F.count("*").alias("size"), *digests).alias("signature")
     )
 
 
-def _tiled_pair_weights(members: DataFrame, tile_items: int) -> DataFrame:
-    """The summed `weight` of the groups in which items `a` < `b` meet.
+def _shared_groups(members: DataFrame, tile_items: int) -> DataFrame:
+    """What items `a` < `b` share: the `weight` of the groups where they meet, plus their masks'.
 
     A group is hashed into strips of about `tile_items` items. Each two strips form a tile, which
-    any task can take, and a tile's pairs go straight into that task's partial sums.
+    any task can take, and a tile's pairs go straight into that task's partial sums. Each
+    `member` brings its own count and mask along, so pairs need no join.
     """
     strips = F.ceil(F.col("size") / tile_items)
-    placed = members.withColumn("strip", F.pmod(F.xxhash64("item"), strips)).withColumn(
+    placed = members.withColumn("strip", F.pmod(F.xxhash64("member.item"), strips)).withColumn(
         "partner", F.explode(F.sequence(F.lit(0), strips - 1))
     )
     tiled = placed.withColumns(
         {"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")}
     )
     sides = [
-        F.collect_list(F.when(F.col("strip") == F.col(side), F.col("item"))).alias(f"{side}_items")
+        F.collect_list(
+            F.when(F.col("strip") == F.col(side), F.col("member"))
+        ).alias(f"{side}_items")
         for side in ("low", "high")
     ]
     tiles = (
         spread(tiled, "group", "low", "high").groupBy("group", "low", "high", "weight").agg(*sides)
     )
+    one, other = F.col("one"), F.col("other")
+    in_order = one["item"] < other["item"]
+    ends = [
+        F.when(in_order, first[field]).otherwise(second[field]).alias(name + suffix)
+        for field, suffix in (("item", ""), ("groups", "_groups"))
+        for name, first, second in (("a", one, other), ("b", other, one))
+    ]
+    masked = F.bit_count(one["mask"].bitwiseAND(other["mask"]))
     return (
         tiles.withColumn("one", F.explode("low_items"))
         .withColumn("other", F.explode("high_items"))
-        .where((F.col("low") != F.col("high")) | (F.col("one") < F.col("other")))
-        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-        .agg(F.sum("weight").alias("weight"))
+        .where((F.col("low") != F.col("high")) | in_order)
+        .groupBy(*ends)
+        .agg((F.sum("weight") + F.max(masked)).alias("shared"))
+        .select("a", "b", "shared", "a_groups", "b_groups")
     )
 
 
@@ -93,23 +111,19 @@ def frequent_triples(memberships: DataFrame, pairs: DataFrame, at_least: int) ->
     items are searched once.
     """
     candidates = materialize(_triangles(pairs))
-    # These lists hold frequent items only, of which there are at most memberships / at_least.
-    seconds = candidates.groupBy("a").agg(F.collect_set("b").alias("choices"))
-    thirds = candidates.groupBy("a", "b").agg(F.collect_list("c").alias("choices"))
     useful = candidates.select(F.explode(F.array("a", "b", "c")).alias("item")).distinct()
-    groups = (
-        skew_join(memberships, useful, ["item"], "left_semi")
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") >= 3)
-        .groupBy("items")
-        .agg(F.count("*").alias("copies"))
-    )
-    present = F.explode(F.array_intersect("choices", "items"))
-    singles = spread(groups.withColumn("a", F.explode("items")), "items", "a")
-    doubles = skew_join(singles, seconds, ["a"]).withColumn("b", present).drop("choices")
-    triples = skew_join(doubles, thirds, ["a", "b"]).withColumn("c", present)
-    counted = triples.groupBy("a", "b", "c").agg(F.sum("copies").alias("shared"))
+    held = skew_join(memberships, useful, ["item"], "left_semi")
+    alike = twins(held, "group", "item").groupBy("signature")
+    firsts = alike.agg(
+        F.min("group").alias("group"), F.count("*").alias("copies")
+    ).drop("signature")
+    searched = materialize(skew_join(held, firsts, ["group"]))
+    found = searched.withColumnRenamed("item", "a")
+    for *known, step in (["a", "b"], ["a", "b", "c"]):
+        present = searched.select("group", F.col("item").alias(step))
+        extended = skew_join(found, candidates.select(*known, step).distinct(), known)
+        found = extended.join(present, ["group", step], "left_semi")
+    counted = found.groupBy("a", "b", "c").agg(F.sum("copies").alias("shared"))
     return counted.where(F.col("shared") >= at_least).join(candidates, ["a", "b", "c"])
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.cooccurrence import frequent_pairs
+from tallymill.operators.cooccurrence import frequent_pairs, twins
+from tallymill.operators.joins import skew_join, with_totals
 from tallymill.operators.ranking import top_per_group
 from tallymill.sources.folders import materialize
 
@@ -23,22 +24,38 @@ def rating_summary(ratings: DataFrame) -> DataFrame:
 def nearest_movies(ratings: DataFrame, count: int, min_common_fans: int) -> DataFrame:
     """Per movie, the `count` movies whose fans overlap most with its own.
 
-    `similarity` is the fans of both as a share of the fans of either.
+    `similarity` is the fans of both as a share of the fans of either. Movies with the very same
+    fans are paired only through the first of them, which stands for all.
     """
     fans = materialize(
         ratings.where(F.col("stars") >= FAN_STARS).select(
             F.col("user_id").alias("group"), F.col("movie_id").alias("item")
         )
     )
-    both_ways = [
-        F.struct(F.col(this).alias("movie_id"), F.col(other).alias("other_movie_id"))
-        for this, other in ("ab", "ba")
-    ]
+    signed = with_totals(twins(fans, "item", "group"), ["signature"], first=F.min("item"))
+    movies = materialize(signed.select("item", "first", "signature.size"))
+    firsts = movies.where(F.col("item") == F.col("first"))
+    pairs = frequent_pairs(
+        materialize(skew_join(fans, firsts, ["item"], "left_semi")), min_common_fans
+    )
+
+    both_ways = [F.struct(F.col(a).alias("own"), F.col(b).alias("first")) for a, b in ("ab", "ba")]
     shared = F.col("shared")
-    partners = frequent_pairs(fans, min_common_fans).select(
+    partners = pairs.select(
         F.inline(F.array(*both_ways)),
         shared.alias("common_fans"),
         (shared / (F.col("a_groups") + F.col("b_groups") - shared)).alias("similarity"),
-    )
-    nearest = top_per_group(partners, ["movie_id"], [F.desc("similarity"), "other_movie_id"], count)
+    ).union(firsts.where(F.col("size") >= min_common_fans).withColumn("similarity", F.lit(1.0)))
+
+    def leading(rows: DataFrame, key: str, partner: str, limit: int) -> DataFrame:
+        return top_per_group(rows, [key], [F.desc("similarity"), partner], limit)
+
+    # One more than is wanted is kept at each step, since a movie may be on its own list.
+    others = top_per_group(movies, ["first"], ["item"], count + 1)
+    others = others.select("first", F.col("item").alias("other_movie_id"))
+    lists = skew_join(leading(partners, "own", "first", count + 1), others, ["first"])
+    lists = leading(lists, "own", "other_movie_id", count + 1)
+    listed = skew_join(movies.select("item", "first").toDF("movie_id", "own"), lists, ["own"])
+    listed = listed.where(F.col("movie_id") != F.col("other_movie_id"))
+    nearest = leading(listed, "movie_id", "other_movie_id", count)
     return nearest.select("movie_id", "position", "other_movie_id", "common_fans", "similarity")

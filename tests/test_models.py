@@ -5,15 +5,16 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from tallymill.models import complaints, jobs, ratings, traffic, visits
+from tallymill.models import complaints, jobs, ratings, recommendations, traffic, visits
 from tallymill.plans.audience.expected_sql import DATED_VISITS_SQL
 from tallymill.plans.manufacturing.expected_sql import COMPLAINT_MATCHES_SQL, SALE_LINES_SQL
 from tallymill.plans.ratings.expected_sql import CURRENT_RATINGS_SQL
-from tallymill.plans.ratings.jobs import current_ratings
+from tallymill.plans.ratings.movies import nearest_movies
 from tallymill.sources.tables import read_table, read_tables
-from tests.support import assert_rows, duck, frame, rows_of, sample_dir
+from tests.support import assert_rows, duck, frame, rows_of, sample_dir, write_tables
 
 
 def queried(data_dir, sql):
@@ -55,26 +56,30 @@ def test_predicted_stars(spark, data_dir):
         assert errors[0] < 0.75 * errors[1]
 
 
-def test_tastes_are_learned_when_hot_movies_are_sharded(spark, monkeypatch):
-    monkeypatch.setattr(ratings, "_RATINGS_PER_SHARD", 50)
+def test_tastes_are_learned_with_a_third_of_the_ratings_on_one_movie(spark):
     # Two camps with opposite tastes, which biases alone cannot tell apart; ids need over 32 bits.
-    rated = spark.range(3000).selectExpr(
-        "id div 10 + 9000000000 AS user_id",
-        "id % 10 AS movie_id",
-        "if(id div 10 % 2 = id % 2, 5, 1) AS stars",
+    rated = spark.range(4500).selectExpr(
+        "if(id < 3000, id div 10, id) + 9000000000 AS user_id",
+        "if(id < 3000, id % 10, 0) AS movie_id",
+        "if(user_id % 2 = movie_id % 2, 5, 1) AS stars",
     )
-    is_tested = F.xxhash64("user_id", "movie_id") % 10 == 0
+    is_tested = (F.xxhash64("user_id", "movie_id") % 10 == 0) & (F.col("user_id") < 9000000300)
     found = ratings.predict_stars(rated.where(~is_tested), rated.where(is_tested))
     assert found.agg(F.avg(F.abs(found.stars - found.predicted))).first()[0] < 0.5
 
 
-def test_held_out_stars_do_not_change_predictions(spark):
-    training, held_out = ratings.split_latest(current_ratings(spark, sample_dir("sf0.001")))
-    both = held_out.unionByName(held_out.withColumn("stars", 6 - F.col("stars")))
-    assert (
-        ratings.predict_stars(training, both).select("user_id", "predicted").distinct().count()
-        == held_out.count()
-    )
+@pytest.mark.parametrize("job", [jobs.rating_prediction, jobs.movie_recommendations])
+def test_held_out_stars_in_the_raw_input_change_nothing(spark, tmp_path, job):
+    training, held_out = split_ratings(sample_dir("sf0.001"))
+
+    def result(name, stars):
+        table = pd.concat([training, held_out.assign(stars=stars)]).drop(columns="held_out")
+        lines = ["\t".join(map(str, row)) for row in table.to_numpy()]
+        return job(
+            spark, write_tables(tmp_path / name, rating_lines=lines), iterations=2
+        ).drop("stars")
+
+    assert_rows(result("loved", 5), rows_of(result("hated", 1)))
 
 
 def test_recommendations(spark, data_dir):
@@ -100,10 +105,29 @@ def test_recommendations_follow_the_users_own_taste(spark):
     training = frame(
         spark, [*fans, (100, 0, 5), (101, 10, 5)], "user_id bigint, movie_id bigint, stars int"
     )
-    found = ratings.recommend(training, 2).where("user_id >= 100").select("user_id", "movie_id")
+    found = (
+        recommendations.recommend(training, 2)
+        .where("user_id >= 100")
+        .select("user_id", "movie_id")
+    )
     assert_rows(found, [(100, 1), (100, 2), (101, 11), (101, 12)])
 
 
+def test_users_who_like_the_same_thousands_of_movies_are_not_paired_up(spark):
+    # Pairing these movies would take 200 million rows for each of the six users.
+    fans = spark.range(120_000).selectExpr(
+        "id % 6 AS user_id", "id div 6 AS movie_id", "5 AS stars"
+    )
+    training = fans.union(frame(spark, [(9, 0, 5)], "user_id bigint, movie_id bigint, stars int"))
+    offered = recommendations.recommend(training, 3, iterations=2).select("user_id", "movie_id")
+    assert_rows(offered, [(9, 1), (9, 2), (9, 3)])
+    nearest = nearest_movies(training, 2, 5).where("movie_id IN (0, 2, 19999)")
+    assert_rows(
+        nearest.select("movie_id", "other_movie_id", "similarity"),
+        [(0, 1, 6 / 7), (0, 2, 6 / 7), (2, 1, 1.0), (2, 3, 1.0), (19999, 1, 1.0), (19999, 2, 1.0)],
+    )
+
+
 def test_complaint_risk(spark, data_dir):
     cases = queried(
         data_dir,
@@ -212,6 +236,17 @@ def test_planted_incidents_are_flagged_and_nothing_else(spark):
     assert_rows(flagged.select("hour_start", "method", "symptoms"), expected)
 
 
+def test_a_silent_day_is_flagged_and_a_stray_time_adds_one_hour(spark):
+    log = jobs.read_requests(spark, sample_dir("sf0.1")).where("request_day <> '2025-03-11'")
+    stray = log.limit(1).withColumn("request_time", F.lit("1969-12-31 05:00:00").cast("timestamp"))
+    site = as_pandas(traffic.score_hours(log.union(stray), 4.0).where("scope = 'site'"))
+    silent = site[site.hour_start.dt.date == dt.date(2025, 3, 11)]
+    assert list(silent.symptoms) == ["slump"] * 24
+    assert len(site) <= 14 * 24 + 1
+    pooled = (site.error_rate * site.requests).sum() / site.requests.sum()
+    assert site.usual_error_rate.max() < 0.9 * pooled
+
+
 def test_traffic_scores_account_for_every_request(spark, data_dir):
     found = as_pandas(jobs.traffic_anomalies(spark, data_dir))
     total = jobs.read_requests(spark, data_dir).count()
