@@ -13,6 +13,8 @@ from tallymill.operators.joins import skew_join
 from tallymill.operators.ordered import running_totals
 from tallymill.operators.rows import repeat_rows
 
+_FEW_COPIES = 100
+
 
 def _weighted_visits(people: DataFrame, visits: DataFrame) -> DataFrame:
     """The visits of known people, each with the number of `copies` that it counts as."""
@@ -58,4 +60,9 @@ def average_by_visit(people: DataFrame, visits: DataFrame) -> DataFrame:
     average = F.try_divide(
         F.col("minutes_so_far") - later * minutes, F.col("timed_so_far") - later * timed
     )
-    return repeat_rows(totals, "copies", index="copy").select(*order, average.alias("running_avg"))
+    # Nearly all visits have few copies, and are written out where they lie.
+    few = totals.where(copies <= _FEW_COPIES).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), copies))
+    )
+    many = repeat_rows(totals.where(copies > _FEW_COPIES), "copies", index="copy")
+    return few.unionByName(many).select(*order, average.alias("running_avg"))

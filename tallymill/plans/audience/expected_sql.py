@@ -64,3 +64,18 @@ SELECT DISTINCT visit_day, count(*) OVER (PARTITION BY visit_day) AS visits,
        AS users_28d
 FROM ({DATED_VISITS_SQL}) WHERE user_id IS NOT NULL
 """
+
+WEEKLY_COHORTS_SQL = f"""
+WITH weekly AS (
+    SELECT user_id, time_spent, date_trunc('week', visit_day)::DATE AS week,
+           min(week) OVER (PARTITION BY user_id) AS cohort_week
+    FROM ({DATED_VISITS_SQL}) WHERE user_id IS NOT NULL
+)
+SELECT cohort_week, ((through - cohort_week) // 7)::INT AS weeks_since,
+       count(DISTINCT user_id) AS cohort_users,
+       count(DISTINCT user_id) FILTER (week = through) AS active_users,
+       active_users / cohort_users AS retention,
+       coalesce(sum(time_spent), 0) / cohort_users AS minutes_per_user
+FROM weekly JOIN (SELECT DISTINCT week AS through FROM weekly) ON week <= through
+GROUP BY cohort_week, through
+"""

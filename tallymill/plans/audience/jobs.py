@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.plans.audience import active_users, cumulative, people, visits
+from tallymill.plans.audience import active_users, cumulative, people, retention, visits
 from tallymill.sources.files import read_lines, write_table
 from tallymill.sources.output import Output, rejected
 from tallymill.sources.tables import read_table
@@ -44,7 +44,8 @@ def running_avg_range(
 ) -> DataFrame:
     """The cumulative average time of the chosen users, where all visits of a day share a value."""
     persons, site_visits = _people_and_visits(spark, data_dir)
-    return cumulative.average_by_day(persons, site_visits.where(F.col("user_id").isin(*user_ids)))
+    chosen = site_visits.where(F.col("user_id").isin(*user_ids))
+    return cumulative.average_by_day(persons.where(F.col("id").isin(*user_ids)), chosen)
 
 
 def running_avg_rows(spark: SparkSession, data_dir: str, excluded_user_id: int = 3) -> DataFrame:
@@ -69,6 +70,11 @@ def rolling_week_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.sliding_means(read_table(spark, data_dir, "site_visits"), days=7)
 
 
+def visit_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the week of their first visit: how many return later, and their time so far."""
+    return retention.weekly_cohorts(read_table(spark, data_dir, "site_visits"))
+
+
 def approx_active_users(
     spark: SparkSession,
     data_dir: str,

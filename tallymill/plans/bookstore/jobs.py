@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.bookstore import audits, joins, sales
+from tallymill.plans.bookstore import audits, joins, repairs, sales
 from tallymill.sources.tables import read_table, read_tables
 from tallymill.sources.views import run_sql
 
@@ -63,6 +63,11 @@ def address_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.key_collisions(*read_tables(spark, data_dir, CUSTOMERS, ADDRESSES))
 
 
+def address_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses lost to an old or miswritten name, each with its likeliest customer."""
+    return repairs.likeliest_customers(*read_tables(spark, data_dir, CUSTOMERS, ADDRESSES))
+
+
 def genre_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per genre and year, with its share of the year and its running total."""
     return sales.genre_years(*read_tables(spark, data_dir, PURCHASES, BOOKS))

@@ -90,3 +90,13 @@ def remove_runs_fully(text, run_length):
 def covering_span(text):
     stretches = (text[start:end] for end in range(len(text) + 1) for start in range(end + 1))
     return min(len(stretch) for stretch in stretches if set(stretch) == set(text))
+
+
+def edit_distance(left, right, substitution=1):
+    row = list(range(len(right) + 1))
+    for count, own in enumerate(left, 1):
+        above, row = row, [count]
+        for place, other in enumerate(right):
+            replaced = above[place] + substitution * (own != other)
+            row.append(min(row[-1] + 1, above[place + 1] + 1, replaced))
+    return row[-1]

@@ -7,7 +7,10 @@ from tallymill.plans.audience import expected_sql as audience
 from tallymill.plans.audience.people import typed_people
 from tallymill.plans.bookstore import expected_sql as bookstore
 from tallymill.plans.manufacturing import expected_sql as manufacturing
+from tallymill.plans.manufacturing.jobs import INPUTS
 from tallymill.plans.manufacturing.lines import production_lines, sale_lines
+from tallymill.plans.manufacturing.reconciliation import reconcile
+from tallymill.plans.manufacturing.reports import Options
 from tallymill.plans.orders import expected_sql as orders
 from tallymill.plans.orders.feed_schema import infer_fields
 from tallymill.plans.orders.items import checked_orders, order_items
@@ -16,7 +19,7 @@ from tallymill.plans.ratings import expected_sql as ratings
 from tallymill.plans.ratings.lines import star_counts
 from tallymill.plans.weblog import expected_sql as weblog
 from tallymill.plans.weblog.usage import endpoint_counts, endpoint_shares
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, settings
 
 JOB_SQL = {
@@ -62,6 +65,7 @@ JOB_SQL = {
     "user_running_avg": audience.USER_RUNNING_MEANS_SQL,
     "rolling_week_avg": audience.WEEK_MEANS_SQL,
     "engagement_by_age": audience.AGE_ENGAGEMENT_SQL,
+    "visit_retention_cohorts": audience.WEEKLY_COHORTS_SQL,
     "customer_purchases": bookstore.CUSTOMER_PURCHASES_SQL,
     "customer_purchase_genres": bookstore.PURCHASE_GENRES_SQL,
     "customer_purchase_addresses": bookstore.PURCHASE_ADDRESSES_SQL,
@@ -112,6 +116,11 @@ def test_step_matches_sql(spark, data_dir, name):
     assert_matches_sql(step(read_table(spark, data_dir, table)), sql, data_dir)
 
 
+def test_reconciliation_matches_sql(spark, data_dir):
+    audit = reconcile(*read_tables(spark, data_dir, *INPUTS), Options())
+    assert_matches_sql(audit, manufacturing.RECONCILIATION_SQL, data_dir)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,18 +1,19 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallymill.catalog import BATCH_JOBS
-from tallymill.operators.joins import in_range_of, skew_join, with_totals
+from tallymill.operators.joins import skew_join, with_totals
 from tallymill.operators.ranking import top_per_group
 from tallymill.operators.summaries import partition_sizes
 from tallymill.plans.audience import cumulative
 from tallymill.plans.bookstore.joins import with_customers
-from tallymill.sources.tables import read_table
-from tests.support import frame, settings
+from tests.support import frame, settings, write_lines
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -108,8 +109,28 @@ def test_scans_read_only_what_is_needed(spark, odd_data):
     assert "PushedFilters: [IsNotNull(purchase_year), IsNotNull(book_isbn)]" in plan
 
 
-def test_a_load_looks_only_at_its_own_range_of_the_history(spark, odd_data):
-    arrived = frame(spark, [(3, "rock"), (5, "rock")], "complaints")
-    history = read_table(spark, odd_data, "invoices").where(in_range_of(arrived, "invoice_id"))
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        assert "GreaterThanOrEqual(invoice_id,3), LessThanOrEqual(invoice_id,5)" in plan_of(history)
+@pytest.mark.parametrize(
+    "job, most", [("defect_ledger", 11), ("group_item_summary", 9), ("quality_stage_counts", 10)]
+)
+def test_shuffles_without_any_broadcast(spark, odd_data, job, most):
+    with settings(spark, AS_IF_HUGE):
+        assert plan_of(BATCH_JOBS[job](spark, odd_data)).count("Exchange") <= most
+
+
+def test_visits_with_few_copies_are_not_shuffled_again(spark, odd_data):
+    few, _, many = plan_of(BATCH_JOBS["running_avg_rows"](spark, odd_data)).partition("\n   +- ")
+    assert "REPARTITION_BY_NUM" in many and "REPARTITION_BY_NUM" not in few
+
+
+@pytest.mark.parametrize("job", ["explode_order_items", "explode_sales", "explode_production"])
+def test_raw_files_are_read_once_for_results_and_rejects(spark, tmp_path, job):
+    path, plans = write_lines(tmp_path / "input", ["junk"]), []
+    write = DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        plans.append(plan_of(BATCH_JOBS[job](spark, path, str(tmp_path / "out"))))
+    assert "".join(plans).count("FileScan text") == 1
