@@ -25,6 +25,9 @@ from tallymill.operators.joins import skew_join
 from tallymill.sources.folders import materialize
 
 _SCREEN_CELLS = 1 << 19
+_PROBES = (
+    f"doc {KEY_TYPE}, n_words bigint, shingle bigint, place bigint, lead bigint, around string"
+)
 
 
 class Screen(NamedTuple):
@@ -67,15 +70,15 @@ def find_contamination(
     texts = keyed_texts(docs)
     items = benchmark.select("item_id", or_empty("text").alias("text"))
     cut = partial(_windows, window_words=window_words, shingle_words=shingle_words)
-    schema = f"item_id {dict(items.dtypes)['item_id']}, window string, size int, shingles array<bigint>"
+    id_type = dict(items.dtypes)["item_id"]
+    schema = f"item_id {id_type}, window string, size int, shingles array<bigint>"
     windows = materialize(map_texts(items, cut, schema))
     prefixes = materialize(_prefixes(texts, windows, min_containment))
 
     probe = partial(
         _probes, screen=_screen(prefixes), window_words=window_words, shingle_words=shingle_words
     )
-    schema = f"doc {KEY_TYPE}, n_words bigint, shingle bigint, place bigint, lead bigint, around string"
-    probes = materialize(map_texts(texts, probe, schema))
+    probes = materialize(map_texts(texts, probe, _PROBES))
     found = _occurrences(skew_join(probes, prefixes, ["shingle"]))
 
     named = skew_join(

@@ -8,7 +8,8 @@ BENCHMARK_OVERLAP_SQL = f"""
 WITH items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
 docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 windows AS (
-    SELECT item_id, size, unnest([words[n:n + size - 1] FOR n IN range(1, len(words) - size + 2)]) AS run
+    SELECT item_id, size,
+        unnest([words[n:n + size - 1] FOR n IN range(1, len(words) - size + 2)]) AS run
     FROM items WHERE size > 0),
 stretches AS (
     SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a folder of Parquet tables, each with a flat report as result."""
+"""The corpus operators as jobs over a folder of Parquet tables, each with a flat result."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +89,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, window_words: int = 10) -> DataFrame:
-    """How many words of each document stand in a passage of a benchmark item, and of which items."""
+    """How many words of each document stand in benchmark passages, and of which items."""
     tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(*tables, window_words).select(

@@ -176,7 +176,7 @@ def _sample_counts(usable: DataFrame, training: Training) -> list[tuple[str, int
 def _follow_the_leader(
     examples: list[tuple[Vector, int]], classes: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The `weight_rows` and `weights` of a model. The L1 penalty leaves most weights exactly zero."""
+    """The `weight_rows` and `weights` of a model. The L1 penalty leaves most weights at zero."""
     seen = np.zeros(1 << _FEATURE_BITS, dtype=bool)
     for (features, _), _ in examples:
         seen[features] = True

@@ -105,7 +105,7 @@ def _texts(batch: pa.RecordBatch, use_markup: bool) -> Iterator[list]:
 
 
 def _differences(batch: pa.RecordBatch) -> Iterator[list]:
-    """For both pages of each pair, the undecided lines that they share, numbered as in their text."""
+    """For both pages of each pair, the undecided lines that they share, by number in the text."""
     found = []
     for later in batch.to_pylist():
         pair = (later["previous"], later)

@@ -9,7 +9,7 @@ Spark deals the pieces at random into pools of bounded size, and each pool is pa
 
 import heapq
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -40,7 +40,7 @@ class Placement(NamedTuple):
 
 
 def attention_cost(length: int, break_even: int) -> float:
-    """The cost of a piece, in tokens. At `break_even` tokens attention costs as much as the rest."""
+    """The cost of a piece, in tokens. At `break_even` tokens, attention is half of it."""
     return length + length * length / break_even
 
 

@@ -27,7 +27,7 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
     def shingles(self, size: int) -> np.ndarray:
-        """The hash of the `size` words from each word on, even where they run into the next text."""
+        """The hash of the `size` words from each word on, even if they span two texts."""
         count = max(len(self.hashes) - size + 1, 0)
         total = np.zeros(count, dtype=np.uint64)
         for offset in range(size):

@@ -2,7 +2,6 @@
 
 import hashlib
 import io
-import math
 import re
 import uuid
 from collections.abc import Iterator

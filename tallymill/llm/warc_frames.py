@@ -28,7 +28,7 @@ class ArchiveError(ValueError):
 
 
 class Record(NamedTuple):
-    """The frame at `offset`: its `headers` by lower-case name and its `block`, or else an `error`."""
+    """The frame at `offset`: its `headers` by lower-case name and `block`, or an `error`."""
 
     offset: int
     headers: dict[str, str]
@@ -92,7 +92,7 @@ def payload_of(headers: Mapping[str, str], block: bytes) -> bytes:
 
 
 def _frames(file: BinaryIO, max_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Each frame with its magic number. Its end is found from its block headers, without decoding."""
+    """Each frame with its magic number. Its block headers show its end, without decoding."""
     frame = bytearray()
 
     def take(count: int) -> int:
