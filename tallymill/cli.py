@@ -54,7 +54,9 @@ def _open_input(
 ) -> DataFrame:
     folder, parquet = getattr(arguments, name), arguments.parquet
     if not is_complete:
-        return stream_input(spark, name, folder, arguments.files_per_batch, parquet)
+        return stream_input(
+            spark, name, folder, arguments.files_per_batch, parquet, arguments.max_age_days
+        )
     if parquet:
         return spark.read.schema(SCHEMAS[name]).parquet(folder)
     return read_tsv(spark, folder, SCHEMAS[name])
@@ -84,6 +86,9 @@ def _add_arrival_arguments(command: argparse.ArgumentParser, inputs: Sequence[st
         command.add_argument(name, help="the folder in which these files arrive")
     command.add_argument("--every", help='keep running, with a batch every "1 minute", say')
     command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    command.add_argument(
+        "--max-age-days", type=int, default=36_500, help="forget and skip files older than this"
+    )
     command.add_argument("--parquet", action="store_true", help="the files are Parquet, not raw")
 
 

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or an iteration repeats the same few hundred generated classes; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no code of their own to a session, so its batches can share those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

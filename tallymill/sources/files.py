@@ -83,13 +83,16 @@ def stream_input(
     folder: str,
     files_per_batch: int | None = None,
     parquet: bool = False,
+    max_age_days: int = 36_500,
 ) -> DataFrame:
     """The input table `name` as a stream of the files that arrive in `folder`.
 
-    They are the table's raw text or TSV files, or else `parquet` files.
+    They are the table's raw text or TSV files, or else `parquet` files. Spark remembers the name of
+    every file for `max_age_days` and skips any that is dated so long before the newest. By default
+    no late file is lost; a stream of millions of files should name the longest delay that it
+    expects.
     """
-    # By default Spark skips files dated over a week before the newest, and so would lose late ones.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", f"{max_age_days}d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     schema = SCHEMAS[name]

@@ -60,7 +60,9 @@ class StoredTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows. With `near`, the result is complete only for the keys of those rows."""
-        files = self._holding(self._version()[1], near)
+        files = self._version()[1]
+        if near is not None and len(files) > 1:
+            files = self._holding(files, near)
         rows = self._scan(files)
         return (
             self._combine(rows).to(self.schema) if len({file.run for file in files}) > 1 else rows
@@ -120,13 +122,16 @@ class StoredTable:
 
     def _holding(self, files: list[_File], near: DataFrame | None) -> list[_File]:
         """The files whose range holds a key of `near`. Only their numbers are collected."""
-        if near is None or self._key is None or not files:
+        if self._key is None or not files:
             return files
         ranges = [(file.low, file.high, file.has_null) for file in files]
 
         def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keys, any_null = batch[0].drop_null().sort().to_pylist(), batch[0].null_count
+                keys, any_null = (
+                    batch[0].unique().drop_null().sort().to_pylist(),
+                    batch[0].null_count,
+                )
                 numbers = [
                     number
                     for number, (low, high, has_null) in enumerate(ranges)
@@ -139,7 +144,7 @@ class StoredTable:
                 ]
                 yield pa.record_batch({"number": pa.array(numbers, pa.int32())})
 
-        numbers = near.select(self._key).distinct().mapInArrow(hit, "number int").distinct()
+        numbers = near.select(self._key).mapInArrow(hit, "number int").distinct()
         return [files[number] for (number,) in numbers.collect()]
 
     def _write(self, load: int, rows: DataFrame, replaced: list[_File], level: int = 0) -> None:
