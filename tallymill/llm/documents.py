@@ -4,12 +4,11 @@ A document is an id together with a text. So a null id is an id like any other a
 rows that share an id but not the text are different documents, and rows that repeat both are one.
 """
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import with_value
+from tallymill.functions.fields import ascii_lower
 from tallymill.operators.ranking import top_per_group
 
 KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
@@ -56,8 +55,7 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """The words of a text, after A-Z and no other letters have been put in lower case."""
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(WORD), 0)
+    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
 
 
 def without_lines(text: Column, numbers: Column) -> Column:

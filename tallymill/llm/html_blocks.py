@@ -5,12 +5,14 @@ missing or stray, and a tag, comment or script that is never closed runs to the
 """
 
 import re
+import zlib
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# What the markup makes of a line: part of the site's frame, undecided, or prose of the article.
-FRAME, UNDECIDED, PROSE = range(3)
+# What the markup makes of a line: part of the site's frame, bare text, a paragraph or the like, or
+# such prose inside an article.
+FRAME, BARE, PARAGRAPH, PROSE = range(4)
 
 _MARKUP = re.compile(
     r"""<(?: (script|style|title|textarea|noscript|iframe) (?=[\s/>]) .*? (?:</\1\s*>|\Z)
@@ -38,8 +40,8 @@ _ENDS = {
     "dt": ("dd", "dt"),
     "td": ("td", "th"),
     "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
 }
-_ENDS["tr"] = ("td", "th", "tr")
 
 # The elements, ARIA roles and words in class names and ids that mark a site's frame.
 _FRAME_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
@@ -51,40 +53,63 @@ _FRAME_WORDS = frozenset(
     "cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo "
     "related share sidebar social sponsor sponsored subscribe".split()
 )
+_SITE_HEADER_WORDS = frozenset("header page site top".split())
+# Words by which a name such as `has-sidebar` describes the page and not its own element.
+_DESCRIBING_WORDS = frozenset("category has no tag with".split())
+
+
+class Line(NamedTuple):
+    """A block's text and standing, and the two innermost named `boxes` around it; 0 for none."""
+
+    text: str
+    standing: int
+    is_headline: bool = False
+    boxes: tuple[int, int] = (0, 0)
 
 
 class _Element(NamedTuple):
-    """An open element and what holds inside it. `depth` is 2 in an article, 1 in the main part."""
+    """An open element, inside so many `frames`. `depth` is 2 in an article, 1 in the main part."""
 
-    tag: str
-    block: str
-    depth: int
-    in_frame: bool
-    in_link: bool
+    tag: str = ""
+    block: str = ""
+    depth: int = 0
+    frames: int = 0
+    in_link: bool = False
+    boxes: tuple[int, int] = (0, 0)
 
 
-def text_lines(html: str) -> list[tuple[str, int]]:
-    """Each block's text, with references decoded and white space collapsed, and its standing.
+def text_lines(html: str) -> list[Line]:
+    """The page's blocks, with references decoded and white space collapsed.
 
-    Where a page marks an article or a main part, what lies outside is frame, but for a headline.
-    Elsewhere a block that is nearly all link text is a menu entry.
+    Where a page marks an article or a main part, what lies outside is frame, but for a headline
+    that it lacks. Elsewhere a block that is nearly all link text is a menu entry.
     """
     blocks = _blocks(html)
-    deepest = max((place.depth for _, place, _ in blocks if not place.in_frame), default=0)
+    headlines = [place for _, place, _ in blocks if place.block == "h1"]
+    # Whatever encloses an article with its headline is a wrapper, however it is marked.
+    wrappers = min((place.frames for place in headlines if place.depth == 2), default=0)
+    deepest = max((place.depth for _, place, _ in blocks if place.frames <= wrappers), default=0)
+    has_headline = any(place.depth == deepest and place.frames <= wrappers for place in headlines)
 
     def standing(place: _Element, linked: float) -> int:
-        if place.in_frame or (place.depth < deepest and place.block != "h1"):
+        is_outside = place.depth < deepest and (has_headline or place.block != "h1")
+        if place.frames > wrappers or is_outside:
             return FRAME
         if place.depth == 2 and place.block in _PROSE_TAGS:
             return PROSE
-        return FRAME if linked > 0.8 and place.block != "h1" else UNDECIDED
+        if linked > 0.8 and place.block != "h1":
+            return FRAME
+        return PARAGRAPH if place.block in _PROSE_TAGS else BARE
 
-    return [(text, standing(place, linked)) for text, place, linked in blocks]
+    return [
+        Line(text, standing(place, linked), place.block == "h1", place.boxes)
+        for text, place, linked in blocks
+    ]
 
 
 def _blocks(html: str) -> list[tuple[str, _Element, float]]:
     """Each block's text, the element in which it ends, and the share of its letters in links."""
-    stack, open_tags = [_Element("", "", 0, False, False)], Counter()
+    stack, open_tags = [_Element()], Counter()
     blocks, pieces, link_pieces = [], [], []
 
     def end_block() -> None:
@@ -104,8 +129,8 @@ def _blocks(html: str) -> list[tuple[str, _Element, float]]:
     parts = iter([*_MARKUP.split(html), None, "/", "html", ""])
     for text, _, closing, tag, attributes in zip(*[parts] * 5):
         # Frame text within a line of other text, such as a button's, is dropped without cutting it.
-        if text and not (stack[-1].in_frame and pieces and not place.in_frame):
-            if pieces and place.in_frame and not stack[-1].in_frame:
+        if text and not (pieces and stack[-1].frames > place.frames):
+            if pieces and stack[-1].frames < place.frames:
                 end_block()
             place = stack[-1]
             pieces.append(_decoded(text))
@@ -139,31 +164,32 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
     values = {
         name.lower(): "".join(quoted).lower() for name, *quoted in _ATTRIBUTE.findall(attributes)
     }
-    block = tag if tag in _BLOCK_TAGS else parent.block
-    if "main" in (tag, values.get("role")):
-        return _Element(tag, block, max(parent.depth, 1), False, False)
-    words = {
-        word
-        for name in f"{values.get('class', '')} {values.get('id', '')}".split()
-        if not name.startswith(("has-", "no-", "with-", "category-", "tag-"))
-        for word in re.findall("[a-z]+", name)
-    }
-    is_frame = (
-        tag in _FRAME_TAGS
-        or values.get("role") in _FRAME_ROLES
+    kinds, name = (tag, values.get("role")), values.get("class") or values.get("id")
+    depth = max(parent.depth, 2 if "article" in kinds else int("main" in kinds))
+    frames = 0 if "main" in kinds else parent.frames + _is_frame(tag, values, parent.depth)
+    block, boxes = parent.block, parent.boxes
+    if tag in _BLOCK_TAGS:
+        block = tag
+        if parent.depth < 2 and (
+            depth > parent.depth or (name and tag in ("div", "section", "td"))
+        ):
+            boxes = zlib.crc32(f"{tag} {name}".encode(), boxes[0]), boxes[0]
+    in_link = parent.in_link or (tag == "a" and "href" in values)
+    return _Element(tag, block, depth, frames, in_link, boxes)
+
+
+def _is_frame(tag: str, values: dict[str, str], depth: int) -> bool:
+    if tag in _FRAME_TAGS or (tag == "header" and not depth):
+        return True
+    if not values or tag in ("html", "body"):
+        return False
+    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    parts = (re.findall("[a-z]+", name) for name in names)
+    words = {word for part in parts if _DESCRIBING_WORDS.isdisjoint(part) for word in part}
+    return (
+        values.get("role") in _FRAME_ROLES
         or not words.isdisjoint(_FRAME_WORDS)
-        or (
-            not parent.depth and (
-                tag == "header" or (
-                    "header" in words and words <= {"header", "site", "page", "top"}
-                )
-            )
-        )
+        or (not depth and "header" in words and words <= _SITE_HEADER_WORDS)
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
     )
-    in_frame = parent.in_frame or (is_frame and tag not in ("html", "body"))
-    depth = 2 if "article" in (tag, values.get("role")) else parent.depth
-    return _Element(
-        tag, block, depth, in_frame, parent.in_link or (tag == "a" and "href" in values)
-    )

@@ -21,14 +21,23 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest, xxh32_intdigest
 from tallymill.llm.alignment import common_subsequence
 from tallymill.llm.batches import map_texts
 from tallymill.llm.documents import or_empty, without_lines
-from tallymill.llm.html_blocks import FRAME, UNDECIDED, text_lines
+from tallymill.llm.html_blocks import BARE, FRAME, PARAGRAPH, PROSE, Line, text_lines
 from tallymill.operators.joins import skew_join
 from tallymill.operators.ordered import with_previous
 from tallymill.sources.folders import materialize
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)([^#]*)"
 # An outline has one of these for each line of a page.
-_LINE = np.dtype([("hash", "<u8"), ("ends", "<u2", 2), ("length", "<u4"), ("standing", "u1")])
+_LINE = np.dtype(
+    [
+        ("hash", "<u8"),
+        ("ends", "<u2", 2),
+        ("length", "<u4"),
+        ("standing", "u1"),
+        ("is_headline", "?"),
+        ("boxes", "<u4", 2),
+    ]
+)
 _END_LENGTH = 24
 
 
@@ -58,31 +67,29 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     pairs = with_previous(distinct, ["host", "path", "outline"]).where(
         F.col("previous.host") == F.col("host")
     )
-    schema = "layout binary, nearness int, is_earlier boolean, shared array<int>"
+    schema = "layout binary, nearness int, is_earlier boolean, deleted array<int>"
     deletions = materialize(
         map_texts(pairs, _differences, schema, "outline")
         .groupBy("layout")
-        .agg(F.max_by("shared", F.struct("nearness", "is_earlier")).alias("shared"))
-        .where(F.size("shared") > 0)
+        .agg(F.max_by("deleted", F.struct("nearness", "is_earlier")).alias("deleted"))
+        .where(F.size("deleted") > 0)
         .hint("rebalance")
     )
     schema = "page_id bigint, url string, layout binary, text string"
     texts = map_texts(located, partial(_texts, use_markup=use_markup), schema, "html")
     return skew_join(texts, deletions, ["layout"], "left").select(
-        "page_id", "url", without_lines(F.col("text"), F.col("shared")).alias("text")
+        "page_id", "url", without_lines(F.col("text"), F.col("deleted")).alias("text")
     )
 
 
 def _parsed(batch: pa.RecordBatch, use_markup: bool) -> Iterator[tuple[bytes, str]]:
     """Each page's outline, and its text without the lines that markup marks as frame."""
     for html in batch["html"].to_pylist():
-        lines = [
-            (text, standing if use_markup else UNDECIDED) for text, standing in text_lines(html)
-        ]
+        lines = [line if use_markup else Line(line.text, BARE) for line in text_lines(html)]
         outline = [
-            (xxh3_64_intdigest(text), _ends(text), len(text), standing) for text, standing in lines
+            (xxh3_64_intdigest(text), _ends(text), len(text), *rest) for text, *rest in lines
         ]
-        kept = "\n".join(text for text, standing in lines if standing != FRAME)
+        kept = "\n".join(line.text for line in lines if line.standing != FRAME)
         yield np.array(outline, _LINE).tobytes(), kept
 
 
@@ -105,7 +112,7 @@ def _texts(batch: pa.RecordBatch, use_markup: bool) -> Iterator[list]:
 
 
 def _differences(batch: pa.RecordBatch) -> Iterator[list]:
-    """For both pages of each pair, the undecided lines that they share, by number in the text."""
+    """For both pages of each pair, the lines to delete, by their numbers in its text."""
     found = []
     for later in batch.to_pylist():
         pair = (later["previous"], later)
@@ -118,13 +125,33 @@ def _differences(batch: pa.RecordBatch) -> Iterator[list]:
             continue
         nearness = len(commonprefix([page["path"] for page in pair]))
         for page, outline, is_shared in zip(pair, outlines, shared):
-            deleted = (is_shared & (outline["standing"] == UNDECIDED))[outline["standing"] != FRAME]
+            deleted = _template_lines(outline, is_shared)[outline["standing"] != FRAME]
             layout = _layout(page["host"], page["outline"])
             found.append((layout, nearness, page is later, np.flatnonzero(deleted).tolist()))
     if found:
         yield [list(column) for column in zip(*found)]
 
 
+def _template_lines(outline: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The shared lines, checked against where the page's own text lies.
+
+    The named box with most of that text is the article. Its paragraphs stay, and what comes before
+    its headline or after its end goes although it is not shared, as comments and teasers are not.
+    """
+    standing, boxes = outline["standing"], outline["boxes"]
+    deleted, own = shared & (standing != PROSE), ~shared & (standing != FRAME)
+    names, numbers = np.unique(boxes[:, 0], return_inverse=True)
+    main = names[np.bincount(numbers, own * outline["length"]).argmax()]
+    inside = (boxes == main).any(axis=1)
+    if not main or inside.all():
+        return deleted
+    first, last = np.flatnonzero(inside)[[0, -1]]
+    headlines = np.flatnonzero((own & outline["is_headline"])[: last + 1])
+    first, places = min([first, *headlines[-1:]]), np.arange(len(outline))
+    is_paragraph = (boxes[:, 0] == main) & (standing == PARAGRAPH)
+    return (deleted & ~is_paragraph) | (places < first) | (places > last)
+
+
 def _same_article(outlines: list[np.ndarray], shared: list[np.ndarray]) -> bool:
     """Whether differencing would take the article too.
 

@@ -46,6 +46,23 @@ def test_each_page_loses_the_template_of_its_own_section(spark, use_markup):
     assert_rows(texts, [(n, "\n".join(article(n))) for n in range(60)])
 
 
+def test_changing_teasers_and_comments_go_although_no_name_gives_them_away(spark):
+    def lines(n):
+        return [*article(n), "A closing line that every article has."]
+
+    def page(n):
+        headline, *paragraphs = lines(n)
+        return (
+            f"<div class=a>{text(5, 900)}</div><div class=b><p>{text(9, n + 100)}</div>"
+            f"<h1>{headline}</h1><div class=c><div>Print this</div>"
+            f"<p>{'<p>'.join(paragraphs)}</div><div class=d><p>{text(12, n + 200)}</div>"
+        )
+
+    rows = [(n, f"http://a.example/{n}", page(n)) for n in range(5)]
+    texts = extract_main_text(pages(spark, rows)).drop("url")
+    assert_rows(texts, [(n, "\n".join(lines(n))) for n in range(5)])
+
+
 def test_copies_of_an_article_do_not_delete_each_other(spark):
     edited = [article(1)[0], article(1)[1].replace(" ", " new ", 1), article(1)[2]]
     articles = [article(0), article(1), article(1), article(1), edited, article(2)]
@@ -77,11 +94,12 @@ def test_copies_of_an_article_do_not_delete_each_other(spark):
             "<aside>more</aside><div id=comments><article><p>first!</article></div></article>",
             ["T", "body"],
         ),
+        ("<h1>Site</h1><div class=sidebar-left><article><h1>T</h1><nav>up</nav>x", ["T", "x"]),
         ("<form><nav>menu</nav><main>text</span><p hidden>no</main></form>", ["text"]),
     ],
 )
 def test_what_markup_alone_keeps(page, expected):
-    assert [line for line, standing in text_lines(page) if standing != FRAME] == expected
+    assert [line.text for line in text_lines(page) if line.standing != FRAME] == expected
 
 
 @pytest.mark.parametrize(
