@@ -112,6 +112,16 @@ def earlier_pairs(keys: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np
         yield np.repeat(np.arange(start, stop), counts[part]), ranges(firsts[part], counts[part])
 
 
+def united(lowest: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Update each row's `lowest` connected row for further links."""
+    while (apart := lowest[left] != lowest[right]).any():
+        left, right = lowest[left[apart]], lowest[right[apart]]
+        np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(further := lowest[lowest], lowest):
+            lowest = further
+    return lowest
+
+
 def matrix_of(values: pa.Array, dtype: str) -> np.ndarray:
     """Binary values of one length, at least one of them, as the rows of a matrix."""
     return np.frombuffer(b"".join(values.to_pylist()), dtype).reshape(len(values), -1)

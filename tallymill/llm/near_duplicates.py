@@ -1,86 +1,35 @@
 """A Jaccard self-join of documents on word shingles, by chosen paths.
 
-The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
-(2018). Each distinct shingle set is stood for by a sketch of sampled shingles. Sets are split,
-again and again, by the samples that they share, until a bucket is small enough for brute force or
-splitting no longer pays. Independent runs bring the recall up to a target.
-
-What the runs find overlaps heavily, so pairs never become rows. Each set is given one home block,
-and each pair of blocks that met in a bucket is verified once, exactly, as a tile. A tile returns
-only a link count and a class per set.
+The groups that the paths find overlap heavily, so pairs never become rows. Each set is given one
+home, and each two homes that met in a bucket are verified once, exactly, in tiles of bounded size.
+A tile returns only a link count and a class per set. In a crowd of near copies, the sets close to
+its centre are all linked by the triangle inequality, so they are counted and never compared with
+each other.
 """
 
-import math
 from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import pairwise
-from typing import NamedTuple
+from functools import partial
+from itertools import compress, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import (
-    CHUNK_BYTES,
-    earlier_pairs,
-    map_groups,
-    map_texts,
-    matrix_of,
-    run_bounds,
-    stretches,
-)
+from tallymill.llm.batches import map_groups, run_bounds, united
+from tallymill.llm.chosen_paths import candidate_groups, plan_paths, sketch_texts
 from tallymill.llm.documents import KEY_TYPE, keyed_texts, one_per_document, only_documents
-from tallymill.llm.shingles import split_words
+from tallymill.llm.shingles import shingle_sets
 from tallymill.operators.graphs import connected_components
 from tallymill.operators.joins import skew_join
+from tallymill.operators.ranking import top_per_group
+from tallymill.operators.summaries import stack
 from tallymill.sources.folders import materialize
 
-SKETCH_SAMPLES = 128
-_PERMUTATIONS = np.random.default_rng(0).integers(1 << 32, size=SKETCH_SAMPLES, dtype=np.uint32) | 1
 # A longer set counts as several when a block is filled.
 _USUAL_SHINGLES = 1024
+_PANEL_SETS = 15
 _COLUMNS_AT_ONCE = 4096
-_PAIRS_AT_ONCE = 1 << 15
-
-
-class PathPlan(NamedTuple):
-    """A split looks at `samples` of the sketch, and is made `branches` times over.
-
-    There are `runs` independent first splits. Two sets in a small bucket are verified if their
-    sketches have `min_agreement` samples in common.
-    """
-
-    samples: int
-    branches: int
-    runs: int
-    min_agreement: int
-
-
-def plan_paths(threshold: float, recall: float) -> PathPlan:
-    """The plan that finds a pair right at the threshold with chance `recall`, at any depth."""
-    if not (0.3 <= threshold < 1 and 0 < recall <= 0.9999):
-        raise ValueError("The threshold must be from 0.3 to below 1, and the recall up to 0.9999.")
-    samples = max(round(math.log(0.4) / math.log(threshold)), 1)
-    branches = math.ceil(2 / threshold**samples)
-    agreeing = np.arange(SKETCH_SAMPLES + 1)
-    chances = np.array([float(math.comb(SKETCH_SAMPLES, count)) for count in agreeing])
-    chances *= threshold**agreeing * (1 - threshold) ** (SKETCH_SAMPLES - agreeing)
-    min_agreement = int(np.searchsorted(np.cumsum(chances), (1 - recall) / 10))
-    chances, together = (
-        chances[min_agreement:],
-        (agreeing[min_agreement:] / SKETCH_SAMPLES) ** samples,
-    )
-    # The chance that some path survives every later split. No corpus is split 64 times over.
-    survives = np.ones(len(together))
-    for _ in range(64):
-        survives = 1 - (1 - together * survives) ** branches
-    runs = 1
-    while chances @ (1 - (1 - together * survives) ** runs) < recall:
-        runs += 1
-    return PathPlan(samples, branches, runs, min_agreement)
 
 
 def similarity_classes(
@@ -103,8 +52,7 @@ def similarity_classes(
     """
     plan = plan_paths(threshold, recall)
     texts = keyed_texts(docs)
-    schema = f"doc {KEY_TYPE}, content binary, shingles int, sketch binary"
-    sketched = materialize(map_texts(texts, partial(_sketches, size=shingle_words), schema))
+    sketched = materialize(sketch_texts(texts, shingle_words))
     sets = materialize(
         sketched.groupBy("content").agg(
             F.min("doc").alias("doc"),
@@ -113,11 +61,13 @@ def similarity_classes(
             F.min("sketch").alias("sketch"),
         )
     )
-    seats = _tile_seats(materialize(_candidate_groups(sets, plan, bucket_size)), sets, bucket_size)
-    verify = partial(_verified, size=shingle_words, threshold=threshold)
-    schema = f"doc {KEY_TYPE}, lowest {KEY_TYPE}, links bigint"
-    seated = one_per_document(texts).join(seats, "doc")
-    linked = materialize(map_groups(seated, "tile", ["doc"], verify, schema))
+    candidates = materialize(
+        _homes(candidate_groups(sets, plan, bucket_size))
+        .join(sets.select("doc", "copies", "shingles"), "doc")
+        .join(one_per_document(texts), "doc")
+    )
+    members = _with_cores(candidates, shingle_words, threshold, bucket_size)
+    linked = materialize(_links(members, shingle_words, threshold, bucket_size))
     return _classes(sketched.select("doc", "content").distinct(), sets, linked)
 
 
@@ -126,132 +76,95 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return only_documents(docs, similarity_classes(docs, **options).where("is_first"))
 
 
-def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The sorted, distinct shingle hashes of each text. There is always at least one."""
-    words = split_words(texts)
-    hashes = words.shingles(size)
-    for row, (start, stop) in enumerate(pairwise(words.bounds.tolist())):
-        if stop - start >= size:
-            ordered = np.sort(hashes[start : stop - size + 1])
-            yield ordered[run_bounds(ordered)[:-1]]
-        else:
-            whole = words.phrase(start, stop) if stop > start else texts[row].as_py()
-            yield np.array([xxhash.xxh3_64_intdigest(whole)], dtype=np.uint64)
-
-
-def _sketches(batch: pa.RecordBatch, size: int) -> Iterator[list]:
-    """Each sample is the set's least shingle under one permutation, of which 16 bits are kept."""
-
-    def sketch(shingles: np.ndarray) -> bytes:
-        narrow = shingles.astype(np.uint32)[:, None]
-        least = (
-            (narrow[start : start + _COLUMNS_AT_ONCE] * _PERMUTATIONS).min(axis=0)
-            for start in range(0, len(narrow), _COLUMNS_AT_ONCE)
-        )
-        return reduce(np.minimum, least).astype("<u2").tobytes()
+def _homes(groups: DataFrame) -> DataFrame:
+    """Per set: its `groups`, and as its `home` the (`size`, `group`) of the largest."""
+    return groups.groupBy("doc").agg(
+        F.collect_list("group").alias("groups"), F.max(F.struct("size", "group")).alias("home")
+    )
 
-    sets = list(_shingle_sets(batch["text"], size))
-    yield [batch["doc"], *(list(map(make, sets)) for make in (xxhash.xxh3_128_digest, len, sketch))]
 
+def _with_cores(candidates: DataFrame, size: int, threshold: float, block_size: int) -> DataFrame:
+    """Give each crowd one home, and mark its sets that are `in_core`: any two of those are linked.
 
-def _split(members: DataFrame, samples: int, branches: int) -> DataFrame:
-    """Extend each `path` in several ways, by the sketch samples that the path itself chooses."""
-    rows = members.withColumnRenamed("path", "parent")
-    rows = rows.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(branches))))
-    chosen = (
-        F.pmod(F.xxhash64("parent", "branch", F.lit(n)), SKETCH_SAMPLES) for n in range(samples)
+    Every run finds most of a crowd, so a group moves in with the home that most of its sets have.
+    Each slice of the crowd is then measured against the centre of the same small panel of its sets.
+    """
+    is_crowded = F.col("home.size") > block_size
+    crowded = candidates.where(is_crowded)
+    others = candidates.where(~is_crowded).withColumn("in_core", F.lit(False))
+    if crowded.isEmpty():
+        return others
+    moves = (
+        crowded.select("home", F.explode("groups").alias("group"))
+        .groupBy("group")
+        .agg(F.mode("home", deterministic=True).alias("home"))
     )
-    shared = (F.col("sketch").substr((2 * place + 1).cast("int"), F.lit(2)) for place in chosen)
-    return rows.withColumn("path", F.xxhash64("parent", "branch", *shared))
-
-
-def _candidate_groups(sets: DataFrame, plan: PathPlan, bucket_size: int) -> DataFrame:
-    """Overlapping groups (`group`, `size`, `doc`) such that nearly every link lies within one."""
-    size, kept = F.col("size"), ["path", "size", "doc", "sketch"]
-    paths = _split(sets.withColumn("path", F.lit(0)), plan.samples, plan.runs).select("path", "doc")
-    sizes = paths.groupBy("path").agg(F.count("*").alias("size")).where(size > 1)
-    # Most sets are alone on all their paths, so sketches join only those that are not.
-    members = materialize(skew_join(paths, sizes, ["path"]).join(sets, "doc").select(*kept))
-    levels, crowds = [members], []
-    while not (large := members.where(size > bucket_size)).isEmpty():
-        children = _split(large.withColumnRenamed("size", "before"), plan.samples, plan.branches)
-        sizes = children.groupBy("parent", "before", "path").agg(F.count("*").alias("size"))
-        sizes = materialize(sizes.where(size > 1))
-        # Where nearly all sets are alike, splitting only makes more pairs. They stay as one crowd.
-        stuck = (
-            sizes.groupBy("parent", "before")
-            .agg(F.sum(F.pow(size, 2)).alias("pairs"))
-            .where(F.col("pairs") >= F.pow("before", 2))
+    moved = skew_join(crowded.select("*", "home.group").drop("home"), moves, ["group"])
+    slices = F.ceil(F.col("home.size") / block_size)
+    panel = top_per_group(moved, ["home"], [F.xxhash64("doc"), "doc"], _PANEL_SETS)
+    seats = stack(
+        moved.withColumn("slice", F.pmod(F.xxhash64("doc"), slices)),
+        panel.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))),
+    ).withColumn("tile", F.xxhash64("home", "slice"))
+    columns = candidates.columns
+
+    def measured(batch: pa.RecordBatch) -> Iterator[list]:
+        sets, similarities = shingle_sets(batch["text"], size), []
+        is_panel = batch["position"].is_valid().to_numpy(zero_copy_only=False)
+        for start, stop in pairwise(run_bounds(batch["tile"].to_numpy()).tolist()):
+            tile = list(islice(sets, stop - start))
+            held = np.concatenate(list(compress(tile, is_panel[start:stop])))
+            shingles, holders = np.unique(held, return_counts=True)
+            centre = shingles[2 * holders > is_panel[start:stop].sum()]
+            for own in compress(tile, ~is_panel[start:stop]):
+                common = len(np.intersect1d(own, centre, assume_unique=True))
+                similarities.append(common / (len(own) + len(centre) - common))
+        in_core = np.array(similarities) > (1 + threshold) / 2 + 1e-9
+        yield [*batch.select(columns).filter(~is_panel).columns, in_core]
+
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in others.dtypes)
+    return others.union(materialize(map_groups(seats, "tile", [], measured, schema)))
+
+
+def _links(members: DataFrame, size: int, threshold: float, block_size: int) -> DataFrame:
+    """Rows of a set `doc`, a number of its `links`, and the `lowest` set that those reach.
+
+    The core of a home and the rest of it are two parts. A part is sliced into blocks of bounded
+    weight, and each block of it forms a tile with each block of every part that it met.
+    """
+    members = members.withColumn("part", F.xxhash64("home", "in_core"))
+    parts = materialize(
+        members.groupBy("part").agg(
+            F.ceil(F.sum(F.ceil(F.col("shingles") / _USUAL_SHINGLES)) / block_size).alias("slices"),
+            F.sum("copies").alias("documents"),
+            F.min("doc").alias("lowest"),
         )
-        stuck = materialize(stuck.select("parent"))
-        crowd = skew_join(large, stuck.toDF("path"), ["path"], "left_semi")
-        crowds.append(crowd.select(F.col("path").alias("group"), "size", "doc"))
-        onward = skew_join(sizes, stuck, ["parent"], "left_anti").select("path", "size")
-        members = materialize(skew_join(children, onward, ["path"]).select(*kept))
-        levels.append(members)
-    small = reduce(DataFrame.unionByName, levels).where(size <= bucket_size)
-    compare = partial(_alike_sketches, min_agreement=plan.min_agreement)
-    groups = map_groups(
-        small, "path", ["doc"], compare, f"group bigint, size bigint, doc {KEY_TYPE}"
     )
-    return reduce(DataFrame.unionByName, crowds, groups)
-
-
-def _alike_sketches(batch: pa.RecordBatch, min_agreement: int) -> Iterator[list]:
-    """Brute force within small buckets: the groups of sets that similar sketches tie together."""
-    paths, sketches = batch["path"].to_numpy(), matrix_of(batch["sketch"], "<u2")
-    lowest = np.arange(len(batch))
-    for later, earlier in earlier_pairs(paths, _PAIRS_AT_ONCE):
-        alike = (sketches[later] == sketches[earlier]).sum(axis=1) >= min_agreement
-        lowest = _united(lowest, later[alike], earlier[alike])
-    bounds, sizes = run_bounds(paths), np.bincount(lowest)[lowest]
-    groups = paths ^ (lowest - np.repeat(bounds[:-1], np.diff(bounds)))
-    yield [groups[sizes > 1], sizes[sizes > 1], batch["doc"].filter(sizes > 1)]
-
-
-def _united(lowest: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Update each row's `lowest` connected row for further links."""
-    while (apart := lowest[left] != lowest[right]).any():
-        left, right = lowest[left[apart]], lowest[right[apart]]
-        np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(further := lowest[lowest], lowest):
-            lowest = further
-    return lowest
-
-
-def _tile_seats(groups: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
-    """Each set (`doc`, `copies`, `block`) once for every `tile` that its home block is part of.
-
-    A home block is a slice, of bounded weight, of the largest group that holds the set.
-    """
-    largest = groups.groupBy("doc").agg(F.max(F.struct("size", "group")).alias("home"))
-    weight = F.col("home.size") * F.ceil(F.col("shingles") / _USUAL_SHINGLES)
-    block = F.xxhash64("home.group", F.pmod(F.xxhash64("doc"), F.ceil(weight / block_size)))
-    homes = materialize(largest.join(sets, "doc").select("doc", "copies", block.alias("block")))
-    met = groups.join(homes, "doc").select("group", "block").distinct()
-    tiles = (
-        skew_join(met, met.toDF("group", "other"), ["group"])
-        .where(F.col("block") <= F.col("other"))
-        .select("block", "other")
-        .distinct()
+    placed = skew_join(members, parts, ["part"])
+    met = placed.select(F.explode("groups").alias("group"), "part", "slices").distinct()
+    partners = skew_join(met, met.toDF("group", "other", "other_slices"), ["group"])
+    block = F.xxhash64("part", F.pmod(F.xxhash64("doc"), "slices"))
+    facing = F.xxhash64("other", "other_slice")
+    seats = (
+        skew_join(members, partners.drop("group").distinct(), ["part"])
+        .where(~F.col("in_core") | (F.col("other") != F.col("part")))
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1)))
+        .withColumn("tile", F.xxhash64(F.least(block, facing), F.greatest(block, facing)))
+        .select("tile", block.alias("block"), "doc", "copies", "text")
     )
-    sides = tiles.select(
-        F.xxhash64("block", "other").alias("tile"),
-        F.explode(F.array_distinct(F.array("block", "other"))).alias("block"),
+    verify = partial(_verified, size=size, threshold=threshold)
+    schema = f"doc {KEY_TYPE}, lowest {KEY_TYPE}, links bigint"
+    within_cores = placed.where("in_core").select(
+        "doc", "lowest", F.col("documents") - F.col("copies")
     )
-    return sides.join(homes, "block")
+    return map_groups(seats, "tile", ["doc"], verify, schema).union(within_cores)
 
 
 def _verified(batch: pa.RecordBatch, size: int, threshold: float) -> Iterator[list]:
     """For each set with links in a tile: the `lowest` set that they reach, and their number."""
     bounds = run_bounds(batch["tile"].to_numpy())
     blocks, copies = batch["block"].to_numpy(), batch["copies"].to_numpy()
-    lengths = pc.binary_length(batch["text"]).to_numpy()
-    sets = (
-        shingles
-        for start, stop in stretches(lengths + 1, CHUNK_BYTES)
-        for shingles in _shingle_sets(batch["text"][start:stop], size)
-    )
+    sets = shingle_sets(batch["text"], size)
     lowest, links = np.zeros((2, len(batch)), dtype=np.int64)
     for start, stop in pairwise(bounds.tolist()):
         tile, rows = slice(start, stop), np.arange(stop - start)
@@ -259,7 +172,7 @@ def _verified(batch: pa.RecordBatch, size: int, threshold: float) -> Iterator[li
         sides = blocks[tile] if (blocks[tile] != blocks[start]).any() else rows
         linked = (_jaccard([next(sets) for _ in rows]) >= threshold) & (sides[:, None] != sides)
         links[tile] = linked @ copies[tile]
-        lowest[tile] = start + _united(rows, *np.nonzero(linked))
+        lowest[tile] = start + united(rows, *np.nonzero(linked))
     yield [batch["doc"].filter(links > 0), batch["doc"].take(lowest[links > 0]), links[links > 0]]
 
 

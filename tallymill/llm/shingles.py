@@ -3,12 +3,16 @@
 Words are those of `documents.words_of`.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
-from tallymill.llm.batches import ranges
+from tallymill.llm.batches import CHUNK_BYTES, ranges, run_bounds, stretches
 
 _SPACE = ord(" ")
 _FOLDED = bytes(c if c > 127 or chr(c).isalnum() else _SPACE for c in range(256)).lower()
@@ -55,6 +59,20 @@ def split_words(texts: pa.Array) -> Words:
     return Words(folded, starts, stops, _slice_hashes(folded, starts, stops - starts), bounds)
 
 
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The sorted, distinct shingle hashes of each text. Too short a text is one shingle."""
+    for first, last in stretches(pc.binary_length(texts).to_numpy() + 1, CHUNK_BYTES):
+        words = split_words(texts[first:last])
+        hashes = words.shingles(size)
+        for row, (start, stop) in enumerate(pairwise(words.bounds.tolist()), first):
+            if stop - start >= size:
+                ordered = np.sort(hashes[start : stop - size + 1])
+                yield ordered[run_bounds(ordered)[:-1]]
+            else:
+                whole = words.phrase(start, stop) if stop > start else texts[row].as_py()
+                yield np.array([xxh3_64_intdigest(whole)], dtype=np.uint64)
+
+
 def _slice_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Slices are read eight bytes at a time, and most words need only one such read."""
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

@@ -2,11 +2,13 @@
 
 import itertools
 import random
+from unittest import mock
 
 import pytest
 
-from tallymill.llm import jobs
-from tallymill.llm.near_duplicates import drop_near_duplicates, plan_paths, similarity_classes
+from tallymill.llm import jobs, near_duplicates
+from tallymill.llm.chosen_paths import plan_paths
+from tallymill.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from tests.llm.corpus import documents, prose, text, words
 from tests.support import assert_rows, rows_of
 
@@ -60,6 +62,16 @@ def test_crowds_chains_and_a_common_passage(spark, bucket_size):
     assert_rows(classes.select("doc_id", "class_id", "n_links"), all_pairs(enumerate(texts)))
 
 
+def test_a_large_crowd_is_counted_without_comparing_its_members(spark):
+    # Comparing these with each other would take 200 million pairs.
+    base, count = text(100, 7), 20_000
+    docs = spark.range(count).selectExpr("id AS doc_id", f"concat('{base} x', id) AS text")
+    with mock.patch.object(near_duplicates, "map_groups", wraps=near_duplicates.map_groups) as step:
+        classes = similarity_classes(docs)
+    assert_rows(classes.groupBy("class_id", "n_links").count(), [(0, count - 1, count)])
+    assert sum(call.args[0].count() for call in step.call_args_list) < 2 * count
+
+
 def test_pairs_right_at_the_threshold_reach_the_target_recall_and_none_below_is_linked(spark):
     rows = []
     for pair in range(600):
