@@ -76,16 +76,24 @@ def remove_repeated_lines(
     )
     return rows.join(removals, "doc", "left").select(
         "row",
-        without_lines(F.col("row.text"), F.col("removed")).alias("text"),
+        without_lines(_text_of_whole_row(), F.col("removed")).alias("text"),
         F.coalesce("removed", F.array()).alias("removed"),
     )
 
 
+def _text_of_whole_row() -> Column:
+    """The text, taken so that Spark does not prune the `row` down to it.
+
+    Fetching lines and deleting them then need the same columns, and share one shuffle of the
+    corpus.
+    """
+    return with_value(F.col("row"), lambda row: row["text"])
+
+
 def _lines(rows: DataFrame) -> DataFrame:
     """Every `line` with its `place`, and 128 bits that tell it from others: `hash` and `check`."""
-    return rows.select(
-        "doc", F.posexplode(F.split("row.text", "\n")).alias("number", "line")
-    ).select(
+    numbered = F.posexplode(F.split("row.text", "\n")).alias("number", "line")
+    return rows.select("doc", numbered).select(
         F.struct("doc", "number").alias("place"),
         "line",
         F.xxhash64("line").alias("hash"),
@@ -109,9 +117,8 @@ def _substrings(length: int, max_edits: int, min_length: int) -> set[tuple[int,
         probes.add((length - size, length, index + max_edits))
         for before in range(max_edits):
             after = max_edits - before
-            for shift in range(
-                max(-before, shorter_by - after), min(before, shorter_by + after) + 1
-            ):
+            least, most = max(-before, shorter_by - after), min(before, shorter_by + after)
+            for shift in range(least, most + 1):
                 probes.add((before * size + shift, (before + 1) * size + shift, index + before))
     return probes
 
@@ -141,9 +148,8 @@ def _shared_segments(lines: DataFrame, max_edits: int, min_length: int) -> DataF
 
     schema = "segment bigint, hash bigint, role tinyint"
     probes = map_texts(lines.select("hash", "line"), probed, schema, "line")
-    key = F.when(
-        F.col("role") == _SALTED, F.xxhash64("segment", "hash")
-    ).otherwise(F.col("segment"))
+    is_salted = F.col("role") == _SALTED
+    key = F.when(is_salted, F.xxhash64("segment", "hash")).otherwise(F.col("segment"))
     bucket = Window.partitionBy(key)
     differ = F.min("hash").over(bucket) != F.max("hash").over(bucket)
     flagged = probes.repartition(key).withColumn(
@@ -176,7 +182,7 @@ def _tiled_lines(
 
     return (
         one_per_document(rows.join(wanted, "doc"))
-        .select("doc", F.inline_outer(with_value(F.split("row.text", "\n"), picked)))
+        .select("doc", F.inline_outer(with_value(F.split(_text_of_whole_row(), "\n"), picked)))
         .select(F.struct("doc", "number").alias("place"), "line", F.explode("tiles").alias("tile"))
     )
 
@@ -202,7 +208,7 @@ def _near_repeats(batch: pa.RecordBatch, max_edits: int) -> Iterator[list]:
 
 
 def _parities(lines: list[str]) -> np.ndarray:
-    """Two masks per line: which classes of characters, and of pairs of them, it holds an odd number of.
+    """Two masks per line: the classes of characters, and of pairs, that it holds an odd number of.
 
     One edit changes at most two counts of characters and four of pairs, which rules out most lines.
     """

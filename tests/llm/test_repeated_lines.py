@@ -1,6 +1,7 @@
 """Line removal and the bit-parallel comparisons against plain dynamic programming."""
 
 import random
+import re
 from itertools import pairwise
 
 import pytest
@@ -8,19 +9,9 @@ import pytest
 from tallymill.llm import jobs
 from tallymill.llm.alignment import common_subsequence, edit_distance
 from tallymill.llm.repeated_lines import remove_repeated_lines
+from tests import brute_force
 from tests.llm.corpus import documents, text
-from tests.support import assert_rows
-
-
-def plain_distance(left, right, substitution=1):
-    row = list(range(len(right) + 1))
-    for count, own in enumerate(left, 1):
-        above, row = row, [count]
-        for place, other in enumerate(right):
-            row.append(
-                min(row[-1] + 1, above[place + 1] + 1, above[place] + substitution * (own != other))
-            )
-    return row[-1]
+from tests.support import assert_rows, settings
 
 
 def edited(line, edits, draw):
@@ -35,7 +26,7 @@ def test_the_banded_distance():
     for _ in range(8000):
         left, limit = "".join(draw.choices("ab😀", k=draw.randint(0, 14))), draw.randint(0, 5)
         right = edited(left, draw.randint(0, 7), draw)
-        distance = plain_distance(left, right)
+        distance = brute_force.edit_distance(left, right)
         assert edit_distance(left, right, limit) == (distance if distance <= limit else None)
 
 
@@ -46,7 +37,7 @@ def test_the_longest_common_subsequence():
         pairs = common_subsequence(left, right)
         assert all(left[first] == right[second] for first, second in pairs)
         assert all(a < c and b < d for (a, b), (c, d) in pairwise(pairs))
-        assert len(left) + len(right) - 2 * len(pairs) == plain_distance(
+        assert len(left) + len(right) - 2 * len(pairs) == brute_force.edit_distance(
             left, right, substitution=2
         )
 
@@ -92,6 +83,13 @@ def test_the_sample_corpus_keeps_the_first_of_each_line(spark, sample_data):
     assert_rows(jobs.line_dedup(spark, sample_data).drop("removed_lines"), expected)
 
 
+def test_the_corpus_is_shuffled_only_once(spark, sample_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = jobs.line_dedup(spark, sample_data)
+        result.collect()
+    assert re.search(r"ReusedExchange \[doc#\d+, row#", result._jdf.queryExecution().toString())
+
+
 def test_odd_rows(spark):
     line, long = text(8, 1), text(50_000, 2)
     rows = [
