@@ -83,9 +83,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Each document's class of near copies by five-word shingles, and its number of links."""
-    return similarity_classes(
-        read_corpus_table(spark, data_dir, "documents"), threshold
-    ).drop("doc")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return similarity_classes(docs, threshold).drop("doc")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, window_words: int = 10) -> DataFrame:

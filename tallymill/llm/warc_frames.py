@@ -158,6 +158,5 @@ def _digest_holds(declared: str, data: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, data).digest()
-    return value == digest.hex() or value.rstrip("=") == base64.b32encode(
-        digest
-    ).decode().lower().rstrip("=")
+    in_base_32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (digest.hex(), in_base_32.rstrip("="))
