@@ -16,7 +16,7 @@ from tallymill.llm.repeated_lines import remove_repeated_lines
 from tallymill.llm.tables import read_corpus_table
 from tallymill.llm.tokens import default_vocabulary
 from tallymill.sources.files import write_table
-from tallymill.sources.folders import scratch_folder
+from tallymill.sources.folders import scratch_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -78,10 +78,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the documents in `sf_dir`, and return the packed pieces.
 
     Each stage is stored as Parquet in a new folder of its name under `output_dir`, or else in
-    scratch space, and read from there by the next.
+    scratch space, and read from there by the next. Its own scratch tables are then freed.
     """
     folder = output_dir or scratch_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}", mode="errorifexists")
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}", mode="errorifexists")
     return docs
