@@ -63,12 +63,11 @@ def text_fields(line: Column, names: Sequence[str]) -> Column:
         unmarked = F.regexp_replace(text, f'"?<{_SEAL}|{_SEAL}>"?', "")
         return F.when(text.contains(_SEAL), unmarked).otherwise(text)
 
-    return with_value(
-        _sole_object(protected, StructType([*shape, seal])).cast(StructType([*numbered, seal])),
-        lambda found: F.when(
-            found.isNotNull(), F.struct(*(restored(found[n]) for n in numbered.names))
-        ),
-    ).cast(shape)
+    def all_restored(found: Column) -> Column:
+        return F.when(found.isNotNull(), F.struct(*(restored(found[n]) for n in numbered.names)))
+
+    parsed = _sole_object(protected, StructType([*shape, seal]))
+    return with_value(parsed.cast(StructType([*numbered, seal])), all_restored).cast(shape)
 
 
 def field_kinds(line: Column) -> Column:

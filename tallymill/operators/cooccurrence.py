@@ -75,10 +75,9 @@ def _shared_groups(members: DataFrame, tile_items: int) -> DataFrame:
     tiled = placed.withColumns(
         {"low": F.least("strip", "partner"), "high": F.greatest("strip", "partner")}
     )
+    member = F.col("member")
     sides = [
-        F.collect_list(
-            F.when(F.col("strip") == F.col(side), F.col("member"))
-        ).alias(f"{side}_items")
+        F.collect_list(F.when(F.col("strip") == F.col(side), member)).alias(f"{side}_items")
         for side in ("low", "high")
     ]
     tiles = (
@@ -114,10 +113,8 @@ def frequent_triples(memberships: DataFrame, pairs: DataFrame, at_least: int) ->
     useful = candidates.select(F.explode(F.array("a", "b", "c")).alias("item")).distinct()
     held = skew_join(memberships, useful, ["item"], "left_semi")
     alike = twins(held, "group", "item").groupBy("signature")
-    firsts = alike.agg(
-        F.min("group").alias("group"), F.count("*").alias("copies")
-    ).drop("signature")
-    searched = materialize(skew_join(held, firsts, ["group"]))
+    firsts = alike.agg(F.min("group").alias("group"), F.count("*").alias("copies"))
+    searched = materialize(skew_join(held, firsts.drop("signature"), ["group"]))
     found = searched.withColumnRenamed("item", "a")
     for *known, step in (["a", "b"], ["a", "b", "c"]):
         present = searched.select("group", F.col("item").alias(step))

@@ -45,7 +45,9 @@ def nearest_movies(ratings: DataFrame, count: int, min_common_fans: int) -> Data
         F.inline(F.array(*both_ways)),
         shared.alias("common_fans"),
         (shared / (F.col("a_groups") + F.col("b_groups") - shared)).alias("similarity"),
-    ).union(firsts.where(F.col("size") >= min_common_fans).withColumn("similarity", F.lit(1.0)))
+    )
+    with_itself = firsts.where(F.col("size") >= min_common_fans).select("*", F.lit(1.0))
+    partners = partners.union(with_itself)
 
     def leading(rows: DataFrame, key: str, partner: str, limit: int) -> DataFrame:
         return top_per_group(rows, [key], [F.desc("similarity"), partner], limit)

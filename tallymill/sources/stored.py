@@ -3,10 +3,11 @@
 Each expects one writer at a time.
 """
 
-import bisect
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,6 +35,14 @@ class _File(NamedTuple):
     has_null: bool
 
 
+class _Version(NamedTuple):
+    """The files that make up a table, and the (first, last) ranges of the loads that it holds."""
+
+    number: int
+    files: list[_File]
+    loads: list[list[int]]
+
+
 class StoredTable:
     """A table to which each numbered load is applied exactly once, and either wholly or not at all.
 
@@ -60,17 +69,15 @@ class StoredTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows. With `near`, the result is complete only for the keys of those rows."""
-        files = self._version()[1]
+        files = self._version().files
         if near is not None and len(files) > 1:
             files = self._holding(files, near)
         rows = self._scan(files)
-        return (
-            self._combine(rows).to(self.schema) if len({file.run for file in files}) > 1 else rows
-        )
+        return self._combine(rows).to(self.schema) if len(_runs(files)) > 1 else rows
 
     def has_applied(self, load: int) -> bool:
         """Whether the table holds the load."""
-        return any(first <= load <= last for first, last in self._version()[2])
+        return any(first <= load <= last for first, last in self._version().loads)
 
     def append(self, load: int, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones.
@@ -78,47 +85,55 @@ class StoredTable:
         Now and then the newest runs of a table with a key are compacted into the new one, like the
         carries of a counter. So the runs stay few, and a row is rewritten only a few times ever.
         """
-        files, level = self._version()[1] if self._key is not None else [], 0
-        while len({file.run for file in files if file.level == level}) >= _FAN_IN - 1:
+        files, level = self._version().files if self._key is not None else [], 0
+        while len(_runs(file for file in files if file.level == level)) >= _FAN_IN - 1:
             level += 1
         absorbed = [file for file in files if file.level < level]
-        self._write(
-            load, self._combine(self._scan(absorbed).union(rows.to(self.schema))), absorbed, level
-        )
+        combined = self._combine(self._scan(absorbed).union(rows.to(self.schema)))
+        self._write(load, combined, absorbed, level)
 
     def merge(self, load: int, changes: DataFrame, revise: Combine) -> None:
         """Replace the files that the changes touch by `revise` of their rows and the changes.
 
         `changes` is read twice, and may lack columns that only `revise` computes.
         """
-        touched = self._holding(self._version()[1], changes)
+        touched = self._holding(self._version().files, changes)
         self._write(load, revise(self._scan(touched).unionByName(changes, True)), touched)
 
     def replace(self, load: int, rows: DataFrame) -> None:
         """Store the rows in place of all earlier ones."""
-        self._write(load, rows, self._version()[1])
+        self._write(load, rows, self._version().files)
 
     def unused_folders(self) -> list[str]:
         """Replaced runs and failed writes, which may be removed while no load is running.
 
         An application removes the replaced runs that it wrote itself, and never any others.
         """
-        used = {file.run for file in self._version()[1]}
+        used = _runs(self._version().files)
         runs = matching_names(self.spark, f"{self.folder}/load-*")
         return [f"{self.folder}/{run}" for run in runs if run not in used]
 
-    def _version(self, back: int = 0) -> tuple[int, list[_File], list[list[int]]]:
-        """A recent version's number, its files, and the (first, last) ranges of its loads."""
-        number = len(matching_names(self.spark, f"{self.folder}/_versions/*.json")) - back
+    def _version_path(self, number: int) -> str:
+        return f"{self.folder}/_versions/{number}.json"
+
+    def _version(self, back: int = 0) -> _Version:
+        """The latest version, or one before it. Versions are searched for, and never listed."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, self._version_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=is_missing) - back
         if number <= 0:
-            return 0, [], []
-        files, loads = json.loads(text_of(self.spark, f"{self.folder}/_versions/{number}.json"))
-        return number, [_File(*file) for file in files], loads
+            return _Version(0, [], [])
+        files, loads = json.loads(text_of(self.spark, self._version_path(number)))
+        return _Version(number, [_File(*file) for file in files], loads)
 
     def _scan(self, files: Sequence[_File]) -> DataFrame:
-        return _scan(
-            self.spark, [f"{self.folder}/{file.run}/{file.name}" for file in files], self.schema
-        )
+        paths = [f"{self.folder}/{file.run}/{file.name}" for file in files]
+        return _scan(self.spark, paths, self.schema)
 
     def _holding(self, files: list[_File], near: DataFrame | None) -> list[_File]:
         """The files whose range holds a key of `near`. Only their numbers are collected."""
@@ -128,20 +143,11 @@ class StoredTable:
 
         def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keys, any_null = (
-                    batch[0].unique().drop_null().sort().to_pylist(),
-                    batch[0].null_count,
-                )
-                numbers = [
-                    number
-                    for number, (low, high, has_null) in enumerate(ranges)
-                    if (has_null and any_null)
-                    or (
-                        low is not None and bisect.bisect_left(keys, low) < bisect.bisect(
-                            keys, high
-                        )
-                    )
-                ]
+                keys, numbers = batch[0].unique().drop_null().sort().to_pylist(), []
+                for number, (low, high, has_null) in enumerate(ranges):
+                    has_key = low is not None and bisect_left(keys, low) < bisect_right(keys, high)
+                    if has_key or (has_null and batch[0].null_count):
+                        numbers.append(number)
                 yield pa.record_batch({"number": pa.array(numbers, pa.int32())})
 
         numbers = near.select(self._key).mapInArrow(hit, "number int").distinct()
@@ -150,74 +156,63 @@ class StoredTable:
     def _write(self, load: int, rows: DataFrame, replaced: list[_File], level: int = 0) -> None:
         if self.has_applied(load):
             return
-        (number, files, loads), older = self._version(), self._version(back=1)[1]
+        (number, files, loads), older = self._version(), self._version(back=1)
         run = f"load-{load}-{uuid.uuid4().hex}"
-        written = self._write_run(
-            rows.to(self.schema), new_folder(self.spark, f"{self.folder}/{run}")
-        )
-        current = [*(set(files) - set(replaced)), *(_File(run, level, *file) for file in written)]
+        written = [_File(run, level, *file) for file in self._write_run(rows.to(self.schema), run)]
         first = loads.pop()[0] if loads and loads[-1][1] == load - 1 else load
-        version = json.dumps([current, [*loads, [first, load]]])
-        publish(self.spark, f"{self.folder}/_versions/{number + 1}.json", version)
+        version = [*(set(files) - set(replaced)), *written], [*loads, [first, load]]
+        publish(self.spark, self._version_path(number + 1), json.dumps(version))
         # The version before stays whole for those who are reading it.
-        for unused in {file.run for file in older} - {file.run for file in files}:
+        for unused in _runs(older.files) - _runs(files):
             discard(self.spark, f"{self.folder}/{unused}")
 
-    def _write_run(self, rows: DataFrame, folder: str) -> list[tuple]:
+    def _write_run(self, rows: DataFrame, run: str) -> list[tuple]:
         """Write the rows, and return each file's name and range of keys."""
-        if self._key is None:
+        folder, key = new_folder(self.spark, f"{self.folder}/{run}"), self._key
+        if key is None:
             rows.write.parquet(folder, "append")
-            return [
-                (name, None, None, True) for name in matching_names(self.spark, f"{folder}/part-*")
-            ]
-        keyed = rows.withColumn("_key", self._key)
+            names = matching_names(self.spark, f"{folder}/part-*")
+            return [(name, None, None, True) for name in names]
+        keyed = rows.withColumn("_key", key)
         if self._file_per_key:
             writer = keyed.hint("rebalance", "_key").write.partitionBy("_key")
         else:
             # The rows of a hot key are divided by the task that they come from.
-            ranged = keyed.withColumn("_task", F.spark_partition_id()).repartitionByRange(
-                "_key", "_task"
-            )
-            writer = ranged.sortWithinPartitions("_key").drop("_key", "_task").write
+            order = ["_key", "_task"]
+            ranged = keyed.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order)
+            writer = ranged.sortWithinPartitions("_key").drop(*order).write
         writer.option("maxRecordsPerFile", self._rows_per_file).parquet(folder, "append")
         name = F.substring_index("_metadata.file_path", "/", -2 if self._file_per_key else -1)
         per_file = self.spark.read.schema(self.schema).parquet(folder).groupBy(F.url_decode(name))
-        return per_file.agg(
-            F.min(self._key), F.max(self._key), F.bool_or(self._key.isNull())
-        ).collect()
+        return per_file.agg(F.min(key), F.max(key), F.bool_or(key.isNull())).collect()
 
 
+@dataclass(frozen=True)
 class DailyLog:
     """A plain Parquet table that only grows, with a folder per day and in it one per load.
 
     Any tool can read it, and storing a load again only overwrites that load's own folders.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, day: str):
-        self.spark, self.folder, self.schema, self.day = (
-            spark,
-            folder,
-            StructType.fromDDL(schema),
-            day,
-        )
+    spark: SparkSession
+    folder: str
+    schema: str
+    day: str
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return _scan(
-            self.spark, [self.folder] if exists(self.spark, self.folder) else [], self.schema
-        )
+        paths = [self.folder] if exists(self.spark, self.folder) else []
+        return _scan(self.spark, paths, StructType.fromDDL(self.schema))
 
     def put(self, load: int, rows: DataFrame) -> None:
         """Store the rows of a load."""
-        writer = (
-            rows.to(self.schema)
-            .withColumn("load", F.lit(load))
-            .hint("rebalance", self.day)
-            .write
-        )
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.folder, "overwrite", [self.day, "load"]
-        )
+        placed = rows.to(StructType.fromDDL(self.schema)).withColumn("load", F.lit(load))
+        writer = placed.hint("rebalance", self.day).write.partitionBy(self.day, "load")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite")
+
+
+def _runs(files: Iterable[_File]) -> set[str]:
+    return {file.run for file in files}
 
 
 def _scan(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
