@@ -1,9 +1,10 @@
 """Token ids of whole texts, from a published vocabulary file of the `tokenizers` library."""
 
 import os
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,22 +21,24 @@ from tallymill.llm.documents import or_empty
 ID_TYPE = "<u4"
 ID_BYTES = 4
 _REMEMBERED_WORDS = 400_000
+_REMEMBERED_LENGTH = 40
 _WORDS_PER_CALL = 500
 _BYTES_AT_ONCE = 4 << 20
 
 
 class TextEncoder:
-    """A tokenizer that encodes a frequent word only once, if white space means nothing to it.
+    """A tokenizer that encodes a frequent word only once, if its vocabulary is one of words.
 
-    It is broadcast, so a worker process keeps what it remembers from one task to the next.
+    That is one which ignores white space and case, and sets punctuation apart from letters; a probe
+    tells. The encoder is broadcast, so a worker keeps what it remembers from one task to the next.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        probe = " It's  one,\n\ttwo 33 \r\n"
-        self.by_word = self._ids(probe) == [n for word in probe.split() for n in self._ids(word)]
+        pieces = [self._model_ids(piece) for piece in ("one", ",", "unwontedly", "..", "two")]
+        self.by_word = self._ids(" One,\n\tUNwontedly..  two\r\n").tobytes() == b"".join(pieces)
         self.remembered: dict[str, bytes] = {}
         if self.by_word:
             # No word holds a line break, so one marks where the ids of a word end.
@@ -44,29 +47,54 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text that is not null, as little-endian 32-bit numbers."""
         if not self.by_word:
-            return [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts.to_pylist()]
-        words = pc.ascii_split_whitespace(texts)
-        distinct = words.flatten().dictionary_encode()
-        ids = pa.array(self._word_ids(distinct.dictionary.to_pylist()), pa.binary())
-        per_text = pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices))
-        return pc.binary_join(per_text, b"").to_pylist()
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
+            return [self._ids(text).tobytes() for text in texts.to_pylist()]
+
+        def punctuated(words: pa.Array) -> pa.Array:
+            apart = pc.replace_substring_regex(words, "([A-Za-z])([.,]+)$", r"\1 \2")
+            return _word_by_word(apart, self._word_ids)
+
+        return _word_by_word(texts, punctuated).to_pylist()
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    def _model_ids(self, piece: str) -> bytes:
+        """The ids of a piece that normalising and splitting would leave as it is."""
+        ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word_ids(self, distinct: pa.Array) -> pa.Array:
+        is_plain = pc.ascii_is_alpha(distinct)
+        words = (
+            pc.if_else(is_plain, pc.ascii_lower(distinct), distinct)
+            .to_numpy(zero_copy_only=False)
+            .tolist()
+        )
         found = list(map(self.remembered.get, words))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
+        unknown = dict.fromkeys(word for word, ids in zip(words, found) if ids is None)
+        new = {word: self._model_ids(word) for word in unknown if word.isascii() and word.isalpha()}
         word_end = self.tokenizer.token_to_id("\n")
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            ids = np.array(self._ids("".join(f"{words[place]}\n" for place in places)), ID_TYPE)
+        for some in batched([word for word in unknown if word not in new], _WORDS_PER_CALL):
+            ids = self._ids("\n".join(some) + "\n")
             data, ends = ids.tobytes(), (np.flatnonzero(ids == word_end) * ID_BYTES).tolist()
-            for place, (before, end) in zip(places, pairwise([-ID_BYTES, *ends]), strict=True):
-                found[place] = data[before + ID_BYTES : end]
-            if len(self.remembered) < _REMEMBERED_WORDS:
-                self.remembered.update((words[place], found[place]) for place in places)
-        return found
+            for word, (before, end) in zip(some, pairwise([-ID_BYTES, *ends]), strict=True):
+                new[word] = data[before + ID_BYTES : end]
+        if len(self.remembered) < _REMEMBERED_WORDS:
+            self.remembered.update(
+                item for item in new.items() if len(item[0]) <= _REMEMBERED_LENGTH
+            )
+        return pa.array(
+            [new[word] if ids is None else ids for word, ids in zip(words, found)], pa.binary()
+        )
+
+
+def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of texts, joined from those of their distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    distinct = words.flatten().dictionary_encode()
+    ids = ids_of(distinct.dictionary).take(distinct.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
 
 def default_vocabulary() -> str:

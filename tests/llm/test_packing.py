@@ -41,7 +41,8 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name, by_word):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}")
     encoder, draw = TextEncoder(tokenizer.to_str()), random.Random(0)
     texts = [
-        *ODD_TEXTS, *("".join(draw.choices(ODD_TEXTS[2] + "\t\n\x0b", k=60)) for _ in range(500))
+        *ODD_TEXTS,
+        *("".join(draw.choices(ODD_TEXTS[2] + "\t\n\x0b..,,AB", k=60)) for _ in range(500)),
     ]
     assert encoder.by_word == by_word
     for _ in range(2):
