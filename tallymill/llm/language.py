@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import map_texts, run_bounds, share
 from tallymill.llm.documents import one_per_document
+from tallymill.operators.joins import with_totals
 from tallymill.operators.ranking import top_per_group
+from tallymill.sources.folders import materialize
 
 UNDETERMINED = "und"
 _FEATURE_BITS = 18
@@ -150,11 +152,15 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 def _sample_counts(usable: DataFrame, training: Training) -> list[tuple[str, int, Vector]]:
     """The (language, position within it, n-gram counts) of the sample, the languages in turn.
 
-    The sample is chosen among hashes, and only then are its texts fetched.
+    The sample is chosen among hashes, and only then are its texts fetched. Hashes are spread
+    evenly, so only a few more than are wanted need be ranked, however common a language is.
     """
     hashed = usable.select("*", F.xxhash64("text", "lang").alias("doc"))
+    keys = with_totals(materialize(hashed.drop("text").distinct()), ["lang"], texts=F.count("*"))
+    fraction = F.col("doc") / 2.0**64 + 0.5
+    lowest = keys.where(fraction * F.col("texts") <= 1.2 * training.rows_per_language + 100)
     chosen = (
-        top_per_group(hashed.drop("text").distinct(), ["lang"], ["doc"], training.rows_per_language)
+        top_per_group(lowest, ["lang"], ["doc"], training.rows_per_language)
         .orderBy("position", "lang")
         .limit(training.max_rows)
     )
