@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import random
 import time
+from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -24,6 +26,7 @@ from tallymill.plans.ratings import lines as ratings
 from tallymill.plans.weblog import usage
 from tallymill.plans.weblog.entries import requests
 from tallymill.sources import stored
+from tallymill.sources.actions import side_by_side
 from tallymill.sources.files import stream_input, write_tsv
 from tallymill.sources.output import RejectedInputError
 from tests.odd_rows import TABLES, order_line, product, product_list
@@ -218,34 +221,47 @@ def rows_about(ids):
     }
 
 
-@pytest.mark.parametrize(
-    "name, measure, expected",
-    [
-        ("ratings_upsert", "count(*)", 201),
-        ("stream_user_time_spent", "sum(visits)", 202),
-        ("stream_complaint_matches", "count(*)", 201),
-        ("stream_defect_rates", "sum(complaints_by_cust)", 603),
-        ("defect_ledger_incremental", "sum(complaints_by_cust)", 603),
-    ],
-)
-def test_a_small_load_leaves_most_of_the_history_alone(spark, tmp_path, name, measure, expected):
-    job = STORED_JOBS[name](spark, str(tmp_path), rows_per_file=20)
-    streamed = [table for table in job.inputs if table not in job.complete_inputs]
-    if job.complete_inputs:
-        job.prepare(*(frame(spark, rows_about(range(200))[t], t) for t in job.complete_inputs))
-    with settings(
-        spark, {"spark.sql.shuffle.partitions": 1, "spark.sql.leafNodeDefaultParallelism": 1}
-    ):
+# A measure of each job's result, and its value after the long history and the small load.
+AFTER_SMALL_LOAD = {
+    "ratings_upsert": ("count(*)", 201),
+    "stream_user_time_spent": ("sum(visits)", 202),
+    "stream_complaint_matches": ("count(*)", 201),
+    "stream_defect_rates": ("sum(complaints_by_cust)", 603),
+    "defect_ledger_incremental": ("sum(complaints_by_cust)", 603),
+}
+
+
+def apply_rows(job, load, rows):
+    streamed = (table for table in job.inputs if table not in job.complete_inputs)
+    job.apply(load, *(frame(job.spark, rows[table], table) for table in streamed))
+
+
+@pytest.fixture(scope="module")
+def long_histories(spark, tmp_path_factory):
+    """Those jobs, by name, after 20 loads of ten ids each."""
+
+    def loaded(name, store):
+        job = STORED_JOBS[name](spark, str(store), rows_per_file=20)
+        if job.complete_inputs:
+            job.prepare(*(frame(spark, rows_about(range(200))[t], t) for t in job.complete_inputs))
         for load in range(20):
-            arrived = rows_about(range(10 * load, 10 * load + 10))
-            job.apply(load, *(frame(spark, arrived[table], table) for table in streamed))
+            apply_rows(job, load, rows_about(range(10 * load, 10 * load + 10)))
+        return name, job
+
+    one_task = {"spark.sql.shuffle.partitions": 1, "spark.sql.leafNodeDefaultParallelism": 1}
+    fills = [partial(loaded, name, tmp_path_factory.mktemp(name)) for name in AFTER_SMALL_LOAD]
+    with settings(spark, one_task):
+        return dict(side_by_side(spark, *fills))
+
 
-    history = set(tmp_path.glob("*/load-*/*.parquet"))
-    late = rows_about([3, 9999]) | {"production_logs": [], "invoices": []}
+@pytest.mark.parametrize("name", AFTER_SMALL_LOAD)
+def test_an_old_and_an_unknown_id_leave_most_of_the_history_alone(long_histories, name):
+    job, (measure, expected) = long_histories[name], AFTER_SMALL_LOAD[name]
+    history = set(Path(job.store).glob("*/load-*/*.parquet"))
     with mock.patch.object(stored, "_scan", wraps=stored._scan) as scan:
-        job.apply(20, *(frame(spark, late[table], table) for table in streamed))
+        apply_rows(job, 20, rows_about([3, 9999]) | {"production_logs": [], "invoices": []})
     opened = {path for call in scan.call_args_list for path in call.args[1]}
-    added = set(tmp_path.glob("*/load-*/*.parquet")) - history
+    added = set(Path(job.store).glob("*/load-*/*.parquet")) - history
     assert len(opened) < len(history) / 5 and all(file.exists() for file in history)
     assert sum(pq.read_metadata(file).num_rows for file in added) <= 4
     assert_rows(job.read().selectExpr(measure), [(expected,)])
