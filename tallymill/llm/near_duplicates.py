@@ -10,6 +10,7 @@ each other.
 from collections.abc import Iterator
 from functools import partial
 from itertools import compress, islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +27,31 @@ from tallymill.operators.ranking import top_per_group
 from tallymill.operators.summaries import stack
 from tallymill.sources.folders import materialize
 
+THRESHOLD = 0.8
+SHINGLE_WORDS = 5
+RECALL = 0.999
+BUCKET_SIZE = 256
 # A longer set counts as several when a block is filled.
 _USUAL_SHINGLES = 1024
 _PANEL_SETS = 15
 _COLUMNS_AT_ONCE = 4096
 
 
+class _Joined(NamedTuple):
+    """The `sketched` rows, their distinct `sets`, those sets' `links`, and each class's `roots`."""
+
+    sketched: DataFrame
+    sets: DataFrame
+    links: DataFrame
+    roots: DataFrame
+
+
 def similarity_classes(
     docs: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    recall: float = 0.999,
-    bucket_size: int = 256,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    recall: float = RECALL,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
@@ -50,6 +64,27 @@ def similarity_classes(
     text; null is the empty text. Texts of any length are read whole. A null id is the smallest,
     rows that repeat id and text give one row, other columns are ignored, and no rows give no rows.
     """
+    return _classes(_self_join(docs, threshold, shingle_words, recall, bucket_size))
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    recall: float = RECALL,
+    bucket_size: int = BUCKET_SIZE,
+) -> DataFrame:
+    """One row, with all its columns, of the first document of each of the `similarity_classes`.
+
+    A set goes by the key of its first copy, so the sets without a lower root name those that stay.
+    """
+    joined = _self_join(docs, threshold, shingle_words, recall, bucket_size)
+    return only_documents(docs, joined.sets.join(joined.roots, "doc", "left_anti"))
+
+
+def _self_join(
+    docs: DataFrame, threshold: float, shingle_words: int, recall: float, bucket_size: int
+) -> _Joined:
     plan = plan_paths(threshold, recall)
     texts = keyed_texts(docs)
     sketched = materialize(sketch_texts(texts, shingle_words))
@@ -68,12 +103,8 @@ def similarity_classes(
     )
     members = _with_cores(candidates, shingle_words, threshold, bucket_size)
     linked = materialize(_links(members, shingle_words, threshold, bucket_size))
-    return _classes(sketched.select("doc", "content").distinct(), sets, linked)
-
-
-def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
-    """One row, with all its columns, of the first document of each of the `similarity_classes`."""
-    return only_documents(docs, similarity_classes(docs, **options).where("is_first"))
+    roots = connected_components(linked.select("doc", "lowest").toDF("source", "target"))
+    return _Joined(sketched, sets, linked, roots.withColumnRenamed("node", "doc"))
 
 
 def _homes(groups: DataFrame) -> DataFrame:
@@ -192,13 +223,13 @@ def _jaccard(sets: list[np.ndarray]) -> np.ndarray:
     return common / (sizes[:, None] + sizes - common)
 
 
-def _classes(documents: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
-    """Join up the tiles' classes, and hand each set's class and links to all its copies."""
-    roots = connected_components(linked.select("doc", "lowest").toDF("source", "target"))
-    links = linked.groupBy("doc").agg(F.sum("links").alias("links"))
+def _classes(joined: _Joined) -> DataFrame:
+    """Hand each set's class and number of links to all its copies."""
+    documents = joined.sketched.select("doc", "content").distinct()
+    links = joined.links.groupBy("doc").agg(F.sum("links").alias("links"))
     per_set = (
-        sets.join(links, "doc", "left")
-        .join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+        joined.sets.join(links, "doc", "left")
+        .join(joined.roots, "doc", "left")
         .select(
             "content",
             F.coalesce("root", "doc").alias("root"),

@@ -62,6 +62,19 @@ def test_crowds_chains_and_a_common_passage(spark, bucket_size):
     assert_rows(classes.select("doc_id", "class_id", "n_links"), all_pairs(enumerate(texts)))
 
 
+def test_dropping_keeps_the_first_of_each_class_of_copies_and_chains(spark):
+    stream = prose(300, 1)
+    texts = [
+        *variants(prose(150, 2), 30, 4, 0),
+        *(" ".join(stream[start : start + 100]) for start in range(0, 200, 7)),
+        *(text(40, seed) for seed in range(100, 110)),
+    ] * 2
+    random.Random(0).shuffle(texts)
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), recall=0.9999)
+    firsts = {(class_id,) for _, class_id, _ in all_pairs(enumerate(texts))}
+    assert_rows(kept.select("doc_id"), list(firsts))
+
+
 def test_a_large_crowd_is_counted_without_comparing_its_members(spark):
     # Comparing these with each other would take 200 million pairs.
     base, count = text(100, 7), 20_000
