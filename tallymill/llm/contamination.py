@@ -24,6 +24,8 @@ from tallymill.llm.shingles import Words, split_words
 from tallymill.operators.joins import skew_join
 from tallymill.sources.folders import materialize
 
+WINDOW_WORDS = 10
+SHINGLE_WORDS = 3
 _SCREEN_CELLS = 1 << 19
 _PROBES = (
     f"doc {KEY_TYPE}, n_words bigint, shingle bigint, place bigint, lead bigint, around string"
@@ -49,8 +51,8 @@ class Screen(NamedTuple):
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    window_words: int = 10,
-    shingle_words: int = 3,
+    window_words: int = WINDOW_WORDS,
+    shingle_words: int = SHINGLE_WORDS,
     min_containment: float = 1.0,
 ) -> DataFrame:
     """Per document: its key `doc`, `doc_id`, `n_words`, `n_hit`, `spans` and `item_ids`.
@@ -65,22 +67,7 @@ def find_contamination(
     id hits words but is not listed. A null `doc_id` is an id like any other, rows that repeat id
     and text give one row, and other columns are ignored. With an empty benchmark nothing is hit.
     """
-    if not (0 < shingle_words <= window_words and 0 < min_containment <= 1):
-        raise ValueError("A shingle must fit in a window, and the containment must be in (0, 1].")
-    texts = keyed_texts(docs)
-    items = benchmark.select("item_id", or_empty("text").alias("text"))
-    cut = partial(_windows, window_words=window_words, shingle_words=shingle_words)
-    id_type = dict(items.dtypes)["item_id"]
-    schema = f"item_id {id_type}, window string, size int, shingles array<bigint>"
-    windows = materialize(map_texts(items, cut, schema))
-    prefixes = materialize(_prefixes(texts, windows, min_containment))
-
-    probe = partial(
-        _probes, screen=_screen(prefixes), window_words=window_words, shingle_words=shingle_words
-    )
-    probes = materialize(map_texts(texts, probe, _PROBES))
-    found = _occurrences(skew_join(probes, prefixes, ["shingle"]))
-
+    windows, probes, found = _search(docs, benchmark, window_words, shingle_words, min_containment)
     named = skew_join(
         found.select("doc", "window").distinct(),
         windows.select("window", "item_id").distinct(),
@@ -106,10 +93,41 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    shingle_words: int = SHINGLE_WORDS,
+    min_containment: float = 1.0,
+) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds no window."""
-    hit = find_contamination(docs, benchmark, **options).where(F.col("n_hit") > 0)
-    return without_documents(docs, materialize(hit.select("doc").hint("rebalance")))
+    _, _, found = _search(docs, benchmark, window_words, shingle_words, min_containment)
+    return without_documents(docs, materialize(found.select("doc").distinct()))
+
+
+def _search(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int,
+    shingle_words: int,
+    min_containment: float,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The windows of the items, the probes of the documents, and the verified occurrences."""
+    if not (0 < shingle_words <= window_words and 0 < min_containment <= 1):
+        raise ValueError("A shingle must fit in a window, and the containment must be in (0, 1].")
+    texts = keyed_texts(docs)
+    items = benchmark.select("item_id", or_empty("text").alias("text"))
+    cut = partial(_windows, window_words=window_words, shingle_words=shingle_words)
+    id_type = dict(items.dtypes)["item_id"]
+    schema = f"item_id {id_type}, window string, size int, shingles array<bigint>"
+    windows = materialize(map_texts(items, cut, schema))
+    prefixes = materialize(_prefixes(texts, windows, min_containment))
+
+    probe = partial(
+        _probes, screen=_screen(prefixes), window_words=window_words, shingle_words=shingle_words
+    )
+    probes = materialize(map_texts(texts, probe, _PROBES))
+    return windows, probes, _occurrences(skew_join(probes, prefixes, ["shingle"]))
 
 
 def _windows(batch: pa.RecordBatch, window_words: int, shingle_words: int) -> Iterator[list]:
