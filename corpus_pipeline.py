@@ -16,7 +16,7 @@ from tallymill.llm.repeated_lines import remove_repeated_lines
 from tallymill.llm.tables import read_corpus_table
 from tallymill.llm.tokens import default_vocabulary
 from tallymill.sources.files import write_table
-from tallymill.sources.folders import scratch_folder, scratch_scope
+from tallymill.sources.folders import exists, matching_names, scratch_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -74,15 +74,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the documents in `sf_dir`, and return the packed pieces.
 
-    Each stage is stored as Parquet in a new folder of its name under `output_dir`, or else in
-    scratch space, and read from there by the next. Its own scratch tables are then freed.
+    Each stage is stored as Parquet in a folder of its name under `output_dir`, or else in scratch
+    space, and read from there by the next. Its own scratch tables are then freed.
+
+    With `resume`, a run that failed goes on after the stages that it had finished; the input must
+    be the same. Nothing is ever overwritten: a stage whose folder is not empty is refused.
     """
     folder = output_dir or scratch_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    pending = [(f"{folder}/{name}", stage) for name, stage in STAGES]
+    while resume and pending and exists(spark, f"{pending[0][0]}/_SUCCESS"):
+        docs = spark.read.parquet(pending.pop(0)[0])
+    for path, _ in pending:
+        if matching_names(spark, f"{path}/*"):
+            raise FileExistsError(f"{path} holds files of an earlier run.")
+    for path, stage in pending:
         with scratch_scope():
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}", mode="errorifexists")
+            # A write that failed leaves its folder behind, empty.
+            docs = write_table(stage(spark, docs, sf_dir), path, mode="append")
     return docs

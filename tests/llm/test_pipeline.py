@@ -1,6 +1,7 @@
 """The pipeline, stage by stage, on a made-up corpus with one planted case for each."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from tallymill.llm.tables import CORPUS_SCHEMAS
@@ -58,3 +59,37 @@ def test_odd_rows_and_clashing_columns_pass_through_a_stage(spark, tmp_path, pos
 
 def test_empty_tables(spark, tmp_path):
     assert_rows(run(spark, corpus_dir(spark, tmp_path, documents=[], benchmark=[])), [])
+
+
+def test_a_failed_run_resumes_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            started.append(doc_id)
+            if started == [1, 2]:
+                (tmp_path / "stages/second").mkdir()
+                raise ConnectionError("The cluster is gone.")
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return stage
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("first", dropping(1)), ("second", dropping(2))])
+    data_dir = corpus_dir(spark, tmp_path, documents=[(n, latin(5, n)) for n in (1, 2, 3)])
+    with pytest.raises(ConnectionError):
+        run(spark, data_dir, f"{tmp_path}/stages")
+    with pytest.raises(FileExistsError):
+        run(spark, data_dir, f"{tmp_path}/stages")
+    for _ in range(2):
+        kept = run(spark, data_dir, f"{tmp_path}/stages", resume=True)
+        assert_rows(kept.select("doc_id"), [(3,)])
+    assert started == [1, 2, 2]
+
+
+@pytest.mark.parametrize("left_over", ["part-0.parquet", "_temporary"])
+def test_a_half_written_stage_is_refused_before_any_work(spark, tmp_path, left_over):
+    (tmp_path / "stages/packing").mkdir(parents=True)
+    (tmp_path / "stages/packing" / left_over).touch()
+    with pytest.raises(FileExistsError, match="packing"):
+        run(spark, corpus_dir(spark, tmp_path, documents=[]), f"{tmp_path}/stages", resume=True)
+    assert [path.name for path in (tmp_path / "stages").rglob("*")] == ["packing", left_over]
