@@ -44,9 +44,11 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Per row: the whole input `row`, its `text` without repeated lines, and the `removed` numbers.
 
-    Lines end at line feeds, count from 0 and are ordered by `doc_id` and then number. One of at
-    least `min_length` code points goes if an earlier such line, kept or not, is within `max_edits`
-    insertions, deletions and substitutions. The result is exact; `tile_lines` only sizes a task.
+    Lines end at line feeds, count from 0 and are ordered by `doc_id` and then number. A line that
+    is not blank goes if it equals an earlier one, however short it is. Any of at least `min_length`
+    code points also goes if an earlier such line, kept or not, is within `max_edits` insertions,
+    deletions and substitutions. Shorter blank lines only part paragraphs, and stay. The result is
+    exact; `tile_lines` only sizes a task.
 
     Null and empty texts stay as they are, and texts and lines of any length are read whole. A null
     id comes first. Rows that repeat id and text are one document and all get its result. Other
@@ -55,14 +57,15 @@ def remove_repeated_lines(
     if not 0 <= max_edits < min_length:
         raise ValueError("A line must be longer than the number of edits.")
     rows = keyed_rows(docs)
-    lines = _lines(rows).where(F.length(F.left("line", F.lit(min_length))) == min_length)
+    is_long = F.length(F.left("line", F.lit(min_length))) == min_length
+    lines = _lines(rows).where(is_long | F.col("line").rlike(r"\S"))
     occurrences = materialize(lines.select("place", "hash", "check"))
     originals = materialize(
         occurrences.groupBy("hash", "check").agg(
             F.min("place").alias("first"), (F.count("*") > 1).alias("recurs")
         )
     )
-    shared = materialize(_shared_segments(lines, max_edits, min_length))
+    shared = materialize(_shared_segments(lines.where(is_long), max_edits, min_length))
     tiled = _tiled_lines(shared, originals, rows, tile_lines)
     verify = partial(_near_repeats, max_edits=max_edits)
     near = map_groups(tiled, "tile", ["place"], verify, f"place {_PLACE_TYPE}")

@@ -54,6 +54,7 @@ def test_removal_equals_a_comparison_of_all_lines(spark, max_edits, tile_lines):
         for count, (place, line) in enumerate(long)
         if any(edit_distance(line, other, max_edits) is not None for _, other in long[:count])
     }
+    gone |= {place for place, line in enumerate(lines) if line.strip() and line in lines[:place]}
     starts = range(0, len(lines), 5)
     docs = documents(spark, [(start, "\n".join(lines[start : start + 5])) for start in starts])
     assert_rows(
@@ -67,7 +68,7 @@ def test_removal_equals_a_comparison_of_all_lines(spark, max_edits, tile_lines):
 
 def test_the_sample_corpus_keeps_the_first_of_each_line(spark, sample_data):
     docs = spark.read.parquet(f"{sample_data}/documents.parquet").orderBy("doc_id").collect()
-    seen, expected = {}, []
+    seen, short, expected = {}, set(), []
     for doc in docs:
         kept = []
         for line in doc.text.split("\n"):
@@ -75,14 +76,26 @@ def test_the_sample_corpus_keeps_the_first_of_each_line(spark, sample_data):
             close = (
                 other for other in similar if any(line[n : n + 6] in other[:22] for n in (0, 6, 12))
             )
-            if len(line) < 20 or all(edit_distance(line, other, 2) is None for other in close):
-                kept.append(line)
-            if len(line) >= 20:
+            if len(line) < 20:
+                if not line.strip() or line not in short:
+                    kept.append(line)
+                short.add(line)
+            else:
+                if all(edit_distance(line, other, 2) is None for other in close):
+                    kept.append(line)
                 seen.setdefault(len(line), set()).add(line)
         expected.append((doc.doc_id, "\n".join(kept), doc.text.count("\n") + 1 - len(kept)))
     assert_rows(jobs.line_dedup(spark, sample_data).drop("removed_lines"), expected)
 
 
+def test_short_lines_go_if_they_repeat_exactly_and_are_not_blank(spark):
+    rows = [(1, "Home\n\n \n}\nHome"), (2, "Homes\n\n \n}\nHome\n😀"), (3, "😀")]
+    assert_rows(
+        remove_repeated_lines(documents(spark, rows)).select("row.doc_id", "text", "removed"),
+        [(1, "Home\n\n \n}", [4]), (2, "Homes\n\n \n😀", [3, 4]), (3, "", [0])],
+    )
+
+
 def test_the_corpus_is_shuffled_only_once(spark, sample_data):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         result = jobs.line_dedup(spark, sample_data)
@@ -107,7 +120,7 @@ def test_odd_rows(spark):
         [
             (1, None, []),
             (2, "", []),
-            (3, "ok\n\nok\n", [3]),
+            (3, "ok\n\n", [2, 3]),
             *[(None, line, [1])] * 2,
             (4, long, []),
             (5, "", [0]),
