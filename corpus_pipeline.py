@@ -38,7 +38,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated lines and recount `n_chars`. A document that this leaves blank goes.
 
-    Documents that lose no line stay exactly as they are, null and empty ones too.
+    So a copy of an earlier document goes, however short its lines are. Documents that lose no line
+    stay exactly as they are, null and empty ones too.
     """
     untouched = F.size("removed") == 0
     changes = {"text": F.col("text")}

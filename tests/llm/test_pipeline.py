@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_repeated_lines, run
 from tallymill.llm.tables import CORPUS_SCHEMAS
 from tests.llm.corpus import corpus_dir, text, with_clashes
 from tests.support import assert_rows, frame, rows_of
@@ -40,6 +40,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {doc_id for (doc_id,) in rows_of(pieces.select("doc_id"))} == left
 
 
+def test_a_copy_with_short_lines_leaves_no_stub(spark, tmp_path):
+    original, other = f"{latin(30, 1)}\n\nSee also.\n \n{latin(30, 2)}", latin(30, 3)
+    texts = [original, original, f"{other}\nSee also."]
+    rows = [(n, content, len(content)) for n, content in enumerate(texts)]
+    docs = frame(spark, rows, "doc_id bigint, text string, n_chars bigint")
+    assert_rows(drop_repeated_lines(spark, docs, str(tmp_path)), [rows[0], (2, other, len(other))])
+
+
 @pytest.mark.parametrize("position, rows_left", [(0, 4), (1, 6), (2, 4), (3, 6)])
 def test_odd_rows_and_clashing_columns_pass_through_a_stage(spark, tmp_path, position, rows_left):
     texts = [
