@@ -59,16 +59,26 @@ _DESCRIBING_WORDS = frozenset("category has no tag with".split())
 
 
 class Line(NamedTuple):
-    """A block's text and standing, and the two innermost named `boxes` around it; 0 for none."""
+    """A block's text and standing, and the two innermost named `boxes` around it; 0 for none.
+
+    `reach` has the numbers of the first and last line of its box's series, and `joint` counts the
+    elements within the body that enclose both it and the line before.
+    """
 
     text: str
     standing: int
     is_headline: bool = False
     boxes: tuple[int, int] = (0, 0)
+    reach: tuple[int, int] = (0, 0)
+    joint: int = 0
 
 
 class _Element(NamedTuple):
-    """An open element, inside so many `frames`. `depth` is 2 in an article, 1 in the main part."""
+    """An open element, inside so many `frames`. `depth` is 2 in an article, 1 in the main part.
+
+    A `series` is what the markup presents as one text: an article, the main part, sibling sections,
+    or sibling boxes whose names start with the same word. `level` is 0 for the body.
+    """
 
     tag: str = ""
     block: str = ""
@@ -76,6 +86,9 @@ class _Element(NamedTuple):
     frames: int = 0
     in_link: bool = False
     boxes: tuple[int, int] = (0, 0)
+    in_section: bool = False
+    series: int = 0
+    level: int = 0
 
 
 def text_lines(html: str) -> list[Line]:
@@ -84,11 +97,12 @@ def text_lines(html: str) -> list[Line]:
     Where a page marks an article or a main part, what lies outside is frame, but for a headline
     that it lacks. Elsewhere a block that is nearly all link text is a menu entry.
     """
-    blocks = _blocks(html)
-    headlines = [place for _, place, _ in blocks if place.block == "h1"]
+    blocks, reaches = _blocks(html)
+    places = [place for _, place, _, _ in blocks]
+    headlines = [place for place in places if place.block == "h1"]
     # Whatever encloses an article with its headline is a wrapper, however it is marked.
     wrappers = min((place.frames for place in headlines if place.depth == 2), default=0)
-    deepest = max((place.depth for _, place, _ in blocks if place.frames <= wrappers), default=0)
+    deepest = max((place.depth for place in places if place.frames <= wrappers), default=0)
     has_headline = any(place.depth == deepest and place.frames <= wrappers for place in headlines)
 
     def standing(place: _Element, linked: float) -> int:
@@ -102,29 +116,43 @@ def text_lines(html: str) -> list[Line]:
         return PARAGRAPH if place.block in _PROSE_TAGS else BARE
 
     return [
-        Line(text, standing(place, linked), place.block == "h1", place.boxes)
-        for text, place, linked in blocks
+        Line(text, standing(at, linked), at.block == "h1", at.boxes, reaches[at.series], joint)
+        for text, at, linked, joint in blocks
     ]
 
 
-def _blocks(html: str) -> list[tuple[str, _Element, float]]:
-    """Each block's text, the element in which it ends, and the share of its letters in links."""
+def _blocks(html: str) -> tuple[list[tuple[str, _Element, float, int]], dict[int, tuple[int, int]]]:
+    """The blocks, and the numbers of the first and last block of each series that has any.
+
+    A block is its text, the element in which it ends, the share of its letters in links and its
+    joint with the block before.
+    """
     stack, open_tags = [_Element()], Counter()
     blocks, pieces, link_pieces = [], [], []
+    reaches, outer_series, joint = {}, {}, 0
 
     def end_block() -> None:
+        nonlocal joint
         if text := " ".join("".join(pieces).split()):
             linked = _letters("".join(link_pieces)) / max(_letters(text), 1) if link_pieces else 0
-            blocks.append((text, place, linked))
+            widen(place.series, len(blocks), len(blocks))
+            blocks.append((text, place, linked, joint))
+            joint = min(place.level, stack[-1].level)
         pieces.clear()
         link_pieces.clear()
 
+    def widen(series: int, first: int, last: int) -> None:
+        known = reaches.get(series, (first, last))
+        reaches[series] = min(first, known[0]), max(last, known[1])
+
     def close(tag: str) -> None:
+        nonlocal joint
         while open_tags[tag]:
             closed = stack.pop().tag
             open_tags[closed] -= 1
             if closed == tag:
                 break
+        joint = min(joint, stack[-1].level)
 
     parts = iter([*_MARKUP.split(html), None, "/", "html", ""])
     for text, _, closing, tag, attributes in zip(*[parts] * 5):
@@ -148,7 +176,11 @@ def _blocks(html: str) -> list[tuple[str, _Element, float]]:
                 close(stack[-1].block)
             stack.append(_opened(tag, attributes, stack[-1]))
             open_tags[tag] += 1
-    return blocks
+            outer_series.setdefault(stack[-1].series, stack[-2].series)
+    for series, outer in reversed(outer_series.items()):
+        if series in reaches:
+            widen(outer, *reaches[series])
+    return blocks, reaches
 
 
 def _letters(text: str) -> int:
@@ -167,15 +199,22 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
     kinds, name = (tag, values.get("role")), values.get("class") or values.get("id")
     depth = max(parent.depth, 2 if "article" in kinds else int("main" in kinds))
     frames = 0 if "main" in kinds else parent.frames + _is_frame(tag, values, parent.depth)
-    block, boxes = parent.block, parent.boxes
+    block, boxes, series = parent.block, parent.boxes, parent.series
     if tag in _BLOCK_TAGS:
         block = tag
         if parent.depth < 2 and (
             depth > parent.depth or (name and tag in ("div", "section", "td"))
         ):
             boxes = zlib.crc32(f"{tag} {name}".encode(), boxes[0]), boxes[0]
+        if depth > parent.depth:
+            series = boxes[0]
+        elif not (depth or parent.in_section) and (tag == "section" or boxes != parent.boxes):
+            word = "" if tag == "section" else re.match("[a-z]*", name)[0]
+            series = zlib.crc32(f"{tag} {word}".encode(), series)
     in_link = parent.in_link or (tag == "a" and "href" in values)
-    return _Element(tag, block, depth, frames, in_link, boxes)
+    in_section = parent.in_section or tag == "section"
+    level = 0 if tag in ("html", "body") else parent.level + 1
+    return _Element(tag, block, depth, frames, in_link, boxes, in_section, series, level)
 
 
 def _is_frame(tag: str, values: dict[str, str], depth: int) -> bool:

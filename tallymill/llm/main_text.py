@@ -36,6 +36,8 @@ _LINE = np.dtype(
         ("standing", "u1"),
         ("is_headline", "?"),
         ("boxes", "<u4", 2),
+        ("reach", "<u4", 2),
+        ("joint", "<u4"),
     ]
 )
 _END_LENGTH = 24
@@ -135,8 +137,10 @@ def _differences(batch: pa.RecordBatch) -> Iterator[list]:
 def _template_lines(outline: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """The shared lines, checked against where the page's own text lies.
 
-    The named box with most of that text is the article. Its paragraphs stay, and what comes before
-    its headline or after its end goes although it is not shared, as comments and teasers are not.
+    The article is the named box with most of that text, the rest of its series, and what follows
+    the headline in an element around both. Its paragraphs stay, but for shared ones in a lesser box
+    that is mostly shared. What lies outside it goes although it is not shared, as comments and
+    teasers are not.
     """
     standing, boxes = outline["standing"], outline["boxes"]
     deleted, own = shared & (standing != PROSE), ~shared & (standing != FRAME)
@@ -145,11 +149,28 @@ def _template_lines(outline: np.ndarray, shared: np.ndarray) -> np.ndarray:
     inside = (boxes == main).any(axis=1)
     if not main or inside.all():
         return deleted
-    first, last = np.flatnonzero(inside)[[0, -1]]
-    headlines = np.flatnonzero((own & outline["is_headline"])[: last + 1])
-    first, places = min([first, *headlines[-1:]]), np.arange(len(outline))
-    is_paragraph = (boxes[:, 0] == main) & (standing == PARAGRAPH)
-    return (deleted & ~is_paragraph) | (places < first) | (places > last)
+    reach, places = outline["reach"][inside], np.arange(len(outline))
+    in_article, last = (places >= reach.min()) & (places <= reach.max()), places[inside][-1]
+    for first in np.flatnonzero((own & outline["is_headline"])[: last + 1])[-1:]:
+        in_article[first : _enclosing_end(outline["joint"], first, last) + 1] = True
+    own_length, shared_length = (
+        np.bincount(numbers, lines * outline["length"])[numbers]
+        for lines in (own & ~outline["is_headline"], deleted)
+    )
+    is_part = (boxes[:, 0] == main) | (own_length > shared_length)
+    return (deleted & ~(is_part & (standing == PARAGRAPH))) | ~in_article
+
+
+def _enclosing_end(joints: np.ndarray, first: int, last: int) -> int:
+    """The last line of the innermost element around two lines, if that sets them off from the page.
+
+    The body does not, nor does a wrapper of all lines that starts before them; then it is `last`.
+    """
+    level = joints[first + 1 : last + 1].min() if first < last else 0
+    breaks = np.flatnonzero(joints[1:] < level)
+    if not level or (first and not len(breaks)):
+        return last
+    return breaks[breaks >= last].min(initial=len(joints) - 1)
 
 
 def _same_article(outlines: list[np.ndarray], shared: list[np.ndarray]) -> bool:

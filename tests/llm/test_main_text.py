@@ -63,6 +63,33 @@ def test_changing_teasers_and_comments_go_although_no_name_gives_them_away(spark
     assert_rows(texts, [(n, "\n".join(lines(n))) for n in range(5)])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{}<section id=a>{}</section><section id=b>{}</section><section id=c>{}</main>",
+        "{}<main><div id=a>{}</div><div id=b>{}</div><div id=c><div id=d>{}</div></div></main>",
+        "{}<section id=a>{}</section><section id=b>{}</section><section id=c>{}</section>",
+        "{}<div id=part1>{}</div><div id=part2>{}</div><div id=part3>{}</div>",
+        "<div><div id=t>{}</div><div id=a>{}</div><div id=b>{}</div><div id=c>{}</div></div>",
+        "{}<div id=a>{}{}<div id=b><div id=c>{}</div></div></div>",
+    ],
+)
+def test_an_article_in_several_boxes_stays_whole(spark, layout):
+    def lines(n):
+        lengths = enumerate([6, 20, 80, 30])
+        return [*(text(count, 10 * n + part) for part, count in lengths), "A shared closing line."]
+
+    def page(n):
+        headline, start, longest, end, closing = lines(n)
+        ending = f"<p>{end}<div>Print this</div><p>{closing}"
+        body = layout.format(f"<h1>{headline}</h1>", f"<p>{start}", f"<p>{longest}", ending)
+        return f"<div class=x>{text(5, 900)}</div>{body}<div class=y><p>{text(12, n + 200)}</div>"
+
+    rows = [(n, f"http://a.example/{n}", page(n)) for n in range(3)]
+    texts = extract_main_text(pages(spark, rows)).drop("url")
+    assert_rows(texts, [(n, "\n".join(lines(n))) for n in range(3)])
+
+
 def test_copies_of_an_article_do_not_delete_each_other(spark):
     edited = [article(1)[0], article(1)[1].replace(" ", " new ", 1), article(1)[2]]
     articles = [article(0), article(1), article(1), article(1), edited, article(2)]
