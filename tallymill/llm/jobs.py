@@ -48,10 +48,16 @@ def secret_scan(
 ) -> DataFrame:
     """Where each document holds secrets, and which look live by who else holds them.
 
-    Spans are `kind:start:end` of the secret value, in code points. `base_sha256` is a digest of the
-    assignment, access key and hexadecimal spans alone. `repository` and `owner` name columns.
+    Spans are `kind:start:end`, in code points. Those of assignments, access keys and hexadecimal
+    runs cover the whole match, so an assignment starts at its keyword, and `base_sha256` is a
+    digest of them alone. Other spans cover the secret value. `repository` and `owner` name columns.
     """
     found = find_secrets(read_corpus_table(spark, data_dir, "documents"), repository, owner)
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def as_reported(secret: Column) -> Column:
+        start = F.when(secret["kind"].isin(kinds), secret["match_start"]).otherwise(secret["start"])
+        return secret.withField("start", start)
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
@@ -60,8 +66,7 @@ def secret_scan(
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
         return F.array_join(spans, ",")
 
-    kinds = [rule.kind for rule in BASE_RULES]
-    return found.select(
+    return found.withColumn("secrets", F.sort_array(F.transform("secrets", as_reported))).select(
         "doc_id",
         *(_count(having("kind", kind)).alias(f"n_{kind}") for kind in kinds),
         F.sha2(joined(having("kind", *kinds)), 256).alias("base_sha256"),

@@ -33,7 +33,7 @@ ODD_TEXTS = [
 
 def base_report(doc_id, content):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, content or "")
         if len(match[group]) >= least
@@ -61,6 +61,19 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, sample_data, tmp_path
     assert not runs_python(report)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    rows = [(1, "😀 token = '0123456789abcdef'"), (2, "://u:passwd=Zq81LmT0pWx4@host")]
+    report = jobs.secret_scan(spark, corpus_dir(spark, tmp_path, documents=rows))
+    wanted = [
+        (1, "assign:2:27,hex:11:27", "assign:2:27,hex:11:27"),
+        (2, "assign:5:24", "assign:5:24,url_password:5:24"),
+    ]
+    assert_rows(
+        report.select("doc_id", "base_sha256", "spans"),
+        [(n, hashlib.sha256(base.encode()).hexdigest(), spans) for n, base, spans in wanted],
+    )
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, own, lent = (
         f"token={value}" for value in ("Zq81LmT0pWx4", "Hn27VbR9sKy3", "Uj65GtE1oPw8")
