@@ -5,7 +5,7 @@ row per character. So they are small Python helpers, fed with Arrow batches.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VECTOR_PASSES = 8
+_PORTION_CHARACTERS = 1 << 19
 
 
 def remove_runs(text: Column, run_length: int) -> Column:
@@ -41,13 +42,29 @@ def covering_span(text: Column) -> Column:
 
 
 def _per_text(helper: Callable[[str], object], result_type: pa.DataType, text: Column) -> Column:
-    def per_batch(texts: pa.Array) -> pa.Array:
-        results = [helper(text.as_py()) if text.is_valid else None for text in texts]
-        return pa.array(results, result_type)
+    # The results of a whole batch would take several times its size, so they leave in portions.
+    def per_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in _portions(batch):
+                results = [None if text is None else helper(text) for text in texts]
+                yield pa.array(results, result_type)
 
     return F.arrow_udf(per_batch, from_arrow_type(result_type))(text)
 
 
+def _portions(batch: pa.Array) -> Iterator[list[str | None]]:
+    """The whole texts of a batch in order, about `_PORTION_CHARACTERS` characters at a time."""
+    texts, size = [], 0
+    for value in batch:
+        texts.append(value.as_py())
+        size += len(texts[-1] or "")
+        if size >= _PORTION_CHARACTERS:
+            yield texts
+            texts, size = [], 0
+    if texts:
+        yield texts
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
 

@@ -2,6 +2,10 @@
 
 from collections import Counter
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from tallymill.functions import characters
 from tallymill.plans.texts import documents, jobs
 from tallymill.sources.tables import read_table
 from tests import brute_force
@@ -56,3 +60,42 @@ def test_a_million_nested_runs_are_removed_in_linear_time(spark):
     table = frame(spark, [(1, f"<{half}{half[::-1]}>")], "documents")
     assert_rows(documents.fully_compressed(table, 2), [(1, "<>", 1_000_000)])
     assert_rows(documents.covering_spans(table), [(1, 1_000_002)])
+
+
+def test_python_holds_few_results_of_a_large_batch_at_once(spark):
+    class Result(str):
+        held = 0
+
+        def __del__(self):
+            Result.held -= 1
+
+    def results_held(_):
+        Result.held += 1
+        return Result(Result.held)
+
+    held = characters._per_text(results_held, pa.string(), F.repeat(F.lit("ab"), 50_000))
+    counts = [count for (count,) in rows_of(spark.range(0, 300, 1, 1).select(held.cast("int")))]
+    assert len(counts) == 300
+    assert max(counts) <= 20
+
+
+def test_results_stay_with_their_rows_across_portions(spark):
+    long = "ab" * 300_000
+    cases = [
+        (None, None, None, None),
+        (f"{long}ccc", long, f"{long}c", 3),
+        ("", "", "", 0),
+        ("😀😀😀é", "é", "😀é", 2),
+        (f"cc{long}", f"cc{long}", long, 3),
+    ] * 2
+    table = frame(spark, [(n, case[0]) for n, case in enumerate(cases)], "documents").coalesce(1)
+    text = F.col("text")
+    found = table.select(
+        "doc_id",
+        characters.remove_runs(text, 3),
+        characters.remove_runs_fully(text, 2),
+        characters.covering_span(text),
+    )
+    assert_rows(found, [(n, *case[1:]) for n, case in enumerate(cases)])
+    chained = table.select(characters.covering_span(characters.remove_runs(text, 3)))
+    assert_rows(chained, [(None,), (2,), (0,), (1,), (3,)] * 2)
